@@ -21,13 +21,19 @@ def _wide(value: Column) -> Column:
     return value.cast("decimal(19,0)")
 
 
-def sum_moments(value: Column | str, window: WindowSpec | None = None) -> Column:
-    """Count, sum and sum of squares as one struct, over a group or a window."""
+def sum_moments(
+    value: Column | str, window: WindowSpec | None = None, times: Column | None = None
+) -> Column:
+    """Count, sum and sum of squares as one struct, over a group or a window.
+
+    With ``times``, each row stands for that many occurrences of its value.
+    """
     value = F.col(value) if isinstance(value, str) else value
+    subtotal = value if times is None else value * times
     sums = {
-        "size": F.count(value),
-        "total": F.sum(value),
-        "squares": F.sum(_wide(value) * _wide(value)),
+        "size": F.count(value) if times is None else F.sum(times),
+        "total": F.sum(subtotal),
+        "squares": F.sum(_wide(subtotal) * _wide(value)),
     }
     return F.struct(*[(s.over(window) if window else s).alias(name) for name, s in sums.items()])
 

@@ -46,16 +46,14 @@ def micros_between(earlier: Column, later: Column) -> Column:
     return ((later - earlier).cast("decimal(18,6)") * 1_000_000).cast("long")
 
 
-def add_minutes(time: Column, minutes: Column | int) -> Column:
+def add_minutes(time: Column, minutes: int) -> Column:
     """A UTC time moved by a number of minutes."""
-    return F.timestamp_add("MINUTE", F.lit(minutes), time)
+    return time + F.expr(f"INTERVAL {minutes} MINUTES")
 
 
-def slot_start(time: Column, minutes: int) -> Column:
-    """The start of the slot that holds ``time``, when each day is cut into equal slots."""
-    minute_of_day = F.hour(time) * 60 + F.minute(time)
-    midnight = time.cast("date").cast("timestamp_ntz")
-    return add_minutes(midnight, minute_of_day - minute_of_day % minutes)
+def slot_start(time: Column | str, minutes: int) -> Column:
+    """The start of the slot that holds a time, which must not be null, on a grid of equal slots."""
+    return F.window(time, f"{minutes} minutes")["start"]
 
 
 def iso_weekday(day: Column | str) -> Column:

@@ -1,14 +1,21 @@
-"""Graph searches as repeated joins. Each needs a number of passes logarithmic in the graph's size."""
+"""Graph searches as repeated joins, in a number of passes logarithmic in the graph's size."""
 
-from pyspark.sql import DataFrame
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.operators.skew import HotKeys, salted_join
-from tallywatch.storage.folders import materialize
+from tallywatch.storage.folders import materialize, no_rows
+
+# How many Arrow batches of edges a task merges at a time: two million edges by default.
+_BATCHES_AT_ONCE = 200
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label the nodes of the undirected edges ``(a, b)``: one row per ``node`` and ``component``.
+    """Label the bigint nodes of the undirected edges ``(a, b)``: each ``node`` with its ``component``.
 
     Randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis",
     ICDE 2020): every node joins the neighbour, or itself, with the lowest hash, and the merged
@@ -16,40 +23,62 @@ def connected_components(edges: DataFrame) -> DataFrame:
     to itself are ignored.
     """
     merges = []
-    edges = _simplified(edges)
-    while edge_count := edges.count():
-        leaders = materialize(_choose_leaders(edges, seed=len(merges)), "leaders")
+    while True:
+        seed = len(merges)
+        edges = materialize(_into_stars(edges, seed), "edges")
+        edge_count = edges.count()
+        if not edge_count:
+            break
+        leaders = materialize(
+            edges.select(F.explode(F.array("a", "b")).alias("node"), "a")
+            .groupBy("node")
+            .agg(F.min_by("a", _rank("a", seed)).alias("leader")),
+            "leaders",
+        )
         merges.append((leaders, 2 * edge_count))
-        hot = {end: HotKeys.find(edges, [end], edge_count) for end in ("a", "b")}
-        for end in ("a", "b"):
-            edges = salted_join(edges, leaders.withColumnRenamed("node", end), hot[end])
+        for end, hot in [(end, HotKeys.find(edges, [end], edge_count)) for end in ("a", "b")]:
+            edges = salted_join(edges, leaders.withColumnRenamed("node", end), hot)
             edges = edges.drop(end).withColumnRenamed("leader", end)
-        edges = _simplified(edges)
 
-    labels = edges.select(F.col("a").alias("node"), F.col("a").alias("component")).limit(0)
+    labels = no_rows(edges.sparkSession, "node bigint, component bigint")
     for leaders, most_nodes in reversed(merges):
-        hot_leaders = HotKeys.find(leaders, ["leader"], most_nodes)
-        labels = salted_join(
-            leaders, labels.withColumnRenamed("node", "leader"), hot_leaders, "left"
-        ).select("node", F.coalesce("component", "leader").alias("component"))
+        hot = HotKeys.find(leaders, ["leader"], most_nodes)
+        labelled = salted_join(leaders, labels.withColumnRenamed("node", "leader"), hot, "left")
+        labels = labelled.select("node", F.coalesce("component", "leader").alias("component"))
     return labels
 
 
-def _simplified(edges: DataFrame) -> DataFrame:
-    """Each edge once, without loops."""
-    ends = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
-    return materialize(edges.where(F.col("a") != F.col("b")).select(ends).distinct(), "edges")
+def _rank(node: str, seed: int) -> Column:
+    """A random order of the nodes without ties: on one bigint this hash is a permutation."""
+    return F.xxhash64(F.lit(seed), node)
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def rank(node):
-        return F.xxhash64(F.lit(seed), node)
+def _into_stars(edges: DataFrame, seed: int) -> DataFrame:
+    """A graph with the same components but fewer, shorter paths, whose ``a`` ends rank lower.
+
+    Like a partial aggregation, each task merges the edges that it happens to hold: whatever they
+    connect is tied directly to its lowest node. That saves most of the passes.
+    """
+
+    def merge_locally(batches):
+        while chunk := list(islice(batches, _BATCHES_AT_ONCE)):
+            a, b, rank_a, rank_b = (column.to_numpy() for column in pa.Table.from_batches(chunk).columns)
+            _, first, ends = np.unique(np.append(rank_a, rank_b), return_index=True, return_inverse=True)
+            nodes, ends = np.append(a, b)[first], ends.reshape(2, -1)
+            root = np.arange(len(nodes))
+            while (root[ends[0]] != root[ends[1]]).any():
+                np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+                while (root != root[root]).any():
+                    root = root[root]
+            is_leaf = nodes != nodes[root]
+            yield pa.record_batch({"a": nodes[root][is_leaf], "b": nodes[is_leaf]})
 
-    lower_end = F.when(rank("a") <= rank("b"), F.col("a")).otherwise(F.col("b"))
     return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("leader"))
-        .groupBy("node")
-        .agg(F.min_by("leader", rank("leader")).alias("leader"))
+        edges.where(F.col("a") != F.col("b"))
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        .distinct()
+        .select("a", "b", _rank("a", seed).alias("rank_a"), _rank("b", seed).alias("rank_b"))
+        .mapInArrow(merge_locally, "a bigint, b bigint")
     )
 
 

@@ -1,4 +1,4 @@
-"""What a report shows, all derived from the scored days without going back to the transactions."""
+"""What a report shows, derived from the scores of dated days without rereading transactions."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,23 +14,18 @@ CHART_LIMIT = 5000
 FIGURES = ("total_txns", "anomaly_days", "anomaly_txns")
 
 
-def _traceable() -> Column:
-    """Transactions can be traced to an anomaly only through a known order and day."""
-    return F.col(ORDER).isNotNull() & F.col(DAY).isNotNull()
-
-
-def count_figures(thresholds: Thresholds = Thresholds()) -> list[Column]:
-    """The headline figures as aggregates over scored days.
+def count_figures(thresholds: Thresholds = Thresholds(), days: Column | int = 1) -> list[Column]:
+    """The headline figures as aggregates over scored rows, each standing for ``days`` equal days.
 
     An anomaly of the null order counts in ``anomaly_days``, but its rows do not count in
     ``anomaly_txns`` or ``anomaly_share``.
     """
-    flagged = thresholds.passed()
-    total = sum_or_zero(COUNT)
-    on_anomalies = sum_or_zero(F.when(flagged & _traceable(), F.col(COUNT)))
+    flagged, txns = thresholds.passed(), F.col(COUNT) * days
+    total = sum_or_zero(txns)
+    on_anomalies = sum_or_zero(F.when(flagged & F.col(ORDER).isNotNull(), txns))
     return [
         total.alias("total_txns"),
-        F.count_if(flagged).alias("anomaly_days"),
+        sum_or_zero(F.when(flagged, days)).alias("anomaly_days"),
         on_anomalies.alias("anomaly_txns"),
         share(on_anomalies, total).alias("anomaly_share"),
     ]
@@ -60,8 +55,11 @@ def strongest(anomalies: DataFrame, limit: int = TOP_LIMIT) -> DataFrame:
 
 
 def annotate(scored: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
-    """Every day with ``is_anomaly``, and with its statistics where that is true."""
-    marked = thresholds.passed() & _traceable()
+    """Every day with ``is_anomaly``, and with its statistics where that is true.
+
+    The null order is never marked, since no transaction can be traced to it.
+    """
+    marked = thresholds.passed() & F.col(ORDER).isNotNull()
     details = [F.when(marked, F.col(name)).alias(name) for name in ("z_score", "mean_count", "std_count")]
     return scored.select(*ORDER_DAY, COUNT, *details, marked.alias("is_anomaly"))
 

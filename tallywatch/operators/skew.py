@@ -1,8 +1,8 @@
 """Joins that stay balanced when a few keys hold a large share of the rows.
 
-Adaptive execution splits a skewed join only if both sides come straight out of a shuffle and no
-later step relies on the join's partitioning. Salting works for every plan. It gives no broadcast
-hint, so Spark still broadcasts a side that it finds to be below the session's size limit.
+A side that is below the session's broadcast limit is left to Spark, which then shuffles nothing.
+Beyond that limit the hot keys are salted. Adaptive execution is not enough there: it splits a skewed
+join only if both sides come straight out of a shuffle and no later step needs their partitioning.
 """
 
 import math
@@ -29,6 +29,12 @@ def hot_key_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the optimizer's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The values of some key columns whose rows are to be split, and into how many slices.
@@ -79,6 +85,7 @@ class HotKeys:
         return self.hashes != ()
 
     def is_hot(self) -> Column:
+        """Whether a row has one of the hot values."""
         if self.hashes is None:
             return F.lit(True)
         return F.xxhash64(*self.columns).isin(*self.hashes)
@@ -93,7 +100,7 @@ def salted_join(left: DataFrame, right: DataFrame, hot: HotKeys, how: str = "inn
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the copies made of the right side.")
     keys = list(hot.columns)
-    if not hot:
+    if not hot or fits_broadcast(right):
         return left.join(right, keys, how)
     # Equal keys hash alike only if they have the same type.
     right = right.withColumns({key: F.col(key).try_cast(left.schema[key].dataType) for key in keys})
@@ -106,5 +113,6 @@ def salted_join(left: DataFrame, right: DataFrame, hot: HotKeys, how: str = "inn
 def balanced_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Find the hot keys of ``left``, which should be cheap to read, and join with them salted."""
-    return salted_join(left, right, HotKeys.find(left, keys), how)
+    """Join whatever the skew of ``left``, which is read an extra time if ``right`` is large."""
+    hot = HotKeys.none(keys) if fits_broadcast(right) else HotKeys.find(left, keys)
+    return salted_join(left, right, hot, how)

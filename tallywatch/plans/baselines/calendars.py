@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallywatch.columns import COUNT, DAY, ORDER, TIME
 from tallywatch.functions.moments import Moments, sum_moments
 from tallywatch.functions.times import iso_weekday, slot_start
-from tallywatch.operators.detect import Thresholds, baseline_columns, detect, flag, score
+from tallywatch.operators.detect import Thresholds, baseline_columns, count_daily, flag, score
 from tallywatch.operators.scope import keep_dates
 from tallywatch.operators.skew import balanced_join
 from tallywatch.plans.detection.daily import read_order_days
@@ -56,19 +56,21 @@ def per_weekday(daily: DataFrame, thresholds: Thresholds = Thresholds()) -> Data
 
 def per_hour_and_week(transactions: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """Anomalous UTC hours and anomalous Monday-to-Sunday weeks; ``min_days`` counts periods here."""
-    starts = {
-        "hour": slot_start(F.col(TIME), 60),
-        "week": F.date_sub(DAY, F.weekday(DAY)).cast("timestamp_ntz"),
-    }
-    periods = F.explode(F.create_map(*[part for grain in starts for part in (F.lit(grain), starts[grain])]))
-    counts = (
+    hours = (
         keep_dates(transactions)
-        .select(ORDER, periods.alias("grain", "period_start"))
-        .groupBy("grain", ORDER, "period_start")
+        .select(ORDER, slot_start(TIME, 60).alias("period_start"))
+        .groupBy(ORDER, "period_start")
         .agg(F.count("*").alias(COUNT))
     )
-    anomalies = flag(score(counts, ["grain", ORDER]), thresholds)
-    return anomalies.withColumnRenamed("days_observed", "periods_observed")
+    day = F.col("period_start").cast("date")
+    monday = F.date_sub(day, F.weekday(day)).cast("timestamp_ntz")
+    weeks = hours.groupBy(ORDER, monday.alias("period_start")).agg(F.sum(COUNT).alias(COUNT))
+
+    def anomalies(grain: str, counts: DataFrame) -> DataFrame:
+        return flag(score(counts), thresholds).select(F.lit(grain).alias("grain"), "*")
+
+    both = anomalies("hour", hours).unionByName(anomalies("week", weeks))
+    return both.withColumnRenamed("days_observed", "periods_observed")
 
 
 def _is_city_zone(zone: Column) -> Column:
@@ -91,7 +93,7 @@ def on_local_days(
     located = balanced_join(
         keep_dates(transactions).select(ORDER, TIME), order_zones, [ORDER], "left"
     ).select(ORDER, zone.alias("time_zone"), local_day.alias(DAY))
-    return detect(located, thresholds, [ORDER, "time_zone"]).select(
+    return flag(score(count_daily(located, [ORDER, "time_zone"])), thresholds).select(
         ORDER,
         F.col(DAY).alias("local_date"),
         "time_zone",

@@ -46,7 +46,9 @@ class NormalDays:
         size = len(ASPECTS)
         pairs = np.triu_indices(size)
         products = [f"{ASPECTS[i]} * {ASPECTS[j]}" for i, j in zip(*pairs)]
-        averages = shifts.selectExpr(*[f"coalesce(avg({term}), 0)" for term in (*ASPECTS, *products)]).first()
+        # Sums that share one count need half the buffers of as many averages, and stay in generated code.
+        terms = [f"coalesce(try_divide(sum({term}), count(*)), 0)" for term in (*ASPECTS, *products)]
+        averages = shifts.selectExpr(terms).first()
         mean, second_moments = np.array(averages[:size]), np.zeros((size, size))
         second_moments[pairs] = second_moments.T[pairs] = averages[size:]
         return cls(mean, second_moments - np.outer(mean, mean) + _RIDGE * np.eye(size))

@@ -1,10 +1,11 @@
 """Headline figures for many saved report settings from one pass over the transactions."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallywatch.columns import COUNT, DAY, ORDER
-from tallywatch.operators.detect import Thresholds, count_daily, score
+from tallywatch.functions.moments import Moments, sum_moments
+from tallywatch.operators.detect import Thresholds, baseline_columns, count_daily
 from tallywatch.operators.results import add_up_figures, count_figures
 from tallywatch.operators.scope import keep_dates
 from tallywatch.operators.skew import HotKeys, salted_join
@@ -44,11 +45,16 @@ def answer_requests(transactions: DataFrame, requests: DataFrame, watchlists: Da
 
     in_range = F.col(DAY).between(F.coalesce("start_date", DAY), F.coalesce("end_date", DAY))
     settings = {name: F.coalesce(name, F.lit(value)) for name, value in vars(Thresholds()).items()}
-    scoped = scoped.where(in_range).select(ORDER, DAY, COUNT, "request_id", *settings)
+    # An order's days with the same count score alike, so they are scored once, as one row.
+    days = F.col("days")
     figures = (
-        score(scoped, [ORDER, "request_id"])
+        scoped.where(in_range)
+        .groupBy(ORDER, "request_id", COUNT, *settings)
+        .agg(F.count("*").alias("days"))
+        .withColumn("baseline", sum_moments(COUNT, Window.partitionBy(ORDER, "request_id"), days))
+        .withColumns(baseline_columns(Moments.read("baseline")))
         .groupBy("request_id")
-        .agg(*count_figures(Thresholds(**settings)))
+        .agg(*count_figures(Thresholds(**settings), days))
     )
     every_request = requests.select("request_id").unionByName(figures, allowMissingColumns=True)
     return every_request.groupBy("request_id").agg(*add_up_figures())

@@ -16,9 +16,9 @@ PAYLOAD_FIELDS = (
 )
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_INTEGER = "^BIGINT$"
-_NUMBER = "^(BIGINT|DECIMAL|DOUBLE)"
-_TEXT = "^STRING$"
+_INTEGER = ["BIGINT"]
+_NUMBER = ["BIGINT", "DECIMAL", "DOUBLE"]
+_TEXT = ["STRING"]
 
 
 def _read_with_end_mark(payload: Column) -> Column:
@@ -27,20 +27,19 @@ def _read_with_end_mark(payload: Column) -> Column:
     ``from_json`` stops after the first value and ignores what follows it. The mark comes out as
     the second element only if the payload is one complete value and nothing more.
     """
-    wrapped = F.concat(
-        F.lit("["), payload, F.lit(',{"end_mark":'), _checksum(payload).cast("string"), F.lit("}]")
-    )
-    schema = f"array<struct<{PAYLOAD_FIELDS}, end_mark variant>>"
+    wrapped = F.concat(F.lit("["), payload, F.lit(',{"end_mark":"'), _checksum(payload), F.lit('"}]'))
+    schema = f"array<struct<{PAYLOAD_FIELDS}, end_mark string>>"
     return F.from_json(wrapped, schema, _STANDARD_JSON)
 
 
 def _checksum(payload: Column) -> Column:
-    return F.xxhash64(payload)
+    return F.xxhash64(payload).cast("string")
 
 
-def _typed(field: Column, json_type: str, spark_type: str) -> Column:
-    """The field's value if it has the expected JSON type and fits ``spark_type``, else null."""
-    return F.when(F.schema_of_variant(field).rlike(json_type), field.try_cast(spark_type))
+def _typed(field: Column, json_types: list[str], spark_type: str) -> Column:
+    """The field's value if it has an expected JSON type and fits ``spark_type``, else null."""
+    json_type = F.substring_index(F.schema_of_variant(field), "(", 1)
+    return F.when(json_type.isin(json_types), field.try_cast(spark_type))
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
@@ -51,7 +50,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     unusable amount only becomes null.
     """
     payload, message = F.col("payload"), F.get("parsed", 0)
-    end_mark = F.get("parsed", 1)["end_mark"].try_cast("bigint")
+    end_mark = F.get("parsed", 1)["end_mark"]
     fields = F.struct(
         (message.isNotNull() & end_mark.eqNullSafe(_checksum(payload))).alias("well_formed"),
         _typed(message["transaction_id"], _INTEGER, "bigint").alias("transaction_id"),

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,8 +14,6 @@ FACT_TABLE = "service_transactions"
 LEGACY_TABLE = "legacy_transactions"
 ARCHIVE_TABLE = "archive.facts.transactions"
 
-_ALWAYS_VALID = (T.TimestampNTZType, T.TimestampType, T.DateType)
-
 
 def require_columns(table: DataFrame, name: str, columns: Sequence[str]) -> None:
     """Fail unless the table has each column, spelled exactly so."""
@@ -44,24 +42,47 @@ def as_transactions(
     is how error messages call the source.
     """
     require_columns(source, name, [time_column, entity_column])
-    time_type = source.schema[time_column].dataType
-    replaced = {ORDER, TIME, DAY} - {entity_column, time_column}
-    source = source.drop(*replaced.intersection(source.columns))
-    new_names = {entity_column: ORDER, time_column: TIME}
-    source = source.toDF(*[new_names.get(column, column) for column in source.columns])
-
-    time = to_utc_time(F.col(TIME), time_type)
-    if strict and not isinstance(time_type, _ALWAYS_VALID):
-        complaint = F.concat(F.lit(f"Unparsable {time_column} in {name}: "), F.col(TIME).cast("string"))
-        time = F.when(F.col(TIME).isNotNull(), F.coalesce(time, F.raise_error(complaint)))
-
-    local_time = F.col(TIME)
-    if day_zone != "UTC":
-        local_time = F.convert_timezone(F.lit("UTC"), F.lit(day_zone), local_time)
-
-    columns = [F.col("`{}`".format(column.replace("`", "``"))) for column in source.columns]
-    columns.insert(source.columns.index(TIME) + 1, local_time.cast("date").alias(DAY))
-    return source.withColumn(TIME, time).select(columns)
+    stored, stored_type = _column(time_column), source.schema[time_column].dataType
+    if isinstance(stored_type, (T.TimestampType, T.DateType)):
+        time = to_utc_time(stored, stored_type).alias(TIME)
+    else:
+        time = _column(time_column, TIME)
+        if not isinstance(stored_type, T.TimestampNTZType):
+            source = _parse_in_place(source, time_column, name, strict)
+
+    # A plain cast of the stored value is the form in which date filters reach the file scan.
+    session_zone = source.sparkSession.conf.get("spark.sql.session.timeZone").removeprefix("Etc/")
+    zone_of_cast = session_zone if isinstance(stored_type, T.TimestampType) else "UTC"
+    if isinstance(stored_type, T.DateType) or day_zone == zone_of_cast:
+        day = stored.cast("date")
+    else:
+        day = F.convert_timezone(F.lit("UTC"), F.lit(day_zone), time).cast("date")
+
+    columns = []
+    for column in source.columns:
+        if column == entity_column:
+            columns.append(_column(column, ORDER))
+        elif column == time_column:
+            columns += [time, day.alias(DAY)]
+        elif column.lower() not in (ORDER, TIME, DAY):
+            columns.append(_column(column))
+    return source.select(columns)
+
+
+def _parse_in_place(source: DataFrame, time_column: str, name: str, strict: bool) -> DataFrame:
+    written = _column(time_column)
+    time = to_utc_time(written, source.schema[time_column].dataType)
+    if strict:
+        complaint = F.concat(F.lit(f"Unparsable {time_column} in {name}: "), written.cast("string"))
+        time = F.when(written.isNotNull(), F.coalesce(time, F.raise_error(complaint)))
+    # Behind a generator the time is parsed once, not again in every filter that mentions it.
+    return source.withColumn(time_column, F.explode(F.array(time)))
+
+
+def _column(name: str, new_name: str | None = None) -> Column:
+    """A column by its literal name. A needless alias would keep Spark from reusing shuffles."""
+    column = F.col("`{}`".format(name.replace("`", "``")))
+    return column if new_name in (None, name) else column.alias(new_name)
 
 
 def open_transactions(

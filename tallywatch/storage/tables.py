@@ -9,7 +9,7 @@ import re
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -99,32 +99,41 @@ class AppendTable:
 
         ``narrow`` restricts the stored rows before anything is shuffled.
         """
-        stored = _scan(self.spark, self._folders(before), self._stored_schema)
-        return self._current(narrow(stored) if narrow else stored).select(self.schema.names)
+        folders = self._folders(before)
+        stored = _scan(self.spark, folders, self._stored_schema)
+        if narrow and folders:
+            stored = narrow(stored)
+        return self._visible(self._latest_versions(stored) if len(folders) > 1 else stored)
 
     def written_by(self, batch: int) -> DataFrame:
         """The rows that one finished batch added or updated."""
-        stored = _scan(self.spark, [self._batches.finished()[batch]], self._stored_schema)
-        return stored.where(~F.col("_withdrawn")).select(self.schema.names)
+        folder = self._batches.finished()[batch]
+        return self._visible(_scan(self.spark, [folder], self._stored_schema))
 
     def write(self, batch: int, rows: DataFrame) -> None:
         """Store rows as that batch, unless the batch is already there."""
-        self._commit(batch, self._as_stored(rows))
+        self._commit(batch, self._as_stored(rows, batch))
 
-    def _as_stored(self, rows: DataFrame, withdrawn: bool = False) -> DataFrame:
-        declared = [F.col(field.name).cast(field.dataType) for field in self.schema]
-        return rows.select(*declared, F.lit(withdrawn).alias("_withdrawn"))
+    def _as_stored(self, rows: DataFrame, batch: int, withdrawn: str = "false") -> DataFrame:
+        declared = [f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema]
+        return rows.selectExpr(*declared, f"{withdrawn} AS _withdrawn", f"BIGINT({batch}) AS _batch")
 
-    def _commit(self, batch: int, changes: DataFrame) -> None:
-        if self.has(batch):
+    def _visible(self, stored: DataFrame) -> DataFrame:
+        return stored.where("NOT _withdrawn").selectExpr(self.schema.names)
+
+    def _latest_versions(self, stored: DataFrame) -> DataFrame:
+        return stored
+
+    def _commit(self, batch: int, stored: DataFrame) -> None:
+        finished = self._batches.finished()
+        if batch in finished:
             return
-        latest = self.last_batch()
-        if latest is not None and batch < latest:
+        latest = max(finished, default=-1)
+        if batch < latest:
             raise ValueError(f"Batch {batch} is older than batch {latest} of {self.path}.")
         if len(self._folders()) > self.snapshot_every:
-            content = self._as_stored(self.read())
-            self._snapshots.save(latest, content.withColumn("_batch", F.lit(latest).cast("long")))
-        self._batches.save(batch, changes.withColumn("_batch", F.lit(batch).cast("long")))
+            self._snapshots.save(latest, self._as_stored(self.read(), latest))
+        self._batches.save(batch, stored)
 
     def _folders(self, before: int | None = None) -> list[str]:
         """The latest snapshot and the batches that follow it."""
@@ -134,9 +143,6 @@ class AppendTable:
         later = [path for batch, path in self._batches.finished().items() if start < batch < limit]
         return [snapshots[start], *later] if start in snapshots else later
 
-    def _current(self, stored: DataFrame) -> DataFrame:
-        return stored
-
 
 class KeyedTable(AppendTable):
     """A table with one row per key, where :meth:`write` inserts or updates.
@@ -156,24 +162,19 @@ class KeyedTable(AppendTable):
     ):
         super().__init__(spark, path, schema, snapshot_every)
         self.keys = list(keys)
+        self.values = [name for name in self.schema.names if name not in self.keys]
 
     def replace(self, batch: int, old: DataFrame, new: DataFrame) -> None:
         """Turn the stored rows ``old`` into ``new`` by adding, updating and withdrawing keys."""
-        row, withdrawn = F.struct(*self.schema.names), F.col("_withdrawn")
-        changes = (
-            self._as_stored(old, withdrawn=True)
-            .unionByName(self._as_stored(new))
-            .groupBy(self.keys)
-            .agg(
-                F.max(F.when(withdrawn, row)).alias("was"),
-                F.max(F.when(~withdrawn, row)).alias("now"),
-            )
-            .where(~F.col("was").eqNullSafe(F.col("now")))
-            .select(F.coalesce("now", "was").alias("row"), F.col("now").isNull().alias("_withdrawn"))
-        )
-        self._commit(batch, changes.select("row.*", "_withdrawn"))
-
-    def _current(self, stored: DataFrame) -> DataFrame:
-        values = [name for name in [*self.schema.names, "_withdrawn"] if name not in self.keys]
-        latest = stored.groupBy(self.keys).agg(*[F.max_by(name, "_batch").alias(name) for name in values])
-        return latest.where(~F.col("_withdrawn"))
+        if self.is_new():
+            self.write(batch, new)
+            return
+        both = self._as_stored(old, batch - 1, withdrawn="true").union(self._as_stored(new, batch))
+        same = [f"min_by({name}, _batch) <=> max_by({name}, _batch)" for name in self.values]
+        unchanged = F.expr(" AND ".join(["count(*) = 2", *same])).alias("_unchanged")
+        changes = self._latest_versions(both, unchanged).where("NOT _unchanged")
+        self._commit(batch, self._as_stored(changes, batch, withdrawn="_withdrawn"))
+
+    def _latest_versions(self, stored: DataFrame, *extra: Column) -> DataFrame:
+        latest = [F.expr(f"max_by({name}, _batch) AS {name}") for name in [*self.values, "_withdrawn"]]
+        return stored.groupBy(self.keys).agg(*latest, *extra)

@@ -28,7 +28,8 @@ def run_fragments(transactions: DataFrame, gap_minutes: int) -> DataFrame:
     """
     return (
         keep_attributed(transactions)
-        .groupBy(ORDER, slot_start(F.col(TIME), gap_minutes).alias("slot"))
+        .withColumn("slot", slot_start(TIME, gap_minutes))
+        .groupBy(ORDER, "slot")
         .agg(
             F.min(TIME).alias(START),
             F.max(TIME).alias(END),

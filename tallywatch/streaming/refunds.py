@@ -9,7 +9,7 @@ from tallywatch.columns import DAY, MONEY, ORDER, TIME
 from tallywatch.functions.times import add_minutes
 from tallywatch.operators.incremental import append_unseen, on_days_of
 from tallywatch.operators.scope import keep_dates
-from tallywatch.operators.skew import HotKeys, salted_join
+from tallywatch.operators.skew import balanced_join
 from tallywatch.sources.transactions import FACT_TABLE, as_transactions
 from tallywatch.sources.warehouse import Warehouse
 from tallywatch.storage.folders import new_folder
@@ -35,6 +35,11 @@ def _refunds(entries: DataFrame) -> DataFrame:
     return refunds.toDF("charge_id", "refund_id", "refunded_at", "refund_amount")
 
 
+def _pair(known: DataFrame, new: DataFrame) -> DataFrame:
+    """The new side is the one that is small enough to broadcast when batches are short."""
+    return balanced_join(known, new, ["charge_id"])
+
+
 class QuickRefunds(StreamJob):
     """Each charge with each of its refunds that follows within ``hours``, whichever arrives first.
 
@@ -57,10 +62,8 @@ class QuickRefunds(StreamJob):
         new = append_unseen(self.entries, batch, arrived)
         earlier = self.entries.read(batch, on_days_of(new, margin=math.ceil(self.hours / 24)))
 
-        known = new.unionByName(earlier)
-        hot = HotKeys.find(_refunds(known), ["charge_id"])
-        pairs = salted_join(_refunds(new), _charges(known), hot).unionByName(
-            salted_join(_refunds(earlier), _charges(new), hot)
+        pairs = _pair(_charges(new.union(earlier)), _refunds(new)).unionByName(
+            _pair(_refunds(earlier), _charges(new))
         )
         charged_at = F.col("charged_at")
         in_time = F.col("refunded_at").between(charged_at, add_minutes(charged_at, 60 * self.hours))

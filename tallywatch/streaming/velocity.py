@@ -23,23 +23,24 @@ _WINDOW_SCHEMA = (
 )
 
 
-def _per_step(uses: DataFrame) -> DataFrame:
-    return uses.groupBy("card_token", slot_start(F.col(TIME), STEP_MINUTES).alias("step")).agg(
-        F.count("*").alias("uses"), F.min(TIME).alias("first_use"), F.max(TIME).alias("last_use")
+def _per_step(uses: DataFrame, is_new: bool) -> DataFrame:
+    return (
+        uses.withColumn("step", slot_start(TIME, STEP_MINUTES))
+        .groupBy("card_token", "step")
+        .agg(F.count("*").alias("uses"), F.min(TIME).alias("first_use"), F.max(TIME).alias("last_use"))
+        .withColumn("is_new", F.lit(is_new))
     )
 
 
 def windows_with_new_uses(new_uses: DataFrame, earlier_uses: DataFrame) -> DataFrame:
     """The sliding windows that hold a new use, counted over new and earlier uses alike.
 
-    Uses are summed per step first, and only those sums are repeated for each window.
+    Uses are summed per step first, after which the clock bounds what a card brings to a task. The
+    sums are repeated for their windows only after the last shuffle.
     """
     cards = new_uses.select("card_token").distinct()
-    steps = (
-        _per_step(new_uses)
-        .withColumn("is_new", F.lit(True))
-        .unionByName(_per_step(earlier_uses).join(cards, "card_token", "left_semi"), allowMissingColumns=True)
-    )
+    earlier_steps = _per_step(earlier_uses, is_new=False).join(cards, "card_token", "left_semi")
+    steps = _per_step(new_uses, is_new=True).unionByName(earlier_steps).repartition("card_token")
     starts = [add_minutes(F.col("step"), -back) for back in range(0, WINDOW_MINUTES, STEP_MINUTES)]
     return (
         steps.withColumn("window_start", F.explode(F.array(*starts)))
