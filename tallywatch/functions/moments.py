@@ -7,7 +7,8 @@ count n, the sum S and the sum of squares Q stay exact, and
     z = (n * value - S) / sqrt(n * Q - S * S)
 
 rounds only in the last root and division. Both are correctly rounded, so a score that equals a
-threshold mathematically also equals it as a double.
+threshold mathematically also equals it as a double. With very large values a score can also fall
+short by less than a double resolves; such scores are rounded towards zero, so that they stay short.
 """
 
 from dataclasses import dataclass
@@ -15,6 +16,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
+_SAFE_EXCESS = 100_000
+_JUST_UNDER_ONE = 1 - 2**-50
+
 
 def _wide(value: Column) -> Column:
     """Widen before multiplying: the square of three billion no longer fits a bigint."""
@@ -90,7 +94,12 @@ class Moments:
 
     def z_or_null(self, value: Column) -> Column:
         """How many deviations ``value`` lies from the mean; null if all values are equal."""
-        return F.try_divide(self.size.cast("double") * value - self.total, F.sqrt(self.scatter))
+        excess, scatter = self.size.cast("double") * value - self.total, self.scatter
+        # A score can be a whole number of hundredths only if the scatter divides this square.
+        hundredfold = _wide(F.try_multiply(excess.try_cast("long"), F.lit(100)))
+        between_hundredths = F.try_mod(hundredfold * hundredfold, scatter) != 0
+        may_round_up = (F.abs(excess) >= _SAFE_EXCESS) & between_hundredths
+        return F.try_divide(excess, F.sqrt(scatter)) * F.when(may_round_up, _JUST_UNDER_ONE).otherwise(1)
 
     def z_score(self, value: Column) -> Column:
         """How many deviations ``value`` lies from the mean; 0 if all values are equal."""

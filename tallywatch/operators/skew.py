@@ -22,6 +22,7 @@ MAX_SLICES = 1024
 
 # How many rows of a barely hot key the size estimate sees.
 _ROWS_SEEN_PER_HOT_KEY = 100
+_EXACT_TYPES = ("bigint", "int", "date", "timestamp_ntz", "string")
 
 
 def hot_key_rows(rows: DataFrame) -> int:
@@ -91,11 +92,19 @@ class HotKeys:
         return F.xxhash64(*self.columns).isin(*self.hashes)
 
 
+def _salt(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A number that varies among one key's rows, yet is the same when a lost task is run again.
+
+    It mixes two other columns with the input partition, which also separates identical rows.
+    """
+    exact = [name for name, kind in rows.dtypes if name not in keys and kind in _EXACT_TYPES]
+    return F.hash(F.spark_partition_id(), *[rows[rows.columns.index(name)] for name in exact[:2]])
+
+
 def salted_join(left: DataFrame, right: DataFrame, hot: HotKeys, how: str = "inner") -> DataFrame:
     """Equi-join on ``hot.columns``, spreading each hot key of ``left`` over several tasks.
 
-    A row's slice follows from its input partition. That also separates identical rows, and gives
-    the same answer when a lost task is run again.
+    The matching rows of ``right`` are copied to each of those tasks.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the copies made of the right side.")
@@ -105,7 +114,7 @@ def salted_join(left: DataFrame, right: DataFrame, hot: HotKeys, how: str = "inn
     # Equal keys hash alike only if they have the same type.
     right = right.withColumns({key: F.col(key).try_cast(left.schema[key].dataType) for key in keys})
     slices = F.when(hot.is_hot(), hot.slices).otherwise(1)
-    left = left.withColumn("_slice", F.spark_partition_id() % slices)
+    left = left.withColumn("_slice", F.pmod(_salt(left, keys), slices))
     right = right.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
     return left.join(right, [*keys, "_slice"], how).drop("_slice")
 

@@ -46,7 +46,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 6, seed: int = 0) -> D
     if order_count < 2:
         return profiles.withColumn("cluster_id", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*map(_standardized, features, means, stds))))
-    k_means = KMeans(k=clusters, predictionCol="cluster_id", seed=seed, maxIter=50, tol=0.01)
+    # Unlike the block solver, the row solver copes with fewer distinct points than clusters.
+    k_means = KMeans(k=clusters, predictionCol="cluster_id", seed=seed, maxIter=50, tol=0.01, solver="row")
     return k_means.fit(points).transform(points).drop("features")
 
 

@@ -39,6 +39,11 @@ def _row_traits() -> dict[str, Column]:
     }
 
 
+def _steady(mean: Column) -> Column:
+    """A mean without the last digits, which depend on the row order; 0 if there is none."""
+    return F.coalesce(F.rint(mean * 1e6) / 1e6, F.lit(0.0))
+
+
 def _all_equal(value: Column) -> Column:
     """1 if several rows have the value and all agree on it; cheaper than a distinct count."""
     return F.when((F.count(value) > 1) & (F.min(value) == F.max(value)), 1.0).otherwise(0.0)
@@ -62,12 +67,12 @@ def describe_days(transactions: DataFrame) -> DataFrame:
             _all_equal(F.col("technician_id")).alias("one_technician"),
             _all_equal(card).alias("one_card"),
             F.log1p(F.coalesce(F.try_divide(seconds, F.count("*") - 1), F.lit(86_400))).alias("log_gap"),
-            *[F.avg(value).alias(name) for name, value in _row_traits().items()],
+            *[_steady(F.avg(value)).alias(name) for name, value in _row_traits().items()],
         )
     )
 
     def shift(column: str) -> Column:
-        return F.col(column) - F.avg(column).over(Window.partitionBy(ORDER))
+        return _steady(F.col(column) - F.avg(column).over(Window.partitionBy(ORDER)))
 
     shifts = {"count_shift": shift("log_count"), **{f"{trait}_shift": shift(trait) for trait in TRAITS}}
-    return score(days).withColumns(shifts).fillna(0.0, ["log_amount", "log_amount_shift"])
+    return score(days).withColumns(shifts)

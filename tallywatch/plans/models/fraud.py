@@ -1,6 +1,6 @@
 """Learn from analysts' verdicts which order-days are fraud."""
 
-import uuid
+import math
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -15,7 +15,7 @@ from tallywatch.plans.models.features import TRAITS, describe_days
 from tallywatch.sources.transactions import read_transactions
 from tallywatch.sources.verdicts import decided_cases
 from tallywatch.sources.warehouse import read_table
-from tallywatch.storage.folders import materialize, new_folder
+from tallywatch.storage.folders import child_names, materialize, new_folder
 
 SCORED_FROM = date(2024, 5, 1)
 
@@ -30,6 +30,8 @@ FEATURES = (
     *[f"{trait}_shift" for trait in TRAITS],
 )
 
+_EXAMPLES_PER_TASK = 20_000
+
 
 def fit_fraud_model(days: DataFrame, cases: DataFrame, trees: int = 60, seed: int = 0) -> PipelineModel:
     """A random forest over the described days that have a decided case.
@@ -37,17 +39,18 @@ def fit_fraud_model(days: DataFrame, cases: DataFrame, trees: int = 60, seed: in
     Fraud comes in several unlike patterns, which trees can tell apart and a linear model cannot.
     Without examples of both verdicts there is nothing to learn, and the model is a constant.
     """
-    labelled = materialize(
-        days.join(cases, list(ORDER_DAY)).select(*FEATURES, F.col("is_fraud").cast("double").alias("label")),
-        "labelled-days",
-    )
-    fraud_rate = labelled.agg(F.avg("label")).first()[0] or 0.0
+    label = F.col("is_fraud").cast("double").alias("label")
+    labelled = materialize(days.join(cases, list(ORDER_DAY)).select(*ORDER_DAY, *FEATURES, label), "labelled")
+    examples, fraud_rate = labelled.agg(F.count("*"), F.coalesce(F.avg("label"), F.lit(0.0))).first()
     if fraud_rate in (0.0, 1.0):
         constant = f"SELECT *, DOUBLE({fraud_rate}) AS fraud_probability FROM __THIS__"
         return PipelineModel([SQLTransformer(statement=constant)])
+    # The forest draws its samples by position, so a fixed arrangement makes the fit repeatable.
+    tasks = math.ceil(examples / _EXAMPLES_PER_TASK)
+    arranged = labelled.repartition(tasks, *ORDER_DAY).sortWithinPartitions(*ORDER_DAY)
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     forest = RandomForestClassifier(numTrees=trees, maxDepth=7, minInstancesPerNode=3, seed=seed)
-    return Pipeline(stages=[assembler, forest]).fit(labelled)
+    return Pipeline(stages=[assembler, forest]).fit(arranged)
 
 
 def score_fraud(days: DataFrame, model_path: str) -> DataFrame:
@@ -61,9 +64,14 @@ def score_fraud(days: DataFrame, model_path: str) -> DataFrame:
 def fraud_day_classifier(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, first_day: date = SCORED_FROM
 ) -> DataFrame:
-    """Store a model of the verdicts before May 2024, and score every later order-day with it."""
+    """Store a model of the verdicts before May 2024, and score every later order-day with it.
+
+    Each run adds a model under ``models/1``, ``models/2`` and so on.
+    """
     days = materialize(describe_days(read_transactions(spark, data_dir)), "described-days")
     cases = decided_cases(read_table(spark, data_dir, "case_reviews").where(F.col("case_date") < first_day))
-    model_path = f"{output_dir or new_folder(spark, 'fraud')}/model-{uuid.uuid4().hex}"
+    models = f"{output_dir or new_folder(spark, 'fraud')}/models"
+    versions = [int(name) for name in child_names(spark, models) if name.isdigit()]
+    model_path = f"{models}/{max(versions, default=0) + 1}"
     fit_fraud_model(days, cases).save(model_path)
     return score_fraud(days.where(F.col(DAY) >= first_day), model_path)

@@ -69,22 +69,23 @@ class EditionTable:
 class AppendTable:
     """A table to which every batch adds rows.
 
-    Every ``snapshot_every`` batches the content is written once more as one snapshot, from which
-    readers then start, so that a long-running job does not read ever more small files.
+    Every ``merge_every`` batches are written once more as one folder, which readers then take in
+    their place, so that a long-running job does not pile up small files.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, snapshot_every: int = 100):
+    merge_every = 100
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
-        self.snapshot_every = snapshot_every
         self._stored_schema = f"{schema}, _withdrawn boolean, _batch bigint"
         self._batches = NumberedWrites(spark, path, "batch")
-        self._snapshots = NumberedWrites(spark, path, "snapshot")
+        self._merged = NumberedWrites(spark, path, "merged")
 
     def has(self, batch: int) -> bool:
         """Whether that batch has been written completely."""
-        return batch in self._batches.finished()
+        return batch in self._batches.finished() or batch <= self._merged_until()
 
     def last_batch(self) -> int | None:
         """The number of the latest finished batch."""
@@ -125,23 +126,28 @@ class AppendTable:
         return stored
 
     def _commit(self, batch: int, stored: DataFrame) -> None:
-        finished = self._batches.finished()
-        if batch in finished:
+        finished, merged_until = self._batches.finished(), self._merged_until()
+        if batch in finished or batch <= merged_until:
             return
         latest = max(finished, default=-1)
         if batch < latest:
             raise ValueError(f"Batch {batch} is older than batch {latest} of {self.path}.")
-        if len(self._folders()) > self.snapshot_every:
-            self._snapshots.save(latest, self._as_stored(self.read(), latest))
+        loose = [folder for number, folder in finished.items() if number > merged_until]
+        if len(loose) >= self.merge_every:
+            merged = self._latest_versions(_scan(self.spark, loose, self._stored_schema))
+            self._merged.save(latest, self._as_stored(merged, latest, withdrawn="_withdrawn"))
         self._batches.save(batch, stored)
 
-    def _folders(self, before: int | None = None) -> list[str]:
-        """The latest snapshot and the batches that follow it."""
+    def _merged_until(self) -> int:
+        return max(self._merged.finished(), default=-1)
+
+    def _folders(self, before: int | None) -> list[str]:
+        """The merged folders and the batches that follow them."""
         limit = float("inf") if before is None else before
-        snapshots = self._snapshots.finished()
-        start = max((batch for batch in snapshots if batch < limit), default=-1)
-        later = [path for batch, path in self._batches.finished().items() if start < batch < limit]
-        return [snapshots[start], *later] if start in snapshots else later
+        merged = {number: path for number, path in self._merged.finished().items() if number < limit}
+        start = max(merged, default=-1)
+        loose = [path for number, path in self._batches.finished().items() if start < number < limit]
+        return [*merged.values(), *loose]
 
 
 class KeyedTable(AppendTable):
@@ -152,15 +158,8 @@ class KeyedTable(AppendTable):
     condition on the keys does.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        keys: Sequence[str],
-        snapshot_every: int = 100,
-    ):
-        super().__init__(spark, path, schema, snapshot_every)
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+        super().__init__(spark, path, schema)
         self.keys = list(keys)
         self.values = [name for name in self.schema.names if name not in self.keys]
 

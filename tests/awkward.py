@@ -40,7 +40,8 @@ SCHEMAS = {
 
 START = datetime(2024, 2, 20)
 HOT_ORDER = 7
-ORDERS = [-5, 0, *range(1, 45), 2**63 - 1]
+SHORT_ORDERS = range(100, 112)
+ORDERS = [-5, 0, *range(1, 45), *SHORT_ORDERS, 2**63 - 1]
 AMOUNTS = [None, *map(Decimal, ["0.00", "0.01", "10.00", "10.00", "49.99", "-10.00", "9999999999.99"])]
 CLOCKS = [
     timedelta(0),
@@ -74,6 +75,8 @@ def _daily_counts(rng: random.Random, order: int | None) -> dict[int, int]:
         usual = {offset: rng.randint(19, 23) for offset in range(130) if offset != 60}
         return usual | {19: 90, 20: 80, 40: 70, 75: 85, 100: 1, 101: 1}
     first = rng.choice([0, 10, 55])
+    if order in SHORT_ORDERS:
+        return {first + 2 * i: 1 for i in range(rng.randint(4, 9))} | {first: 1 if order % 3 else 12}
     shapes = [
         {first + i: 1 for i in range(9)} | {first + 9: 2},
         {first + i: 6 for i in range(9)} | {first + 9: 1},

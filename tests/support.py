@@ -16,6 +16,18 @@ from tallywatch.sources.transactions import as_transactions
 
 FIRST_DAY = date(2024, 1, 1)
 
+# Daily counts that each pin down one rule of the detector.
+SERIES = {
+    "spike": [2] * 19 + [22],
+    "dip": [21] * 19 + [1],
+    "edge": [1] * 9 + [2],
+    "short": [1] * 8 + [100],
+    "flat": [5] * 12,
+    "single": [7],
+    "gappy": [3, 0, 0] * 10,
+    None: [1] * 16 + [18],
+}
+
 
 def day(offset: int) -> date:
     return FIRST_DAY + timedelta(days=offset)
@@ -53,6 +65,12 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*[column.to_pylist() for column in table.columns]))
 
 
+def final_plan(result: DataFrame) -> str:
+    """The physical plan that adaptive execution ends up running."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def query(data_dir: str, sql: str) -> pa.Table:
     """Run SQL in DuckDB over the Parquet tables of a folder."""
     with duckdb.connect() as connection:
