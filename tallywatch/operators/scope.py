@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.columns import DAY, ORDER
+from tallywatch.columns import DAY, ORDER, TIME
 from tallywatch.operators.skew import balanced_join
 
 ORDER_LIST_LIMIT = 5000
@@ -20,7 +20,7 @@ Selection = DataFrame | Collection | None
 
 def keep_dates(rows: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
     """The rows dated from ``start`` to ``end``, both days whole. Undated rows never pass."""
-    rows = rows.where(F.col(DAY).isNotNull())
+    rows = rows.where(F.col(TIME if TIME in rows.columns else DAY).isNotNull())
     if start is not None:
         rows = rows.where(F.col(DAY) >= start)
     if end is not None:

@@ -8,7 +8,7 @@ from tallywatch.functions.moments import Moments, sum_moments
 from tallywatch.functions.times import iso_weekday, slot_start
 from tallywatch.operators.detect import Thresholds, baseline_columns, count_daily, flag, score
 from tallywatch.operators.scope import keep_dates
-from tallywatch.operators.skew import balanced_join
+from tallywatch.operators.skew import HotKeys, balanced_join, salted_join
 from tallywatch.plans.detection.daily import read_order_days
 from tallywatch.sources.transactions import read_transactions
 from tallywatch.sources.warehouse import read_table
@@ -87,7 +87,8 @@ def on_local_days(
 ) -> DataFrame:
     """Anomalies per calendar day of the order's workshop; UTC where its zone is unknown or invalid."""
     zones = workshops.select("workshop_id", "time_zone").where(_is_city_zone(F.col("time_zone")))
-    order_zones = materialize(orders.join(zones, "workshop_id").select(ORDER, "time_zone"), "zones")
+    zoned = salted_join(orders.select(ORDER, "workshop_id"), zones, HotKeys.every(["workshop_id"]))
+    order_zones = materialize(zoned.drop("workshop_id"), "zones")
     zone = F.coalesce("time_zone", F.lit("UTC"))
     local_day = F.convert_timezone(F.lit("UTC"), zone, TIME).cast("date")
     located = balanced_join(

@@ -52,17 +52,20 @@ def _after_changes(dated: DataFrame, order_days: DataFrame, changes: DataFrame)
     spans = changes.withColumn("valid_to", F.lead("valid_from").over(same_day)).withColumn(
         "hour", F.explode(hours)
     )
-    affected = materialize(
-        order_days.join(changes, _CUSTOMER_DAY, "left_semi").drop(COUNT), "change-days"
+    change_days = changes.select(_CUSTOMER_DAY).distinct()
+    affected = balanced_join(order_days.drop(COUNT), change_days, _CUSTOMER_DAY, "left_semi")
+    moments = (
+        balanced_join(dated.select(*ORDER_DAY, TIME), materialize(affected, "affected"), ORDER_DAY)
+        .groupBy(*_CUSTOMER_DAY, TIME)
+        .agg(F.count("*").alias(COUNT))
     )
-    time = F.col(TIME)
+    time, valid_to = F.col(TIME), F.col("valid_to")
     return (
-        balanced_join(dated.select(*ORDER_DAY, TIME), affected, ORDER_DAY)
-        .withColumn("hour", F.hour(TIME))
+        moments.withColumn("hour", F.hour(TIME))
         .join(spans, [*_CUSTOMER_DAY, "hour"])
-        .where((time >= F.col("valid_from")) & (F.col("valid_to").isNull() | (time < F.col("valid_to"))))
+        .where((time >= F.col("valid_from")) & (valid_to.isNull() | (time < valid_to)))
         .groupBy(*_CUSTOMER_DAY, "segment")
-        .agg(F.count("*").alias("moved"))
+        .agg(F.sum(COUNT).alias("moved"))
     )
 
 

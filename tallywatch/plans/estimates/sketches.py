@@ -100,7 +100,6 @@ def heavy_orders(transactions: DataFrame, min_share: float = 0.001) -> DataFrame
     all sketches of a month.
     """
     error = min_share / 4
-    # The sketch uses the largest power of two that its counters fill to three quarters, or more.
     counters = math.ceil(_COUNTERS_PER_ERROR / error)
     most_orders = math.ceil(2 / min_share)
     lanes = (

@@ -28,20 +28,16 @@ def answer_requests(transactions: DataFrame, requests: DataFrame, watchlists: Da
     entries. Each daily count goes to the requests of the audiences that its order belongs to, and
     is scored there against the days within that request's range. Null settings mean the defaults.
     """
-    list_names = watchlists.select("list_name").distinct()
-    addressed = (
-        requests.join(list_names, "list_name", "left_semi")
-        .withColumn("audience", _list_audience())
-        .unionByName(
-            requests.join(list_names, "list_name", "left_anti").withColumn("audience", F.lit(_ALL_ORDERS))
-        )
-    )
-    offered = _with_audiences(count_daily(keep_dates(transactions)), requests, watchlists)
-    if requests.count() <= MAX_BROADCAST_REQUESTS:
-        # The days stay partitioned by order, so their copies are scored without another shuffle.
-        scoped = offered.join(F.broadcast(addressed), "audience")
-    else:
-        scoped = salted_join(offered, addressed, HotKeys.every(["audience"]))
+    few_requests = requests.count() <= MAX_BROADCAST_REQUESTS
+
+    def join_requests(rows: DataFrame, side: DataFrame, key: str, how: str) -> DataFrame:
+        if few_requests:
+            return rows.join(F.broadcast(side), key, how)
+        return salted_join(rows, side, HotKeys.every([key]), how)
+
+    entries = join_requests(watchlists, requests.select("list_name"), "list_name", "left_semi")
+    offered = _with_audiences(count_daily(keep_dates(transactions)), entries)
+    scoped = join_requests(offered, _addressed(requests, watchlists), "audience", "inner")
 
     in_range = F.col(DAY).between(F.coalesce("start_date", DAY), F.coalesce("end_date", DAY))
     settings = {name: F.coalesce(name, F.lit(value)) for name, value in vars(Thresholds()).items()}
@@ -60,11 +56,19 @@ def answer_requests(transactions: DataFrame, requests: DataFrame, watchlists: Da
     return every_request.groupBy("request_id").agg(*add_up_figures())
 
 
-def _with_audiences(daily: DataFrame, requests: DataFrame, watchlists: DataFrame) -> DataFrame:
-    """Each daily count once for all orders, and once for every requested list that holds its order."""
+def _addressed(requests: DataFrame, watchlists: DataFrame) -> DataFrame:
+    """Each request with its audience."""
+    lists = watchlists.select("list_name").distinct().withColumn("audience", _list_audience())
+    return requests.join(lists, "list_name", "left").fillna({"audience": _ALL_ORDERS})
+
+
+def _with_audiences(daily: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each daily count once for all orders, and once for every list that holds its order.
+
+    The days are partitioned by order first, so their copies are scored without being shuffled.
+    """
     memberships = (
-        watchlists.where(F.col(ORDER).isNotNull())
-        .join(requests.select("list_name"), "list_name", "left_semi")
+        entries.where(F.col(ORDER).isNotNull())
         .groupBy(ORDER)
         .agg(F.collect_set(_list_audience()).alias("lists"))
     )

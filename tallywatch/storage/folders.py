@@ -2,6 +2,7 @@
 
 import re
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -9,6 +10,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+_COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_SETTING_LOCK = threading.Lock()
+
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that serves a path, and the path in that system's terms."""
@@ -79,7 +83,15 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for the actions of one block. Lost partitions are recomputed from the lineage."""
-    rows.persist()
+    # By default a cached shuffle keeps all its partitions, however small. Each would become a file.
+    settings = rows.sparkSession.conf
+    with _SETTING_LOCK:
+        before = settings.get(_COALESCE_CACHED)
+        settings.set(_COALESCE_CACHED, "true")
+        try:
+            rows.persist()
+        finally:
+            settings.set(_COALESCE_CACHED, before)
     try:
         yield rows
     finally:
