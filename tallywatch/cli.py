@@ -5,6 +5,7 @@ import inspect
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 from tallywatch.columns import ORDER, TIME
@@ -50,6 +51,7 @@ def _report(args: argparse.Namespace) -> int:
         entity_column=args.entity_column,
         time_column=args.time_column,
         strict=not args.lenient,
+        iso_only=not args.any_format,
         day_zone=args.day_zone,
         output_dir=args.output,
     )
@@ -90,7 +92,9 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--time-column", default=TIME)
 
     report = command("report", _report, "refresh the anomaly report", source)
-    report.add_argument("tables", nargs="+", help="candidate tables; the first readable one is used")
+    report.add_argument(
+        "tables", nargs="+", help="candidate tables; the first readable one is used"
+    )
     report.add_argument("--start", type=date.fromisoformat, help="first day, as YYYY-MM-DD")
     report.add_argument("--end", type=date.fromisoformat, help="last day, as YYYY-MM-DD")
     report.add_argument("--orders", nargs="+", help="report on these entities only")
@@ -98,11 +102,14 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--min-days", type=int, default=Thresholds.min_days)
     report.add_argument("--min-txn-count", type=int, default=Thresholds.min_txn_count)
     report.add_argument("--lenient", action="store_true", help="skip rows with unparsable times")
+    report.add_argument("--any-format", action="store_true", help="accept times that are not ISO")
     report.add_argument("--day-zone", default="UTC", help="time zone in which days begin")
     report.add_argument("--output", help="folder in which the report's four parts are published")
 
     audit = command("audit", _audit, "check source tables; exit with 1 if none is usable", source)
-    audit.add_argument("tables", nargs="*", help="tables to check; by default all that can be listed")
+    audit.add_argument(
+        "tables", nargs="*", help="tables to check; by default all that can be listed"
+    )
     return parser
 
 
@@ -114,3 +121,5 @@ def main(argv: Sequence[str] | None = None) -> int:
         return args.handler(args)
     except ValueError as error:
         parser.exit(2, f"tallywatch: {error}\n")
+    except PySparkException as error:
+        parser.exit(1, f"tallywatch: {error}\n")

@@ -48,7 +48,9 @@ def array_moments(values: Column) -> Column:
     return F.struct(
         F.size(values).cast("long").alias("size"),
         F.aggregate(values, F.lit(0).cast("long"), lambda total, v: total + v).alias("total"),
-        F.aggregate(values, no_squares, lambda total, v: total + _wide(v) * _wide(v)).alias("squares"),
+        F.aggregate(
+            values, no_squares, lambda total, v: total + _wide(v) * _wide(v)
+        ).alias("squares"),
     )
 
 
@@ -99,7 +101,9 @@ class Moments:
         hundredfold = _wide(F.try_multiply(excess.try_cast("long"), F.lit(100)))
         between_hundredths = F.try_mod(hundredfold * hundredfold, scatter) != 0
         may_round_up = (F.abs(excess) >= _SAFE_EXCESS) & between_hundredths
-        return F.try_divide(excess, F.sqrt(scatter)) * F.when(may_round_up, _JUST_UNDER_ONE).otherwise(1)
+        return F.try_divide(excess, F.sqrt(scatter)) * F.when(
+            may_round_up, _JUST_UNDER_ONE
+        ).otherwise(1)
 
     def z_score(self, value: Column) -> Column:
         """How many deviations ``value`` lies from the mean; 0 if all values are equal."""

@@ -27,7 +27,9 @@ class Thresholds:
     min_days: int | Column = 10
     min_txn_count: int | Column = 1
 
-    def passed(self, z_score: str = "z_score", days: str = "days_observed", count: str = COUNT) -> Column:
+    def passed(
+        self, z_score: str = "z_score", days: str = "days_observed", count: str = COUNT
+    ) -> Column:
         """Whether a row with the named score, history length and count is an anomaly."""
         return (
             (F.col(days) >= self.min_days)
@@ -88,7 +90,7 @@ def detect(
 
 
 def describe_orders(daily: DataFrame, *extra: Column) -> DataFrame:
-    """One row per order with the span and baseline of its daily counts, plus ``extra`` aggregates."""
+    """One row per order: the span and baseline of its daily counts, and ``extra`` aggregates."""
     baseline = Moments.read("baseline")
     return (
         daily.groupBy(ORDER)

@@ -15,7 +15,7 @@ _BATCHES_AT_ONCE = 200
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label the bigint nodes of the undirected edges ``(a, b)``: each ``node`` with its ``component``.
+    """Each bigint ``node`` of the undirected edges ``(a, b)`` with its ``component``.
 
     Randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis",
     ICDE 2020): every node joins the neighbour, or itself, with the lowest hash, and the merged
@@ -62,8 +62,12 @@ def _into_stars(edges: DataFrame, seed: int) -> DataFrame:
 
     def merge_locally(batches):
         while chunk := list(islice(batches, _BATCHES_AT_ONCE)):
-            a, b, rank_a, rank_b = (column.to_numpy() for column in pa.Table.from_batches(chunk).columns)
-            _, first, ends = np.unique(np.append(rank_a, rank_b), return_index=True, return_inverse=True)
+            a, b, rank_a, rank_b = (
+                column.to_numpy() for column in pa.Table.from_batches(chunk).columns
+            )
+            _, first, ends = np.unique(
+                np.append(rank_a, rank_b), return_index=True, return_inverse=True
+            )
             nodes, ends = np.append(a, b)[first], ends.reshape(2, -1)
             root = np.arange(len(nodes))
             while (root[ends[0]] != root[ends[1]]).any():

@@ -33,13 +33,16 @@ def with_keys_of(touched: DataFrame, keys: Sequence[str]) -> Narrow:
 
 
 def _stored_for(table: AppendTable, batch: int, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """What the table held before the batch under the keys, which include the day, of unique rows."""
+    """What the table held, before the batch, for the keys of ``rows``; one key is the day."""
     same_days = on_days_of(rows)
     return table.read(batch, lambda stored: _match_keys(same_days(stored), rows, keys, "left_semi"))
 
 
 def accumulate(
-    table: KeyedTable, batch: int, increments: DataFrame, merges: Mapping[str, Callable[[str], Column]]
+    table: KeyedTable,
+    batch: int,
+    increments: DataFrame,
+    merges: Mapping[str, Callable[[str], Column]],
 ) -> None:
     """Merge one row per key into a table keyed by day, each value by its aggregate function."""
     if table.has(batch) or table.is_new():

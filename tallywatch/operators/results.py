@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywatch.columns import COUNT, DAY, ORDER, ORDER_DAY
+from tallywatch.columns import COUNT, ORDER, ORDER_DAY
 from tallywatch.functions.values import share, sum_or_zero
 from tallywatch.operators.detect import Thresholds
 from tallywatch.operators.skew import balanced_join
@@ -60,7 +60,9 @@ def annotate(scored: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFr
     The null order is never marked, since no transaction can be traced to it.
     """
     marked = thresholds.passed() & F.col(ORDER).isNotNull()
-    details = [F.when(marked, F.col(name)).alias(name) for name in ("z_score", "mean_count", "std_count")]
+    details = [
+        F.when(marked, F.col(name)).alias(name) for name in ("z_score", "mean_count", "std_count")
+    ]
     return scored.select(*ORDER_DAY, COUNT, *details, marked.alias("is_anomaly"))
 
 

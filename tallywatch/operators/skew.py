@@ -1,8 +1,8 @@
 """Joins that stay balanced when a few keys hold a large share of the rows.
 
 A side that is below the session's broadcast limit is left to Spark, which then shuffles nothing.
-Beyond that limit the hot keys are salted. Adaptive execution is not enough there: it splits a skewed
-join only if both sides come straight out of a shuffle and no later step needs their partitioning.
+Beyond that limit the hot keys are salted. Adaptive execution is not enough there: it splits a
+skewed join only if both sides come straight from a shuffle whose partitioning no later step needs.
 """
 
 import math
@@ -49,7 +49,9 @@ class HotKeys:
     slices: int = 1
 
     @classmethod
-    def find(cls, rows: DataFrame, columns: Sequence[str], row_count: int | None = None) -> "HotKeys":
+    def find(
+        cls, rows: DataFrame, columns: Sequence[str], row_count: int | None = None
+    ) -> "HotKeys":
         """Estimate which keys are hot, in one pass over the key columns.
 
         A caller that knows the ``row_count`` saves that pass when the rows are few.

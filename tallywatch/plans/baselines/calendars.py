@@ -55,7 +55,7 @@ def per_weekday(daily: DataFrame, thresholds: Thresholds = Thresholds()) -> Data
 
 
 def per_hour_and_week(transactions: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
-    """Anomalous UTC hours and anomalous Monday-to-Sunday weeks; ``min_days`` counts periods here."""
+    """Anomalous UTC hours and Monday-to-Sunday weeks; ``min_days`` counts periods here."""
     hours = (
         keep_dates(transactions)
         .select(ORDER, slot_start(TIME, 60).alias("period_start"))
@@ -85,7 +85,7 @@ def on_local_days(
     workshops: DataFrame,
     thresholds: Thresholds = Thresholds(),
 ) -> DataFrame:
-    """Anomalies per calendar day of the order's workshop; UTC where its zone is unknown or invalid."""
+    """Anomalies per calendar day of the order's workshop; UTC if that has no valid zone."""
     zones = workshops.select("workshop_id", "time_zone").where(_is_city_zone(F.col("time_zone")))
     zoned = salted_join(orders.select(ORDER, "workshop_id"), zones, HotKeys.every(["workshop_id"]))
     order_zones = materialize(zoned.drop("workshop_id"), "zones")

@@ -27,7 +27,9 @@ def against_weighted_mean(
         mean, variance = state["mean"], state["variance"]
         deviation = day[COUNT] - mean
         z_score = F.try_divide(deviation, F.sqrt(variance))
-        unusual = (state["seen"] >= warm_up_days) & (F.abs(z_score) >= z_threshold - _HALF_NINTH_DECIMAL)
+        unusual = (state["seen"] >= warm_up_days) & (
+            F.abs(z_score) >= z_threshold - _HALF_NINTH_DECIMAL
+        )
         finding = record(
             transaction_date=day[DAY],
             txn_count=day[COUNT],
@@ -46,7 +48,9 @@ def against_weighted_mean(
         seen=0,
         mean=F.col("days")[0][COUNT].cast("double"),
         variance=0.0,
-        found=empty_array(f"{DAY} date, {COUNT} bigint, ewma_mean double, ewma_std double, z_score double"),
+        found=empty_array(
+            f"{DAY} date, {COUNT} bigint, ewma_mean double, ewma_std double, z_score double"
+        ),
     )
     orders = gather_days(daily, COUNT, min_days=warm_up_days + 1)
     return orders.select(ORDER, F.inline(F.aggregate("days", start, step)["found"]))
@@ -77,7 +81,9 @@ def cumulative_sum_alarms(
             alarms=append_if(state["alarms"], alarmed, alarm),
         )
 
-    start = record(up=0.0, down=0.0, alarms=empty_array(f"{DAY} date, direction string, cusum double"))
+    start = record(
+        up=0.0, down=0.0, alarms=empty_array(f"{DAY} date, direction string, cusum double")
+    )
     orders = gather_days(score(daily), "z_score", min_days=min_days)
     return orders.select(ORDER, F.inline(F.aggregate("days", start, step)["alarms"]))
 

@@ -40,7 +40,9 @@ class _Fit:
     coupling: np.ndarray | None
 
 
-def _measure(orders: DataFrame, dates: np.ndarray, actual: np.ndarray, log_factors: np.ndarray) -> _Fit:
+def _measure(
+    orders: DataFrame, dates: np.ndarray, actual: np.ndarray, log_factors: np.ndarray
+) -> _Fit:
     """Sum the negative log-likelihood, the expected count per date and the coupling of dates."""
     size = len(dates)
     factors = np.exp(log_factors)
@@ -92,7 +94,9 @@ def _improvement(fit: _Fit, actual: np.ndarray) -> np.ndarray:
     return step * _MAX_LOG_STEP / max(_MAX_LOG_STEP, np.abs(step).max())
 
 
-def _fit_date_factors(orders: DataFrame, dates: np.ndarray, actual: np.ndarray, level: np.ndarray) -> np.ndarray:
+def _fit_date_factors(
+    orders: DataFrame, dates: np.ndarray, actual: np.ndarray, level: np.ndarray
+) -> np.ndarray:
     log_factors = np.log(actual / level)
     fit = _measure(orders, dates, actual, log_factors)
     step = _improvement(fit, actual)
@@ -112,9 +116,13 @@ def _fit_date_factors(orders: DataFrame, dates: np.ndarray, actual: np.ndarray,
 
 def expected_counts(daily: DataFrame, min_days: int = 10) -> DataFrame:
     """Every active day of the known orders with enough history, with its ``expected_count``."""
-    total = F.aggregate(F.col("days")[COUNT], F.lit(0).cast("long"), lambda left, right: left + right)
+    total = F.aggregate(
+        F.col("days")[COUNT], F.lit(0).cast("long"), lambda left, right: left + right
+    )
     known = daily.where(F.col(ORDER).isNotNull())
-    orders = materialize(gather_days(known, COUNT, min_days=min_days).withColumn("total", total), "orders")
+    orders = materialize(
+        gather_days(known, COUNT, min_days=min_days).withColumn("total", total), "orders"
+    )
     calendar = (
         orders.select((F.col("total") / F.size("days")).alias("mean"), F.inline("days"))
         .groupBy(F.unix_date(DAY).alias("date"))
@@ -141,9 +149,13 @@ def expected_counts(daily: DataFrame, min_days: int = 10) -> DataFrame:
 
 
 def against_market(daily: DataFrame, limit: float = 3.0, min_days: int = 10) -> DataFrame:
-    """The order-days whose Pearson ``residual`` from the expected count is at least ``limit`` in size."""
+    """The order-days whose Pearson ``residual`` is at least ``limit`` in size."""
     residual = (F.col(COUNT) - F.col("expected_count")) / F.sqrt("expected_count")
-    return expected_counts(daily, min_days).withColumn("residual", residual).where(F.abs("residual") >= limit)
+    return (
+        expected_counts(daily, min_days)
+        .withColumn("residual", residual)
+        .where(F.abs("residual") >= limit)
+    )
 
 
 def market_adjusted_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

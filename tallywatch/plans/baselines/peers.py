@@ -15,7 +15,7 @@ from tallywatch.storage.folders import materialize
 def against_workshop_peers(
     daily: DataFrame, orders: DataFrame, thresholds: Thresholds = Thresholds()
 ) -> DataFrame:
-    """Anomalies of orders with fewer than ``min_days`` days, against all such days of their workshop.
+    """Anomalies of orders with under ``min_days`` days, against all such days of their workshop.
 
     A workshop's peer group grows with the data, so its sums are aggregated and joined back rather
     than taken from a window.

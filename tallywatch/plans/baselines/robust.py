@@ -27,10 +27,15 @@ def against_median(daily: DataFrame, z_threshold: float = 3.5, min_days: int = 1
     by_mean = _ONE * excess * F.col("days") / (_STD_PER_MEAN_DEVIATION * F.col("distance"))
     robust_z = F.when(mad > 0, by_median).when(F.col("distance") > 0, by_mean).otherwise(0.0)
     return (
-        daily.withColumns({"days": F.count("*").over(order), "median_count": F.median(COUNT).over(order)})
+        daily.withColumns(
+            {"days": F.count("*").over(order), "median_count": F.median(COUNT).over(order)}
+        )
         .where(F.col("days") >= min_days)
         .withColumns(
-            {"mad": F.median(F.abs(excess)).over(order), "distance": F.sum(F.abs(excess)).over(order)}
+            {
+                "mad": F.median(F.abs(excess)).over(order),
+                "distance": F.sum(F.abs(excess)).over(order),
+            }
         )
         .select(ORDER, DAY, COUNT, "median_count", "mad", robust_z.alias("robust_z"))
         .where(F.abs("robust_z") >= z_threshold)
@@ -59,20 +64,29 @@ def clip_repeatedly(daily: DataFrame, z_threshold: float = 3.0, min_days: int =
             )
 
         def remove(outlying_counts: Column) -> Column:
-            kept = F.filter(state["kept"], lambda day: ~F.array_contains(outlying_counts, day[COUNT]))
-            gone = F.filter(state["kept"], lambda day: F.array_contains(outlying_counts, day[COUNT]))
+            kept = F.filter(
+                state["kept"], lambda day: ~F.array_contains(outlying_counts, day[COUNT])
+            )
+            gone = F.filter(
+                state["kept"], lambda day: F.array_contains(outlying_counts, day[COUNT])
+            )
             return record(
                 kept=F.when(F.size(outlying_counts) > 0, kept),
                 removed=F.concat(state["removed"], F.transform(gone, describe)),
             )
 
         counts = F.array_distinct(state["kept"][COUNT])
-        return let(F.filter(counts, lambda count: F.abs(baseline.z_score(count)) >= z_threshold), remove)
+        return let(
+            F.filter(counts, lambda count: F.abs(baseline.z_score(count)) >= z_threshold), remove
+        )
 
     def one_pass(state: Column, number: Column) -> Column:
         sums = array_moments(state["kept"][COUNT])
         unfinished = state["kept"].isNotNull() & (F.size(state["kept"]) >= min_days)
-        return F.when(unfinished, let(sums, lambda s: remove_outliers(state, number, s))).otherwise(state)
+        return (
+            F.when(unfinished, let(sums, lambda s: remove_outliers(state, number, s)))
+            .otherwise(state)
+        )
 
     start = record(
         kept=F.col("days"),

@@ -41,9 +41,13 @@ def _full_calendar(daily: DataFrame, min_days: int) -> DataFrame:
 
 
 def decompose(
-    daily: DataFrame, min_days: int = 42, trend_weeks: int = 3, pattern_weeks: int = 9, passes: int = 3
+    daily: DataFrame,
+    min_days: int = 42,
+    trend_weeks: int = 3,
+    pattern_weeks: int = 9,
+    passes: int = 3,
 ) -> DataFrame:
-    """Each date of the long-running orders as ``trend + seasonal + remainder``, with ``remainder_z``.
+    """Each date of long-running orders as ``trend + seasonal + remainder``, with ``remainder_z``.
 
     The trend is smoothed over ``trend_weeks`` and each weekday's effect over ``pattern_weeks``.
     The remainder is measured in the larger of two spreads: the order's own, from its median
@@ -70,7 +74,9 @@ def decompose(
     )
     for finished in range(1, passes + 1):
         days = days.withColumn("remainder", count - trend - seasonal)
-        days = days.withColumn("remainder_z", F.col("remainder") / F.greatest(own_spread, counting_noise))
+        days = days.withColumn(
+            "remainder_z", F.col("remainder") / F.greatest(own_spread, counting_noise)
+        )
         if finished < passes:
             days = (
                 days.withColumn("weight", F.greatest(closeness**2, F.lit(_LEAST_WEIGHT)))
@@ -81,6 +87,8 @@ def decompose(
     return days.select(ORDER, DAY, COUNT, "trend", "seasonal", "remainder", "remainder_z")
 
 
-def seasonal_trend_anomalies(spark: SparkSession, data_dir: str, z_threshold: float = 4.0) -> DataFrame:
+def seasonal_trend_anomalies(
+    spark: SparkSession, data_dir: str, z_threshold: float = 4.0
+) -> DataFrame:
     """Days of long-running orders that neither their trend nor their weekly pattern explains."""
     return decompose(read_order_days(spark, data_dir)).where(F.abs("remainder_z") >= z_threshold)

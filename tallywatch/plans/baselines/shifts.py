@@ -1,6 +1,5 @@
 """Lasting changes in an order's usual volume, found by binary segmentation."""
 
-from fractions import Fraction
 from itertools import accumulate
 
 import pandas as pd
@@ -17,10 +16,9 @@ _CUTS = "array<struct<position int, depth int, mean_before double, mean_after do
 def _cut_finder(min_part_days: int, penalty: float):
     """A UDF from an order's counts to its accepted cuts.
 
-    Gains are compared as fractions of Python's unbounded integers, so that ties are exact at any
-    volume. The functions are local so that they travel to the executors by value.
+    Gains are compared in Python's unbounded integers, so that ties are exact at any volume. The
+    functions are local so that they travel to the executors by value.
     """
-    penalty = Fraction(penalty)
 
     def cuts_of(counts: list[int]) -> list[tuple]:
         sums = [0, *accumulate(counts)]
@@ -37,7 +35,7 @@ def _cut_finder(min_part_days: int, penalty: float):
                 if contrast * best_weight > best_contrast * weight:
                     best, best_contrast, best_weight = cut, contrast, weight
             scatter = size * (squares[end] - squares[start]) - total * total
-            if best_contrast * size * penalty.denominator > penalty.numerator * scatter * best_weight:
+            if best_contrast * size > penalty * scatter * best_weight:
                 before = (sums[best] - sums[start]) / (best - start)
                 after = (sums[end] - sums[best]) / (end - best)
                 cuts.append((best, depth, before, after))

@@ -84,5 +84,5 @@ def point_in_time_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def leave_one_out_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days that stand out from the order's other days, so that none can inflate its own baseline."""
+    """Days that stand out from the order's other days, so that none inflates its own baseline."""
     return against_other_days(read_order_days(spark, data_dir))

@@ -34,7 +34,7 @@ BINDINGS = (
 def detect_bindings(
     warehouse: Warehouse, bindings: Sequence[Binding], thresholds: Thresholds = Thresholds()
 ) -> DataFrame:
-    """The anomalies of every binding. Entities are grouped in their own type and returned as text."""
+    """The anomalies of every binding. Entities are grouped in their own type, then made text."""
 
     def detect_one(binding: Binding) -> DataFrame:
         _, transactions = open_transactions(

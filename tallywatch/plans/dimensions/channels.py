@@ -12,7 +12,9 @@ from tallywatch.sources.transactions import read_transactions
 _LABELS = ("channel", "payment_method")
 
 
-def per_channel_and_method(transactions: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
+def per_channel_and_method(
+    transactions: DataFrame, thresholds: Thresholds = Thresholds()
+) -> DataFrame:
     """Anomalies of four kinds of series: per ``channel``, per ``method``, per ``pair`` and ``all``.
 
     Rows are counted once under their labels as typed. Cleaning the labels and forming the four

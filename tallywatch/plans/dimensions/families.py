@@ -16,13 +16,17 @@ def order_origins(orders: DataFrame) -> DataFrame:
 
     That is the first order of its chain or, if the chain loops, the smallest order on the loop.
     """
-    follow_ups = orders.select(F.col(ORDER).alias("node"), F.col("parent_order").alias("parent")).dropna()
+    follow_ups = (
+        orders.select(F.col(ORDER).alias("node"), F.col("parent_order").alias("parent")).dropna()
+    )
     known = orders.select(F.col(ORDER).alias("parent"))
     links = balanced_join(follow_ups, known, ["parent"], "left_semi")
     return chain_roots(links).toDF(ORDER, "family_id")
 
 
-def per_family(daily: DataFrame, orders: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
+def per_family(
+    daily: DataFrame, orders: DataFrame, thresholds: Thresholds = Thresholds()
+) -> DataFrame:
     """Anomalies of whole families. An order that follows up no other heads a family itself."""
     members = (
         daily.where(F.col(ORDER).isNotNull())
@@ -35,4 +39,6 @@ def per_family(daily: DataFrame, orders: DataFrame, thresholds: Thresholds = Thr
 
 def order_family_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unusual days of an order together with all orders that follow it up, to any depth."""
-    return per_family(read_order_days(spark, data_dir), read_table(spark, data_dir, "service_orders"))
+    return per_family(
+        read_order_days(spark, data_dir), read_table(spark, data_dir, "service_orders")
+    )

@@ -80,7 +80,9 @@ def count_by_segment(transactions: DataFrame, orders: DataFrame, versions: DataF
     moved = _after_changes(dated, order_days, changes)
     moved_away = moved.groupBy(_CUSTOMER_DAY).agg(F.sum("moved").alias("moved"))
     stayed = opening.join(moved_away, _CUSTOMER_DAY, "left").select(
-        F.col("opening").alias("segment"), DAY, (F.col(COUNT) - F.coalesce("moved", F.lit(0))).alias(COUNT)
+        F.col("opening").alias("segment"),
+        DAY,
+        (F.col(COUNT) - F.coalesce("moved", F.lit(0))).alias(COUNT),
     )
     return (
         stayed.unionByName(moved.select("segment", DAY, F.col("moved").alias(COUNT)))

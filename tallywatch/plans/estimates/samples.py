@@ -13,13 +13,16 @@ from tallywatch.sources.transactions import read_transactions
 def preview_figures(
     transactions: DataFrame, one_in: int = 10, thresholds: Thresholds = Thresholds(), seed: int = 0
 ) -> DataFrame:
-    """The exact number of transactions, and other headline figures scaled up from a sample of orders.
+    """The exact number of transactions, and other figures scaled up from a sample of orders.
 
     A drawn order keeps its whole history, so its anomalies are the true ones. The rows of all other
     orders collapse into one group before the shuffle, where they only add to the total.
     """
     drawn = F.pmod(F.xxhash64(F.lit(seed), ORDER), one_in) == 0
-    rows = keep_attributed(transactions).select(*[F.when(drawn, F.col(key)).alias(key) for key in ORDER_DAY])
+    rows = (
+        keep_attributed(transactions)
+        .select(*[F.when(drawn, F.col(key)).alias(key) for key in ORDER_DAY])
+    )
     flagged = thresholds.passed() & F.col(ORDER).isNotNull()
     per_order = (
         score(count_daily(rows))
@@ -47,9 +50,13 @@ def stratified_sample(
     drawn, and each task passes on only its own lowest, so the large groups never meet in one task.
     """
     stratum = (
-        F.when(~thresholds.passed(), "ordinary").when(F.col("z_score") > 0, "spike").otherwise("dip")
+        F.when(~thresholds.passed(), "ordinary")
+        .when(F.col("z_score") > 0, "spike")
+        .otherwise("dip")
+    )
+    days = scored.select(
+        *ORDER_DAY, stratum.alias("stratum"), COUNT, F.trunc(DAY, "month").alias("month")
     )
-    days = scored.select(*ORDER_DAY, stratum.alias("stratum"), COUNT, F.trunc(DAY, "month").alias("month"))
     group = ["month", "stratum"]
     lottery = Window.partitionBy(group).orderBy(F.xxhash64(F.lit(seed), *ORDER_DAY), *ORDER_DAY)
     drawn = days.withColumn("draw", F.row_number().over(lottery)).where(F.col("draw") <= per_group)
@@ -65,4 +72,6 @@ def approx_report_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A weighted sample of flagged and unflagged order-days for analysts to examine."""
-    return stratified_sample(score(count_daily(keep_attributed(read_transactions(spark, data_dir)))))
+    return stratified_sample(
+        score(count_daily(keep_attributed(read_transactions(spark, data_dir))))
+    )

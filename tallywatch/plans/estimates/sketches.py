@@ -34,12 +34,18 @@ def summarize_days(transactions: DataFrame) -> DataFrame:
 
     def sketch(column: str) -> Column:
         # Hashing first admits any type, and empty text, which the sketch itself would skip.
-        return F.hll_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), _REGISTER_BITS)
+        return F.hll_sketch_agg(
+            F.when(F.col(column).isNotNull(), F.xxhash64(column)), _REGISTER_BITS
+        )
 
     return (
         keep_dates(transactions)
         .groupBy(DAY)
-        .agg(F.count("*").alias(COUNT), sketch(ORDER).alias("orders"), sketch("card_token").alias("cards"))
+        .agg(
+            F.count("*").alias(COUNT),
+            sketch(ORDER).alias("orders"),
+            sketch("card_token").alias("cards"),
+        )
     )
 
 
@@ -75,7 +81,7 @@ def score_quantiles(
     quantiles: Sequence[float] = (0.9, 0.99, 0.999),
     min_days: int = 10,
 ) -> DataFrame:
-    """Per workshop and quantile, the absolute z-score that this share of its order-days stays within."""
+    """Per workshop and quantile, the absolute z-score that this share of its days stays within."""
     estimates = F.percentile_approx(F.abs("z_score"), list(quantiles), _RANK_ACCURACY)
     return (
         scored.where(F.col("days_observed") >= min_days)
@@ -112,7 +118,9 @@ def heavy_orders(transactions: DataFrame, min_share: float = 0.001) -> DataFrame
         .groupBy("month_start", "lane")
         .agg(
             F.count("*").alias("rows"),
-            F.call_function("approx_top_k_accumulate", F.col(ORDER), F.lit(counters)).alias("sketch"),
+            F.call_function(
+                "approx_top_k_accumulate", F.col(ORDER), F.lit(counters)
+            ).alias("sketch"),
         )
     )
     months = lanes.groupBy("month_start").agg(
@@ -127,8 +135,10 @@ def heavy_orders(transactions: DataFrame, min_share: float = 0.001) -> DataFrame
     )
 
 
-def approx_active_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Active orders and cards per day, per month and overall, estimated from stored daily sketches."""
+def approx_active_orders(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Active orders and cards per day, per month and overall, from stored daily sketches."""
     folder = output_dir or new_folder(spark, "activity")
     summaries = EditionTable(spark, f"{folder}/daily_summaries")
     return activity_by_period(summaries.publish(summarize_days(read_transactions(spark, data_dir))))
@@ -141,5 +151,5 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_heavy_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders that hold a thousandth or more of a month's transactions, with estimated counts."""
+    """The orders that hold a thousandth or more of a month's rows, with estimated counts."""
     return heavy_orders(read_transactions(spark, data_dir))

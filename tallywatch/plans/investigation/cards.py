@@ -63,9 +63,13 @@ def customer_rings(links: DataFrame, orders: DataFrame, anomalies: DataFrame) ->
     )
     edges = balanced_join(uses, anchors, [CARD]).select("customer_id", "anchor").toDF("a", "b")
 
-    flagged = anomalies.join(owners, ORDER).groupBy("customer_id").agg(F.count("*").alias("anomalies"))
+    flagged = (
+        anomalies.join(owners, ORDER).groupBy("customer_id").agg(F.count("*").alias("anomalies"))
+    )
     members = materialize(
-        connected_components(edges).toDF("customer_id", "ring").join(flagged, "customer_id", "left"),
+        connected_components(edges).toDF("customer_id", "ring").join(
+            flagged, "customer_id", "left"
+        ),
         "ring-members",
     )
     rings = members.groupBy("ring").agg(
@@ -76,7 +80,9 @@ def customer_rings(links: DataFrame, orders: DataFrame, anomalies: DataFrame) ->
     return balanced_join(members, rings, ["ring"]).drop("ring", "anomalies")
 
 
-def spread_risk(links: DataFrame, seeds: DataFrame, steps: int = 10, damping: float = 0.5) -> DataFrame:
+def spread_risk(
+    links: DataFrame, seeds: DataFrame, steps: int = 10, damping: float = 0.5
+) -> DataFrame:
     """Each linked order's ``risk`` after suspicion has spread from the ``seeds`` orders.
 
     In each step every order and card takes ``1 - damping`` of its seed plus ``damping`` of its
@@ -88,7 +94,9 @@ def spread_risk(links: DataFrame, seeds: DataFrame, steps: int = 10, damping: fl
     seeds = seeds.select(ORDER).distinct().withColumn("seed", F.lit(1.0))
     links = materialize(links, "card-links")
     hot_orders, hot_cards = HotKeys.find(links, [ORDER]), HotKeys.find(links, [CARD])
-    links = materialize(salted_join(links, seeds, hot_orders, "left").fillna({"seed": 0.0}), "seeded")
+    links = materialize(
+        salted_join(links, seeds, hot_orders, "left").fillna({"seed": 0.0}), "seeded"
+    )
 
     from_orders = links.withColumn("risk", F.col("seed"))
     for _ in range(steps // 2):

@@ -48,16 +48,23 @@ def orders_spiking_together(
         .join(orders.select(ORDER, "customer_id").dropna(), ORDER)
         .select(ORDER, "customer_id", F.col("days")[DAY].alias("dates"))
         .withColumn("first_date", F.explode(dates))
-        .withColumn("second_date", F.explode(F.filter(dates, lambda day: day > F.col("first_date")))),
+        .withColumn(
+            "second_date", F.explode(F.filter(dates, lambda day: day > F.col("first_date")))
+        ),
         "signatures",
     )
     slices = F.least(F.ceil(F.col("count") / orders_per_task), F.lit(MAX_SLICES)).cast("int")
     shared = signatures.groupBy(_SIGNATURE).count().where(F.col("count") > 1)
-    members = balanced_join(signatures, shared.select(*_SIGNATURE, slices.alias("slices")), _SIGNATURE)
+    members = balanced_join(
+        signatures, shared.select(*_SIGNATURE, slices.alias("slices")), _SIGNATURE
+    )
 
     def side(name: str, task):
         return members.select(
-            *_SIGNATURE, F.col(ORDER).alias(f"order_{name}"), dates.alias(f"dates_{name}"), task.alias("task")
+            *_SIGNATURE,
+            F.col(ORDER).alias(f"order_{name}"),
+            dates.alias(f"dates_{name}"),
+            task.alias("task"),
         )
 
     one_task = F.pmod(F.hash(ORDER), "slices")

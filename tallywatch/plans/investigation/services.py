@@ -18,7 +18,9 @@ def leading_services(transactions: DataFrame, thresholds: Thresholds = Threshold
     That is the largest rise for a spike and the largest fall for a dip, where a service may be
     missing altogether. Ties go to the first code, null first.
     """
-    cells = materialize(count_daily(keep_attributed(transactions), [ORDER, "service_code"]), "services")
+    cells = materialize(
+        count_daily(keep_attributed(transactions), [ORDER, "service_code"]), "services"
+    )
     daily = cells.groupBy(*ORDER_DAY).agg(F.sum(COUNT).alias(COUNT))
     anomalies = flag(score(daily), thresholds).select(
         *ORDER_DAY, COUNT, "days_observed", (F.col("z_score") > 0).alias("is_spike")
@@ -28,7 +30,9 @@ def leading_services(transactions: DataFrame, thresholds: Thresholds = Threshold
         balanced_join(history, anomalies, [ORDER])
         .groupBy(*anomalies.columns, "service_code")
         .agg(
-            sum_or_zero(F.when(F.col("billed_on") == F.col(DAY), F.col("billed"))).alias("actual_count"),
+            sum_or_zero(
+                F.when(F.col("billed_on") == F.col(DAY), F.col("billed"))
+            ).alias("actual_count"),
             F.sum("billed").alias("all_time"),
         )
     )
@@ -43,7 +47,9 @@ def leading_services(transactions: DataFrame, thresholds: Thresholds = Threshold
     return (
         candidates.groupBy(*ORDER_DAY, COUNT)
         .agg(F.min(standing).alias("leader"))
-        .select(*ORDER_DAY, COUNT, "leader.service_code", "leader.actual_count", "leader.usual_count")
+        .select(
+            *ORDER_DAY, COUNT, "leader.service_code", "leader.actual_count", "leader.usual_count"
+        )
     )
 
 

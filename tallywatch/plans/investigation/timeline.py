@@ -28,7 +28,9 @@ def timelines(transactions: DataFrame, order_days: DataFrame) -> DataFrame:
     rows = transactions.select(*ORDER_DAY, "transaction_id", TIME, "amount")
     hot = HotKeys.find(rows, ORDER_DAY)
     amount = F.coalesce("amount", F.lit(0))
-    lines = in_sequence(salted_join(rows, order_days, hot), hot, [TIME, "transaction_id", "amount"], amount)
+    lines = in_sequence(
+        salted_join(rows, order_days, hot), hot, [TIME, "transaction_id", "amount"], amount
+    )
     return lines.select(
         *order_days.columns,
         F.col("position").alias("line_no"),

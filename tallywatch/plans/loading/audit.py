@@ -56,7 +56,9 @@ def audit_tables(
     return SourceAudit(reduce(DataFrame.unionByName, findings), existing)
 
 
-def _audit_table(warehouse: Warehouse, name: str, entity_column: str, time_column: str) -> DataFrame:
+def _audit_table(
+    warehouse: Warehouse, name: str, entity_column: str, time_column: str
+) -> DataFrame:
     table = warehouse.find(name)
     columns = [] if table is None else table.columns
     if entity_column in columns and time_column in columns:

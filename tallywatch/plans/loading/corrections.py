@@ -68,7 +68,9 @@ def correction_effects(
     )
 
     active = {v: F.when(F.col(f"count_{v}") > 0, F.col(f"count_{v}")) for v in versions}
-    days = days.withColumns({v: sum_moments(active[v], Window.partitionBy(ORDER)) for v in versions})
+    days = days.withColumns(
+        {v: sum_moments(active[v], Window.partitionBy(ORDER)) for v in versions}
+    )
     flagged = {}
     for version, count in active.items():
         baseline = Moments.read(version)
@@ -87,7 +89,9 @@ def _read_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_transactions(read_table(spark, data_dir, CHANGES_TABLE), name=CHANGES_TABLE)
 
 
-def apply_corrections(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def apply_corrections(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write a corrected copy of the fact table, with one current row per transaction."""
     folder = output_dir or new_folder(spark, "corrections")
     corrected = merge_changes(read_transactions(spark, data_dir), _read_changes(spark, data_dir))

@@ -26,7 +26,9 @@ def activity_profiles(daily: DataFrame, min_days: int = 10) -> DataFrame:
             ORDER,
             "mean_count",
             (F.col("std_count") / F.col("mean_count")).alias("variation"),
-            (F.col("days_observed") / (F.datediff("last_date", "first_date") + 1)).alias("active_share"),
+            (
+                F.col("days_observed") / (F.datediff("last_date", "first_date") + 1)
+            ).alias("active_share"),
             (F.col("weekend_txns") / F.col("total_txns")).alias("weekend_share"),
         )
     )
@@ -37,17 +39,26 @@ def _standardized(feature: Column, mean: float, std: float) -> Column:
 
 
 def cluster_profiles(profiles: DataFrame, clusters: int = 6, seed: int = 0) -> DataFrame:
-    """Add a ``cluster_id`` from 0 upwards, comparing volume by its logarithm and all traits standardised."""
+    """Add a ``cluster_id`` from 0 upwards, from the standardised traits and log volume."""
     profiles = materialize(profiles, "profiles")
-    features = [F.log("mean_count"), F.col("variation"), F.col("active_share"), F.col("weekend_share")]
+    features = [
+        F.log("mean_count"),
+        F.col("variation"),
+        F.col("active_share"),
+        F.col("weekend_share"),
+    ]
     order_count, means, stds = profiles.agg(
         F.count("*"), F.array(*map(F.avg, features)), F.array(*map(F.stddev_pop, features))
     ).first()
     if order_count < 2:
         return profiles.withColumn("cluster_id", F.lit(0))
-    points = profiles.withColumn("features", array_to_vector(F.array(*map(_standardized, features, means, stds))))
+    points = profiles.withColumn(
+        "features", array_to_vector(F.array(*map(_standardized, features, means, stds)))
+    )
     # Unlike the block solver, the row solver copes with fewer distinct points than clusters.
-    k_means = KMeans(k=clusters, predictionCol="cluster_id", seed=seed, maxIter=50, tol=0.01, solver="row")
+    k_means = KMeans(
+        k=clusters, predictionCol="cluster_id", seed=seed, maxIter=50, tol=0.01, solver="row"
+    )
     return k_means.fit(points).transform(points).drop("features")
 
 

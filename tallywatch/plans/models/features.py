@@ -66,7 +66,9 @@ def describe_days(transactions: DataFrame) -> DataFrame:
             F.log(F.count("*")).alias("log_count"),
             _all_equal(F.col("technician_id")).alias("one_technician"),
             _all_equal(card).alias("one_card"),
-            F.log1p(F.coalesce(F.try_divide(seconds, F.count("*") - 1), F.lit(86_400))).alias("log_gap"),
+            F.log1p(
+                F.coalesce(F.try_divide(seconds, F.count("*") - 1), F.lit(86_400))
+            ).alias("log_gap"),
             *[_steady(F.avg(value)).alias(name) for name, value in _row_traits().items()],
         )
     )
@@ -74,5 +76,8 @@ def describe_days(transactions: DataFrame) -> DataFrame:
     def shift(column: str) -> Column:
         return _steady(F.col(column) - F.avg(column).over(Window.partitionBy(ORDER)))
 
-    shifts = {"count_shift": shift("log_count"), **{f"{trait}_shift": shift(trait) for trait in TRAITS}}
+    shifts = {
+        "count_shift": shift("log_count"),
+        **{f"{trait}_shift": shift(trait) for trait in TRAITS},
+    }
     return score(days).withColumns(shifts)

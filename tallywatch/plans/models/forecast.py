@@ -17,12 +17,12 @@ FORECAST_FROM = date(2024, 6, 17)
 _ORDINARY_RANGE = 1.5
 # A workshop's own weekday pattern outweighs the common one from this many expected transactions.
 _PATTERN_PRIOR = 100.0
-# The median of a Poisson-like count, which minimises the absolute error, lies this far below its mean.
+# A Poisson count's median, which minimises the absolute error, lies about this far below its mean.
 _MEDIAN_OFFSET = 1 / 3
 
 
 def _ordinary_dates(history: DataFrame, last_day: date, half_life_days: float) -> DataFrame:
-    """The dates worth learning from, with their weekday's ``usual`` total and a recency ``weight``."""
+    """The dates to learn from, with their weekday's ``usual`` total and a recency ``weight``."""
     calendar = history.agg(F.min(DAY).alias("first")).select(
         F.explode(F.sequence("first", F.lit(last_day))).alias(DAY)
     )
@@ -37,18 +37,26 @@ def _ordinary_dates(history: DataFrame, last_day: date, half_life_days: float) -
     )
 
 
-def learn_weekday_volumes(history: DataFrame, last_day: date, half_life_days: float = 7.0) -> DataFrame:
+def learn_weekday_volumes(
+    history: DataFrame, last_day: date, half_life_days: float = 7.0
+) -> DataFrame:
     """Each workshop's ``forecast_count`` per weekday, from its daily counts up to ``last_day``."""
     dates = _ordinary_dates(history, last_day, half_life_days)
     common = dates.groupBy("weekday").agg(
-        F.max("usual").alias("usual"), F.sum("usual").alias("exposure"), F.sum("weight").alias("weight")
+        F.max("usual").alias("usual"),
+        F.sum("usual").alias("exposure"),
+        F.sum("weight").alias("weight"),
     )
     own = (
         history.join(dates, DAY)
         .groupBy("workshop_id", "weekday")
         .agg(F.sum(COUNT).alias("seen"), F.sum(F.col(COUNT) * F.col("weight")).alias("recent"))
     )
-    week = history.select("workshop_id").distinct().withColumn("weekday", F.explode(F.lit(list(range(7)))))
+    week = (
+        history.select("workshop_id")
+        .distinct()
+        .withColumn("weekday", F.explode(F.lit(list(range(7)))))
+    )
 
     def over_week(value):
         return F.sum(value).over(Window.partitionBy("workshop_id"))
@@ -66,24 +74,32 @@ def learn_weekday_volumes(history: DataFrame, last_day: date, half_life_days: fl
     )
 
 
-def forecast_volumes(daily: DataFrame, orders: DataFrame, first_day: date, days: int = 14) -> DataFrame:
-    """Forecast and actual count per workshop for the ``days`` from ``first_day``, learnt on earlier ones."""
+def forecast_volumes(
+    daily: DataFrame, orders: DataFrame, first_day: date, days: int = 14
+) -> DataFrame:
+    """Each workshop's ``days`` from ``first_day``, beside a forecast learnt on earlier days."""
     volumes = materialize(
         daily.join(orders.select(ORDER, "workshop_id").dropna(), ORDER)
         .groupBy("workshop_id", DAY)
         .agg(F.sum(COUNT).alias(COUNT)),
         "workshop-days",
     )
-    model = learn_weekday_volumes(volumes.where(F.col(DAY) < first_day), first_day - timedelta(days=1))
+    model = learn_weekday_volumes(
+        volumes.where(F.col(DAY) < first_day), first_day - timedelta(days=1)
+    )
     horizon = F.sequence(F.lit(first_day), F.lit(first_day + timedelta(days=days - 1)))
     return (
-        model.withColumn(DAY, F.explode(F.filter(horizon, lambda day: F.weekday(day) == F.col("weekday"))))
+        model.withColumn(
+            DAY, F.explode(F.filter(horizon, lambda day: F.weekday(day) == F.col("weekday")))
+        )
         .join(volumes, ["workshop_id", DAY], "left")
         .select("workshop_id", DAY, F.coalesce(COUNT, F.lit(0)).alias(COUNT), "forecast_count")
     )
 
 
-def volume_forecast(spark: SparkSession, data_dir: str, first_day: date = FORECAST_FROM) -> DataFrame:
+def volume_forecast(
+    spark: SparkSession, data_dir: str, first_day: date = FORECAST_FROM
+) -> DataFrame:
     """Two held-out weeks of each workshop's daily volume beside their forecast."""
     orders = read_table(spark, data_dir, "service_orders")
     return forecast_volumes(read_order_days(spark, data_dir), orders, first_day)

@@ -33,15 +33,21 @@ FEATURES = (
 _EXAMPLES_PER_TASK = 20_000
 
 
-def fit_fraud_model(days: DataFrame, cases: DataFrame, trees: int = 60, seed: int = 0) -> PipelineModel:
+def fit_fraud_model(
+    days: DataFrame, cases: DataFrame, trees: int = 60, seed: int = 0
+) -> PipelineModel:
     """A random forest over the described days that have a decided case.
 
     Fraud comes in several unlike patterns, which trees can tell apart and a linear model cannot.
     Without examples of both verdicts there is nothing to learn, and the model is a constant.
     """
     label = F.col("is_fraud").cast("double").alias("label")
-    labelled = materialize(days.join(cases, list(ORDER_DAY)).select(*ORDER_DAY, *FEATURES, label), "labelled")
-    examples, fraud_rate = labelled.agg(F.count("*"), F.coalesce(F.avg("label"), F.lit(0.0))).first()
+    labelled = materialize(
+        days.join(cases, list(ORDER_DAY)).select(*ORDER_DAY, *FEATURES, label), "labelled"
+    )
+    examples, fraud_rate = (
+        labelled.agg(F.count("*"), F.coalesce(F.avg("label"), F.lit(0.0))).first()
+    )
     if fraud_rate in (0.0, 1.0):
         constant = f"SELECT *, DOUBLE({fraud_rate}) AS fraud_probability FROM __THIS__"
         return PipelineModel([SQLTransformer(statement=constant)])
@@ -69,7 +75,9 @@ def fraud_day_classifier(
     Each run adds a model under ``models/1``, ``models/2`` and so on.
     """
     days = materialize(describe_days(read_transactions(spark, data_dir)), "described-days")
-    cases = decided_cases(read_table(spark, data_dir, "case_reviews").where(F.col("case_date") < first_day))
+    cases = decided_cases(
+        read_table(spark, data_dir, "case_reviews").where(F.col("case_date") < first_day)
+    )
     models = f"{output_dir or new_folder(spark, 'fraud')}/models"
     versions = [int(name) for name in child_names(spark, models) if name.isdigit()]
     model_path = f"{models}/{max(versions, default=0) + 1}"

@@ -46,8 +46,10 @@ class NormalDays:
         size = len(ASPECTS)
         pairs = np.triu_indices(size)
         products = [f"{ASPECTS[i]} * {ASPECTS[j]}" for i, j in zip(*pairs)]
-        # Sums that share one count need half the buffers of as many averages, and stay in generated code.
-        terms = [f"coalesce(try_divide(sum({term}), count(*)), 0)" for term in (*ASPECTS, *products)]
+        # Sums that share one count need half the buffers of averages, and so stay in codegen.
+        terms = [
+            f"coalesce(try_divide(sum({term}), count(*)), 0)" for term in (*ASPECTS, *products)
+        ]
         averages = shifts.selectExpr(terms).first()
         mean, second_moments = np.array(averages[:size]), np.zeros((size, size))
         second_moments[pairs] = second_moments.T[pairs] = averages[size:]
@@ -57,31 +59,41 @@ class NormalDays:
         """The Mahalanobis distance, as the length of the shifts after decorrelating them."""
         whitening = np.linalg.inv(np.linalg.cholesky(self.covariance))
         centred = [F.col(aspect) - float(mean) for aspect, mean in zip(ASPECTS, self.mean)]
-        axes = [sum(float(w) * shift for w, shift in zip(row[: i + 1], centred)) for i, row in enumerate(whitening)]
+        axes = [
+            sum(float(w) * shift for w, shift in zip(row[: i + 1], centred))
+            for i, row in enumerate(whitening)
+        ]
         return F.sqrt(sum(axis**2 for axis in axes))
 
     def main_aspect(self) -> Column:
         """The aspect in which a day lies the most standard deviations from normal."""
         stds = np.sqrt(np.diag(self.covariance))
         sizes = [
-            F.struct(F.abs((F.col(aspect) - float(mean)) / float(std)), F.lit(aspect).alias("aspect"))
+            F.struct(
+                F.abs((F.col(aspect) - float(mean)) / float(std)), F.lit(aspect).alias("aspect")
+            )
             for aspect, mean, std in zip(ASPECTS, self.mean, stds)
         ]
         return F.greatest(*sizes)["aspect"]
 
 
 def rank_outliers(days: DataFrame, refit_within: float = 6.0) -> DataFrame:
-    """Every described day with its ``outlier_score``, its ``outlier_rank`` from 1 and its ``main_aspect``."""
+    """Every described day with ``outlier_rank`` (from 1), ``outlier_score`` and ``main_aspect``."""
     shifts = materialize(_shifts(days), "shifts")
     rough = NormalDays.fit(shifts)
     trimmed = NormalDays.fit(shifts.where(rough.distance() <= refit_within))
     # An aspect that varies on outlying days only would lose all its variance and swamp the rest.
     model = NormalDays(trimmed.mean, 0.9 * trimmed.covariance + 0.1 * rough.covariance)
     scored = shifts.select(
-        *ORDER_DAY, COUNT, model.distance().alias("outlier_score"), model.main_aspect().alias("main_aspect")
+        *ORDER_DAY,
+        COUNT,
+        model.distance().alias("outlier_score"),
+        model.main_aspect().alias("main_aspect"),
     )
     ranked = in_sequence(
-        scored.withColumn("descending", -F.col("outlier_score")), HotKeys.every([]), ["descending", *ORDER_DAY]
+        scored.withColumn("descending", -F.col("outlier_score")),
+        HotKeys.every([]),
+        ["descending", *ORDER_DAY],
     )
     return ranked.select(F.col("position").alias("outlier_rank"), *scored.columns)
 

@@ -60,12 +60,16 @@ def _median_residual(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _with_effect(rows: DataFrame, column: str, effects: DataFrame) -> DataFrame:
     """Add the ``effect`` of each row's level, 0 for a level that training did not see."""
     levelled = rows.withColumn("level", _level(column))
-    return salted_join(levelled, effects, HotKeys.every(["level"]), "left").fillna({"effect": 0}).drop("level")
+    return (
+        salted_join(levelled, effects, HotKeys.every(["level"]), "left")
+        .fillna({"effect": 0})
+        .drop("level")
+    )
 
 
 @dataclass(frozen=True)
 class PriceModel:
-    """The usual log unit price and, per input column, a table of each level's effect; all in bins."""
+    """The usual log unit price and, per input column, a table of each level's effect, in bins."""
 
     base: int
     effects: dict[str, DataFrame]
@@ -75,7 +79,9 @@ class PriceModel:
         """Learn from charges with positive amounts, reading them once."""
         log_price = F.round((F.log("amount") - _log_units()) / _BIN).cast("int")
         cells = materialize(
-            charges.groupBy(*INPUTS, log_price.alias("residual")).agg(F.count("*").alias("charges")),
+            charges.groupBy(*INPUTS, log_price.alias("residual")).agg(
+                F.count("*").alias("charges")
+            ),
             "price-cells",
         )
         overall = _median_residual(cells, []).first()
@@ -87,7 +93,8 @@ class PriceModel:
         for column in INPUTS:
             medians = _median_residual(cells.withColumn("level", _level(column)), ["level"])
             effects[column] = materialize(
-                medians.select("level", F.round(shrunk).cast("int").alias("effect")), "price-effects"
+                medians.select("level", F.round(shrunk).cast("int").alias("effect")),
+                "price-effects",
             )
             cells = _with_effect(cells, column, effects[column])
             cells = cells.withColumn("residual", F.col("residual") - F.col("effect")).drop("effect")
@@ -115,7 +122,9 @@ def price_charges(transactions: DataFrame, orders: DataFrame, first_day: date) -
     return model.predict(charges(F.col(DAY) >= first_day))
 
 
-def expected_amounts(spark: SparkSession, data_dir: str, first_day: date = PRICED_FROM) -> DataFrame:
+def expected_amounts(
+    spark: SparkSession, data_dir: str, first_day: date = PRICED_FROM
+) -> DataFrame:
     """The charges since May 2024, each beside what such a charge cost in the months before."""
     orders = read_table(spark, data_dir, "service_orders")
     return price_charges(read_transactions(spark, data_dir), orders, first_day)

@@ -11,21 +11,36 @@ from tallywatch.operators.scope import keep_dates
 from tallywatch.sources.transactions import read_transactions
 
 
-def with_and_without_repeats(transactions: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
+def with_and_without_repeats(
+    transactions: DataFrame, thresholds: Thresholds = Thresholds()
+) -> DataFrame:
     """The order-days flagged when rows are counted, when distinct transactions are, or both."""
     daily = (
         keep_dates(transactions)
         .groupBy(*ORDER_DAY)
-        .agg(F.count("*").alias("raw_count"), F.countDistinct("transaction_id").alias("distinct_count"))
+        .agg(
+            F.count("*").alias("raw_count"),
+            F.countDistinct("transaction_id").alias("distinct_count"),
+        )
     )
     measures = ("raw", "distinct")
     scored = daily.withColumns(
-        {measure: sum_moments(f"{measure}_count", Window.partitionBy(ORDER)) for measure in measures}
+        {
+            measure: sum_moments(f"{measure}_count", Window.partitionBy(ORDER))
+            for measure in measures
+        }
     ).withColumns(
-        {f"{measure}_z": Moments.read(measure).z_score(F.col(f"{measure}_count")) for measure in measures}
+        {
+            f"{measure}_z": Moments.read(measure).z_score(F.col(f"{measure}_count"))
+            for measure in measures
+        }
     )
     raw, distinct = (thresholds.passed(f"{m}_z", f"{m}.size", f"{m}_count") for m in measures)
-    effect = F.when(~distinct, "caused_by_repeats").when(~raw, "hidden_by_repeats").otherwise("confirmed")
+    effect = (
+        F.when(~distinct, "caused_by_repeats")
+        .when(~raw, "hidden_by_repeats")
+        .otherwise("confirmed")
+    )
     return scored.where(raw | distinct).withColumn("effect", effect).drop(*measures)
 
 
@@ -36,7 +51,9 @@ def arrival_lags(transactions: DataFrame) -> DataFrame:
     """
     lag, rows = F.col("lag"), F.col("rows")
     lagged = keep_dates(transactions).select(
-        ORDER, DAY, F.greatest(F.datediff(F.col("ingested_at").cast("date"), DAY), F.lit(0)).alias("lag")
+        ORDER,
+        DAY,
+        F.greatest(F.datediff(F.col("ingested_at").cast("date"), DAY), F.lit(0)).alias("lag"),
     )
     day = Window.partitionBy(DAY)
     settled = 100 * F.sum(rows).over(day.orderBy(lag)) >= 99 * F.sum(rows).over(day)

@@ -28,7 +28,11 @@ def disagreements(legacy: DataFrame, facts: DataFrame) -> DataFrame:
     )
     return (
         per_transaction(legacy, "legacy")
-        .join(per_transaction(facts, "fact").withColumn("in_facts", F.lit(True)), "transaction_id", "left")
+        .join(
+            per_transaction(facts, "fact").withColumn("in_facts", F.lit(True)),
+            "transaction_id",
+            "left",
+        )
         .select(
             "transaction_id",
             finding.alias("finding"),
@@ -43,4 +47,6 @@ def disagreements(legacy: DataFrame, facts: DataFrame) -> DataFrame:
 
 def reconcile_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the legacy table contradicts the fact table, before one stands in for the other."""
-    return disagreements(read_legacy_transactions(spark, data_dir), read_transactions(spark, data_dir))
+    return disagreements(
+        read_legacy_transactions(spark, data_dir), read_transactions(spark, data_dir)
+    )

@@ -19,7 +19,10 @@ _EXTRACT = ("transaction_id", ORDER, TIME, DAY, "amount")
 
 
 def filter_date_range(
-    spark: SparkSession, data_dir: str, start: date | None = SPRING_START, end: date | None = SPRING_END
+    spark: SparkSession,
+    data_dir: str,
+    start: date | None = SPRING_START,
+    end: date | None = SPRING_END,
 ) -> DataFrame:
     """The transactions of a date range, both days whole."""
     return keep_dates(read_transactions(spark, data_dir), start, end).select(*_EXTRACT)

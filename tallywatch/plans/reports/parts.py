@@ -30,7 +30,7 @@ def list_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def anomaly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transactions, anomalous order-days, and the number and share of transactions on those days."""
+    """Transactions, anomalous order-days, and the number and share of transactions on them."""
     return headline(score(count_daily(_dated(spark, data_dir))))
 
 

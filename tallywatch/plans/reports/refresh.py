@@ -7,11 +7,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywatch.columns import DAY, ORDER, TIME
+from tallywatch.columns import DAY
 from tallywatch.operators.detect import Thresholds, count_daily, flag, score
 from tallywatch.operators.results import FIGURES, annotate, chart, count_figures, strongest
 from tallywatch.operators.scope import Selection, keep_dates, keep_orders, order_list, watchlist
-from tallywatch.sources.transactions import ARCHIVE_TABLE, FACT_TABLE, LEGACY_TABLE, open_transactions
+from tallywatch.sources.transactions import (
+    ARCHIVE_TABLE,
+    FACT_TABLE,
+    LEGACY_TABLE,
+    open_transactions,
+)
 from tallywatch.sources.warehouse import Warehouse
 from tallywatch.storage.folders import cached, new_folder
 from tallywatch.storage.tables import EditionTable
@@ -36,11 +41,8 @@ def refresh_report(
     end: date | None = None,
     orders: Selection = None,
     thresholds: Thresholds = Thresholds(),
-    entity_column: str = ORDER,
-    time_column: str = TIME,
-    strict: bool = True,
-    day_zone: str = "UTC",
     output_dir: str | None = None,
+    **loading,
 ) -> Report:
     """Compute the report from the first readable candidate and publish it under ``output_dir``.
 
@@ -48,11 +50,11 @@ def refresh_report(
     list of a report with selected ``orders`` reads the source again, since it offers all orders of
     the date range. The headline, published last, also holds the source's name, the first and last
     day in scope and the length of the order list.
+
+    Further keywords, such as ``entity_column`` or ``strict``, go to ``as_transactions``.
     """
     spark = warehouse.spark
-    source_table, transactions = open_transactions(
-        warehouse, candidates, entity_column, time_column, strict=strict, day_zone=day_zone
-    )
+    source_table, transactions = open_transactions(warehouse, candidates, **loading)
     folder = output_dir or new_folder(spark, "report")
 
     def publish(part: str, rows: DataFrame) -> DataFrame:
@@ -102,7 +104,7 @@ def anomaly_report_scoped(
 def anomaly_report_fallback(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the report from the legacy table if the archive is missing; return its top anomalies."""
+    """Publish the report from the legacy table if the archive is missing; return its top days."""
     warehouse = Warehouse(spark, data_dir)
     report = refresh_report(
         warehouse, [ARCHIVE_TABLE, LEGACY_TABLE], strict=False, output_dir=output_dir

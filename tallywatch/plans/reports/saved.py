@@ -21,7 +21,9 @@ def _list_audience() -> Column:
     return F.concat(F.lit("list:"), "list_name")
 
 
-def answer_requests(transactions: DataFrame, requests: DataFrame, watchlists: DataFrame) -> DataFrame:
+def answer_requests(
+    transactions: DataFrame, requests: DataFrame, watchlists: DataFrame
+) -> DataFrame:
     """One row of headline figures per request, each with its own dates, orders and thresholds.
 
     A request addresses an audience: the orders of its list, or all orders if that list has no

@@ -20,7 +20,9 @@ MIN_TXN_COUNTS = (1, 5, 20, 100)
 _SETTINGS = ("z_threshold", "min_days", "min_txn_count")
 
 
-def _per_level(rows: DataFrame, name: str, levels: Sequence, reached: Column | None = None) -> DataFrame:
+def _per_level(
+    rows: DataFrame, name: str, levels: Sequence, reached: Column | None = None
+) -> DataFrame:
     """Each row once for every level of a control, or for every level that it has ``reached``."""
     rows = rows.withColumn(name, F.explode(F.lit(sorted(set(levels)))))
     return rows if reached is None else rows.where(reached >= F.col(name))

@@ -13,7 +13,10 @@ from tallywatch.sources.warehouse import read_table
 
 
 def roll_up(
-    scored: DataFrame, orders: DataFrame, workshops: DataFrame, thresholds: Thresholds = Thresholds()
+    scored: DataFrame,
+    orders: DataFrame,
+    workshops: DataFrame,
+    thresholds: Thresholds = Thresholds(),
 ) -> DataFrame:
     """Headline figures per workshop, per district and overall; unknown ones form a null group."""
     per_workshop = (

@@ -22,13 +22,13 @@ _SCHEMA = (
 
 
 class AuditLog:
-    """One entry per order-day ever flagged: ``open`` if the latest run flagged it, else ``cleared``."""
+    """One entry per order-day ever flagged: ``open`` while still flagged, then ``cleared``."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.entries = KeyedTable(spark, f"{folder}/audit_log", _SCHEMA, ORDER_DAY)
 
     def record(self, run: int, anomalies: DataFrame) -> None:
-        """Enter all anomalies of a numbered run, and clear the open entries that it no longer flags.
+        """Enter all anomalies of a numbered run, and clear the open entries it no longer flags.
 
         The run takes effect as a whole or not at all, and recording it again changes nothing.
         """

@@ -18,7 +18,9 @@ from tallywatch.storage.folders import cached, new_folder, read_or_empty
 MONTH = "month_start"
 
 _FOLDERS = f"{MONTH} date, run string"
-_FIGURES_SCHEMA = "total_txns bigint, anomaly_days bigint, anomaly_txns bigint, anomaly_share double"
+_FIGURES_SCHEMA = (
+    "total_txns bigint, anomaly_days bigint, anomaly_txns bigint, anomaly_share double"
+)
 
 
 class MonthlyReports:
@@ -35,11 +37,15 @@ class MonthlyReports:
 
     def figures(self) -> DataFrame:
         """The headline figures of every stored month that has transactions."""
-        return self._current().where(F.col("total_txns") > 0).select(MONTH, *FIGURES, "anomaly_share")
+        return (
+            self._current().where(F.col("total_txns") > 0).select(MONTH, *FIGURES, "anomaly_share")
+        )
 
     def anomalies(self) -> DataFrame:
         """The anomalies of every stored month."""
-        written = read_or_empty(self.spark, f"{self.folder}/anomalies", f"{ANOMALY_SCHEMA}, {_FOLDERS}")
+        written = read_or_empty(
+            self.spark, f"{self.folder}/anomalies", f"{ANOMALY_SCHEMA}, {_FOLDERS}"
+        )
         return written.join(self._current(), [MONTH, "run"], "left_semi").drop("run")
 
     def backfill(self, transactions: DataFrame, months_per_step: int = 3) -> list[date]:
@@ -57,7 +63,9 @@ class MonthlyReports:
         """Compute the months that hold the given dates, and replace what is stored for them."""
         months = sorted({month.replace(day=1) for month in months})
         last_day = months[-1].replace(day=calendar.monthrange(months[-1].year, months[-1].month)[1])
-        rows = keep_dates(transactions, months[0], last_day).withColumn(MONTH, F.trunc(DAY, "month"))
+        rows = (
+            keep_dates(transactions, months[0], last_day).withColumn(MONTH, F.trunc(DAY, "month"))
+        )
         daily = count_daily(rows.where(F.col(MONTH).isin(months)), [ORDER, MONTH])
         every_month = self.spark.range(0, 1, 1, 1).select(F.explode(F.lit(months)).alias(MONTH))
 
@@ -73,7 +81,9 @@ class MonthlyReports:
         writer.parquet(f"{self.folder}/{table}", mode="append")
 
     def _current(self) -> DataFrame:
-        written = read_or_empty(self.spark, f"{self.folder}/figures", f"{_FIGURES_SCHEMA}, {_FOLDERS}")
+        written = read_or_empty(
+            self.spark, f"{self.folder}/figures", f"{_FIGURES_SCHEMA}, {_FOLDERS}"
+        )
         is_latest = F.col("run") == F.max("run").over(Window.partitionBy(MONTH))
         return written.withColumn("is_latest", is_latest).where("is_latest").drop("is_latest")
 
@@ -81,7 +91,9 @@ class MonthlyReports:
         return {row[MONTH]: row["run"] for row in self._current().collect()}
 
 
-def monthly_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def monthly_backfill(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the report of each month that lacks one, and return all months' headline figures."""
     reports = MonthlyReports(spark, output_dir or new_folder(spark, "monthly"))
     reports.backfill(read_transactions(spark, data_dir))

@@ -18,8 +18,8 @@ from tallywatch.storage.tables import KeyedTable
 LOAD_CUTOFFS = (date(2024, 5, 1), date(2024, 6, 24))
 
 _BASELINE_SCHEMA = (
-    f"{ORDER} bigint, total_txns bigint, days_observed bigint, mean_count double, std_count double, "
-    "anomaly_days bigint, last_load int"
+    f"{ORDER} bigint, total_txns bigint, days_observed bigint, mean_count double, "
+    "std_count double, anomaly_days bigint, last_load int"
 )
 
 
@@ -42,18 +42,24 @@ class OrderLedger:
             return
         started = self.counts.last_batch()
         if started not in (self.baselines.last_batch(), load):
-            raise ValueError(f"Load {started} is unfinished and must be merged again before load {load}.")
+            raise ValueError(
+                f"Load {started} is unfinished and must be merged again before load {load}."
+            )
 
         accumulate(self.counts, load, count_daily(keep_dates(transactions)), {COUNT: F.sum})
         touched = with_keys_of(self.counts.written_by(load), [ORDER])
         with cached(score(self.counts.read(narrow=touched))) as scored:
-            self.anomalies.replace(load, self.anomalies.read(load, touched), flag(scored, self.thresholds))
-            baselines = describe_orders(scored, F.count_if(self.thresholds.passed()).alias("anomaly_days"))
+            self.anomalies.replace(
+                load, self.anomalies.read(load, touched), flag(scored, self.thresholds)
+            )
+            baselines = describe_orders(
+                scored, F.count_if(self.thresholds.passed()).alias("anomaly_days")
+            )
             self.baselines.write(load, baselines.withColumn("last_load", F.lit(load)))
 
 
 def split_by_arrival(transactions: DataFrame, cutoffs: Sequence[date]) -> list[DataFrame]:
-    """The rows ingested before the first cutoff, from each cutoff until the next, and from the last."""
+    """The rows ingested before the first cutoff, between each two, and from the last one on."""
     arrived = F.col("ingested_at").cast("date")
     loads = []
     for start, end in pairwise([None, *cutoffs, None]):
@@ -68,7 +74,7 @@ def incremental_refresh(
     output_dir: str | None = None,
     cutoffs: Sequence[date] = LOAD_CUTOFFS,
 ) -> DataFrame:
-    """Merge the fact table into a ledger in the loads it arrived in; return the stored baselines."""
+    """Merge the fact table into a ledger, load by load, and return the stored baselines."""
     ledger = OrderLedger(spark, output_dir or new_folder(spark, "ledger"))
     loads = split_by_arrival(read_transactions(spark, data_dir), cutoffs)
     for number, load in enumerate(loads, start=1):

@@ -11,7 +11,10 @@ from tallywatch.sources.warehouse import read_table
 from tallywatch.storage.folders import new_folder
 from tallywatch.storage.tables import AppendTable
 
-_SCHEMA = f"{ORDER} bigint, {DAY} date, workshop_id bigint, {COUNT} bigint, z_score double, suppressed bigint"
+_SCHEMA = (
+    f"{ORDER} bigint, {DAY} date, workshop_id bigint, {COUNT} bigint, z_score double, "
+    "suppressed bigint"
+)
 
 
 def raise_alerts(anomalies: DataFrame, orders: DataFrame, quiet_days: int = 7) -> DataFrame:
@@ -25,17 +28,26 @@ def raise_alerts(anomalies: DataFrame, orders: DataFrame, quiet_days: int = 7) -
         is_due = F.datediff(anomaly[DAY], F.element_at(alerts, -1)[DAY]) > quiet_days
         return append_if(alerts, is_due, anomaly)
 
-    silenced = F.filter("days", lambda later: F.datediff(later[DAY], F.col(DAY)).between(1, quiet_days))
+    silenced = F.filter(
+        "days", lambda later: F.datediff(later[DAY], F.col(DAY)).between(1, quiet_days)
+    )
     return (
         gather_days(anomalies.where(F.col(ORDER).isNotNull()), COUNT, "z_score")
         .join(orders.select(ORDER, "workshop_id"), ORDER, "left")
         .select("*", F.inline(F.aggregate("days", F.slice("days", 1, 1), step)))
-        .select(ORDER, DAY, "workshop_id", COUNT, "z_score", F.size(silenced).cast("long").alias("suppressed"))
+        .select(
+            ORDER,
+            DAY,
+            "workshop_id",
+            COUNT,
+            "z_score",
+            F.size(silenced).cast("long").alias("suppressed"),
+        )
     )
 
 
 class Outbox:
-    """The alerts handed over for delivery. Each posting is a batch that holds only its new alerts."""
+    """The alerts handed over for delivery. Each posting is a batch with only its new alerts."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.alerts = AppendTable(spark, f"{folder}/outbox", _SCHEMA)

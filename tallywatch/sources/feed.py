@@ -27,7 +27,9 @@ def _read_with_end_mark(payload: Column) -> Column:
     ``from_json`` stops after the first value and ignores what follows it. The mark comes out as
     the second element only if the payload is one complete value and nothing more.
     """
-    wrapped = F.concat(F.lit("["), payload, F.lit(',{"end_mark":"'), _checksum(payload), F.lit('"}]'))
+    wrapped = F.concat(
+        F.lit("["), payload, F.lit(',{"end_mark":"'), _checksum(payload), F.lit('"}]')
+    )
     schema = f"array<struct<{PAYLOAD_FIELDS}, end_mark string>>"
     return F.from_json(wrapped, schema, _STANDARD_JSON)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallywatch.columns import DAY, ORDER, TIME
-from tallywatch.functions.times import to_utc_time
+from tallywatch.functions.times import instant_to_utc, to_utc_time
 from tallywatch.sources.warehouse import Warehouse, read_table
 
 FACT_TABLE = "service_transactions"
@@ -29,6 +29,7 @@ def as_transactions(
     *,
     name: str = "<DataFrame>",
     strict: bool = True,
+    iso_only: bool = True,
     day_zone: str = "UTC",
 ) -> DataFrame:
     """Check a source and give it the library's entity, time and day columns.
@@ -38,8 +39,9 @@ def as_transactions(
     and all other columns pass through, except source columns that already carry one of these
     three names.
 
-    A time that cannot be parsed fails the job if ``strict``, and becomes null otherwise. ``name``
-    is how error messages call the source.
+    Text must be an ISO date or time. Without ``iso_only`` it may be anything that Spark casts to a
+    timestamp, and is then read in the session's zone. A time that cannot be parsed fails the job
+    if ``strict``, and becomes null otherwise. ``name`` is how error messages call the source.
     """
     require_columns(source, name, [time_column, entity_column])
     stored, stored_type = _column(time_column), source.schema[time_column].dataType
@@ -48,7 +50,7 @@ def as_transactions(
     else:
         time = _column(time_column, TIME)
         if not isinstance(stored_type, T.TimestampNTZType):
-            source = _parse_in_place(source, time_column, name, strict)
+            source = _parse_in_place(source, time_column, name, strict, iso_only)
 
     # A plain cast of the stored value is the form in which date filters reach the file scan.
     session_zone = source.sparkSession.conf.get("spark.sql.session.timeZone").removeprefix("Etc/")
@@ -69,9 +71,14 @@ def as_transactions(
     return source.select(columns)
 
 
-def _parse_in_place(source: DataFrame, time_column: str, name: str, strict: bool) -> DataFrame:
+def _parse_in_place(
+    source: DataFrame, time_column: str, name: str, strict: bool, iso_only: bool
+) -> DataFrame:
     written = _column(time_column)
-    time = to_utc_time(written, source.schema[time_column].dataType)
+    if iso_only:
+        time = to_utc_time(written, source.schema[time_column].dataType)
+    else:
+        time = instant_to_utc(written.try_cast("timestamp"))
     if strict:
         complaint = F.concat(F.lit(f"Unparsable {time_column} in {name}: "), written.cast("string"))
         time = F.when(written.isNotNull(), F.coalesce(time, F.raise_error(complaint)))
@@ -90,15 +97,11 @@ def open_transactions(
     candidates: Sequence[str],
     entity_column: str = ORDER,
     time_column: str = TIME,
-    *,
-    strict: bool = True,
-    day_zone: str = "UTC",
+    **loading,
 ) -> tuple[str, DataFrame]:
-    """Name and transactions of the first readable candidate table."""
+    """Name and transactions of the first readable candidate, loaded by :func:`as_transactions`."""
     name, source = warehouse.open_first(candidates)
-    return name, as_transactions(
-        source, entity_column, time_column, name=name, strict=strict, day_zone=day_zone
-    )
+    return name, as_transactions(source, entity_column, time_column, name=name, **loading)
 
 
 def read_transactions(spark: SparkSession, folder: str) -> DataFrame:

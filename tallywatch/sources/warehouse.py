@@ -72,7 +72,7 @@ class Warehouse:
         return sorted(row.namespace for row in self.spark.sql("SHOW NAMESPACES").collect())
 
     def tables(self, namespace: str | None = None) -> list[str]:
-        """Names of the tables in a namespace, as :meth:`table` takes them; none if it is unknown."""
+        """The tables of a namespace, named as :meth:`table` takes them; none if it is unknown."""
         if self._in_folder(namespace):
             names = child_names(self.spark, self.folder)
             return [name.removesuffix(_SUFFIX) for name in names if name.endswith(_SUFFIX)]

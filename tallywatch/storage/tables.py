@@ -40,7 +40,9 @@ class NumberedWrites:
     def save(self, number: int, rows: DataFrame, **options) -> None:
         """Write rows to a new folder with that number."""
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.options(**options).parquet(f"{self.path}/{self.kind}-{number:010d}-{uuid.uuid4().hex}")
+        writer.options(**options).parquet(
+            f"{self.path}/{self.kind}-{number:010d}-{uuid.uuid4().hex}"
+        )
 
 
 def _scan(spark: SparkSession, folders: Sequence[str], schema: StructType | str) -> DataFrame:
@@ -116,8 +118,12 @@ class AppendTable:
         self._commit(batch, self._as_stored(rows, batch))
 
     def _as_stored(self, rows: DataFrame, batch: int, withdrawn: str = "false") -> DataFrame:
-        declared = [f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema]
-        return rows.selectExpr(*declared, f"{withdrawn} AS _withdrawn", f"BIGINT({batch}) AS _batch")
+        declared = [
+            f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema
+        ]
+        return rows.selectExpr(
+            *declared, f"{withdrawn} AS _withdrawn", f"BIGINT({batch}) AS _batch"
+        )
 
     def _visible(self, stored: DataFrame) -> DataFrame:
         return stored.where("NOT _withdrawn").selectExpr(self.schema.names)
@@ -144,9 +150,13 @@ class AppendTable:
     def _folders(self, before: int | None) -> list[str]:
         """The merged folders and the batches that follow them."""
         limit = float("inf") if before is None else before
-        merged = {number: path for number, path in self._merged.finished().items() if number < limit}
+        merged = {
+            number: path for number, path in self._merged.finished().items() if number < limit
+        }
         start = max(merged, default=-1)
-        loose = [path for number, path in self._batches.finished().items() if start < number < limit]
+        loose = [
+            path for number, path in self._batches.finished().items() if start < number < limit
+        ]
         return [*merged.values(), *loose]
 
 
@@ -175,5 +185,7 @@ class KeyedTable(AppendTable):
         self._commit(batch, self._as_stored(changes, batch, withdrawn="_withdrawn"))
 
     def _latest_versions(self, stored: DataFrame, *extra: Column) -> DataFrame:
-        latest = [F.expr(f"max_by({name}, _batch) AS {name}") for name in [*self.values, "_withdrawn"]]
+        latest = [
+            F.expr(f"max_by({name}, _batch) AS {name}") for name in [*self.values, "_withdrawn"]
+        ]
         return stored.groupBy(self.keys).agg(*latest, *extra)

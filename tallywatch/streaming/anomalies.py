@@ -19,9 +19,12 @@ from tallywatch.streaming.runner import StreamJob, transaction_schema
 
 WATCH_FROM = date(2024, 5, 1)
 
+_LIMIT_SCHEMA = f"{ORDER} bigint, trigger_count bigint, mean_count double, std_count double"
+_ALERT_SCHEMA = f"{ORDER} bigint, {DAY} date, trigger_count bigint"
+
 
 class LiveAnomalies(StreamJob):
-    """The detector's result, kept current: a batch can add, update and withdraw its orders' flags."""
+    """The detector's result, kept current: a batch can add, update and withdraw flags."""
 
     schema = transaction_schema()
 
@@ -37,17 +40,16 @@ class LiveAnomalies(StreamJob):
 
 
 class BaselineAlerts(StreamJob):
-    """One alert per order-day, written in the batch in which its count reaches the order's limit."""
+    """One alert per order-day, written in the batch in which its count reaches the limit."""
 
     schema = transaction_schema()
 
     def __init__(self, spark: SparkSession, folder: str, watch_from: date):
         super().__init__(spark, folder)
         self.watch_from = watch_from
-        limits = f"{ORDER} bigint, trigger_count bigint, mean_count double, std_count double"
-        self.baselines = AppendTable(spark, f"{folder}/baselines", limits)
+        self.baselines = AppendTable(spark, f"{folder}/baselines", _LIMIT_SCHEMA)
         self.counts = KeyedTable(spark, f"{folder}/daily_counts", COUNTS_SCHEMA, ORDER_DAY)
-        self.alerts = AppendTable(spark, f"{folder}/alerts", f"{ORDER} bigint, {DAY} date")
+        self.alerts = AppendTable(spark, f"{folder}/alerts", _ALERT_SCHEMA)
 
     def freeze(self, history: DataFrame, z_threshold: float = 3.0, min_days: int = 10) -> None:
         """Store each order's limit, from its days before ``watch_from``, unless that has been done.
@@ -85,12 +87,21 @@ class BaselineAlerts(StreamJob):
             self.counts.read()
             .join(self.alerts.read(), list(ORDER_DAY), "left_semi")
             .join(self.baselines.read(), ORDER)
-            .select(*ORDER_DAY, "trigger_count", COUNT, "mean_count", "std_count", z_score.alias("z_score"))
+            .select(
+                *ORDER_DAY,
+                "trigger_count",
+                COUNT,
+                "mean_count",
+                "std_count",
+                z_score.alias("z_score"),
+            )
         )
 
 
-def stream_anomalies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stream the fact table into a live anomaly table, and return the flags that stand at the end."""
+def stream_anomalies(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Stream the fact table into a live anomaly table, and return the flags left at the end."""
     job = LiveAnomalies(spark, output_dir or new_folder(spark, "live-anomalies"))
     return job.replay(Warehouse(spark, data_dir), FACT_TABLE)
 
@@ -98,7 +109,7 @@ def stream_anomalies(spark: SparkSession, data_dir: str, output_dir: str | None
 def stream_baseline_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, watch_from: date = WATCH_FROM
 ) -> DataFrame:
-    """Freeze the baselines, stream the fact table, and return the alerts with their final counts."""
+    """Freeze the baselines, stream the fact table, and return the alerts with final counts."""
     job = BaselineAlerts(spark, output_dir or new_folder(spark, "live-alerts"), watch_from)
     job.freeze(read_transactions(spark, data_dir))
     return job.replay(Warehouse(spark, data_dir), FACT_TABLE)

@@ -16,7 +16,8 @@ from tallywatch.streaming.runner import StreamJob, transaction_schema
 START, END = "burst_start", "burst_end"
 
 _RUN_SCHEMA = (
-    f"{ORDER} bigint, {START} timestamp_ntz, {END} timestamp_ntz, {COUNT} bigint, total_amount {MONEY_TOTAL}"
+    f"{ORDER} bigint, {START} timestamp_ntz, {END} timestamp_ntz, {COUNT} bigint, "
+    f"total_amount {MONEY_TOTAL}"
 )
 
 
@@ -75,14 +76,19 @@ class LiveBursts(StreamJob):
     def process(self, rows: DataFrame, batch: int) -> None:
         with cached(run_fragments(as_transactions(rows), self.gap_minutes)) as fragments:
             nearby = self._within_reach(fragments, batch)
-            self.runs.replace(batch, nearby, join_runs(nearby.unionByName(fragments), self.gap_minutes))
+            self.runs.replace(
+                batch, nearby, join_runs(nearby.unionByName(fragments), self.gap_minutes)
+            )
 
     def _within_reach(self, fragments: DataFrame, batch: int) -> DataFrame:
         """The stored runs that end late enough to meet one of their order's new fragments.
 
         A run's end only ever moves forward, so this never hides a run's latest version alone.
         """
-        reach = fragments.groupBy(ORDER).agg(add_minutes(F.min(START), -self.gap_minutes).alias("reach"))
+        reach = (
+            fragments.groupBy(ORDER)
+            .agg(add_minutes(F.min(START), -self.gap_minutes).alias("reach"))
+        )
         first_day = reach.agg(F.min("reach").cast("date")).first()[0]
 
         def narrow(stored: DataFrame) -> DataFrame:

@@ -8,7 +8,13 @@ from tallywatch.functions.values import sum_money
 from tallywatch.operators.detect import count_daily
 from tallywatch.operators.incremental import accumulate, append_unseen
 from tallywatch.operators.scope import keep_dates
-from tallywatch.sources.feed import FEED_SCHEMA, FEED_TABLE, QUARANTINE_SCHEMA, parse_messages, rejected
+from tallywatch.sources.feed import (
+    FEED_SCHEMA,
+    FEED_TABLE,
+    QUARANTINE_SCHEMA,
+    parse_messages,
+    rejected,
+)
 from tallywatch.sources.transactions import FACT_TABLE, as_transactions
 from tallywatch.sources.warehouse import Warehouse
 from tallywatch.storage.folders import cached, new_folder
@@ -44,33 +50,41 @@ class LiveDailyCounts(StreamJob):
 
 
 class LiveFeedCounts(StreamJob):
-    """Distinct transactions per order-day from terminal messages, with a quarantine for bad ones."""
+    """Distinct transactions per order-day from terminal messages; bad ones are quarantined."""
 
     schema = FEED_SCHEMA
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
-        self.seen = AppendTable(spark, f"{folder}/seen", f"{ORDER} bigint, {DAY} date, transaction_id bigint")
+        self.seen = AppendTable(
+            spark, f"{folder}/seen", f"{ORDER} bigint, {DAY} date, transaction_id bigint"
+        )
         self.counts = KeyedTable(spark, f"{folder}/daily_counts", COUNTS_SCHEMA, ORDER_DAY)
 
     def process(self, rows: DataFrame, batch: int) -> None:
         with cached(parse_messages(rows)) as parsed:
             self.quarantine.write(batch, rejected(parsed))
-            first_sightings = append_unseen(self.seen, batch, parsed.where(F.col("reason").isNull()))
+            first_sightings = append_unseen(
+                self.seen, batch, parsed.where(F.col("reason").isNull())
+            )
         accumulate(self.counts, batch, count_daily(first_sightings), {COUNT: F.sum})
 
     def result(self) -> DataFrame:
         return self.counts.read()
 
 
-def stream_daily_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stream the fact table into a live table of daily counts and amounts, and return that table."""
+def stream_daily_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Stream the fact table into a live table of daily counts and amounts, and return it."""
     job = LiveDailyCounts(spark, output_dir or new_folder(spark, "live-counts"))
     return job.replay(Warehouse(spark, data_dir), FACT_TABLE)
 
 
-def stream_feed_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_feed_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream the terminal messages into daily counts in which a resent transaction counts once."""
     job = LiveFeedCounts(spark, output_dir or new_folder(spark, "live-feed"))
     return job.replay(Warehouse(spark, data_dir), FEED_TABLE)

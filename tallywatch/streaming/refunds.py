@@ -17,7 +17,8 @@ from tallywatch.storage.tables import AppendTable
 from tallywatch.streaming.runner import StreamJob, transaction_schema
 
 _ENTRY_SCHEMA = (
-    f"transaction_id bigint, refund_of bigint, {ORDER} bigint, {TIME} timestamp_ntz, amount {MONEY}, {DAY} date"
+    f"transaction_id bigint, refund_of bigint, {ORDER} bigint, {TIME} timestamp_ntz, "
+    f"amount {MONEY}, {DAY} date"
 )
 _MATCH_SCHEMA = (
     f"charge_id bigint, refund_id bigint, {ORDER} bigint, charged_at timestamp_ntz, "
@@ -26,12 +27,17 @@ _MATCH_SCHEMA = (
 
 
 def _charges(entries: DataFrame) -> DataFrame:
-    charges = entries.where(F.col("refund_of").isNull()).select("transaction_id", ORDER, TIME, "amount")
+    charges = (
+        entries.where(F.col("refund_of").isNull()).select("transaction_id", ORDER, TIME, "amount")
+    )
     return charges.toDF("charge_id", ORDER, "charged_at", "charge_amount")
 
 
 def _refunds(entries: DataFrame) -> DataFrame:
-    refunds = entries.where(F.col("refund_of").isNotNull()).select("refund_of", "transaction_id", TIME, "amount")
+    refunds = (
+        entries.where(F.col("refund_of").isNotNull())
+        .select("refund_of", "transaction_id", TIME, "amount")
+    )
     return refunds.toDF("charge_id", "refund_id", "refunded_at", "refund_amount")
 
 
@@ -73,7 +79,9 @@ class QuickRefunds(StreamJob):
         return self.matches.read()
 
 
-def stream_quick_refunds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_quick_refunds(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream the fact table and return the charges that were refunded within a day."""
     job = QuickRefunds(spark, output_dir or new_folder(spark, "live-refunds"))
     return job.replay(Warehouse(spark, data_dir), FACT_TABLE)

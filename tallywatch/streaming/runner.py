@@ -24,7 +24,7 @@ _TRANSACTION_TYPES = {
 
 
 def transaction_schema(*extra_columns: str) -> str:
-    """The declared schema of a transaction stream: order, time and the other columns a job needs."""
+    """The declared schema of a transaction stream: order, time and what else a job needs."""
     return ", ".join(f"{name} {_TRANSACTION_TYPES[name]}" for name in (ORDER, TIME, *extra_columns))
 
 
@@ -53,10 +53,11 @@ class StreamJob(ABC):
         self, source_dir: str, files_per_batch: int = 1000, every: str | None = None
     ) -> StreamingQuery:
         """Follow a folder at an interval such as ``"5 minutes"``, or else until it is caught up."""
-        files = self.spark.readStream.schema(self.schema).option("maxFilesPerTrigger", files_per_batch)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            files.parquet(source_dir)
+            self.spark.readStream.schema(self.schema)
+            .option("maxFilesPerTrigger", files_per_batch)
+            .parquet(source_dir)
             .writeStream.foreachBatch(self.process)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
@@ -79,5 +80,9 @@ class StreamJob(ABC):
                 copies.save(1, table.select(declared.names), maxRecordsPerFile=rows_per_file)
             source_dir = copies.finished()[1]
             file_count = len(self.spark.read.schema(declared).parquet(source_dir).inputFiles())
-        self.start(source_dir, max(1, math.ceil(file_count / batches))).awaitTermination()
+        stream = self.start(source_dir, max(1, math.ceil(file_count / batches)))
+        try:
+            stream.awaitTermination()
+        finally:
+            stream.stop()
         return self.result()

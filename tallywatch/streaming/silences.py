@@ -15,7 +15,9 @@ from tallywatch.storage.tables import AppendTable, KeyedTable
 from tallywatch.streaming.runner import StreamJob, transaction_schema
 
 _KEYS = [ORDER, "last_active"]
+_DAY_SCHEMA = f"{ORDER} bigint, {DAY} date"
 _GAP_SCHEMA = f"{ORDER} bigint, last_active date, resumed_on date"
+_SILENCE_SCHEMA = f"{_GAP_SCHEMA}, silent_days int"
 
 
 class Silences(StreamJob):
@@ -40,17 +42,18 @@ class Silences(StreamJob):
         self.closings = orders.select(ORDER, F.col("closed_at").cast("date").alias("closed_on"))
         self.min_silent_days = min_silent_days
         self.min_active_days = min_active_days
-        self.active_days = AppendTable(spark, f"{folder}/active_days", f"{ORDER} bigint, {DAY} date")
+        self.active_days = AppendTable(spark, f"{folder}/active_days", _DAY_SCHEMA)
         self.gaps = KeyedTable(spark, f"{folder}/gaps", _GAP_SCHEMA, _KEYS)
-        self.silences = KeyedTable(spark, f"{folder}/silences", f"{_GAP_SCHEMA}, silent_days int", _KEYS)
+        self.silences = KeyedTable(spark, f"{folder}/silences", _SILENCE_SCHEMA, _KEYS)
 
     def process(self, rows: DataFrame, batch: int) -> None:
         new_days = append_unseen(self.active_days, batch, keep_dates(as_transactions(rows)))
         touched = with_keys_of(new_days, [ORDER])
-        self.gaps.replace(batch, self.gaps.read(batch, touched), self._gaps(self.active_days.read(narrow=touched)))
+        gaps = self._gaps(self.active_days.read(narrow=touched))
+        self.gaps.replace(batch, self.gaps.read(batch, touched), gaps)
 
-        today, yesterday = self._latest_days(new_days, batch)
-        scope = touched if today == yesterday else None
+        today, before_batch = self._latest_days(new_days, batch)
+        scope = touched if today == before_batch else None
         current = self._silences(self.gaps.read(narrow=scope), today)
         self.silences.replace(batch, self.silences.read(batch, scope), current)
 

@@ -27,7 +27,11 @@ def _per_step(uses: DataFrame, is_new: bool) -> DataFrame:
     return (
         uses.withColumn("step", slot_start(TIME, STEP_MINUTES))
         .groupBy("card_token", "step")
-        .agg(F.count("*").alias("uses"), F.min(TIME).alias("first_use"), F.max(TIME).alias("last_use"))
+        .agg(
+            F.count("*").alias("uses"),
+            F.min(TIME).alias("first_use"),
+            F.max(TIME).alias("last_use"),
+        )
         .withColumn("is_new", F.lit(is_new))
     )
 
@@ -65,7 +69,9 @@ class CardVelocity(StreamJob):
         super().__init__(spark, folder)
         self.min_uses = min_uses
         self.uses = AppendTable(spark, f"{folder}/uses", _USE_SCHEMA)
-        self.busy = KeyedTable(spark, f"{folder}/busy_windows", _WINDOW_SCHEMA, ["card_token", "window_start"])
+        self.busy = KeyedTable(
+            spark, f"{folder}/busy_windows", _WINDOW_SCHEMA, ["card_token", "window_start"]
+        )
 
     def process(self, rows: DataFrame, batch: int) -> None:
         paid_by_card = keep_dates(as_transactions(rows)).where(F.col("card_token").isNotNull())
@@ -78,7 +84,9 @@ class CardVelocity(StreamJob):
         return self.busy.read()
 
 
-def stream_card_velocity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_card_velocity(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream the fact table and return the hours in which a card was used five times or more."""
     job = CardVelocity(spark, output_dir or new_folder(spark, "live-velocity"))
     return job.replay(Warehouse(spark, data_dir), FACT_TABLE)

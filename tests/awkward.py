@@ -1,7 +1,7 @@
 """A small warehouse full of edge cases, and an empty one. All content is made up for the tests.
 
 Values come from small pools, so that ties, repeated keys and exact boundaries are common. One order
-holds about a third of the rows, as do one card, one customer and one workshop.
+holds over a third of the rows, and one card, one customer and one workshop dominate as well.
 """
 
 import json
@@ -15,23 +15,29 @@ import pyarrow.parquet as pq
 from tests.support import arrow_table
 
 SCHEMAS = {
-    "service_transactions": """transaction_id bigint, orderservice bigint,
-        transaction_timestamp timestamp_ntz, amount decimal(12,2), refund_of bigint, service_code string,
-        quantity int, channel string, payment_method string, card_token string, technician_id bigint,
-        note string, ingested_at timestamp_ntz""",
-    "legacy_transactions": """transaction_id bigint, orderservice string, transaction_timestamp string,
-        amount decimal(12,2), tags array<string>, till struct<model:string,lane:int>, note string""",
+    "service_transactions": """
+        transaction_id bigint, orderservice bigint, transaction_timestamp timestamp_ntz,
+        amount decimal(12,2), refund_of bigint, service_code string, quantity int, channel string,
+        payment_method string, card_token string, technician_id bigint, note string,
+        ingested_at timestamp_ntz""",
+    "legacy_transactions": """
+        transaction_id bigint, orderservice string, transaction_timestamp string,
+        amount decimal(12,2), tags array<string>, till struct<model:string,lane:int>,
+        note string""",
     "transaction_feed": "message_id bigint, received_at timestamp_ntz, payload string",
-    "transaction_changes": """change_id bigint, transaction_id bigint, change_kind string,
-        orderservice bigint, transaction_timestamp timestamp_ntz, amount decimal(12,2),
-        changed_at timestamp_ntz""",
-    "service_orders": """orderservice bigint, customer_id bigint, workshop_id bigint, parent_order bigint,
+    "transaction_changes": """
+        change_id bigint, transaction_id bigint, change_kind string, orderservice bigint,
+        transaction_timestamp timestamp_ntz, amount decimal(12,2), changed_at timestamp_ntz""",
+    "service_orders": """
+        orderservice bigint, customer_id bigint, workshop_id bigint, parent_order bigint,
         opened_at timestamp_ntz, closed_at timestamp_ntz""",
-    "customer_segments": "version_id bigint, customer_id bigint, segment string, valid_from timestamp_ntz",
+    "customer_segments": """
+        version_id bigint, customer_id bigint, segment string, valid_from timestamp_ntz""",
     "case_reviews": "review_id bigint, orderservice bigint, case_date date, verdict string",
     "watchlists": "list_name string, orderservice bigint",
     "workshops": "workshop_id bigint, district string, time_zone string",
-    "report_requests": """request_id bigint, start_date date, end_date date, z_threshold decimal(2,1),
+    "report_requests": """
+        request_id bigint, start_date date, end_date date, z_threshold decimal(2,1),
         min_days int, min_txn_count int, list_name string""",
     "lineitem": "l_suppkey bigint, l_shipdate timestamp_ntz",
     "events": "user_id bigint, event_type string, ts timestamp_ntz",
@@ -42,7 +48,10 @@ START = datetime(2024, 2, 20)
 HOT_ORDER = 7
 SHORT_ORDERS = range(100, 112)
 ORDERS = [-5, 0, *range(1, 45), *SHORT_ORDERS, 2**63 - 1]
-AMOUNTS = [None, *map(Decimal, ["0.00", "0.01", "10.00", "10.00", "49.99", "-10.00", "9999999999.99"])]
+AMOUNTS = [
+    None,
+    *map(Decimal, ["0.00", "0.01", "10.00", "10.00", "49.99", "-10.00", "9999999999.99"]),
+]
 CLOCKS = [
     timedelta(0),
     timedelta(hours=2, minutes=30),
@@ -51,8 +60,25 @@ CLOCKS = [
     timedelta(hours=23, minutes=55),
     timedelta(days=1, microseconds=-1),
 ]
-ZONES = ["America/New_York", "Asia/Kathmandu", "Pacific/Kiritimati", "europe/lisbon", "+03:00", "EST", None]
-BAD_TIMES = [None, "", "soon", "2024-02-30", "2024-03-01 24:00:00", "01/03/2024", "2024-3-1", "2024-03-01 10:00"]
+ZONES = [
+    "America/New_York",
+    "Asia/Kathmandu",
+    "Pacific/Kiritimati",
+    "europe/lisbon",
+    "+03:00",
+    "EST",
+    None,
+]
+BAD_TIMES = [
+    None,
+    "",
+    "soon",
+    "2024-02-30",
+    "2024-03-01 24:00:00",
+    "01/03/2024",
+    "2024-3-1",
+    "2024-03-01 10:00",
+]
 BAD_PAYLOADS = [
     None,
     "",
@@ -64,7 +90,7 @@ BAD_PAYLOADS = [
     '{"transaction_id": 1, "orderservice": 2, "transaction_timestamp": "2024-03-01"} and more',
     '{"transaction_id": "1", "orderservice": 2, "transaction_timestamp": "2024-03-01"}',
     '{"transaction_id": 1.0, "orderservice": 2, "transaction_timestamp": "2024-03-01"}',
-    '{"transaction_id": 9223372036854775808, "orderservice": 2, "transaction_timestamp": "2024-03-01"}',
+    json.dumps({"transaction_id": 2**63, "orderservice": 2, "transaction_timestamp": "2024-03-01"}),
     '{"transaction_id": 1, "orderservice": 2, "transaction_timestamp": 20240301}',
 ]
 
@@ -76,7 +102,9 @@ def _daily_counts(rng: random.Random, order: int | None) -> dict[int, int]:
         return usual | {19: 90, 20: 80, 40: 70, 75: 85, 100: 1, 101: 1}
     first = rng.choice([0, 10, 55])
     if order in SHORT_ORDERS:
-        return {first + 2 * i: 1 for i in range(rng.randint(4, 9))} | {first: 1 if order % 3 else 12}
+        return {first + 2 * i: 1 for i in range(rng.randint(4, 9))} | {
+            first: 1 if order % 3 else 12,
+        }
     shapes = [
         {first + i: 1 for i in range(9)} | {first + 9: 2},
         {first + i: 6 for i in range(9)} | {first + 9: 1},
@@ -92,7 +120,11 @@ def _daily_counts(rng: random.Random, order: int | None) -> dict[int, int]:
 def _transactions(rng: random.Random) -> list[dict]:
     rows = []
     for order in [None, 999, *ORDERS]:
-        cards = [None, "hot"] if order == HOT_ORDER else [None, f"c{order}", f"c{rng.choice(ORDERS)}x"]
+        cards = [None, "hot"] if order == HOT_ORDER else [
+            None,
+            f"c{order}",
+            f"c{rng.choice(ORDERS)}x",
+        ]
         for offset, count in _daily_counts(rng, order).items():
             for nth in range(count):
                 time = START + timedelta(days=offset) + rng.choice(CLOCKS)
@@ -104,7 +136,9 @@ def _transactions(rng: random.Random) -> list[dict]:
                     "refund_of": rng.choice([None] * 12 + [1, len(rows) - 1, len(rows) - 20]),
                     "service_code": rng.choice([None, "", "A", "a", "É", "～", "🔧"]),
                     "quantity": rng.choice([None, -1, 0, 1, 1, 3]),
-                    "channel": rng.choice([None, "", " ", "Web ", "web", "TÉLÉ", "\tweb", "unknown"]),
+                    "channel": rng.choice(
+                        [None, "", " ", "Web ", "web", "TÉLÉ", "\tweb", "unknown"]
+                    ),
                     "payment_method": rng.choice([None, "card", " CARD", "cash"]),
                     "card_token": rng.choice(cards * 100 + ["", "hot", "HOT"]),
                     "technician_id": rng.choice([None, -1, 1, 2]),
@@ -123,11 +157,15 @@ def _written_time(rng: random.Random, time: datetime | None) -> str | None:
     if time is None:
         return rng.choice(BAD_TIMES)
     texts = [str(time), f" {time} ", str(time.date())]
-    return rng.choice(texts + [time.isoformat() + zone for zone in ("", "Z", "-03:00", "+05:45", "-00:30")])
+    return rng.choice(
+        texts + [time.isoformat() + zone for zone in ("", "Z", "-03:00", "+05:45", "-00:30")]
+    )
 
 
 def _payload(rng: random.Random, row: dict) -> str:
-    amount = rng.choice([None, "12", True, 3, 1.005, -2.675, 1e2, 9999999999.994, 9999999999.995, [1]])
+    amount = rng.choice(
+        [None, "12", True, 3, 1.005, -2.675, 1e2, 9999999999.994, 9999999999.995, [1]]
+    )
     return json.dumps(
         {
             "detail": {"transaction_id": "nested", "note": 'a "quoted" }'},
@@ -142,19 +180,29 @@ def _payload(rng: random.Random, row: dict) -> str:
 def _parents(rng: random.Random) -> dict[int, int]:
     chain = {order: order + 1 for order in range(20, 33)}
     loop_with_smaller_tail = {10: 11, 11: 12, 12: 13, 13: 10, 2: 12, 1: 2}
-    return chain | loop_with_smaller_tail | {3: 3, 4: 3, 5: 12345, 6: 5, 14: 15, 15: 14, 16: rng.choice(ORDERS)}
+    return (
+        chain
+        | loop_with_smaller_tail
+        | {3: 3, 4: 3, 5: 12345, 6: 5, 14: 15, 15: 14, 16: rng.choice(ORDERS)}
+    )
 
 
 def awkward_tables(seed: int) -> dict[str, list]:
     """The rows of every table."""
     rng = random.Random(seed)
     facts = _transactions(rng)
-    dated = [row for row in facts if row["transaction_timestamp"] and row["orderservice"] is not None]
+    dated = [
+        row for row in facts if row["transaction_timestamp"] and row["orderservice"] is not None
+    ]
     keys = [(row["orderservice"], row["transaction_timestamp"]) for row in facts]
     parents = _parents(rng)
 
     def some_time() -> datetime:
-        return START + timedelta(days=rng.choice([-9, 19, 19, 40, rng.randrange(130)])) + rng.choice(CLOCKS)
+        return (
+            START
+            + timedelta(days=rng.choice([-9, 19, 19, 40, rng.randrange(130)]))
+            + rng.choice(CLOCKS)
+        )
 
     def some_date() -> date | None:
         return rng.choice([None, some_time().date()])
@@ -177,7 +225,9 @@ def awkward_tables(seed: int) -> dict[str, list]:
         "legacy_transactions": [
             (
                 rng.choice([row["transaction_id"]] * 9 + [None, -3]),
-                {None: None, 0: "", 1: "OS-7 ", 2: "os-7"}.get(row["orderservice"], f"OS-{row['orderservice']}"),
+                {None: None, 0: "", 1: "OS-7 ", 2: "os-7"}.get(
+                    row["orderservice"], f"OS-{row['orderservice']}"
+                ),
                 _written_time(rng, row["transaction_timestamp"]),
                 rng.choice([row["amount"]] * 9 + AMOUNTS),
                 rng.choice([None, [], [None, "b", "a"]]),
@@ -186,7 +236,9 @@ def awkward_tables(seed: int) -> dict[str, list]:
             )
             for row in rng.choices(facts, k=3000)
         ],
-        "transaction_feed": list(zip(rng.sample(range(9000), len(payloads)), [START] * len(payloads), payloads)),
+        "transaction_feed": list(
+            zip(rng.sample(range(9000), len(payloads)), [START] * len(payloads), payloads)
+        ),
         "transaction_changes": rng.sample(changes + changes[:40], 440),
         "service_orders": [
             (
@@ -195,12 +247,19 @@ def awkward_tables(seed: int) -> dict[str, list]:
                 rng.choice([None, 404, 0, 0, 0, 0, 0, 0, *range(len(ZONES))]),
                 parents.get(order),
                 START,
-                rng.choice([None, None, some_time(), START + timedelta(days=rng.choice([38, 39, 86, 87]))]),
+                rng.choice(
+                    [None, None, some_time(), START + timedelta(days=rng.choice([38, 39, 86, 87]))]
+                ),
             )
             for order in ORDERS
         ],
         "customer_segments": [
-            (version, rng.choice([1, 1, *range(1, 9)]), rng.choice([None, "fleet", "Fleet", "retail"]), some_time())
+            (
+                version,
+                rng.choice([1, 1, *range(1, 9)]),
+                rng.choice([None, "fleet", "Fleet", "retail"]),
+                some_time(),
+            )
             for version in rng.sample(range(999), 70)
         ],
         "case_reviews": [
@@ -213,8 +272,14 @@ def awkward_tables(seed: int) -> dict[str, list]:
             for review_id, row in enumerate(rng.choices(dated, k=150))
         ],
         "watchlists": [("draft", None), ("all", 4)]
-        + [(name, rng.choice([None, HOT_ORDER, *ORDERS])) for name in ["priority", "warranty", ""] * 30],
-        "workshops": [(number, rng.choice([None, "North", "north"]), zone) for number, zone in enumerate(ZONES)],
+        + [
+            (name, rng.choice([None, HOT_ORDER, *ORDERS]))
+            for name in ["priority", "warranty", ""] * 30
+        ],
+        "workshops": [
+            (number, rng.choice([None, "North", "north"]), zone)
+            for number, zone in enumerate(ZONES)
+        ],
         "report_requests": [
             (
                 request_id,
@@ -228,7 +293,10 @@ def awkward_tables(seed: int) -> dict[str, list]:
             for request_id in range(30)
         ],
         "lineitem": keys,
-        "events": [(row["technician_id"], row["service_code"], row["transaction_timestamp"]) for row in facts],
+        "events": [
+            (row["technician_id"], row["service_code"], row["transaction_timestamp"])
+            for row in facts
+        ],
         "orders": keys[::2],
     }
 
@@ -237,5 +305,9 @@ def write_warehouse(folder: Path, tables: dict[str, list]) -> str:
     """Write every known table, empty unless rows are given, and return the folder."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, schema in SCHEMAS.items():
-        pq.write_table(arrow_table(schema, tables.get(name, [])), folder / f"{name}.parquet", row_group_size=2000)
+        pq.write_table(
+            arrow_table(schema, tables.get(name, [])),
+            folder / f"{name}.parquet",
+            row_group_size=2000,
+        )
     return str(folder)

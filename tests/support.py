@@ -40,7 +40,9 @@ def noon(offset: int) -> datetime:
 def arrow_table(schema: str, rows) -> pa.Table:
     """Rows, as tuples or as dicts that may leave columns out, with a DDL schema."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    records = [row if isinstance(row, dict) else dict(zip(fields.names, row, strict=True)) for row in rows]
+    records = [
+        row if isinstance(row, dict) else dict(zip(fields.names, row, strict=True)) for row in rows
+    ]
     return pa.Table.from_pylist(records, fields)
 
 
@@ -50,14 +52,23 @@ def frame(spark: SparkSession, schema: str, rows) -> DataFrame:
 
 def counts_frame(spark: SparkSession, series: dict) -> DataFrame:
     """Daily counts from one list per order, on consecutive days; a 0 leaves the day out."""
-    rows = [(order, day(i), n) for order, counts in series.items() for i, n in enumerate(counts) if n]
+    rows = [
+        (order, day(i), n) for order, counts in series.items() for i, n in enumerate(counts) if n
+    ]
     return frame(spark, COUNTS_SCHEMA, rows)
 
 
 def transactions_frame(spark: SparkSession, series: dict, order_type: str = "bigint") -> DataFrame:
     """Transactions at noon that add up to the given daily counts."""
-    rows = [(order, noon(i)) for order, counts in series.items() for i, n in enumerate(counts) for _ in range(n)]
-    return as_transactions(frame(spark, f"orderservice {order_type}, transaction_timestamp timestamp_ntz", rows))
+    rows = [
+        (order, noon(i))
+        for order, counts in series.items()
+        for i, n in enumerate(counts)
+        for _ in range(n)
+    ]
+    return as_transactions(
+        frame(spark, f"orderservice {order_type}, transaction_timestamp timestamp_ntz", rows)
+    )
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
@@ -94,7 +105,8 @@ def _same(left, right, tolerance: float) -> bool:
 def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     """Compare as multisets: floats within the tolerance, everything else exactly."""
     actual, expected = (
-        sorted(rows if isinstance(rows, list) else rows_of(rows), key=_sort_key) for rows in (actual, expected)
+        sorted(rows if isinstance(rows, list) else rows_of(rows), key=_sort_key)
+        for rows in (actual, expected)
     )
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted), f"{got} != {wanted}"
@@ -106,6 +118,9 @@ def assert_matches_plain_sql(result: DataFrame, job, data_dir: str) -> int:
     """Compare names, types and rows with the job's SQL, and return the number of rows."""
     expected = query(data_dir, plain_sql(job))
     expected_schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
-    assert result.schema.simpleString() == expected_schema.simpleString(), (result.schema, expected_schema)
+    assert result.schema.simpleString() == expected_schema.simpleString(), (
+        result.schema,
+        expected_schema,
+    )
     assert_same_rows(result, expected)
     return expected.num_rows

@@ -17,7 +17,9 @@ def rescaled_counts(daily: list[tuple]) -> list[tuple]:
     orders = [row[0] for row in daily]
     kept = [row for row in daily if row[0] is not None and orders.count(row[0]) >= 10]
     counts = np.array([row[2] for row in kept], dtype=float)
-    margins = [np.unique([str(row[column]) for row in kept], return_inverse=True)[1] for column in (0, 1)]
+    margins = [
+        np.unique([str(row[column]) for row in kept], return_inverse=True)[1] for column in (0, 1)
+    ]
     expected = np.ones(len(kept))
     for index in margins * 5000:
         expected *= (np.bincount(index, counts) / np.bincount(index, expected))[index]
@@ -31,7 +33,9 @@ def test_market_anomalies_equal_plain_rescaling(harsh_spark, request, warehouse)
     residuals = [(*row, (row[2] - row[3]) / row[3] ** 0.5) for row in fitted]
     expected = [row for row in residuals if abs(row[-1]) >= 3]
     assert expected
-    assert_same_rows(market.market_adjusted_anomalies(harsh_spark, data_dir), expected, tolerance=1e-8)
+    assert_same_rows(
+        market.market_adjusted_anomalies(harsh_spark, data_dir), expected, tolerance=1e-8
+    )
 
 
 def test_market_fit_with_separate_periods_and_very_unequal_counts(spark):
@@ -68,7 +72,9 @@ def test_decomposition_finds_planted_days_and_nothing_else(spark):
     assert set(parts["orderservice"].dropna()) == {4}
     assert np.allclose(parts[parts["orderservice"] == 4]["remainder_z"], 0)
     parts = parts[parts["orderservice"].isna()]
-    np.testing.assert_allclose(parts["trend"] + parts["seasonal"] + parts["remainder"], counts, atol=1e-9)
+    np.testing.assert_allclose(
+        parts["trend"] + parts["seasonal"] + parts["remainder"], counts, atol=1e-9
+    )
     assert np.flatnonzero(parts["remainder_z"].abs() >= 4).tolist() == [*planted, 140]
     assert np.abs(parts["trend"] - trend).mean() < 5
     assert np.abs(parts["seasonal"] - pattern).mean() < 6
@@ -76,7 +82,9 @@ def test_decomposition_finds_planted_days_and_nothing_else(spark):
 
 def test_decomposition_of_awkward_orders_is_finite(harsh_spark, awkward_dir):
     flagged = seasonal_trend_anomalies(harsh_spark, awkward_dir).toPandas()
-    assert len(flagged) and np.isfinite(flagged[["trend", "seasonal", "remainder", "remainder_z"]]).all(axis=None)
+    assert len(flagged) and np.isfinite(
+        flagged[["trend", "seasonal", "remainder", "remainder_z"]]
+    ).all(axis=None)
 
 
 @pytest.mark.parametrize("scale", [1, 10**12 + 1])
@@ -89,12 +97,16 @@ def test_equal_gains_go_to_the_earlier_cut(spark, scale):
 def test_clipping_has_no_limit_on_its_passes(spark):
     counts = [1] * 12 + [5**power for power in range(1, 19)]
     removed = rows_of(clip_repeatedly(counts_frame(spark, {1: counts})))
-    assert sorted(row[2:4] for row in removed) == [(number, 5 ** (19 - number)) for number in range(1, 19)]
+    assert sorted(row[2:4] for row in removed) == [
+        (number, 5 ** (19 - number)) for number in range(1, 19)
+    ]
 
 
 def test_a_modified_score_of_exactly_the_threshold_is_flagged(spark):
     counts = [10_000 - 1349] * 5 + [10_000] + [10_000 + 1349] * 4 + [17_000]
-    assert rows_of(against_median(counts_frame(spark, {1: counts}))) == [(1, day(10), 17_000, 10_000, 1349, 3.5)]
+    assert rows_of(against_median(counts_frame(spark, {1: counts}))) == [
+        (1, day(10), 17_000, 10_000, 1349, 3.5),
+    ]
 
 
 def test_an_empty_day_can_be_exactly_on_the_threshold(spark):

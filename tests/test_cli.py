@@ -17,13 +17,22 @@ def test_list_shows_each_job_with_its_purpose(capsys):
 
 def test_run_writes_the_result_and_keeps_the_state(spark, awkward_dir, tmp_path):
     result, state = str(tmp_path / "result"), tmp_path / "state"
-    assert main(["run", "alert_outbox", "--data", awkward_dir, "--output", result, "--state", str(state)]) == 0
+    assert main(
+        ["run", "alert_outbox", "--data", awkward_dir, "--output", result, "--state", str(state)]
+    ) == 0
     assert_matches_plain_sql(spark.read.parquet(result), alert_outbox, awkward_dir)
     assert (state / "outbox").is_dir()
 
 
 def test_report_on_any_table(spark, awkward_dir, tmp_path):
-    source = ["no.such.table", "lineitem", "--entity-column", "l_suppkey", "--time-column", "l_shipdate"]
+    source = [
+        "no.such.table",
+        "lineitem",
+        "--entity-column",
+        "l_suppkey",
+        "--time-column",
+        "l_shipdate",
+    ]
     scope = ["--orders", "7", "--start", "2024-03-01", "--z-threshold", "2"]
     assert main(["report", *source, *scope, "--data", awkward_dir, "--output", str(tmp_path)]) == 0
     top = EditionTable(spark, str(tmp_path / "top_anomalies")).read()
@@ -47,3 +56,9 @@ def test_mistakes_are_explained(awkward_dir, capsys, arguments, complaint):
     with pytest.raises(SystemExit, match="2"):
         main([*arguments, "--data", awkward_dir])
     assert complaint in capsys.readouterr().err
+
+
+def test_a_failed_job_is_reported_without_a_traceback(awkward_dir, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        main(["report", "legacy_transactions", "--data", awkward_dir])
+    assert "Unparsable transaction_timestamp in legacy_transactions" in capsys.readouterr().err

@@ -20,7 +20,10 @@ def transactions(spark):
 
 
 def test_last_day_of_each_series(transactions):
-    last_days = {row[0]: row[3:] for row in sorted(rows_of(score(count_daily(transactions))), key=lambda r: r[1])}
+    last_days = {
+        row[0]: row[3:]
+        for row in sorted(rows_of(score(count_daily(transactions))), key=lambda r: r[1])
+    }
     assert last_days == {
         "spike": pytest.approx((3, math.sqrt(19), 20, math.sqrt(19))),
         "dip": pytest.approx((20, math.sqrt(19), 20, -math.sqrt(19))),
@@ -49,7 +52,9 @@ def test_gates_are_inclusive_and_apply_after_scoring(transactions, thresholds, e
 
 def test_undated_rows_are_one_more_day_unless_dates_are_filtered(spark):
     rows = [(1, noon(i)) for i in range(9)] + [(1, None)] * 4
-    undated = as_transactions(frame(spark, "orderservice bigint, transaction_timestamp timestamp_ntz", rows))
+    undated = as_transactions(
+        frame(spark, "orderservice bigint, transaction_timestamp timestamp_ntz", rows)
+    )
     assert [row[:3] for row in rows_of(detect(undated))] == [(1, None, 4)]
     assert rows_of(detect(keep_dates(undated))) == []
 
@@ -59,7 +64,9 @@ def test_exact_ties_are_flagged_at_any_volume(spark):
     pairs = [(usual, odd) for usual in levels for odd in [*levels, usual + 1] if odd != usual]
     series = {order: [usual] * 9 + [odd] for order, (usual, odd) in enumerate(pairs)}
     anomalies = rows_of(flag(score(counts_frame(spark, series))))
-    assert sorted((row[0], row[1], abs(row[-1])) for row in anomalies) == [(order, day(9), 3.0) for order in series]
+    assert sorted((row[0], row[1], abs(row[-1])) for row in anomalies) == [
+        (order, day(9), 3.0) for order in series
+    ]
 
 
 def test_a_score_a_hair_below_the_threshold_is_not_flagged(spark):
@@ -75,7 +82,9 @@ def test_doubling_and_reshuffling_rows_changes_no_score(transactions):
 
 
 many_series = st.lists(
-    st.lists(st.sampled_from([1, 1, 1, 1, 2, 3, 50, 4 * 10**9]), min_size=1, max_size=30), min_size=20, max_size=40
+    st.lists(st.sampled_from([1, 1, 1, 1, 2, 3, 50, 4 * 10**9]), min_size=1, max_size=30),
+    min_size=20,
+    max_size=40,
 )
 
 
@@ -87,8 +96,12 @@ def test_flags_equal_rational_arithmetic(spark, series, z_threshold):
         exact = [Fraction(count) for count in counts]
         mean, variance = statistics.mean(exact), statistics.pvariance(exact)
         limit = Fraction(z_threshold) ** 2 * variance
-        expected |= {(order, day(i)) for i, c in enumerate(exact) if variance and (c - mean) ** 2 >= limit}
-    flagged = flag(score(counts_frame(spark, dict(enumerate(series)))), Thresholds(z_threshold, min_days=1))
+        expected |= {
+            (order, day(i)) for i, c in enumerate(exact) if variance and (c - mean) ** 2 >= limit
+        }
+    flagged = flag(
+        score(counts_frame(spark, dict(enumerate(series)))), Thresholds(z_threshold, min_days=1)
+    )
     assert {row[:2] for row in rows_of(flagged)} == expected
 
 
@@ -104,6 +117,10 @@ def test_scores_sum_to_zero_and_respect_their_bound(spark, series):
 
 def test_first_count_to_reach_a_threshold(spark):
     series = {1: [1] * 9 + [2], 2: [1, 3] * 5, 3: [1, 2, 4], 4: [10**12] * 9 + [10**12 + 10]}
-    sums = counts_frame(spark, series).groupBy("orderservice").agg(sum_moments("txn_count").alias("sums"))
+    sums = (
+        counts_frame(spark, series)
+        .groupBy("orderservice")
+        .agg(sum_moments("txn_count").alias("sums"))
+    )
     limits = sums.select(F.col("orderservice"), Moments.read("sums").first_reaching(3.0))
     assert dict(rows_of(limits)) == {1: 2, 2: 5, 3: 7, 4: 10**12 + 10}

@@ -39,15 +39,22 @@ def test_active_orders_and_cards(spark, data_dir, tmp_path):
                count(*), count(DISTINCT orderservice), count(DISTINCT card_token)
         FROM (SELECT *, CAST(transaction_timestamp AS DATE) AS day FROM service_transactions),
              unnest(['day', 'month', 'all']) g(grain)
-        WHERE day IS NOT NULL GROUP BY grain, date_trunc(if(grain = 'all', 'millennium', grain), day)"""
+        WHERE day IS NOT NULL
+        GROUP BY grain, date_trunc(if(grain = 'all', 'millennium', grain), day)"""
     exact = sorted(rows_of(query(data_dir, sql)))
     estimated = sorted(rows_of(sketches.approx_active_orders(spark, data_dir, str(tmp_path))))
     assert [row[:3] for row in estimated] == [row[:3] for row in exact]
-    assert [row[3:] for row in estimated] == [pytest.approx(row[3:], rel=0.05, abs=2) for row in exact]
+    assert [row[3:] for row in estimated] == [
+        pytest.approx(row[3:], rel=0.05, abs=2) for row in exact
+    ]
 
     stored = EditionTable(spark, str(tmp_path / "daily_summaries")).read()
     march = rows_of(sketches.activity_between(stored, date(2024, 3, 1), date(2024, 3, 31)))
-    assert march == [pytest.approx(row[2:], rel=0.05, abs=2) for row in exact if row[:2] == ("month", date(2024, 3, 1))]
+    assert march == [
+        pytest.approx(row[2:], rel=0.05, abs=2)
+        for row in exact
+        if row[:2] == ("month", date(2024, 3, 1))
+    ]
 
 
 def test_score_quantiles(spark, data_dir):
@@ -68,23 +75,36 @@ def assert_heavy_orders(found: list[tuple], exact: list[tuple]) -> None:
     for month, _, count in exact:
         totals[month] = totals.get(month, 0) + count
     counts = {(month, order): count for month, order, count in exact}
-    assert {row[:2] for row in found} >= {key for key, count in counts.items() if count * 1000 >= totals[key[0]]}
+    assert {row[:2] for row in found} >= {
+        key for key, count in counts.items() if count * 1000 >= totals[key[0]]
+    }
     assert len({row[:2] for row in found}) == len(found) > 0
     for month, order, month_txns, estimate in found:
         assert month_txns == totals[month]
-        assert counts[month, order] * 2000 >= month_txns >= abs(estimate - counts[month, order]) * 2000
+        assert (
+            counts[month, order] * 2000 >= month_txns >= abs(estimate - counts[month, order]) * 2000
+        )
 
 
 def test_heavy_orders(spark, data_dir):
-    sql = """SELECT CAST(date_trunc('month', transaction_timestamp) AS DATE) AS month, orderservice, count(*)
-             FROM service_transactions WHERE month IS NOT NULL AND orderservice IS NOT NULL GROUP BY ALL"""
-    assert_heavy_orders(rows_of(sketches.approx_heavy_orders(spark, data_dir)), rows_of(query(data_dir, sql)))
+    sql = """
+        SELECT date_trunc('month', transaction_timestamp)::DATE AS month, orderservice, count(*)
+        FROM service_transactions
+        WHERE month IS NOT NULL AND orderservice IS NOT NULL GROUP BY ALL"""
+    assert_heavy_orders(
+        rows_of(sketches.approx_heavy_orders(spark, data_dir)), rows_of(query(data_dir, sql))
+    )
 
 
 def test_heavy_orders_among_far_more_orders_than_counters(spark):
     position = F.col("id") % 1000
-    order = F.when(position < 300, -1).when(position < 400, -position).otherwise(F.col("id") % 200_003)
-    rows = spark.range(0, 1_000_000, 1, 8).select(order.alias("order"), F.lit(date(2024, 1, 9)).alias("at"))
+    order = (
+        F.when(position < 300, -1).when(position < 400, -position).otherwise(F.col("id") % 200_003)
+    )
+    rows = (
+        spark.range(0, 1_000_000, 1, 8)
+        .select(order.alias("order"), F.lit(date(2024, 1, 9)).alias("at"))
+    )
     exact = rows_of(rows.groupBy(F.trunc("at", "month"), "order").count())
     assert_heavy_orders(rows_of(sketches.heavy_orders(as_transactions(rows, "order", "at"))), exact)
 
@@ -92,7 +112,10 @@ def test_heavy_orders_among_far_more_orders_than_counters(spark):
 def test_report_preview(spark, data_dir):
     days = exact_days(data_dir)
     flagged = days["stratum"] != "ordinary"
-    per_order = days.assign(one=1, days=flagged * 1, txns=flagged * days["txn_count"]).groupby("orderservice")
+    per_order = (
+        days.assign(one=1, days=flagged * 1, txns=flagged * days["txn_count"])
+        .groupby("orderservice")
+    )
     contributions = [per_order["one"].max(), per_order["days"].sum(), per_order["txns"].sum()]
     [(total, *estimates)] = rows_of(samples.approx_report_preview(spark, data_dir))
     assert total == days["txn_count"].sum()
@@ -106,13 +129,21 @@ def test_sample_has_the_right_sizes_weights_and_no_bias(spark, data_dir):
     groups = days.groupby(["month", "stratum"])["z"]
     days = days.assign(size=groups.transform("size"), rank=groups.cumcount() + 1)
     sample = samples.review_sample(spark, data_dir).toPandas()
-    drawn = sample.merge(days, on=["orderservice", "transaction_date", "stratum", "txn_count"], validate="1:1")
+    drawn = sample.merge(
+        days, on=["orderservice", "transaction_date", "stratum", "txn_count"], validate="1:1"
+    )
     assert len(drawn) == len(sample)
-    assert drawn.groupby(["month", "stratum"]).size().to_dict() == groups.size().clip(upper=50).to_dict()
+    assert (
+        drawn.groupby(
+            ["month", "stratum"]
+        ).size().to_dict() == groups.size().clip(upper=50).to_dict()
+    )
     np.testing.assert_allclose(drawn["weight"], drawn["size"] / drawn["size"].clip(upper=50))
     assert abs(((drawn["rank"] - 0.5) / drawn["size"]).mean() - 0.5) <= 1.5 / math.sqrt(len(drawn))
 
 
 def test_sample_does_not_depend_on_row_order(spark, harsh_spark, awkward_dir):
     reshuffled = score(read_order_days(harsh_spark, awkward_dir).dropna()).repartition(5)
-    assert_same_rows(samples.stratified_sample(reshuffled), samples.review_sample(spark, awkward_dir))
+    assert_same_rows(
+        samples.stratified_sample(reshuffled), samples.review_sample(spark, awkward_dir)
+    )

@@ -18,17 +18,22 @@ from tests.awkward import SCHEMAS, write_warehouse
 from tests.support import assert_same_rows, counts_frame, day, frame, noon, query, rows_of
 
 LATER_DAYS = """
-    SELECT orderservice, CAST(transaction_timestamp AS DATE) AS day, count(*) FROM service_transactions
+    SELECT orderservice, CAST(transaction_timestamp AS DATE) AS day, count(*)
+    FROM service_transactions
     WHERE orderservice IS NOT NULL AND day >= DATE '2024-05-01' GROUP BY ALL"""
 
 
 def area_under_curve(scores, column: str, data_dir: str) -> float:
-    sql = """SELECT orderservice, case_date AS transaction_date, verdict = 'fraud' AS fraud FROM case_reviews
-             QUALIFY review_id = max(review_id) OVER (PARTITION BY orderservice, case_date)
-                 AND verdict IN ('fraud', 'legitimate')"""
+    sql = """
+        SELECT orderservice, case_date AS transaction_date, verdict = 'fraud' AS fraud
+        FROM case_reviews
+        QUALIFY review_id = max(review_id) OVER (PARTITION BY orderservice, case_date)
+            AND verdict IN ('fraud', 'legitimate')"""
     cases = scores.merge(query(data_dir, sql).to_pandas())
     frauds, others = cases["fraud"].sum(), (~cases["fraud"]).sum()
-    return (cases[column].rank()[cases["fraud"]].sum() - frauds * (frauds + 1) / 2) / (frauds * others)
+    return (
+        cases[column].rank()[cases["fraud"]].sum() - frauds * (frauds + 1) / 2
+    ) / (frauds * others)
 
 
 @pytest.mark.parametrize(("scale", "least_area"), [("sf0.01", 0.75), ("sf0.1", 0.82)])
@@ -39,32 +44,53 @@ def test_fraud_model_ranks_later_cases(spark, data_root, tmp_path, scale, least_
     assert area_under_curve(scores.toPandas(), "fraud_probability", data_dir) >= least_area
 
 
-def test_fraud_scores_ignore_later_verdicts_and_come_from_the_stored_model(spark, awkward, awkward_dir, tmp_path):
+def test_fraud_scores_ignore_later_verdicts_and_come_from_the_stored_model(
+    spark, awkward, awkward_dir, tmp_path
+):
     scores = rows_of(fraud_day_classifier(spark, awkward_dir, str(tmp_path)))
     assert all(0 <= row[-1] <= 1 for row in scores) and len({row[-1] for row in scores}) > 1
 
     earlier = [case for case in reversed(awkward["case_reviews"]) if case[2] < SCORED_FROM]
-    fraud_day_classifier(spark, write_warehouse(tmp_path / "data", awkward | {"case_reviews": earlier}), str(tmp_path))
-    days = describe_days(read_transactions(spark, awkward_dir)).where(f"transaction_date >= '{SCORED_FROM}'")
+    fraud_day_classifier(
+        spark,
+        write_warehouse(tmp_path / "data", awkward | {"case_reviews": earlier}),
+        str(tmp_path),
+    )
+    days = (
+        describe_days(read_transactions(spark, awkward_dir))
+        .where(f"transaction_date >= '{SCORED_FROM}'")
+    )
     assert_same_rows(score_fraud(days, str(tmp_path / "models" / "2")), scores)
 
 
 def test_fraud_score_is_constant_without_both_verdicts(spark, awkward, tmp_path):
     all_fraud = [(*case[:3], "fraud") for case in awkward["case_reviews"]]
     data_dir = write_warehouse(tmp_path, awkward | {"case_reviews": all_fraud})
-    assert {row[-1] for row in rows_of(fraud_day_classifier(spark, data_dir, str(tmp_path)))} == {1.0}
+    assert {
+        row[-1] for row in rows_of(fraud_day_classifier(spark, data_dir, str(tmp_path)))
+    } == {1.0}
 
 
 def test_expected_amounts_halve_the_error_of_the_median(spark, sample_dir):
-    charges = "FROM service_transactions LEFT JOIN service_orders USING (orderservice) WHERE amount > 0"
+    charges = (
+        "FROM service_transactions LEFT JOIN service_orders USING (orderservice) WHERE amount > 0"
+    )
     inputs = "transaction_id, workshop_id, service_code, quantity, amount"
     priced = expected_amounts(spark, sample_dir)
-    later = query(sample_dir, f"SELECT {inputs} {charges} AND transaction_timestamp >= '2024-05-01'")
+    later = query(
+        sample_dir, f"SELECT {inputs} {charges} AND transaction_timestamp >= '2024-05-01'"
+    )
     assert_same_rows(priced.drop("expected_amount"), later)
 
-    [(median,)] = rows_of(query(sample_dir, f"SELECT median(amount) {charges} AND transaction_timestamp < '2024-05-01'"))
+    [(median,)] = rows_of(
+        query(
+            sample_dir, f"SELECT median(amount) {charges} AND transaction_timestamp < '2024-05-01'"
+        )
+    )
     amount, expected = np.array(rows_of(priced.select("amount", "expected_amount")), dtype=float).T
-    assert np.median(np.abs(np.log(expected / amount))) <= np.median(np.abs(np.log(float(median) / amount))) / 2
+    assert np.median(np.abs(np.log(expected / amount))) <= np.median(
+        np.abs(np.log(float(median) / amount))
+    ) / 2
 
 
 def with_later_rows_changed(tables: dict, since: datetime, change) -> dict:
@@ -74,11 +100,18 @@ def with_later_rows_changed(tables: dict, since: datetime, change) -> dict:
     return tables | {"service_transactions": rows}
 
 
-def test_expected_amounts_depend_on_inputs_and_earlier_amounts_only(spark, harsh_spark, awkward, awkward_dir, tmp_path):
+def test_expected_amounts_depend_on_inputs_and_earlier_amounts_only(
+    spark, harsh_spark, awkward, awkward_dir, tmp_path
+):
     def dearer_and_unseen(row):
-        return [row | {"amount": Decimal(77)}, row | {"amount": Decimal(1), "service_code": "new", "quantity": 2**31 - 1}]
-
-    changed = write_warehouse(tmp_path, with_later_rows_changed(awkward, datetime(2024, 5, 1), dearer_and_unseen))
+        return [
+            row | {"amount": Decimal(77)},
+            row | {"amount": Decimal(1), "service_code": "new", "quantity": 2**31 - 1},
+        ]
+
+    changed = write_warehouse(
+        tmp_path, with_later_rows_changed(awkward, datetime(2024, 5, 1), dearer_and_unseen)
+    )
     before = {(*row[1:4], row[5]) for row in rows_of(expected_amounts(spark, awkward_dir))}
     after = {(*row[1:4], row[5]) for row in rows_of(expected_amounts(harsh_spark, changed))}
     assert before < after
@@ -90,10 +123,12 @@ def test_expected_amounts_depend_on_inputs_and_earlier_amounts_only(spark, harsh
 def test_forecast_beats_the_four_week_mean(spark, data_root, scale, most_error):
     data_dir = str(data_root / scale)
     sql = """
-        SELECT workshop_id, CAST(target AS DATE) AS transaction_date, count(*) FILTER (day = target) AS txn_count,
+        SELECT workshop_id, CAST(target AS DATE) AS transaction_date,
+               count(*) FILTER (day = target) AS txn_count,
                count(*) FILTER (day BETWEEN '2024-05-20' AND '2024-06-16') / 28 AS recent_mean
         FROM (SELECT workshop_id, CAST(transaction_timestamp AS DATE) AS day
-              FROM service_transactions JOIN service_orders USING (orderservice) WHERE workshop_id IS NOT NULL),
+              FROM service_transactions JOIN service_orders USING (orderservice)
+              WHERE workshop_id IS NOT NULL),
              generate_series(DATE '2024-06-17', DATE '2024-06-30', INTERVAL 1 DAY) t(target)
         GROUP BY ALL HAVING min(day) < '2024-06-17'"""
     actual, forecast = query(data_dir, sql).to_pandas(), volume_forecast(spark, data_dir).toPandas()
@@ -104,7 +139,9 @@ def test_forecast_beats_the_four_week_mean(spark, data_root, scale, most_error):
 
 
 def test_forecast_ignores_the_weeks_it_forecasts(spark, awkward, awkward_dir, tmp_path):
-    tripled = write_warehouse(tmp_path, with_later_rows_changed(awkward, datetime(2024, 6, 17), lambda row: [row] * 3))
+    tripled = write_warehouse(
+        tmp_path, with_later_rows_changed(awkward, datetime(2024, 6, 17), lambda row: [row] * 3)
+    )
     forecasts = rows_of(volume_forecast(spark, awkward_dir).drop("txn_count"))
     assert forecasts and all(0 <= row[-1] < np.inf for row in forecasts)
     assert_same_rows(volume_forecast(spark, tripled).drop("txn_count"), forecasts)
@@ -115,7 +152,8 @@ def test_clusters_are_tight_and_orders_lie_nearest_their_own(spark, sample_dir):
         SELECT orderservice, avg(n), stddev_pop(n) / avg(n), count(*) / (max(day) - min(day) + 1),
                coalesce(sum(n) FILTER (isodow(day) > 5), 0) / sum(n)
         FROM (SELECT orderservice, CAST(transaction_timestamp AS DATE) AS day, count(*) AS n
-              FROM service_transactions WHERE orderservice IS NOT NULL AND day IS NOT NULL GROUP BY ALL)
+              FROM service_transactions
+              WHERE orderservice IS NOT NULL AND day IS NOT NULL GROUP BY ALL)
         GROUP BY orderservice HAVING count(*) >= 10"""
     clustered = rows_of(order_clusters(spark, sample_dir))
     assert_same_rows([row[:-1] for row in clustered], query(sample_dir, sql))
@@ -132,7 +170,9 @@ def test_clusters_are_tight_and_orders_lie_nearest_their_own(spark, sample_dir):
 @pytest.mark.parametrize("order_count", [1, 3])
 def test_fewer_distinct_orders_than_clusters(spark, order_count):
     daily = counts_frame(spark, {order: [3] * 10 for order in [None, *range(order_count)]})
-    assert [row[-1] for row in rows_of(cluster_profiles(activity_profiles(daily)))] == [0] * order_count
+    assert [
+        row[-1] for row in rows_of(cluster_profiles(activity_profiles(daily)))
+    ] == [0] * order_count
 
 
 def test_planted_outliers_rank_first_with_their_aspect(spark):

@@ -79,6 +79,11 @@ def test_date_range_reaches_the_scan(verbose_spark, tmp_path, kind):
 
 
 def test_text_is_parsed_once_per_row(verbose_spark, sample_dir):
-    usable = parse_messages(read_table(verbose_spark, sample_dir, "transaction_feed")).where("reason IS NULL")
+    usable = (
+        parse_messages(read_table(verbose_spark, sample_dir, "transaction_feed"))
+        .where("reason IS NULL")
+    )
     assert final_plan(usable).count("from_json(") == 1
-    assert final_plan(JOBS["list_entities"](verbose_spark, sample_dir)).count("as timestamp_ntz)") == 1
+    assert final_plan(JOBS["list_entities"](verbose_spark, sample_dir)).count(
+        "as timestamp_ntz)"
+    ) == 1

@@ -4,7 +4,16 @@ from datetime import date
 
 import pytest
 
-from tallywatch import Thresholds, Warehouse, count_daily, detect, keep_dates, keep_orders, refresh_report, score
+from tallywatch import (
+    Thresholds,
+    Warehouse,
+    count_daily,
+    detect,
+    keep_dates,
+    keep_orders,
+    refresh_report,
+    score,
+)
 from tallywatch.operators.results import annotate, chart, headline, strongest, transactions_on
 from tallywatch.operators.scope import order_list
 from tallywatch.plans.reports import parts, saved
@@ -36,15 +45,24 @@ def test_headline_figures(transactions, start, orders, thresholds, expected):
     assert rows_of(headline(score(count_daily(scoped)), thresholds)) == [expected]
 
 
-@pytest.mark.parametrize(("entries", "rows"), [([], 710), ([None], 0), (["flat", "flat", None, "absent"], 60)])
+@pytest.mark.parametrize(
+    ("entries", "rows"), [([], 710), ([None], 0), (["flat", "flat", None, "absent"], 60)]
+)
 def test_selection_given_as_a_table(spark, transactions, entries, rows):
-    selected = keep_orders(transactions, frame(spark, "orderservice string", [(entry,) for entry in entries]))
+    selected = keep_orders(
+        transactions, frame(spark, "orderservice string", [(entry,) for entry in entries])
+    )
     assert (selected.columns, selected.count()) == (transactions.columns, rows)
 
 
 def test_ties_in_the_ranking_go_to_the_first_order(transactions):
     anomalies = detect(transactions)
-    assert [row[:2] for row in rows_of(strongest(anomalies))] == [(1, "dip"), (2, "spike"), (3, None), (4, "edge")]
+    assert [row[:2] for row in rows_of(strongest(anomalies))] == [
+        (1, "dip"),
+        (2, "spike"),
+        (3, None),
+        (4, "edge"),
+    ]
     assert [row[1] for row in rows_of(strongest(anomalies, limit=1))] == ["dip"]
 
 
@@ -63,7 +81,9 @@ def test_limits_keep_the_first_orders_with_null_first(transactions):
 
 def test_published_parts_equal_the_single_jobs(spark, data_root, tmp_path):
     large_dir = str(data_root / "sf0.1")
-    assert_matches_plain_sql(anomaly_report(spark, large_dir, str(tmp_path)), anomaly_report, large_dir)
+    assert_matches_plain_sql(
+        anomaly_report(spark, large_dir, str(tmp_path)), anomaly_report, large_dir
+    )
     expected = {
         "orders": (parts.list_orders, 5000),
         "top_anomalies": (parts.top_anomalies, 1000),
@@ -78,7 +98,11 @@ def test_published_parts_equal_the_single_jobs(spark, data_root, tmp_path):
 def test_order_list_follows_the_dates_but_not_the_selection(spark, transactions, tmp_path):
     transactions.createOrReplaceTempView("hand_made")
     report = refresh_report(
-        Warehouse(spark), ["no.such.table", "hand_made"], start=day(17), orders=["dip"], output_dir=str(tmp_path)
+        Warehouse(spark),
+        ["no.such.table", "hand_made"],
+        start=day(17),
+        orders=["dip"],
+        output_dir=str(tmp_path),
     )
     assert report.source_table == "hand_made"
     assert rows_of(report.orders) == [("dip",), ("gappy",), ("spike",)]
@@ -88,4 +112,6 @@ def test_order_list_follows_the_dates_but_not_the_selection(spark, transactions,
 
 def test_saved_reports_too_many_to_broadcast(harsh_spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(saved, "MAX_BROADCAST_REQUESTS", 0)
-    assert_matches_plain_sql(saved.saved_reports(harsh_spark, awkward_dir), saved.saved_reports, awkward_dir)
+    assert_matches_plain_sql(
+        saved.saved_reports(harsh_spark, awkward_dir), saved.saved_reports, awkward_dir
+    )

@@ -35,14 +35,22 @@ def test_no_task_receives_the_whole_hot_key(spark):
 
 
 def test_a_small_side_is_broadcast_without_copies(spark):
-    plan = final_plan(salted_join(skewed(spark, 6000), spark.range(9).toDF("key"), HotKeys.every(["key"])))
+    plan = final_plan(
+        salted_join(skewed(spark, 6000), spark.range(9).toDF("key"), HotKeys.every(["key"]))
+    )
     assert "BroadcastHashJoin" in plan and "_slice" not in plan
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_the_plain_join(harsh_spark, how):
-    left = frame(harsh_spark, "key bigint, n int", [(key, n % 7) for key in (None, 1, 2) for n in range(40)] + [(3, 0)])
-    right = frame(harsh_spark, "key int, label string", [(None, "x"), (1, "a"), (1, "b"), (3, "c"), (4, "d")])
+    left = frame(
+        harsh_spark,
+        "key bigint, n int",
+        [(key, n % 7) for key in (None, 1, 2) for n in range(40)] + [(3, 0)],
+    )
+    right = frame(
+        harsh_spark, "key int, label string", [(None, "x"), (1, "a"), (1, "b"), (3, "c"), (4, "d")]
+    )
     assert_same_rows(balanced_join(left, right, ["key"], how), left.join(right, ["key"], how))
 
 
@@ -53,7 +61,10 @@ def test_joins_that_keep_the_right_side_are_refused(spark):
 
 def test_hot_groups_are_sequenced_like_ordinary_ones(harsh_spark):
     rng = random.Random(0)
-    rows = [(group, rng.choice([None, 5, 5, 5, rng.randrange(50)])) for group in [1] * 300 + [2] * 40 + [3] * 4]
+    rows = [
+        (group, rng.choice([None, 5, 5, 5, rng.randrange(50)]))
+        for group in [1] * 300 + [2] * 40 + [3] * 4
+    ]
     expected = []
     for group in (1, 2, 3):
         values = sorted((v for g, v in rows if g == group), key=lambda v: -1 if v is None else v)

@@ -53,9 +53,17 @@ def test_text_times_ignore_the_session_zone(harsh_spark):
     assert loaded == [(text, time, time and time.date()) for text, time in expected.items()]
 
 
+def test_sparks_own_formats_and_zone_on_request(harsh_spark):
+    source = frame(harsh_spark, "entity int, ts string", [(1, "2024-3-1 22:30")])
+    loaded = as_transactions(source, "entity", "ts", iso_only=False, day_zone="America/New_York")
+    assert rows_of(loaded) == [(1, datetime(2024, 3, 2, 3, 30), date(2024, 3, 1))]
+
+
 def test_strict_mode_accepts_null_but_names_an_unparsable_time(spark):
     def load(text):
-        return as_transactions(frame(spark, "entity int, ts string", [(1, text)]), "entity", "ts", name="till")
+        return as_transactions(
+            frame(spark, "entity int, ts string", [(1, text)]), "entity", "ts", name="till"
+        )
 
     assert rows_of(load(None)) == [(1, None, None)]
     with pytest.raises(Exception, match="Unparsable ts in till: 2024-02-30"):
@@ -66,7 +74,11 @@ def test_strict_mode_accepts_null_but_names_an_unparsable_time(spark):
     ("kind", "value", "expected"),
     [
         ("timestamp_ntz", datetime(2024, 3, 10, 2, 30), datetime(2024, 3, 10, 2, 30)),
-        ("timestamp", datetime(2024, 3, 10, 2, 30, tzinfo=timezone.utc), datetime(2024, 3, 10, 2, 30)),
+        (
+            "timestamp",
+            datetime(2024, 3, 10, 2, 30, tzinfo=timezone.utc),
+            datetime(2024, 3, 10, 2, 30),
+        ),
         ("date", date(2024, 3, 10), datetime(2024, 3, 10)),
         ("bigint", 1710037800, datetime(2024, 3, 10, 2, 30)),
     ],
@@ -76,11 +88,15 @@ def test_other_time_types(harsh_spark, kind, value, expected):
     assert rows_of(as_transactions(source, "entity", "ts")) == [(1, expected, date(2024, 3, 10))]
     for zone in ("America/New_York", "America/Sao_Paulo"):
         local_day = date(2024, 3, 10 if kind == "date" else 9)
-        assert rows_of(as_transactions(source, "entity", "ts", day_zone=zone)) == [(1, expected, local_day)]
+        assert rows_of(as_transactions(source, "entity", "ts", day_zone=zone)) == [
+            (1, expected, local_day),
+        ]
 
 
 def test_other_columns_pass_through_and_clashing_ones_give_way(spark):
-    schema = "`shop.id` int, at timestamp_ntz, Transaction_Date string, orderservice string, `a b` array<int>"
+    schema = """
+        `shop.id` int, at timestamp_ntz, Transaction_Date string, orderservice string,
+        `a b` array<int>"""
     loaded = as_transactions(frame(spark, schema, [(1, noon(0), "x", "y", [2])]), "shop.id", "at")
     assert loaded.columns == ["orderservice", "transaction_timestamp", "transaction_date", "a b"]
     assert rows_of(loaded) == [(1, noon(0), date(2024, 1, 1), [2])]
@@ -98,21 +114,29 @@ def catalog(spark):
     for name, (schema, rows) in tables.items():
         frame(session, schema, rows).createTempView(name)
     session.sql("CREATE DATABASE IF NOT EXISTS billing")
-    session.sql("CREATE TABLE IF NOT EXISTS billing.facts (entity string, ts timestamp) USING parquet")
+    session.sql(
+        "CREATE TABLE IF NOT EXISTS billing.facts (entity string, ts timestamp) USING parquet"
+    )
     return Warehouse(session)
 
 
 def test_first_readable_candidate_is_used(catalog):
-    name, _ = open_transactions(catalog, ["no.such.table", "billing.gone", "billing.facts", "good"], "entity", "ts")
+    name, _ = open_transactions(
+        catalog, ["no.such.table", "billing.gone", "billing.facts", "good"], "entity", "ts"
+    )
     assert name == "billing.facts"
 
 
 def test_no_readable_candidate_names_those_tried_and_those_that_exist(catalog):
-    with pytest.raises(ValueError, match="Tried: no.such.table, billing.gone. Existing.*good.*billing.facts"):
+    with pytest.raises(
+        ValueError, match="Tried: no.such.table, billing.gone. Existing.*good.*billing.facts"
+    ):
         catalog.open_first(["no.such.table", "billing.gone"])
 
 
-@pytest.mark.parametrize(("table", "column"), [("no_time", "ts"), ("longer_name", "entity"), ("other_case", "entity")])
+@pytest.mark.parametrize(
+    ("table", "column"), [("no_time", "ts"), ("longer_name", "entity"), ("other_case", "entity")]
+)
 def test_missing_column_is_named_with_its_table(catalog, table, column):
     with pytest.raises(ValueError, match=f"Table {table} has no column named '{column}'"):
         open_transactions(catalog, [table, "good"], "entity", "ts")
@@ -127,7 +151,9 @@ def test_folder_skips_a_damaged_table(spark, tmp_path):
 
 
 def test_audit_reports_each_candidate(catalog):
-    audit = audit_tables(catalog, ["good", "billing.facts", "no_time", "other_case", "no.such.table"], "entity", "ts")
+    audit = audit_tables(
+        catalog, ["good", "billing.facts", "no_time", "other_case", "no.such.table"], "entity", "ts"
+    )
     assert rows_of(audit.findings) == [
         ("good", True, True, True, 3, 1, 1, 1),
         ("billing.facts", True, True, True, 0, 0, 0, 0),
@@ -135,7 +161,13 @@ def test_audit_reports_each_candidate(catalog):
         ("other_case", True, False, True, None, None, None, None),
         ("no.such.table", False, False, False, None, None, None, None),
     ]
-    assert audit.existing_tables == ["good", "longer_name", "no_time", "other_case", "billing.facts"]
+    assert audit.existing_tables == [
+        "good",
+        "longer_name",
+        "no_time",
+        "other_case",
+        "billing.facts",
+    ]
     assert "billing" in catalog.namespaces()
 
 
@@ -152,7 +184,12 @@ def message(transaction_id="1", time='"2024-03-01"', amount="5", extra=""):
 def test_reasons_for_rejecting_messages(spark):
     # Made-up payloads, most of them deliberately broken.
     reasons = {
-        None: [message(), f" {message()}\n", message(extra='"end_mark":[{}],'), message("-9223372036854775808")],
+        None: [
+            message(),
+            f" {message()}\n",
+            message(extra='"end_mark":[{}],'),
+            message("-9223372036854775808"),
+        ],
         "malformed": [
             None,
             "",
@@ -169,8 +206,13 @@ def test_reasons_for_rejecting_messages(spark):
             message(amount="[1,}"),
             message(extra='"x":tru,'),
         ],
-        "bad_id": ["{}", *map(message, ['"1"', "1.0", "1e2", "true", "null", "[1]", "9223372036854775808"])],
-        "bad_time": [message(time=time) for time in ["null", "20240301", '"soon"', '["2024-03-01"]']],
+        "bad_id": [
+            "{}",
+            *map(message, ['"1"', "1.0", "1e2", "true", "null", "[1]", "9223372036854775808"]),
+        ],
+        "bad_time": [
+            message(time=time) for time in ["null", "20240301", '"soon"', '["2024-03-01"]']
+        ],
     }
     expected = [(payload, reason) for reason, payloads in reasons.items() for payload in payloads]
     parsed = parse_messages(frame(spark, "payload string", [(payload,) for payload, _ in expected]))
@@ -178,8 +220,16 @@ def test_reasons_for_rejecting_messages(spark):
 
 
 def test_amounts_are_rounded_half_up_or_null(spark):
-    amounts = {"1.005": "1.01", "-2.675": "-2.68", "1e2": "100", "7": "7", "9999999999.994": "9999999999.99"}
+    amounts = {
+        "1.005": "1.01",
+        "-2.675": "-2.68",
+        "1e2": "100",
+        "7": "7",
+        "9999999999.994": "9999999999.99",
+    }
     unusable = ["9999999999.995", "1e999", '"12"', "true", "null", "{}"]
-    parsed = parse_messages(frame(spark, "payload string", [(message(amount=a),) for a in [*amounts, *unusable]]))
+    parsed = parse_messages(
+        frame(spark, "payload string", [(message(amount=a),) for a in [*amounts, *unusable]])
+    )
     expected = [*map(Decimal, amounts.values()), *[None] * len(unusable)]
     assert rows_of(parsed.select("amount", "reason")) == [(amount, None) for amount in expected]

@@ -34,7 +34,10 @@ def test_a_batch_is_taken_once_and_a_failed_write_not_at_all(spark, tmp_path):
 
 
 def test_files_of_a_write_that_never_finished_are_invisible(spark, tmp_path):
-    unmarked = frame(spark, SCHEMA, [(1, "a")]).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    unmarked = (
+        frame(spark, SCHEMA, [(1, "a")])
+        .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    )
     unmarked.parquet(str(tmp_path / "batch-0000000001-abc"))
     assert AppendTable(spark, str(tmp_path), SCHEMA).is_new()
 
@@ -54,7 +57,11 @@ def test_merging_batches_keeps_the_content(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"])
     table.merge_every = 2
     for batch in range(5):
-        table.replace(batch, table.read(), frame(spark, SCHEMA, [(-1, "kept"), (9, str(batch)), (batch, "brief")]))
+        table.replace(
+            batch,
+            table.read(),
+            frame(spark, SCHEMA, [(-1, "kept"), (9, str(batch)), (batch, "brief")]),
+        )
     assert_same_rows(table.read(), [(-1, "kept"), (9, "4"), (4, "brief")])
     assert_same_rows(table.read(before=3), [(-1, "kept"), (9, "2"), (2, "brief")])
     assert len({file.split("/")[-2] for file in table.read().inputFiles()}) == 3

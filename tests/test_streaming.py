@@ -7,13 +7,31 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallywatch.streaming.anomalies import BaselineAlerts, LiveAnomalies, stream_anomalies, stream_baseline_alerts
+from tallywatch.streaming.anomalies import (
+    BaselineAlerts,
+    LiveAnomalies,
+    stream_anomalies,
+    stream_baseline_alerts,
+)
 from tallywatch.streaming.bursts import LiveBursts, stream_bursts
-from tallywatch.streaming.counts import LiveDailyCounts, LiveFeedCounts, stream_daily_counts, stream_feed_ingest
+from tallywatch.streaming.counts import (
+    LiveDailyCounts,
+    LiveFeedCounts,
+    stream_daily_counts,
+    stream_feed_ingest,
+)
 from tallywatch.streaming.refunds import QuickRefunds, stream_quick_refunds
 from tallywatch.streaming.silences import Silences, stream_silences
 from tallywatch.streaming.velocity import stream_card_velocity
-from tests.support import arrow_table, assert_matches_plain_sql, day, frame, noon, rows_of, transactions_frame
+from tests.support import (
+    arrow_table,
+    assert_matches_plain_sql,
+    day,
+    frame,
+    noon,
+    rows_of,
+    transactions_frame,
+)
 
 
 @pytest.fixture
@@ -23,7 +41,9 @@ def deliver(tmp_path):
     landing.mkdir()
 
     def deliver_to(job, rows):
-        pq.write_table(arrow_table(job.schema, rows), landing / f"{len(list(landing.iterdir()))}.parquet")
+        pq.write_table(
+            arrow_table(job.schema, rows), landing / f"{len(list(landing.iterdir()))}.parquet"
+        )
         job.start(str(landing)).awaitTermination()
         return sorted(rows_of(job.result()))
 
@@ -107,7 +127,9 @@ def test_a_refund_may_arrive_before_its_charge(spark, tmp_path, deliver):
 
 
 def test_silences_appear_with_time_and_shrink_with_late_rows(spark, tmp_path, deliver):
-    job = Silences(spark, str(tmp_path), frame(spark, "orderservice bigint, closed_at timestamp_ntz", []))
+    job = Silences(
+        spark, str(tmp_path), frame(spark, "orderservice bigint, closed_at timestamp_ntz", [])
+    )
     assert deliver(job, [(1, noon(offset)) for offset in range(10)]) == []
     assert deliver(job, [(None, noon(19))]) == [(1, day(9), None, 10)]
     assert deliver(job, [(1, noon(17))]) == [(1, day(9), day(17), 7)]

@@ -16,20 +16,32 @@ from tallywatch.plans.upkeep.ledger import OrderLedger, incremental_refresh
 from tallywatch.plans.upkeep.outbox import alert_outbox, raise_alerts
 from tallywatch.sources.transactions import read_transactions
 from tallywatch.sources.warehouse import read_table
-from tests.support import assert_matches_plain_sql, assert_same_rows, day, frame, noon, rows_of, transactions_frame
+from tests.support import (
+    assert_matches_plain_sql,
+    assert_same_rows,
+    day,
+    frame,
+    noon,
+    rows_of,
+    transactions_frame,
+)
 
 
 def files_under(folder: Path) -> set[Path]:
     return set(folder.rglob("*.parquet"))
 
 
-def test_audit_log_after_a_stop_a_restart_and_a_repeat(spark, awkward_dir, tmp_path, stop_before_write):
+def test_audit_log_after_a_stop_a_restart_and_a_repeat(
+    spark, awkward_dir, tmp_path, stop_before_write
+):
     stop_before_write("audit_log", 3)
     with pytest.raises(InterruptedError):
         anomaly_audit_log(spark, awkward_dir, str(tmp_path))
     assert AuditLog(spark, str(tmp_path)).entries.read().agg(F.max("last_run")).first()[0] == 2
 
-    assert_matches_plain_sql(anomaly_audit_log(spark, awkward_dir, str(tmp_path)), anomaly_audit_log, awkward_dir)
+    assert_matches_plain_sql(
+        anomaly_audit_log(spark, awkward_dir, str(tmp_path)), anomaly_audit_log, awkward_dir
+    )
     written = files_under(tmp_path)
     anomaly_audit_log(spark, awkward_dir, str(tmp_path))
     assert files_under(tmp_path) == written
@@ -63,17 +75,25 @@ def test_silenced_anomalies_do_not_prolong_the_quiet_period(spark):
     schema = "orderservice bigint, transaction_date date, txn_count bigint, z_score double"
     anomalies = frame(spark, schema, [(1, day(offset), 9, 4.0) for offset in (0, 1, 7, 8, 15, 16)])
     alerts = raise_alerts(anomalies, frame(spark, "orderservice bigint, workshop_id bigint", []))
-    assert [(row[1], row[-1]) for row in rows_of(alerts)] == [(day(0), 2), (day(8), 1), (day(16), 0)]
+    assert [(row[1], row[-1]) for row in rows_of(alerts)] == [
+        (day(0), 2),
+        (day(8), 1),
+        (day(16), 0),
+    ]
 
 
 def test_outbox_takes_no_alert_twice(spark, awkward_dir, tmp_path):
     alert_outbox(spark, awkward_dir, str(tmp_path))
-    assert_matches_plain_sql(alert_outbox(spark, awkward_dir, str(tmp_path)), alert_outbox, awkward_dir)
+    assert_matches_plain_sql(
+        alert_outbox(spark, awkward_dir, str(tmp_path)), alert_outbox, awkward_dir
+    )
 
 
 def test_merging_the_same_changes_again_changes_nothing(spark, awkward_dir, tmp_path):
     corrected = apply_corrections(spark, awkward_dir, str(tmp_path))
-    assert_same_rows(merge_changes(corrected, read_table(spark, awkward_dir, "transaction_changes")), corrected)
+    assert_same_rows(
+        merge_changes(corrected, read_table(spark, awkward_dir, "transaction_changes")), corrected
+    )
 
 
 def test_backfill_resumes_and_a_rerun_replaces_one_month(spark, tmp_path, monkeypatch):
@@ -117,8 +137,17 @@ def test_feed_is_filed_once_across_stops_reruns_and_later_loads(spark, tmp_path,
     store.ingest(first_load)
     store.ingest(first_load.union(messages((5, 2), (6, 3), (7, 3))))
 
-    outcomes = {5: "duplicate", 6: "accepted", 7: "duplicate", 11: "accepted", 12: "duplicate", 13: "accepted"}
-    assert_same_rows(store.outcomes().select("message_id", "outcome"), [*outcomes.items(), (14, "bad_time")])
+    outcomes = {
+        5: "duplicate",
+        6: "accepted",
+        7: "duplicate",
+        11: "accepted",
+        12: "duplicate",
+        13: "accepted",
+    }
+    assert_same_rows(
+        store.outcomes().select("message_id", "outcome"), [*outcomes.items(), (14, "bad_time")]
+    )
     assert store.quarantine().where("payload IS NULL").isEmpty()
     days = {file.parent.name for file in files_under(tmp_path / "transactions")}
     assert days == {f"transaction_date={day(offset)}" for offset in range(3)}
