@@ -47,7 +47,8 @@ def headline(scored: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFr
 def strongest(anomalies: DataFrame, limit: int = TOP_LIMIT) -> DataFrame:
     """The anomalies with the largest absolute scores, numbered by ``anomaly_rank``.
 
-    Scores are compared at nine decimals, so that order and date, not rounding, settle ties.
+    Scores are compared at nine decimals, so that order and date, not rounding, settle ties. The
+    limit comes before the numbering, so only those few rows meet in one task.
     """
     ranking = [F.round(F.abs("z_score"), 9).desc(), *ORDER_DAY]
     rank = F.row_number().over(Window.orderBy(*ranking))

@@ -14,6 +14,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,21 +67,18 @@ def _measure(
                     weighted = np.zeros((len(days), size))
                     weighted[order_index, date_index] = np.sqrt(totals)[order_index] * shares
                     coupling += weighted.T @ weighted
-        sums = np.concatenate([[loss], fitted, coupling.ravel()])
-        slots = np.flatnonzero(sums)
-        yield pa.record_batch({"slot": slots, "value": sums[slots]})
+        sums = np.column_stack([np.full(size, loss), fitted, *coupling])
+        yield pa.record_batch({"date": dates, "sums": list(sums)})
 
-    summed = (
+    per_date = (
         orders.select(F.col("days")[DAY].alias("dates"), "total")
-        .mapInArrow(partial_sums, "slot bigint, value double")
-        .groupBy("slot")
-        .agg(F.sum("value").alias("value"))
-        .toArrow()
+        .mapInArrow(partial_sums, "date int, sums array<double>")
+        .groupBy("date")
+        .agg(Summarizer.sum(array_to_vector("sums")).alias("sums"))
+        .collect()
     )
-    sums = np.zeros(1 + size + coupled * coupled)
-    sums[summed["slot"].to_numpy()] = summed["value"].to_numpy()
-    coupling = sums[1 + size :].reshape(size, size) if coupled else None
-    return _Fit(sums[0] - actual @ log_factors, sums[1 : 1 + size], coupling)
+    sums = np.array([row.sums.toArray() for row in sorted(per_date, key=lambda row: row.date)])
+    return _Fit(sums[0, 0] - actual @ log_factors, sums[:, 1], sums[:, 2:] if coupled else None)
 
 
 def _improvement(fit: _Fit, actual: np.ndarray) -> np.ndarray:
@@ -135,6 +134,7 @@ def expected_counts(daily: DataFrame, min_days: int = 10) -> DataFrame:
     if len(dates):
         first_date, factor_by_offset = int(dates[0]), np.zeros(dates[-1] - dates[0] + 1)
         factor_by_offset[dates - first_date] = _fit_date_factors(orders, dates, actual, level)
+    # As JSON the whole calendar becomes one literal, instead of one call into the JVM per date.
     factors = F.from_json(F.lit(str(factor_by_offset.tolist())), "array<double>")
 
     def factor(day):

@@ -40,7 +40,10 @@ def _level(column: str) -> Column:
 
 
 def _median_residual(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key, the number of ``charges`` and their ``median`` residual, in bins."""
+    """Per key, the number of ``charges`` and their ``median`` residual, in bins.
+
+    The window holds one row per bin, and all possible amounts span a few thousand bins.
+    """
     group = Window.partitionBy(*keys)
     return (
         cells.groupBy(*keys, "residual")

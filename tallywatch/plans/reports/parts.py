@@ -4,16 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywatch.columns import ORDER
-from tallywatch.operators.detect import count_daily, detect, score
+from tallywatch.operators.detect import count_daily, score
 from tallywatch.operators.results import CHART_LIMIT, annotate, chart, headline, strongest
 from tallywatch.operators.scope import date_span, keep_dates, order_list
+from tallywatch.plans.detection.daily import detect_anomalies, read_order_days
 from tallywatch.sources.transactions import read_legacy_transactions, read_transactions
 
 
-def _dated(spark: SparkSession, data_dir: str) -> DataFrame:
-    return keep_dates(read_transactions(spark, data_dir))
-
-
 def date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and last day of the fact table: the widest range that a report can cover."""
     return date_span(read_transactions(spark, data_dir))
@@ -21,7 +18,7 @@ def date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def list_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 5,000 orders with a dated transaction, from which an analyst can choose."""
-    return order_list(_dated(spark, data_dir))
+    return order_list(keep_dates(read_transactions(spark, data_dir)))
 
 
 def list_entities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,17 +28,17 @@ def list_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions, anomalous order-days, and the number and share of transactions on them."""
-    return headline(score(count_daily(_dated(spark, data_dir))))
+    return headline(score(read_order_days(spark, data_dir)))
 
 
 def top_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 1,000 strongest anomalies of all orders, ranked."""
-    return strongest(detect(_dated(spark, data_dir)))
+    return strongest(detect_anomalies(spark, data_dir))
 
 
 def annotate_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order's full daily series, with its anomalies marked and their statistics shown."""
-    return annotate(score(count_daily(_dated(spark, data_dir))))
+    return annotate(score(read_order_days(spark, data_dir)))
 
 
 def chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +47,7 @@ def chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     Those points belong to the first 5,000 orders at most, so only these orders are scored, each on
     its whole history.
     """
-    dated = _dated(spark, data_dir)
+    dated = keep_dates(read_transactions(spark, data_dir))
     charted = order_list(dated, CHART_LIMIT).toDF("charted")
     rows = dated.join(F.broadcast(charted), F.col(ORDER).eqNullSafe(F.col("charted")), "left_semi")
     return chart(annotate(score(count_daily(rows))))

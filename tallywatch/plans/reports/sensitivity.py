@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tallywatch.columns import COUNT, ORDER, ORDER_DAY
 from tallywatch.functions.values import share, sum_or_zero
 from tallywatch.operators.detect import Thresholds, count_daily, score
-from tallywatch.operators.scope import keep_attributed, keep_dates
+from tallywatch.operators.scope import keep_attributed
+from tallywatch.plans.detection.daily import read_order_days
 from tallywatch.sources.transactions import read_transactions
 from tallywatch.sources.verdicts import decided_cases
 from tallywatch.sources.warehouse import read_table
@@ -101,7 +102,7 @@ def _with_decimal_threshold(rows: DataFrame) -> DataFrame:
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days, orders and transactions each of 144 settings would flag."""
-    scored = score(count_daily(keep_dates(read_transactions(spark, data_dir))))
+    scored = score(read_order_days(spark, data_dir))
     return _with_decimal_threshold(sweep(scored))
 
 

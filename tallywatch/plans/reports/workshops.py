@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tallywatch.columns import COUNT, ORDER, ORDER_DAY
 from tallywatch.functions.values import sum_money
-from tallywatch.operators.detect import Thresholds, count_daily, flag, score
+from tallywatch.operators.detect import Thresholds, flag, score
 from tallywatch.operators.results import add_up_figures, count_figures
-from tallywatch.operators.scope import keep_attributed, keep_dates
+from tallywatch.operators.scope import keep_attributed
+from tallywatch.plans.detection.daily import read_order_days
 from tallywatch.sources.transactions import read_transactions
 from tallywatch.sources.warehouse import read_table
 
@@ -79,7 +80,7 @@ def rank_by_spike_amount(
 def workshop_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures by workshop, by district and overall."""
     return roll_up(
-        score(count_daily(keep_dates(read_transactions(spark, data_dir)))),
+        score(read_order_days(spark, data_dir)),
         read_table(spark, data_dir, "service_orders"),
         read_table(spark, data_dir, "workshops"),
     )
