@@ -13,8 +13,8 @@ from tallywatch.storage.tables import AppendTable, KeyedTable, Narrow
 def on_days_of(touched: DataFrame, margin: int = 0) -> Narrow:
     """Keep the stored rows that lie within ``margin`` days of a row of ``touched``.
 
-    The days, which the calendar bounds, are written into the filter. Parquet statistics then let
-    the scan skip the batches that hold only other days.
+    The days, which the calendar bounds, are written into the filter. Files are sorted by day, so
+    Parquet statistics let the scan skip the files and pages that hold only other days.
     """
     found = touched.select(F.unix_date(DAY)).distinct().collect()
     days = sorted({day + offset for (day,) in found for offset in range(-margin, margin + 1)})
@@ -38,6 +38,10 @@ def _stored_for(table: AppendTable, batch: int, rows: DataFrame, keys: Sequence[
     return table.read(batch, lambda stored: _match_keys(same_days(stored), rows, keys, "left_semi"))
 
 
+def _write_by_day(table: AppendTable, batch: int, rows: DataFrame) -> None:
+    table.write(batch, rows.sortWithinPartitions(DAY))
+
+
 def accumulate(
     table: KeyedTable,
     batch: int,
@@ -46,12 +50,12 @@ def accumulate(
 ) -> None:
     """Merge one row per key into a table keyed by day, each value by its aggregate function."""
     if table.has(batch) or table.is_new():
-        table.write(batch, increments)
+        _write_by_day(table, batch, increments)
         return
     with cached(increments):
         both = _stored_for(table, batch, increments, table.keys).unionByName(increments)
         merged = [merge(name).alias(name) for name, merge in merges.items()]
-        table.write(batch, both.groupBy(table.keys).agg(*merged))
+        _write_by_day(table, batch, both.groupBy(table.keys).agg(*merged))
 
 
 def append_unseen(table: AppendTable, batch: int, rows: DataFrame) -> DataFrame:
@@ -59,9 +63,9 @@ def append_unseen(table: AppendTable, batch: int, rows: DataFrame) -> DataFrame:
     columns = table.schema.names
     arrivals = rows.select(columns).distinct()
     if table.has(batch) or table.is_new():
-        table.write(batch, arrivals)
+        _write_by_day(table, batch, arrivals)
     else:
         with cached(arrivals):
             seen = _stored_for(table, batch, arrivals, columns)
-            table.write(batch, _match_keys(arrivals, seen, columns, "left_anti"))
+            _write_by_day(table, batch, _match_keys(arrivals, seen, columns, "left_anti"))
     return table.written_by(batch)

@@ -22,14 +22,10 @@ MAX_SLICES = 1024
 
 # How many rows of a barely hot key the size estimate sees.
 _ROWS_SEEN_PER_HOT_KEY = 100
+# Types whose values come out the same when they are recomputed, unlike floating-point sums.
 _EXACT_TYPES = ("bigint", "int", "date", "timestamp_ntz", "string")
 
 
-def hot_key_rows(rows: DataFrame) -> int:
-    """The number of rows from which the session counts a key as hot."""
-    return int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-
-
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the optimizer's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -56,7 +52,7 @@ class HotKeys:
 
         A caller that knows the ``row_count`` saves that pass when the rows are few.
         """
-        limit = hot_key_rows(rows)
+        limit = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
         if row_count is not None and row_count < limit:
             return cls.none(columns)
         fraction = min(1.0, _ROWS_SEEN_PER_HOT_KEY / limit)
@@ -99,8 +95,12 @@ def _salt(rows: DataFrame, keys: Sequence[str]) -> Column:
 
     It mixes two other columns with the input partition, which also separates identical rows.
     """
-    exact = [name for name, kind in rows.dtypes if name not in keys and kind in _EXACT_TYPES]
-    return F.hash(F.spark_partition_id(), *[rows[rows.columns.index(name)] for name in exact[:2]])
+    others = [
+        rows[position]
+        for position, (name, kind) in enumerate(rows.dtypes)
+        if name not in keys and kind in _EXACT_TYPES
+    ]
+    return F.hash(F.spark_partition_id(), *others[:2])
 
 
 def salted_join(left: DataFrame, right: DataFrame, hot: HotKeys, how: str = "inner") -> DataFrame:

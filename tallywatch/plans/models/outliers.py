@@ -25,6 +25,9 @@ ASPECTS = ("volume", *TRAITS)
 _FULL_EVIDENCE_ROWS = 25
 # Added to each variance, so that a constant aspect leaves the covariance invertible.
 _RIDGE = 1e-6
+# Part of the first fit is kept, or an aspect that varies on outlying days only would lose all its
+# variance and swamp the rest.
+_UNTRIMMED_SHARE = 0.1
 
 
 def _shifts(days: DataFrame) -> DataFrame:
@@ -82,8 +85,8 @@ def rank_outliers(days: DataFrame, refit_within: float = 6.0) -> DataFrame:
     shifts = materialize(_shifts(days), "shifts")
     rough = NormalDays.fit(shifts)
     trimmed = NormalDays.fit(shifts.where(rough.distance() <= refit_within))
-    # An aspect that varies on outlying days only would lose all its variance and swamp the rest.
-    model = NormalDays(trimmed.mean, 0.9 * trimmed.covariance + 0.1 * rough.covariance)
+    blended = trimmed.covariance + _UNTRIMMED_SHARE * (rough.covariance - trimmed.covariance)
+    model = NormalDays(trimmed.mean, blended)
     scored = shifts.select(
         *ORDER_DAY,
         COUNT,

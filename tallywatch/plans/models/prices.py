@@ -80,7 +80,7 @@ class PriceModel:
     @classmethod
     def fit(cls, charges: DataFrame) -> "PriceModel":
         """Learn from charges with positive amounts, reading them once."""
-        log_price = F.round((F.log("amount") - _log_units()) / _BIN).cast("int")
+        log_price = F.rint((F.log("amount") - _log_units()) / _BIN).cast("int")
         cells = materialize(
             charges.groupBy(*INPUTS, log_price.alias("residual")).agg(
                 F.count("*").alias("charges")

@@ -37,9 +37,8 @@ class MonthlyReports:
 
     def figures(self) -> DataFrame:
         """The headline figures of every stored month that has transactions."""
-        return (
-            self._current().where(F.col("total_txns") > 0).select(MONTH, *FIGURES, "anomaly_share")
-        )
+        with_rows = self._current().where(F.col("total_txns") > 0)
+        return with_rows.select(MONTH, *FIGURES, "anomaly_share")
 
     def anomalies(self) -> DataFrame:
         """The anomalies of every stored month."""
@@ -64,14 +63,15 @@ class MonthlyReports:
         months = sorted({month.replace(day=1) for month in months})
         last_day = months[-1].replace(day=calendar.monthrange(months[-1].year, months[-1].month)[1])
         rows = (
-            keep_dates(transactions, months[0], last_day).withColumn(MONTH, F.trunc(DAY, "month"))
+            keep_dates(transactions, months[0], last_day)
+            .withColumn(MONTH, F.trunc(DAY, "month"))
+            .where(F.col(MONTH).isin(months))
         )
-        daily = count_daily(rows.where(F.col(MONTH).isin(months)), [ORDER, MONTH])
         every_month = self.spark.range(0, 1, 1, 1).select(F.explode(F.lit(months)).alias(MONTH))
 
         runs_so_far = max((int(run.split("-")[0]) for run in self._runs().values()), default=0)
         run = f"{runs_so_far + 1:08d}-{uuid.uuid4().hex}"
-        with cached(score(daily, [ORDER, MONTH])) as scored:
+        with cached(score(count_daily(rows, [ORDER, MONTH]), [ORDER, MONTH])) as scored:
             self._write("anomalies", run, flag(scored, self.thresholds).hint("rebalance", MONTH))
             padded = scored.unionByName(every_month, allowMissingColumns=True)
             self._write("figures", run, padded.groupBy(MONTH).agg(*count_figures(self.thresholds)))
@@ -92,9 +92,15 @@ class MonthlyReports:
 
 
 def monthly_backfill(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, redo: Sequence[date] = ()
 ) -> DataFrame:
-    """Store the report of each month that lacks one, and return all months' headline figures."""
+    """Store the report of each month that lacks one, and return all months' headline figures.
+
+    A stored month stays as it is, even if late rows have arrived, unless ``redo`` names it.
+    """
     reports = MonthlyReports(spark, output_dir or new_folder(spark, "monthly"))
-    reports.backfill(read_transactions(spark, data_dir))
+    transactions = read_transactions(spark, data_dir)
+    if redo:
+        reports.rebuild(transactions, redo)
+    reports.backfill(transactions)
     return reports.figures()

@@ -48,7 +48,9 @@ class OrderLedger:
 
         accumulate(self.counts, load, count_daily(keep_dates(transactions)), {COUNT: F.sum})
         touched = with_keys_of(self.counts.written_by(load), [ORDER])
-        with cached(score(self.counts.read(narrow=touched))) as scored:
+        # One shuffle by order serves both to pick each day's latest count and to score the days.
+        history = self.counts.read(narrow=lambda stored: touched(stored).repartition(ORDER))
+        with cached(score(history)) as scored:
             self.anomalies.replace(
                 load, self.anomalies.read(load, touched), flag(scored, self.thresholds)
             )
