@@ -5,6 +5,8 @@ The library holds times as ``timestamp_ntz`` values that mean UTC. Several built
 which moves the times that fall into a daylight-saving gap. The helpers here avoid that detour.
 """
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +21,11 @@ def _epoch() -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
 
 
+def date_literal(day: date | None) -> Column:
+    """A date as a column. ``lit`` fails on the early years that placeholder dates tend to have."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
 def instant_to_utc(instant: Column) -> Column:
     """The UTC clock reading of a zone-aware ``timestamp``."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch())

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.columns import DAY, ORDER, TIME
+from tallywatch.functions.times import date_literal
 from tallywatch.operators.skew import balanced_join
 
 ORDER_LIST_LIMIT = 5000
@@ -22,9 +23,9 @@ def keep_dates(rows: DataFrame, start: date | None = None, end: date | None = No
     """The rows dated from ``start`` to ``end``, both days whole. Undated rows never pass."""
     rows = rows.where(F.col(TIME if TIME in rows.columns else DAY).isNotNull())
     if start is not None:
-        rows = rows.where(F.col(DAY) >= start)
+        rows = rows.where(F.col(DAY) >= date_literal(start))
     if end is not None:
-        rows = rows.where(F.col(DAY) <= end)
+        rows = rows.where(F.col(DAY) <= date_literal(end))
     return rows
 
 

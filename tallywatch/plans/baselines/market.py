@@ -42,12 +42,28 @@ class _Fit:
     coupling: np.ndarray | None
 
 
+def _day_shares(dates: np.ndarray, factors: np.ndarray):
+    """A function that splits each order of an Arrow list of days in proportion to the date factors.
+
+    It returns each order's sum of factors and, per order-day, the order's position, the date's
+    position and the share. It is local so that it travels to the executors by value.
+    """
+
+    def split(days: pa.ListArray) -> tuple[np.ndarray, ...]:
+        order_index = np.repeat(np.arange(len(days)), days.value_lengths().to_numpy())
+        date_index = np.searchsorted(dates, days.flatten().cast(pa.int32()).to_numpy())
+        exposure = np.bincount(order_index, factors[date_index])
+        return exposure, order_index, date_index, factors[date_index] / exposure[order_index]
+
+    return split
+
+
 def _measure(
     orders: DataFrame, dates: np.ndarray, actual: np.ndarray, log_factors: np.ndarray
 ) -> _Fit:
     """Sum the negative log-likelihood, the expected count per date and the coupling of dates."""
     size = len(dates)
-    factors = np.exp(log_factors)
+    split = _day_shares(dates, np.exp(log_factors))
     coupled = size if size <= MAX_NEWTON_DATES else 0
     block_rows = max(1, _BLOCK_CELLS // size)
 
@@ -57,10 +73,7 @@ def _measure(
             for start in range(0, batch.num_rows, block_rows):
                 days, totals = batch.slice(start, block_rows).columns
                 totals = totals.to_numpy().astype(float)
-                order_index = np.repeat(np.arange(len(days)), days.value_lengths().to_numpy())
-                date_index = np.searchsorted(dates, days.flatten().cast(pa.int32()).to_numpy())
-                exposure = np.bincount(order_index, factors[date_index])
-                shares = factors[date_index] / exposure[order_index]
+                exposure, order_index, date_index, shares = split(days)
                 loss += totals @ np.log(exposure)
                 fitted += np.bincount(date_index, totals[order_index] * shares, size)
                 if coupled:
@@ -71,7 +84,7 @@ def _measure(
         yield pa.record_batch({"date": dates, "sums": list(sums)})
 
     per_date = (
-        orders.select(F.col("days")[DAY].alias("dates"), "total")
+        orders.select(DAY, "total")
         .mapInArrow(partial_sums, "date int, sums array<double>")
         .groupBy("date")
         .agg(Summarizer.sum(array_to_vector("sums")).alias("sums"))
@@ -115,37 +128,40 @@ def _fit_date_factors(
 
 def expected_counts(daily: DataFrame, min_days: int = 10) -> DataFrame:
     """Every active day of the known orders with enough history, with its ``expected_count``."""
-    total = F.aggregate(
-        F.col("days")[COUNT], F.lit(0).cast("long"), lambda left, right: left + right
-    )
-    known = daily.where(F.col(ORDER).isNotNull())
+    days = F.col("days")
+    total = F.aggregate(days[COUNT], F.lit(0).cast("long"), lambda so_far, count: so_far + count)
+    gathered = gather_days(daily.where(F.col(ORDER).isNotNull()), COUNT, min_days=min_days)
     orders = materialize(
-        gather_days(known, COUNT, min_days=min_days).withColumn("total", total), "orders"
+        gathered.select(ORDER, days[DAY], days[COUNT], total).toDF(ORDER, DAY, COUNT, "total"),
+        "orders",
     )
     calendar = (
-        orders.select((F.col("total") / F.size("days")).alias("mean"), F.inline("days"))
+        orders.select(
+            (F.col("total") / F.size(DAY)).alias("mean"), F.inline(F.arrays_zip(DAY, COUNT))
+        )
         .groupBy(F.unix_date(DAY).alias("date"))
         .agg(F.sum(COUNT).cast("double").alias("actual"), F.sum("mean").alias("level"))
         .toArrow()
         .sort_by("date")
     )
     dates, actual, level = (column.to_numpy() for column in calendar.columns)
-    first_date, factor_by_offset = 0, np.zeros(1)
-    if len(dates):
-        first_date, factor_by_offset = int(dates[0]), np.zeros(dates[-1] - dates[0] + 1)
-        factor_by_offset[dates - first_date] = _fit_date_factors(orders, dates, actual, level)
-    # As JSON the whole calendar becomes one literal, instead of one call into the JVM per date.
-    factors = F.from_json(F.lit(str(factor_by_offset.tolist())), "array<double>")
-
-    def factor(day):
-        return factors[F.unix_date(day) - first_date]
+    factors = _fit_date_factors(orders, dates, actual, level) if len(dates) else np.empty(0)
+    split = _day_shares(dates, factors)
 
-    exposure = F.aggregate("days", F.lit(0.0), lambda so_far, day: so_far + factor(day[DAY]))
-    return (
-        orders.withColumn("order_factor", F.col("total") / exposure)
-        .select(ORDER, "order_factor", F.inline("days"))
-        .select(ORDER, DAY, COUNT, (F.col("order_factor") * factor(DAY)).alias("expected_count"))
-    )
+    def spread_totals(batches):
+        for batch in batches:
+            _, order_index, _, shares = split(batch[DAY])
+            yield pa.record_batch(
+                {
+                    ORDER: batch[ORDER].take(order_index),
+                    DAY: batch[DAY].flatten(),
+                    COUNT: batch[COUNT].flatten(),
+                    "expected_count": batch["total"].to_numpy()[order_index] * shares,
+                }
+            )
+
+    result = daily.select(ORDER, DAY, COUNT, F.lit(None).cast("double").alias("expected_count"))
+    return orders.mapInArrow(spread_totals, result.schema)
 
 
 def against_market(daily: DataFrame, limit: float = 3.0, min_days: int = 10) -> DataFrame:

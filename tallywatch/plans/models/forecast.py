@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from tallywatch.columns import COUNT, DAY, ORDER
 from tallywatch.functions.values import share, sum_or_zero
+from tallywatch.operators.scope import keep_dates
 from tallywatch.plans.detection.daily import read_order_days
 from tallywatch.sources.warehouse import read_table
 from tallywatch.storage.folders import materialize
 
 FORECAST_FROM = date(2024, 6, 17)
 
+# Older days carry next to no weight, and a stray early date would add years of empty ones.
+_HISTORY_WEEKS = 26
 # A date whose total is off its weekday's median by more than this factor is a holiday or a sale.
 _ORDINARY_RANGE = 1.5
 # A workshop's own weekday pattern outweighs the common one from this many expected transactions.
@@ -41,16 +44,17 @@ def learn_weekday_volumes(
     history: DataFrame, last_day: date, half_life_days: float = 7.0
 ) -> DataFrame:
     """Each workshop's ``forecast_count`` per weekday, from its daily counts up to ``last_day``."""
-    dates = _ordinary_dates(history, last_day, half_life_days)
+    recent = keep_dates(history, start=last_day - timedelta(weeks=_HISTORY_WEEKS, days=-1))
+    dates = _ordinary_dates(recent, last_day, half_life_days)
     common = dates.groupBy("weekday").agg(
         F.max("usual").alias("usual"),
         F.sum("usual").alias("exposure"),
         F.sum("weight").alias("weight"),
     )
     own = (
-        history.join(dates, DAY)
+        recent.join(dates, DAY)
         .groupBy("workshop_id", "weekday")
-        .agg(F.sum(COUNT).alias("seen"), F.sum(F.col(COUNT) * F.col("weight")).alias("recent"))
+        .agg(F.sum(COUNT).alias("seen"), F.sum(F.col(COUNT) * F.col("weight")).alias("weighted"))
     )
     week = (
         history.select("workshop_id")
@@ -63,7 +67,7 @@ def learn_weekday_volumes(
 
     expected = F.col("exposure") * share(over_week("seen"), over_week("exposure"))
     pattern = F.col("usual") * (F.col("seen") + _PATTERN_PRIOR) / (expected + _PATTERN_PRIOR)
-    level = share(over_week("recent"), over_week(F.col("pattern") * F.col("weight")))
+    level = share(over_week("weighted"), over_week(F.col("pattern") * F.col("weight")))
     forecast = F.greatest(level * F.col("pattern") - _MEDIAN_OFFSET, F.lit(0.0))
     return (
         week.join(common, "weekday", "left")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallywatch.columns import ANOMALY_SCHEMA, DAY, ORDER
+from tallywatch.functions.times import date_literal
 from tallywatch.operators.detect import Thresholds, count_daily, flag, score
 from tallywatch.operators.results import FIGURES, count_figures
 from tallywatch.operators.scope import keep_dates
@@ -62,12 +63,13 @@ class MonthlyReports:
         """Compute the months that hold the given dates, and replace what is stored for them."""
         months = sorted({month.replace(day=1) for month in months})
         last_day = months[-1].replace(day=calendar.monthrange(months[-1].year, months[-1].month)[1])
+        starts = [date_literal(month) for month in months]
         rows = (
             keep_dates(transactions, months[0], last_day)
             .withColumn(MONTH, F.trunc(DAY, "month"))
-            .where(F.col(MONTH).isin(months))
+            .where(F.col(MONTH).isin(starts))
         )
-        every_month = self.spark.range(0, 1, 1, 1).select(F.explode(F.lit(months)).alias(MONTH))
+        every_month = self.spark.range(0, 1, 1, 1).select(F.explode(F.array(starts)).alias(MONTH))
 
         runs_so_far = max((int(run.split("-")[0]) for run in self._runs().values()), default=0)
         run = f"{runs_so_far + 1:08d}-{uuid.uuid4().hex}"

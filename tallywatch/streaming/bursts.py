@@ -89,10 +89,12 @@ class LiveBursts(StreamJob):
             fragments.groupBy(ORDER)
             .agg(add_minutes(F.min(START), -self.gap_minutes).alias("reach"))
         )
-        first_day = reach.agg(F.min("reach").cast("date")).first()[0]
+        first_day = reach.agg(F.unix_date(F.min("reach").cast("date"))).first()[0]
 
         def narrow(stored: DataFrame) -> DataFrame:
-            recent = stored.where(F.col(END).cast("date") >= F.lit(first_day))
+            recent = stored.where(
+                F.col(END).cast("date") >= F.date_from_unix_date(F.lit(first_day))
+            )
             return recent.join(reach, ORDER).where(F.col(END) >= F.col("reach"))
 
         return self.runs.read(batch, narrow)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallywatch.columns import DAY, ORDER
+from tallywatch.functions.times import date_literal
 from tallywatch.operators.incremental import append_unseen, with_keys_of
 from tallywatch.operators.scope import keep_dates
 from tallywatch.sources.transactions import FACT_TABLE, as_transactions
@@ -82,7 +83,7 @@ class Silences(StreamJob):
 
     def _silences(self, gaps: DataFrame, today: date | None) -> DataFrame:
         """An order that was closed by the time its gap became a silence is quiet for a reason."""
-        last_silent = F.coalesce(F.date_sub("resumed_on", 1), F.lit(today))
+        last_silent = F.coalesce(F.date_sub("resumed_on", 1), date_literal(today))
         closed_in_time = F.col("closed_on") <= F.date_add("last_active", self.min_silent_days)
         return (
             gaps.withColumn("silent_days", F.datediff(last_silent, "last_active"))
