@@ -16,9 +16,7 @@ def order_origins(orders: DataFrame) -> DataFrame:
 
     That is the first order of its chain or, if the chain loops, the smallest order on the loop.
     """
-    follow_ups = (
-        orders.select(F.col(ORDER).alias("node"), F.col("parent_order").alias("parent")).dropna()
-    )
+    follow_ups = orders.select(ORDER, "parent_order").dropna().toDF("node", "parent")
     known = orders.select(F.col(ORDER).alias("parent"))
     links = balanced_join(follow_ups, known, ["parent"], "left_semi")
     return chain_roots(links).toDF(ORDER, "family_id")

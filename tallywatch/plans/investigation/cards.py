@@ -64,7 +64,9 @@ def customer_rings(links: DataFrame, orders: DataFrame, anomalies: DataFrame) ->
     edges = balanced_join(uses, anchors, [CARD]).select("customer_id", "anchor").toDF("a", "b")
 
     flagged = (
-        anomalies.join(owners, ORDER).groupBy("customer_id").agg(F.count("*").alias("anomalies"))
+        anomalies.join(owners, ORDER)
+        .groupBy("customer_id")
+        .agg(F.count("*").alias("anomalies"))
     )
     members = materialize(
         connected_components(edges).toDF("customer_id", "ring").join(

@@ -45,9 +45,7 @@ def fit_fraud_model(
     labelled = materialize(
         days.join(cases, list(ORDER_DAY)).select(*ORDER_DAY, *FEATURES, label), "labelled"
     )
-    examples, fraud_rate = (
-        labelled.agg(F.count("*"), F.coalesce(F.avg("label"), F.lit(0.0))).first()
-    )
+    examples, fraud_rate = labelled.agg(F.count("*"), F.zeroifnull(F.avg("label"))).first()
     if fraud_rate in (0.0, 1.0):
         constant = f"SELECT *, DOUBLE({fraud_rate}) AS fraud_probability FROM __THIS__"
         return PipelineModel([SQLTransformer(statement=constant)])

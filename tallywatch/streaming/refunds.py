@@ -27,23 +27,29 @@ _MATCH_SCHEMA = (
 
 
 def _charges(entries: DataFrame) -> DataFrame:
-    charges = (
-        entries.where(F.col("refund_of").isNull()).select("transaction_id", ORDER, TIME, "amount")
+    return (
+        entries.where(F.col("refund_of").isNull())
+        .select("transaction_id", DAY, ORDER, TIME, "amount")
+        .toDF("charge_id", "charge_day", ORDER, "charged_at", "charge_amount")
     )
-    return charges.toDF("charge_id", ORDER, "charged_at", "charge_amount")
 
 
-def _refunds(entries: DataFrame) -> DataFrame:
-    refunds = (
+def _refunds(entries: DataFrame, days_back: int) -> DataFrame:
+    """Each refund once for every day on which its charge can lie.
+
+    Joining on that day too keeps an id that recurs at many times from meeting all its refunds.
+    """
+    charge_day = F.explode(F.sequence(F.date_sub(DAY, days_back), DAY))
+    return (
         entries.where(F.col("refund_of").isNotNull())
-        .select("refund_of", "transaction_id", TIME, "amount")
+        .select("refund_of", charge_day, "transaction_id", TIME, "amount")
+        .toDF("charge_id", "charge_day", "refund_id", "refunded_at", "refund_amount")
     )
-    return refunds.toDF("charge_id", "refund_id", "refunded_at", "refund_amount")
 
 
 def _pair(known: DataFrame, new: DataFrame) -> DataFrame:
     """The new side is the one that is small enough to broadcast when batches are short."""
-    return balanced_join(known, new, ["charge_id"])
+    return balanced_join(known, new, ["charge_id", "charge_day"])
 
 
 class QuickRefunds(StreamJob):
@@ -66,10 +72,11 @@ class QuickRefunds(StreamJob):
         order_of_charge = F.when(F.col("refund_of").isNull(), F.col(ORDER))
         arrived = keep_dates(as_transactions(rows)).withColumn(ORDER, order_of_charge)
         new = append_unseen(self.entries, batch, arrived)
-        earlier = self.entries.read(batch, on_days_of(new, margin=math.ceil(self.hours / 24)))
+        days = math.ceil(self.hours / 24)
+        earlier = self.entries.read(batch, on_days_of(new, margin=days))
 
-        pairs = _pair(_charges(new.union(earlier)), _refunds(new)).unionByName(
-            _pair(_refunds(earlier), _charges(new))
+        pairs = _pair(_charges(new.union(earlier)), _refunds(new, days)).unionByName(
+            _pair(_refunds(earlier, days), _charges(new))
         )
         charged_at = F.col("charged_at")
         in_time = F.col("refunded_at").between(charged_at, add_minutes(charged_at, 60 * self.hours))
