@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tallywatch.operators import skew
 from tallywatch.operators.sequence import in_sequence
 from tallywatch.operators.skew import HotKeys, balanced_join, salted_join
 from tests.support import assert_same_rows, final_plan, frame, rows_of
@@ -54,6 +55,27 @@ def test_salted_join_equals_the_plain_join(harsh_spark, how):
     assert_same_rows(balanced_join(left, right, ["key"], how), left.join(right, ["key"], how))
 
 
+def ids_joined_across_a_shuffle_loss(spark) -> list[int]:
+    """Read one partition of a salted join, lose all shuffle output, and read the other ones."""
+    new_order_each_time = F.expr("reflect('java.lang.Math', 'random')")
+    rows = skewed(spark, 3000).sortWithinPartitions(new_order_each_time)
+    joined = salted_join(rows, spark.range(1000).toDF("key"), HotKeys.every(["key"])).rdd
+    first, *others = range(joined.getNumPartitions())
+    found = spark.sparkContext.runJob(joined, list, [first])
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    found += spark.sparkContext.runJob(joined, list, others)
+    return sorted(row.id for row in found)
+
+
+def test_recomputed_rows_go_to_the_same_slices(harsh_spark, monkeypatch):
+    assert ids_joined_across_a_shuffle_loss(harsh_spark) == list(range(3000))
+
+    # A salt that follows the row order shows that the loss would be noticed.
+    monkeypatch.setattr(skew, "_salt", lambda rows, keys: F.monotonically_increasing_id())
+    assert ids_joined_across_a_shuffle_loss(harsh_spark) != list(range(3000))
+
+
 def test_joins_that_keep_the_right_side_are_refused(spark):
     with pytest.raises(ValueError, match="full join"):
         salted_join(spark.range(1), spark.range(1), HotKeys.every(["id"]), "full")
