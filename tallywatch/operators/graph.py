@@ -7,11 +7,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.operators.skew import HotKeys, salted_join
-from tallywatch.storage.folders import materialize, no_rows
+from tallywatch.operators.skew import HotKeys, balanced_join, hot_key_rows, salted_join
+from tallywatch.shipping import ship_package
+from tallywatch.storage.folders import Scratch, materialize
 
 # How many Arrow batches of edges a task merges at a time: two million edges by default.
 _BATCHES_AT_ONCE = 200
+# An edge is only two numbers, so a task takes this many for each row that it may take of a key.
+_EDGES_PER_ROW = 10
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,33 +22,72 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis",
     ICDE 2020): every node joins the neighbour, or itself, with the lowest hash, and the merged
-    nodes form the next, smaller graph. A component's label is one of its nodes. Edges from a node
-    to itself are ignored.
+    nodes form the next, smaller graph, until a count shows that one task can finish what is left.
+    A component's label is its smallest node. Edges from a node to itself are ignored.
     """
-    merges = []
-    while True:
-        seed = len(merges)
-        edges = materialize(_into_stars(edges, seed), "edges")
-        edge_count = edges.count()
-        if not edge_count:
-            break
-        leaders = materialize(
-            edges.select(F.explode(F.array("a", "b")).alias("node"), "a")
-            .groupBy("node")
-            .agg(F.min_by("a", _rank("a", seed)).alias("leader")),
-            "leaders",
-        )
-        merges.append((leaders, 2 * edge_count))
-        for end, hot in [(end, HotKeys.find(edges, [end], edge_count)) for end in ("a", "b")]:
-            edges = salted_join(edges, leaders.withColumnRenamed("node", end), hot)
-            edges = edges.drop(end).withColumnRenamed("leader", end)
-
-    labels = no_rows(edges.sparkSession, "node bigint, component bigint")
-    for leaders, most_nodes in reversed(merges):
-        hot = HotKeys.find(leaders, ["leader"], most_nodes)
-        labelled = salted_join(leaders, labels.withColumnRenamed("node", "leader"), hot, "left")
-        labels = labelled.select("node", F.coalesce("component", "leader").alias("component"))
-    return labels
+    spark = edges.sparkSession
+    ship_package(spark)
+    with Scratch(spark, "graph") as scratch:
+        merges = []
+        edges = scratch.keep(_each_once(edges))
+        while (edge_count := edges.count()) > _EDGES_PER_ROW * hot_key_rows(spark):
+            seed = len(merges)
+            edges = scratch.keep(_into_stars(edges, seed))
+            leaders = scratch.keep(
+                edges.select(F.explode(F.array("a", "b")).alias("node"), "a")
+                .groupBy("node")
+                .agg(F.min_by("a", _rank("a", seed)).alias("leader"))
+            )
+            merges.append((leaders, 2 * edge_count))
+            for end, hot in [(end, HotKeys.find(edges, [end], edge_count)) for end in ("a", "b")]:
+                edges = salted_join(edges, leaders.withColumnRenamed("node", end), hot)
+                edges = edges.drop(end).withColumnRenamed("leader", end)
+            edges = scratch.keep(_each_once(edges))
+
+        labels = edges.coalesce(1).mapInArrow(_label_nodes, "node bigint, component bigint")
+        for leaders, most_nodes in reversed(merges):
+            hot = HotKeys.find(leaders, ["leader"], most_nodes)
+            labelled = salted_join(leaders, labels.withColumnRenamed("node", "leader"), hot, "left")
+            labels = labelled.select("node", F.coalesce("component", "leader").alias("component"))
+        if merges:
+            labels = scratch.keep(labels.toDF("node", "leader"))
+            smallest = labels.groupBy("leader").agg(F.min("node").alias("component"))
+            labels = balanced_join(labels, smallest, ["leader"]).drop("leader")
+        return materialize(labels, "components")
+
+
+def lowest_connected(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted nodes of edges held in memory, and the lowest node that each is connected to."""
+    nodes, ends = np.unique(np.append(a, b), return_inverse=True)
+    ends = ends.reshape(2, -1)
+    root = np.arange(len(nodes))
+    while ends.size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+        ends = root[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return nodes, nodes[root]
+
+
+def spanning_edges(a: np.ndarray, b: np.ndarray) -> pa.Table:
+    """Edges ``(a, b)`` that connect the same nodes as the given ones, fewer than one per node."""
+    nodes, lowest = lowest_connected(a, b)
+    return pa.table({"a": lowest[nodes != lowest], "b": nodes[nodes != lowest]})
+
+
+def _each_once(edges: DataFrame) -> DataFrame:
+    return (
+        edges.where(F.col("a") != F.col("b"))
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        .distinct()
+    )
+
+
+def _label_nodes(batches):
+    if batches := list(batches):
+        a, b = (column.to_numpy() for column in pa.Table.from_batches(batches).columns)
+        yield pa.record_batch(list(lowest_connected(a, b)), ["node", "component"])
 
 
 def _rank(node: str, seed: int) -> Column:
@@ -65,25 +107,15 @@ def _into_stars(edges: DataFrame, seed: int) -> DataFrame:
             a, b, rank_a, rank_b = (
                 column.to_numpy() for column in pa.Table.from_batches(chunk).columns
             )
-            _, first, ends = np.unique(
-                np.append(rank_a, rank_b), return_index=True, return_inverse=True
-            )
-            nodes, ends = np.append(a, b)[first], ends.reshape(2, -1)
-            root = np.arange(len(nodes))
-            while (root[ends[0]] != root[ends[1]]).any():
-                np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-                while (root != root[root]).any():
-                    root = root[root]
-            is_leaf = nodes != nodes[root]
-            yield pa.record_batch({"a": nodes[root][is_leaf], "b": nodes[is_leaf]})
-
-    return (
-        edges.where(F.col("a") != F.col("b"))
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
-        .select("a", "b", _rank("a", seed).alias("rank_a"), _rank("b", seed).alias("rank_b"))
-        .mapInArrow(merge_locally, "a bigint, b bigint")
-    )
+            ranks, lowest = lowest_connected(rank_a, rank_b)
+            nodes = np.empty_like(ranks)
+            nodes[ranks.searchsorted(np.append(rank_a, rank_b))] = np.append(a, b)
+            is_leaf = ranks != lowest
+            centres = nodes[ranks.searchsorted(lowest[is_leaf])]
+            yield pa.record_batch({"a": centres, "b": nodes[is_leaf]})
+
+    ranked = edges.withColumns({"rank_a": _rank("a", seed), "rank_b": _rank("b", seed)})
+    return ranked.mapInArrow(merge_locally, "a bigint, b bigint")
 
 
 def chain_roots(links: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HOT_ROWS_SETTING = "spark.tallywatch.hotKeyRows"
@@ -26,6 +26,11 @@ _ROWS_SEEN_PER_HOT_KEY = 100
 _EXACT_TYPES = ("bigint", "int", "date", "timestamp_ntz", "string")
 
 
+def hot_key_rows(spark: SparkSession) -> int:
+    """The number of rows from which the session splits a key over several tasks."""
+    return int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the optimizer's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -52,7 +57,7 @@ class HotKeys:
 
         A caller that knows the ``row_count`` saves that pass when the rows are few.
         """
-        limit = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+        limit = hot_key_rows(rows.sparkSession)
         if row_count is not None and row_count < limit:
             return cls.none(columns)
         fraction = min(1.0, _ROWS_SEEN_PER_HOT_KEY / limit)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 _COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SETTING_LOCK = threading.Lock()
 
 
@@ -34,6 +35,18 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
 
 
+def write_temporary_file(spark: SparkSession, label: str, suffix: str, content: bytes) -> str:
+    """Put a small file into the shared folder until the application ends, and return its URI."""
+    file_system, hadoop_path = _locate(spark, new_folder(spark, label) + suffix)
+    stream = file_system.create(hadoop_path, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+    file_system.deleteOnExit(hadoop_path)
+    return file_system.makeQualified(hadoop_path).toUri().toString()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
@@ -80,18 +93,50 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class Scratch:
+    """The intermediate tables of one computation, removed again when its ``with`` block ends.
+
+    They lie in a new folder within the shared one, so they outlive any executor. What the block
+    returns must not depend on them: pass it through :func:`materialize`.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark = spark
+        self._folder = new_folder(spark, label)
+        self._tables = 0
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *error) -> None:
+        file_system, hadoop_path = _locate(self._spark, self._folder)
+        file_system.delete(hadoop_path, True)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Compute rows once and return them without lineage, freeing their shuffle files."""
+        self._tables += 1
+        path = f"{self._folder}/{self._tables}"
+        with _switched_on(self._spark, _DROP_SHUFFLE_FILES):
+            rows.write.parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def _switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for the actions of one block. Lost partitions are recomputed from the lineage."""
     # By default a cached shuffle keeps all its partitions, however small. Each would become a file.
-    settings = rows.sparkSession.conf
-    with _SETTING_LOCK:
-        before = settings.get(_COALESCE_CACHED)
-        settings.set(_COALESCE_CACHED, "true")
-        try:
-            rows.persist()
-        finally:
-            settings.set(_COALESCE_CACHED, before)
+    with _SETTING_LOCK, _switched_on(rows.sparkSession, _COALESCE_CACHED):
+        rows.persist()
     try:
         yield rows
     finally:

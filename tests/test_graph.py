@@ -2,11 +2,15 @@
 
 import random
 
+import pytest
+
 from tallywatch.operators.graph import chain_roots, connected_components
 from tests.support import frame, rows_of
 
 
-def test_components_of_paths_stars_and_random_edges(harsh_spark):
+@pytest.mark.parametrize("session_name", ["spark", "harsh_spark"])
+def test_components_of_paths_stars_and_random_edges(request, session_name):
+    session = request.getfixturevalue(session_name)
     rng = random.Random(0)
     path = rng.sample(range(10_000, 20_000), 600)
     edges = list(zip(path, path[1:]))
@@ -20,10 +24,9 @@ def test_components_of_paths_stars_and_random_edges(harsh_spark):
             merged = groups.get(a, frozenset([a])) | groups.get(b, frozenset([b]))
             groups |= dict.fromkeys(merged, merged)
 
-    labels = rows_of(connected_components(frame(harsh_spark, "a bigint, b bigint", edges)))
+    labels = rows_of(connected_components(frame(session, "a bigint, b bigint", edges)))
     assert sorted(node for node, _ in labels) == sorted(groups)
-    assert all(label in groups[node] for node, label in labels)
-    assert len({label for _, label in labels}) == len(set(groups.values()))
+    assert all(label == min(groups[node]) for node, label in labels)
 
 
 def test_chains_end_at_their_root_or_the_smallest_node_of_their_loop(spark):
