@@ -19,7 +19,8 @@ def labelled_sample(
 
     ``draw`` is a hash of the id. The smallest draws are taken, so the sample is the same on every
     run. Null ids, labels and texts are no examples. An id with several labels has the highest,
-    and one with several texts the first in sort order.
+    and one with several texts the first in sort order. Copies of a text are one example, or its
+    every word would seem to go with its label.
     """
     texts = documents.where(F.col(text_column).isNotNull()).select(
         F.col(id_column).alias("id"), text_of(text_column).alias("text")
@@ -37,6 +38,9 @@ def labelled_sample(
         texts.join(F.broadcast(chosen), "id")
         .groupBy("draw", "label")
         .agg(F.min("text").alias("text"))
+        .groupBy("text")
+        .agg(F.min("draw").alias("draw"), F.max("label").alias("label"))
+        .select("draw", "label", "text")
     )
 
 
