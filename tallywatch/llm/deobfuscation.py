@@ -48,7 +48,7 @@ _STRETCHING_COST = 1.0
 _SIGN_IN_WORD_COST = 3.0
 
 # A lattice spans at most this many characters; a longer word takes several.
-_LONGEST_LATTICE = 256
+_LONGEST_LATTICE = 64
 # A lattice's number and the context of a state share one 64-bit key.
 _CONTEXT_BITS = SYMBOL_BITS * (ORDER - 1)
 _LATTICES_AT_ONCE = 1 << 14

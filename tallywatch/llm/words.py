@@ -98,14 +98,13 @@ class Words:
     @classmethod
     def split(cls, texts: pa.LargeStringArray) -> "Words":
         """The stretches between ASCII white space."""
-        data, bounds = unpack(texts)
-        inside = ~is_blank(data)
-        starts = np.append(True, ~inside)
-        starts[bounds] = True
-        starts = starts[:-1] & inside
-        letters = data[inside]
-        words = pack(letters, np.append(np.flatnonzero(starts[inside]), len(letters)))
-        return cls._of(words, np.flatnonzero(starts).searchsorted(bounds))
+        parts = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(texts))
+        words, offsets = parts.flatten(), parts.offsets.to_numpy().astype(np.int64)
+        # A blank text comes out as one empty word.
+        is_word = pc.binary_length(words).to_numpy() > 0
+        if not is_word.all():
+            words, offsets = words.filter(is_word), offsets_of(is_word)[offsets]
+        return cls._of(words, offsets)
 
     @classmethod
     def cut(cls, texts: pa.LargeStringArray, before: np.ndarray) -> "Words":
