@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallywatch.columns import COUNT, ORDER, ORDER_DAY
 from tallywatch.functions.values import share, sum_or_zero
 from tallywatch.operators.detect import Thresholds
-from tallywatch.operators.skew import balanced_join
+from tallywatch.operators.skew import HotKeys, salted_join, with_key_types_of
 
 TOP_LIMIT = 1000
 CHART_LIMIT = 5000
@@ -73,6 +73,11 @@ def chart(series: DataFrame, limit: int = CHART_LIMIT) -> DataFrame:
 
 
 def transactions_on(transactions: DataFrame, anomalies: DataFrame) -> DataFrame:
-    """The transactions that fall on the given order-days, repeats included."""
-    days = anomalies.select(*ORDER_DAY)
-    return balanced_join(transactions, days, ORDER_DAY, "left_semi").to(transactions.schema)
+    """The transactions that fall on the given order-days, repeats included.
+
+    The days' counts tell which of them are hot, so the transactions are read only once.
+    """
+    days = with_key_types_of(transactions, anomalies, ORDER_DAY)
+    hot = HotKeys.from_counts(days, ORDER_DAY, COUNT)
+    matched = salted_join(transactions, days.select(*ORDER_DAY), hot, "left_semi")
+    return matched.to(transactions.schema)

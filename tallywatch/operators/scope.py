@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallywatch.columns import DAY, ORDER, TIME
 from tallywatch.functions.times import date_literal
-from tallywatch.operators.skew import balanced_join
+from tallywatch.operators.skew import balanced_join, with_key_types_of
 
 ORDER_LIST_LIMIT = 5000
 
@@ -45,7 +45,8 @@ def keep_orders(rows: DataFrame, orders: Selection, *, aggregated: bool = False)
     if orders.isEmpty():
         return rows
     join = DataFrame.join if aggregated else balanced_join
-    return join(rows, orders.select(ORDER).distinct(), [ORDER], "left_semi").to(rows.schema)
+    selected = with_key_types_of(rows, orders.select(ORDER), [ORDER]).distinct()
+    return join(rows, selected, [ORDER], "left_semi").to(rows.schema)
 
 
 def watchlist(watchlists: DataFrame, list_name: str) -> DataFrame:

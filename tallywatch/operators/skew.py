@@ -61,15 +61,24 @@ class HotKeys:
         if row_count is not None and row_count < limit:
             return cls.none(columns)
         fraction = min(1.0, _ROWS_SEEN_PER_HOT_KEY / limit)
-        largest = (
+        sizes = (
             rows.select(*columns)
             .sample(fraction=fraction, seed=1)
             .groupBy(F.xxhash64(*columns).alias("hash"))
             .agg((F.count("*") / fraction).alias("rows"))
-            .where(F.col("rows") >= limit)
-            .orderBy(F.desc("rows"), "hash")
-            .take(MAX_HOT_KEYS)
         )
+        return cls._largest(sizes, columns)
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame, columns: Sequence[str], count: str) -> "HotKeys":
+        """The hot ones among keys whose rows have been counted already."""
+        return cls._largest(counts.select(F.xxhash64(*columns), count).toDF("hash", "rows"), columns)
+
+    @classmethod
+    def _largest(cls, sizes: DataFrame, columns: Sequence[str]) -> "HotKeys":
+        limit = hot_key_rows(sizes.sparkSession)
+        hot = sizes.where(F.col("rows") >= limit)
+        largest = hot.orderBy(F.desc("rows"), "hash").take(MAX_HOT_KEYS)
         if not largest:
             return cls.none(columns)
         slices = min(MAX_SLICES, math.ceil(4 * largest[0].rows / limit))
@@ -108,6 +117,20 @@ def _salt(rows: DataFrame, keys: Sequence[str]) -> Column:
     return F.hash(F.spark_partition_id(), *others[:2])
 
 
+def with_key_types_of(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``right`` with the key types of ``left``, without which equal keys would not hash alike.
+
+    A value that the conversion would alter becomes null, so the number 7 matches the text ``"7"``
+    but not ``"007"``, whichever side they are on.
+    """
+    for key in keys:
+        wanted, given = (rows.schema[key].dataType for rows in (left, right))
+        if wanted.simpleString() != given.simpleString():
+            converted = F.col(key).try_cast(wanted)
+            right = right.withColumn(key, F.when(converted.try_cast(given) == F.col(key), converted))
+    return right
+
+
 def salted_join(left: DataFrame, right: DataFrame, hot: HotKeys, how: str = "inner") -> DataFrame:
     """Equi-join on ``hot.columns``, spreading each hot key of ``left`` over several tasks.
 
@@ -116,10 +139,9 @@ def salted_join(left: DataFrame, right: DataFrame, hot: HotKeys, how: str = "inn
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the copies made of the right side.")
     keys = list(hot.columns)
+    right = with_key_types_of(left, right, keys)
     if not hot or fits_broadcast(right):
         return left.join(right, keys, how)
-    # Equal keys hash alike only if they have the same type.
-    right = right.withColumns({key: F.col(key).try_cast(left.schema[key].dataType) for key in keys})
     slices = F.when(hot.is_hot(), hot.slices).otherwise(1)
     left = left.withColumn("_slice", F.pmod(_salt(left, keys), slices))
     right = right.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))

@@ -54,15 +54,16 @@ def _after_changes(dated: DataFrame, order_days: DataFrame, changes: DataFrame)
     )
     change_days = changes.select(_CUSTOMER_DAY).distinct()
     affected = balanced_join(order_days.drop(COUNT), change_days, _CUSTOMER_DAY, "left_semi")
-    moments = (
+    moments = materialize(
         balanced_join(dated.select(*ORDER_DAY, TIME), materialize(affected, "affected"), ORDER_DAY)
         .groupBy(*_CUSTOMER_DAY, TIME)
         .agg(F.count("*").alias(COUNT))
+        .withColumn("hour", F.hour(TIME)),
+        "moments",
     )
     time, valid_to = F.col(TIME), F.col("valid_to")
     return (
-        moments.withColumn("hour", F.hour(TIME))
-        .join(spans, [*_CUSTOMER_DAY, "hour"])
+        balanced_join(moments, spans, [*_CUSTOMER_DAY, "hour"])
         .where((time >= F.col("valid_from")) & (valid_to.isNull() | (time < valid_to)))
         .groupBy(*_CUSTOMER_DAY, "segment")
         .agg(F.sum(COUNT).alias("moved"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallywatch.columns import DAY, MONEY_TOTAL, ORDER, ORDER_DAY, TIME
+from tallywatch.columns import COUNT, DAY, MONEY_TOTAL, ORDER, ORDER_DAY, TIME
 from tallywatch.functions.times import micros_between
 from tallywatch.operators.detect import detect
 from tallywatch.operators.scope import keep_attributed
@@ -23,10 +23,11 @@ def timelines(transactions: DataFrame, order_days: DataFrame) -> DataFrame:
     """The transactions of the chosen order-days as numbered lines, after the columns of their day.
 
     Each line shows the time since the line before and the amount billed so far. A spike can be a
-    large part of the whole table, so hot order-days are both joined and numbered in pieces.
+    large part of the whole table, so the order-days that are hot by their ``txn_count`` are both
+    joined and numbered in pieces. That column is left out of the result.
     """
     rows = transactions.select(*ORDER_DAY, "transaction_id", TIME, "amount")
-    hot = HotKeys.find(rows, ORDER_DAY)
+    hot, order_days = HotKeys.from_counts(order_days, ORDER_DAY, COUNT), order_days.drop(COUNT)
     amount = F.coalesce("amount", F.lit(0))
     lines = in_sequence(
         salted_join(rows, order_days, hot), hot, [TIME, "transaction_id", "amount"], amount
@@ -45,5 +46,5 @@ def timelines(transactions: DataFrame, order_days: DataFrame) -> DataFrame:
 def anomaly_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """A timeline of the transactions behind each order's strongest anomaly."""
     transactions = keep_attributed(read_transactions(spark, data_dir))
-    strongest = strongest_per_order(detect(transactions)).select(*ORDER_DAY, "z_score")
+    strongest = strongest_per_order(detect(transactions)).select(*ORDER_DAY, COUNT, "z_score")
     return timelines(transactions, materialize(strongest, "strongest"))

@@ -7,7 +7,7 @@ from tallywatch.columns import DAY, MONEY, ORDER, TIME
 from tallywatch.operators.skew import balanced_join
 from tallywatch.sources.feed import FEED_TABLE, QUARANTINE_SCHEMA, parse_messages, rejected
 from tallywatch.sources.warehouse import read_table
-from tallywatch.storage.folders import cached, new_folder, read_or_empty
+from tallywatch.storage.folders import Scratch, cached, new_folder, read_or_empty
 
 _FIELDS = ("transaction_id", ORDER, TIME, "amount")
 _TRANSACTION_SCHEMA = (
@@ -39,8 +39,10 @@ class FeedStore:
         """
         accepted = self.transactions()
         filed = accepted.select("message_id").union(self.quarantine().select("message_id"))
-        with cached(parse_messages(messages.join(filed, "message_id", "left_anti"))) as parsed:
-            judged = _mark_resent(parsed, accepted)
+        unfiled = parse_messages(messages.join(filed, "message_id", "left_anti"))
+        with Scratch(self.spark, "feed") as scratch:
+            with cached(unfiled) as parsed:
+                judged = scratch.keep(_mark_resent(parsed, accepted))
             fresh = judged.where(F.col("reason").isNull()).select("message_id", *_FIELDS, DAY)
             # Rebalancing gives each day few files, yet lets several tasks share a very large day.
             fresh.hint("rebalance", DAY).write.partitionBy(DAY).parquet(

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywatch.columns import DAY, ORDER, ORDER_DAY, TIME
+from tallywatch.columns import COUNT, DAY, ORDER, ORDER_DAY, TIME
 from tallywatch.operators.detect import detect
 from tallywatch.operators.results import transactions_on
 from tallywatch.operators.scope import keep_attributed, keep_dates, keep_orders, watchlist
@@ -49,6 +49,6 @@ def filter_transactions(
 def anomalous_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction that falls on an anomalous order-day."""
     transactions = keep_attributed(read_transactions(spark, data_dir))
-    anomalies = materialize(detect(transactions).select(*ORDER_DAY), "anomalies")
+    anomalies = materialize(detect(transactions).select(*ORDER_DAY, COUNT), "anomalies")
     extract = transactions.select(*_EXTRACT, "channel", "payment_method", "note")
     return transactions_on(extract, anomalies)

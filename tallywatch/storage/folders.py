@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 _COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_SETTING_LOCK = threading.Lock()
+_SETTING_LOCK = threading.RLock()
 
 
 def _locate(spark: SparkSession, path: str):
@@ -123,12 +123,15 @@ class Scratch:
 
 @contextmanager
 def _switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
+    with _SETTING_LOCK:
+        was_off = spark.conf.get(setting) != "true"
+        spark.conf.set(setting, "true")
     try:
         yield
     finally:
-        spark.conf.set(setting, before)
+        if was_off:
+            with _SETTING_LOCK:
+                spark.conf.set(setting, "false")
 
 
 @contextmanager

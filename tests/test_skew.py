@@ -55,6 +55,21 @@ def test_salted_join_equals_the_plain_join(harsh_spark, how):
     assert_same_rows(balanced_join(left, right, ["key"], how), left.join(right, ["key"], how))
 
 
+@pytest.mark.parametrize("session_name", ["spark", "harsh_spark"])
+def test_mixed_key_types_match_alike_with_and_without_a_broadcast(request, session_name):
+    session = request.getfixturevalue(session_name)
+    texts = frame(session, "key string", [("007",), ("8",), ("N/A",)] * 20)
+    numbers = frame(session, "key bigint", [(7,), (8,)] * 20)
+    assert rows_of(balanced_join(texts, numbers, ["key"], "left_semi")) == [("8",)] * 20
+    assert rows_of(balanced_join(numbers, texts, ["key"], "left_semi")) == [(8,)] * 20
+
+
+def test_hot_keys_can_be_taken_from_counts(spark):
+    rows = skewed(spark, 600_000)
+    counted = HotKeys.from_counts(rows.groupBy("key").count(), ["key"], "count")
+    assert counted.hashes == HotKeys.find(rows, ["key"]).hashes
+
+
 def ids_joined_across_a_shuffle_loss(spark) -> list[int]:
     """Read one partition of a salted join, lose all shuffle output, and read the other ones."""
     new_order_each_time = F.expr("reflect('java.lang.Math', 'random')")
