@@ -1,52 +1,74 @@
 """Lasting changes in an order's usual volume, found by binary segmentation."""
 
-from itertools import accumulate
+from fractions import Fraction
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywatch.columns import COUNT, DAY, ORDER
 from tallywatch.operators.detect import gather_days
 from tallywatch.plans.detection.daily import read_order_days
+from tallywatch.shipping import ship_package
 
-_CUTS = "array<struct<position int, depth int, mean_before double, mean_after double>>"
+# Cuts that come this close to the best, relative to the stretch's total, are compared exactly.
+_ROUNDING = 1e-12
 
 
-def _cut_finder(min_part_days: int, penalty: float):
-    """A UDF from an order's counts to its accepted cuts.
+def _best_cuts(
+    sums: np.ndarray, start: np.ndarray, end: np.ndarray, min_part_days: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each stretch's earliest best cut, and its exact gain times the stretch's length.
 
-    Gains are compared in Python's unbounded integers, so that ties are exact at any volume. The
-    functions are local so that they travel to the executors by value.
+    All cuts of all stretches are weighed at once in floating point. Only the few that may be best
+    go on to unbounded integers, so that ties are exact at any volume.
     """
+    choices = end - start - 2 * min_part_days + 1
+    first = np.cumsum(choices) - choices
+    stretch = np.repeat(np.arange(len(start)), choices)
+    left = np.arange(len(stretch)) - first[stretch] + min_part_days
+    cut, size, total = start[stretch] + left, (end - start)[stretch], (sums[end] - sums[start])[stretch]
+    before, weight = sums[cut] - sums[start][stretch], left * (size - left)
+    strength = np.abs(size * before.astype(float) - left * total.astype(float)) / np.sqrt(weight)
+    close = strength >= np.maximum.reduceat(strength, first)[stretch] - _ROUNDING * total
 
-    def cuts_of(counts: list[int]) -> list[tuple]:
-        sums = [0, *accumulate(counts)]
-        squares = [0, *accumulate(count * count for count in counts)]
-        cuts, stretches = [], [(0, len(counts), 1)]
-        while stretches:
-            start, end, depth = stretches.pop()
-            size, total = end - start, sums[end] - sums[start]
-            # A cut's gain is contrast / (weight * size).
-            best, best_contrast, best_weight = None, 0, 1
-            for cut in range(start + min_part_days, end - min_part_days + 1):
-                contrast = (size * (sums[cut] - sums[start]) - (cut - start) * total) ** 2
-                weight = (cut - start) * (end - cut)
-                if contrast * best_weight > best_contrast * weight:
-                    best, best_contrast, best_weight = cut, contrast, weight
-            scatter = size * (squares[end] - squares[start]) - total * total
-            if best_contrast * size > penalty * scatter * best_weight:
-                before = (sums[best] - sums[start]) / (best - start)
-                after = (sums[end] - sums[best]) / (end - best)
-                cuts.append((best, depth, before, after))
-                stretches += [(start, best, depth + 1), (best, end, depth + 1)]
-        return cuts
-
-    @F.pandas_udf(_CUTS)
-    def find_cuts(series: pd.Series) -> pd.Series:
-        return pd.Series([cuts_of(counts.tolist()) for counts in series], dtype=object)
-
-    return find_cuts
+    size, before, left, total, weight = (
+        values[close].astype(object) for values in (size, before, left, total, weight)
+    )
+    gains = np.frompyfunc(Fraction, 2, 1)((size * before - left * total) ** 2, weight)
+    stretch, cut = stretch[close], cut[close]
+    best = np.maximum.reduceat(gains, np.unique(stretch, return_index=True)[1])
+    wins = gains == best[stretch]
+    return cut[wins][np.unique(stretch[wins], return_index=True)[1]], best
+
+
+def _shifts_of(orders: pa.RecordBatch, min_part_days: int, penalty: float):
+    """The accepted cuts of a batch of orders, one depth after the other."""
+    counts, lengths = orders[COUNT].flatten().to_numpy(), orders[COUNT].value_lengths().to_numpy()
+    sums, squares = (np.append(0, np.cumsum(v)) for v in (counts, counts.astype(object) ** 2))
+    order_ends = np.cumsum(lengths)
+    start, end, depth = order_ends - lengths, order_ends, 1
+    while True:
+        size, total = (end - start).astype(object), (sums[end] - sums[start]).astype(object)
+        scatter = size * (squares[end] - squares[start]) - total**2
+        divisible = (size >= 2 * min_part_days) & (scatter > 0)
+        if not divisible.any():
+            return
+        start, end, size, scatter = (values[divisible] for values in (start, end, size, scatter))
+        cut, gain = _best_cuts(sums, start, end, min_part_days)
+        accepted = gain * size > Fraction(penalty) * scatter
+        start, cut, end = start[accepted], cut[accepted], end[accepted]
+        yield pa.record_batch(
+            {
+                ORDER: orders[ORDER].take(order_ends.searchsorted(cut)),
+                "shift_date": orders[DAY].flatten().take(cut),
+                "depth": np.full(len(cut), depth, np.int32),
+                "mean_before": (sums[cut] - sums[start]) / (cut - start),
+                "mean_after": (sums[end] - sums[cut]) / (end - cut),
+            }
+        )
+        start, end, depth = np.append(start, cut), np.append(cut, end), depth + 1
 
 
 def find_shifts(daily: DataFrame, min_part_days: int = 7, penalty: float = 12) -> DataFrame:
@@ -56,19 +78,19 @@ def find_shifts(daily: DataFrame, min_part_days: int = 7, penalty: float = 12) -
     cut, the earliest on ties, is accepted if its gain exceeds ``penalty`` times the variance of
     the stretch. Both parts are then examined in the same way, one ``depth`` further down.
     """
-    cuts = _cut_finder(min_part_days, penalty)(F.col("days")[COUNT])
-    return (
-        gather_days(daily, COUNT, min_days=2 * min_part_days)
-        .select(ORDER, F.col("days")[DAY].alias("dates"), F.inline_outer(cuts))
-        .where(F.col("position").isNotNull())
-        .select(
-            ORDER,
-            F.get("dates", "position").alias("shift_date"),
-            "depth",
-            "mean_before",
-            "mean_after",
-        )
+    ship_package(daily.sparkSession)
+
+    def segment(batches):
+        for orders in batches:
+            yield from _shifts_of(orders, min_part_days, penalty)
+
+    schema = (
+        f"{ORDER} {daily.schema[ORDER].dataType.simpleString()}, shift_date date, depth int, "
+        "mean_before double, mean_after double"
     )
+    series = gather_days(daily, COUNT, min_days=2 * min_part_days)
+    columns = (F.col("days")[name].alias(name) for name in (DAY, COUNT))
+    return series.select(ORDER, *columns).mapInArrow(segment, schema)
 
 
 def level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:

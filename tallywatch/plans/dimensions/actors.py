@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywatch.columns import COUNT, DAY, ORDER
-from tallywatch.operators.detect import Thresholds, count_daily, flag, pool_orders, score
+from tallywatch.columns import COUNT, DAY, ORDER, ORDER_DAY
+from tallywatch.operators.detect import Thresholds, flag, score
 from tallywatch.operators.scope import keep_dates
 from tallywatch.sources.transactions import read_transactions
 from tallywatch.sources.warehouse import read_table
@@ -13,30 +13,40 @@ from tallywatch.sources.warehouse import read_table
 def actor_spikes(
     transactions: DataFrame, orders: DataFrame, thresholds: Thresholds = Thresholds()
 ) -> DataFrame:
-    """The spikes of technicians, cards and customers, with the number of orders each spans."""
-    dated = keep_dates(transactions)
-
-    def spikes(kind: str, actor: str, order_days: DataFrame) -> DataFrame:
-        daily = pool_orders(order_days.where(F.col(actor).isNotNull()), actor)
-        return (
-            flag(score(daily, [actor]), thresholds)
-            .where(F.col("z_score") > 0)
-            .select(
-                F.lit(kind).alias("actor_kind"),
-                F.col(actor).cast("string").alias("actor"),
-                DAY,
-                COUNT,
-                "order_count",
-                "days_observed",
-                "z_score",
-            )
-        )
-
-    owners = orders.select(ORDER, "customer_id")
+    """The spikes of technicians, cards and customers, with the number of orders each spans.
+
+    One scan counts each order-day by technician, by card and as a whole. The whole counts are then
+    booked to the order's customer, and one window scores all three kinds of actor.
+    """
+    series, direct = ["actor_kind", "actor"], ["technician_id", "card_token"]
+    kind = (
+        F.when(F.grouping("technician_id") == 0, "technician")
+        .when(F.grouping("card_token") == 0, "card")
+        .otherwise("customer")
+    )
+    is_customer = F.col("actor_kind") == "customer"
+    groupings = [*([actor, *ORDER_DAY] for actor in direct), list(ORDER_DAY)]
+    cells = (
+        keep_dates(transactions)
+        .groupingSets(groupings, *direct, *ORDER_DAY)
+        .agg(kind.alias("actor_kind"), F.count("*").alias(COUNT))
+        .withColumn("actor", F.coalesce(F.col("technician_id").cast("string"), "card_token"))
+        .where(is_customer | F.col("actor").isNotNull())
+        # Other actors take odd lanes, which match no owner and spread a busy order over the tasks.
+        .withColumn("lane", F.when(is_customer, 0).otherwise(F.hash("actor").bitwiseOR(1)))
+    )
+    owners = orders.select(ORDER, "customer_id", F.explode(F.array(F.lit(0))).alias("lane"))
+    daily = (
+        cells.join(owners, [ORDER, "lane"], "left")
+        .withColumn("actor", F.coalesce("actor", F.col("customer_id").cast("string")))
+        .where(F.col("actor").isNotNull())
+        .groupBy(*series, DAY)
+        .agg(F.sum(COUNT).alias(COUNT), F.count(ORDER).alias("order_count"))
+    )
     return (
-        spikes("technician", "technician_id", count_daily(dated, ["technician_id", ORDER]))
-        .unionByName(spikes("card", "card_token", count_daily(dated, ["card_token", ORDER])))
-        .unionByName(spikes("customer", "customer_id", count_daily(dated).join(owners, ORDER)))
+        flag(score(daily, series), thresholds)
+        .where(F.col("z_score") > 0)
+        .select(*series, DAY, COUNT, "order_count", "days_observed", "z_score")
     )
 
 

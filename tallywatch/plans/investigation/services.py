@@ -4,13 +4,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywatch.columns import COUNT, DAY, ORDER, ORDER_DAY
-from tallywatch.functions.values import sum_or_zero
 from tallywatch.operators.detect import Thresholds, count_daily, flag, score
 from tallywatch.operators.scope import keep_attributed
-from tallywatch.operators.skew import balanced_join
+from tallywatch.operators.sequence import in_sequence
+from tallywatch.operators.skew import HotKeys, salted_join
 from tallywatch.sources.transactions import read_transactions
 from tallywatch.storage.folders import materialize
 
+_ANOMALY = (*ORDER_DAY, COUNT, "days_observed", "is_spike")
+
+
+def _most_missed(anomalies: DataFrame, totals: DataFrame) -> DataFrame:
+    """For each dip, its order's most billed services: one more than were billed on that day.
+
+    The service whose absence weighs most must be among them. An absent one never leads a spike.
+    """
+    ranked = in_sequence(
+        totals.withColumn("descending", -F.col("all_time")),
+        HotKeys.find(totals, [ORDER]),
+        ["descending", "service"],
+    )
+    places = F.explode(F.sequence(F.lit(1), F.col("services") + 1))
+    dips = anomalies.where(~F.col("is_spike")).withColumn("position", places)
+    return dips.join(ranked, [ORDER, "position"])
+
 
 def leading_services(transactions: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """For each anomaly, the service whose count moved furthest from its usual daily count.
@@ -18,23 +35,28 @@ def leading_services(transactions: DataFrame, thresholds: Thresholds = Threshold
     That is the largest rise for a spike and the largest fall for a dip, where a service may be
     missing altogether. Ties go to the first code, null first.
     """
-    cells = materialize(
-        count_daily(keep_attributed(transactions), [ORDER, "service_code"]), "services"
+    # Wrapped in a struct, a null code is a join key like any other.
+    coded = keep_attributed(transactions).withColumn("service", F.struct("service_code"))
+    cells = materialize(count_daily(coded, [ORDER, "service"]), "services")
+    daily = cells.groupBy(*ORDER_DAY).agg(F.sum(COUNT).alias(COUNT), F.count("*").alias("services"))
+    anomalies = materialize(
+        flag(score(daily), thresholds)
+        .withColumn("is_spike", F.col("z_score") > 0)
+        .select(*_ANOMALY, "services"),
+        "anomalies",
     )
-    daily = cells.groupBy(*ORDER_DAY).agg(F.sum(COUNT).alias(COUNT))
-    anomalies = flag(score(daily), thresholds).select(
-        *ORDER_DAY, COUNT, "days_observed", (F.col("z_score") > 0).alias("is_spike")
+    totals = materialize(
+        cells.groupBy(ORDER, "service").agg(F.sum(COUNT).alias("all_time")), "service-totals"
     )
-    history = cells.withColumnsRenamed({DAY: "billed_on", COUNT: "billed"})
+    billed = salted_join(
+        cells.withColumnRenamed(COUNT, "actual_count"),
+        anomalies,
+        HotKeys.from_counts(anomalies, ORDER_DAY, "services"),
+    ).join(totals, [ORDER, "service"])
     candidates = (
-        balanced_join(history, anomalies, [ORDER])
-        .groupBy(*anomalies.columns, "service_code")
-        .agg(
-            sum_or_zero(
-                F.when(F.col("billed_on") == F.col(DAY), F.col("billed"))
-            ).alias("actual_count"),
-            F.sum("billed").alias("all_time"),
-        )
+        billed.unionByName(_most_missed(anomalies, totals), allowMissingColumns=True)
+        .groupBy(*_ANOMALY, "service.service_code", "all_time")
+        .agg(F.coalesce(F.max("actual_count"), F.lit(0)).alias("actual_count"))
     )
     # The rise times the number of days is a whole number, so equal rises compare as equal.
     rise = F.col("actual_count") * F.col("days_observed") - F.col("all_time")

@@ -37,6 +37,7 @@ def test_detector_reads_two_columns_and_shuffles_only_counts(verbose_spark, samp
 @pytest.mark.parametrize(
     "name",
     [
+        "actor_anomalies",
         "annotate_daily",
         "anomaly_summary",
         "approx_report_preview",
