@@ -7,10 +7,15 @@ maximum-likelihood fit of a Poisson model.
 Given the date factors, each order's factor follows from its own days. So only the date factors,
 one per calendar day, are iterated: every pass sums the likelihood and its derivatives over all
 orders on the cluster, and takes one Newton step. Alternately rescaling orders and dates would reach
-the same fit, but in dozens or hundreds of passes instead of about five.
+the same fit, but in dozens or thousands of passes instead of about five.
+
+Two dates are coupled only if some order is active on both. The matrix of second derivatives is
+therefore kept as square tiles, of which the empty ones are never made.
 """
 
+from collections import defaultdict
 from dataclasses import dataclass
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -22,15 +27,18 @@ from pyspark.sql import functions as F
 from tallywatch.columns import COUNT, DAY, ORDER
 from tallywatch.operators.detect import gather_days
 from tallywatch.plans.detection.daily import read_order_days
+from tallywatch.shipping import ship_package
 from tallywatch.storage.folders import materialize
 
-# Newton steps need a matrix of dates by dates; longer calendars fall back on plain rescaling.
-MAX_NEWTON_DATES = 2000
-
+_TILE = 64
 _TOLERANCE = 1e-10
-_MAX_PASSES = 1000
+_MAX_PASSES = 200
 _MAX_LOG_STEP = 3.0
-_BLOCK_CELLS = 2_000_000
+# Keeps the equations solvable, although factors are fixed only up to a scale per set of dates.
+_RIDGE = 1e-11
+
+# The upper triangle of a symmetric matrix: for each row of tiles, its tiles by column.
+_Tiles = list[dict[int, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -39,71 +47,99 @@ class _Fit:
 
     loss: float
     fitted: np.ndarray
-    coupling: np.ndarray | None
+    coupling: _Tiles
 
 
-def _day_shares(dates: np.ndarray, factors: np.ndarray):
-    """A function that splits each order of an Arrow list of days in proportion to the date factors.
+def _day_shares(days: pa.ListArray, dates: np.ndarray, factors: np.ndarray) -> tuple:
+    """Split each order of an Arrow list of days in proportion to the date factors.
 
-    It returns each order's sum of factors and, per order-day, the order's position, the date's
-    position and the share. It is local so that it travels to the executors by value.
+    Returns each order's sum of factors and, per order-day, the order's position, the date's
+    position and the share.
     """
-
-    def split(days: pa.ListArray) -> tuple[np.ndarray, ...]:
-        order_index = np.repeat(np.arange(len(days)), days.value_lengths().to_numpy())
-        date_index = np.searchsorted(dates, days.flatten().cast(pa.int32()).to_numpy())
-        exposure = np.bincount(order_index, factors[date_index])
-        return exposure, order_index, date_index, factors[date_index] / exposure[order_index]
-
-    return split
+    order_index = np.repeat(np.arange(len(days)), days.value_lengths().to_numpy())
+    date_index = np.searchsorted(dates, days.flatten().cast(pa.int32()).to_numpy())
+    exposure = np.bincount(order_index, factors[date_index])
+    return exposure, order_index, date_index, factors[date_index] / exposure[order_index]
+
+
+def _products(order_index: np.ndarray, date_index: np.ndarray, values: np.ndarray):
+    """The tiles of A'A, where the sparse matrix A has a row per order and a column per date."""
+    strips = {}
+    for tile in np.unique(date_index // _TILE):
+        inside = date_index // _TILE == tile
+        orders, row = np.unique(order_index[inside], return_inverse=True)
+        strips[tile] = orders, np.zeros((len(orders), _TILE))
+        strips[tile][1][row, date_index[inside] % _TILE] = values[inside]
+    for row, column in combinations_with_replacement(strips, 2):
+        (orders, left), (others, right) = strips[row], strips[column]
+        _, here, there = np.intersect1d(orders, others, assume_unique=True, return_indices=True)
+        if len(here):
+            yield (row, column), (left[here].T @ right[there]).ravel()
 
 
 def _measure(
     orders: DataFrame, dates: np.ndarray, actual: np.ndarray, log_factors: np.ndarray
 ) -> _Fit:
     """Sum the negative log-likelihood, the expected count per date and the coupling of dates."""
-    size = len(dates)
-    split = _day_shares(dates, np.exp(log_factors))
-    coupled = size if size <= MAX_NEWTON_DATES else 0
-    block_rows = max(1, _BLOCK_CELLS // size)
+    margins = -1, -1
 
     def partial_sums(batches):
-        loss, fitted, coupling = 0.0, np.zeros(size), np.zeros((coupled, coupled))
-        for batch in batches:
-            for start in range(0, batch.num_rows, block_rows):
-                days, totals = batch.slice(start, block_rows).columns
-                totals = totals.to_numpy().astype(float)
-                exposure, order_index, date_index, shares = split(days)
-                loss += totals @ np.log(exposure)
-                fitted += np.bincount(date_index, totals[order_index] * shares, size)
-                if coupled:
-                    weighted = np.zeros((len(days), size))
-                    weighted[order_index, date_index] = np.sqrt(totals)[order_index] * shares
-                    coupling += weighted.T @ weighted
-        sums = np.column_stack([np.full(size, loss), fitted, *coupling])
-        yield pa.record_batch({"date": dates, "sums": list(sums)})
-
-    per_date = (
+        sums = defaultdict(float)
+        for days, totals in (batch.columns for batch in batches):
+            totals = totals.to_numpy().astype(float)
+            exposure, order_index, date_index, shares = _day_shares(days, dates, np.exp(log_factors))
+            fitted = np.bincount(date_index, totals[order_index] * shares, len(dates))
+            sums[margins] += np.append(totals @ np.log(exposure), fitted)
+            for place, tile in _products(order_index, date_index, totals[order_index] ** 0.5 * shares):
+                sums[place] += tile
+        for (row, column), values in sums.items():
+            yield pa.record_batch({"row": [row], "column": [column], "sums": [values]})
+
+    summed = (
         orders.select(DAY, "total")
-        .mapInArrow(partial_sums, "date int, sums array<double>")
-        .groupBy("date")
-        .agg(Summarizer.sum(array_to_vector("sums")).alias("sums"))
-        .collect()
+        .mapInArrow(partial_sums, "row bigint, column bigint, sums array<double>")
+        .groupBy("row", "column")
+        .agg(Summarizer.sum(array_to_vector("sums")))
     )
-    sums = np.array([row.sums.toArray() for row in sorted(per_date, key=lambda row: row.date)])
-    return _Fit(sums[0, 0] - actual @ log_factors, sums[:, 1], sums[:, 2:] if coupled else None)
+    sums = {(row, column): values.toArray() for row, column, values in summed.collect()}
+    loss, *fitted = sums.pop(margins)
+    coupling = [{} for _ in range(0, len(dates), _TILE)]
+    for (row, column), values in sums.items():
+        coupling[row][column] = values.reshape(_TILE, _TILE)
+    return _Fit(loss - actual @ log_factors, np.array(fitted), coupling)
+
+
+def _solve(matrix: _Tiles, values: np.ndarray) -> np.ndarray:
+    """Gaussian elimination by tiles, in place. ``values`` has one row for each row of tiles."""
+    for row, tiles in enumerate(matrix):
+        for below in sorted(tiles)[1:]:
+            factor = np.linalg.solve(tiles[row], tiles[below]).T
+            values[below] -= factor @ values[row]
+            for column in (column for column in tiles if column >= below):
+                matrix[below][column] = matrix[below].get(column, 0) - factor @ tiles[column]
+    for row, tiles in reversed(list(enumerate(matrix))):
+        known = sum(tiles[column] @ values[column] for column in sorted(tiles)[1:])
+        values[row] = np.linalg.solve(tiles[row], values[row] - known)
+    return values
 
 
 def _improvement(fit: _Fit, actual: np.ndarray) -> np.ndarray:
     """The change of log factors to try next."""
     rescaling = np.log(actual / fit.fitted)
-    if fit.coupling is None or np.abs(rescaling).max() > 1:
+    if not _TOLERANCE / 100 < np.abs(rescaling).max() <= 1:
         return rescaling
-    # Least squares, because the factors are only fixed up to a scale per connected set of dates.
-    scale = np.sqrt(fit.fitted)
-    curvature = np.eye(len(actual)) - fit.coupling / np.outer(scale, scale)
-    step = np.linalg.lstsq(curvature, (actual - fit.fitted) / scale, rcond=1e-11)[0] / scale
-    return step * _MAX_LOG_STEP / max(_MAX_LOG_STEP, np.abs(step).max())
+    padding = 0, -len(actual) % _TILE
+    scale = np.pad(np.sqrt(fit.fitted), padding, constant_values=1).reshape(-1, _TILE)
+    curvature = [
+        {column: -tile / np.outer(scale[row], scale[column]) for column, tile in tiles.items()}
+        for row, tiles in enumerate(fit.coupling)
+    ]
+    for row, tiles in enumerate(curvature):
+        tiles[row] += (1 + _RIDGE) * np.eye(_TILE)
+    slope = np.pad(actual - fit.fitted, padding).reshape(-1, _TILE) / scale
+    step = (_solve(curvature, slope) / scale).ravel()[: len(actual)]
+    # Only differences between the factors matter, and along a chain of dates they may add up.
+    return step * _MAX_LOG_STEP / np.abs(np.diff(step)).max(initial=_MAX_LOG_STEP)
 
 
 def _fit_date_factors(
@@ -114,8 +150,7 @@ def _fit_date_factors(
     step = _improvement(fit, actual)
     for _ in range(_MAX_PASSES):
         # The error left after a small Newton step is about the square of that step.
-        remaining = np.abs(step).max() ** (1 if fit.coupling is None else 2)
-        if remaining <= _TOLERANCE:
+        if np.abs(step).max() ** 2 <= _TOLERANCE:
             return np.exp(log_factors + step)
         trial = _measure(orders, dates, actual, log_factors + step)
         if trial.loss <= fit.loss + 1e-12 * actual.sum():
@@ -128,6 +163,7 @@ def _fit_date_factors(
 
 def expected_counts(daily: DataFrame, min_days: int = 10) -> DataFrame:
     """Every active day of the known orders with enough history, with its ``expected_count``."""
+    ship_package(daily.sparkSession)
     days = F.col("days")
     total = F.aggregate(days[COUNT], F.lit(0).cast("long"), lambda so_far, count: so_far + count)
     gathered = gather_days(daily.where(F.col(ORDER).isNotNull()), COUNT, min_days=min_days)
@@ -146,11 +182,10 @@ def expected_counts(daily: DataFrame, min_days: int = 10) -> DataFrame:
     )
     dates, actual, level = (column.to_numpy() for column in calendar.columns)
     factors = _fit_date_factors(orders, dates, actual, level) if len(dates) else np.empty(0)
-    split = _day_shares(dates, factors)
 
     def spread_totals(batches):
         for batch in batches:
-            _, order_index, _, shares = split(batch[DAY])
+            _, order_index, _, shares = _day_shares(batch[DAY], dates, factors)
             yield pa.record_batch(
                 {
                     ORDER: batch[ORDER].take(order_index),

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from tallywatch.columns import COUNT, DAY, ORDER
 from tallywatch.plans.detection.daily import read_order_days
 
+# Six active days per weekday are the least from which a weekly pattern can be told from noise.
+MIN_ACTIVE_DAYS = 42
+
 _STD_PER_MAD = 1.4826
 _IGNORED_FROM_Z = 4.685
 _LEAST_WEIGHT = 1e-6
@@ -21,16 +24,19 @@ def _weighted_mean(value: Column, window: WindowSpec) -> Column:
     return F.sum(F.col("weight") * value).over(window) / F.sum("weight").over(window)
 
 
-def _full_calendar(daily: DataFrame, min_days: int) -> DataFrame:
-    """Every date of the orders that are active on ``min_days`` days and on half of their dates."""
+def _calendar(daily: DataFrame, min_days: int, longest_gap: int) -> DataFrame:
+    """The active days of orders that have ``min_days`` of them, and the empty days between.
+
+    An order is dormant during a gap of more than ``longest_gap`` days. Such a gap adds no days, so
+    a stray date years from the others is only one more row.
+    """
     by_date = Window.partitionBy(ORDER).orderBy(DAY)
     whole = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    active = F.count("*").over(whole)
-    span = F.datediff(F.max(DAY).over(whole), F.min(DAY).over(whole)) + 1
-    until = F.coalesce(F.date_sub(F.lead(DAY).over(by_date), 1), DAY)
+    gap = F.datediff(F.lead(DAY).over(by_date), DAY) - 1
+    until = F.date_add(DAY, F.when(gap <= longest_gap, gap).otherwise(0))
     return (
-        daily.withColumns({"regular": (active >= min_days) & (2 * active >= span), "until": until})
-        .where("regular")
+        daily.withColumns({"active_days": F.count("*").over(whole), "until": until})
+        .where(F.col("active_days") >= min_days)
         .withColumn("date", F.explode(F.sequence(DAY, "until")))
         .select(
             ORDER,
@@ -42,16 +48,18 @@ def _full_calendar(daily: DataFrame, min_days: int) -> DataFrame:
 
 def decompose(
     daily: DataFrame,
-    min_days: int = 42,
+    min_days: int = MIN_ACTIVE_DAYS,
     trend_weeks: int = 3,
     pattern_weeks: int = 9,
     passes: int = 3,
 ) -> DataFrame:
     """Each date of long-running orders as ``trend + seasonal + remainder``, with ``remainder_z``.
 
-    The trend is smoothed over ``trend_weeks`` and each weekday's effect over ``pattern_weeks``.
-    The remainder is measured in the larger of two spreads: the order's own, from its median
-    absolute remainder, and the Poisson noise that a count of the expected size has anyway.
+    Every order with ``min_days`` active days is decomposed, however sparse. The trend is smoothed
+    over ``trend_weeks`` and each weekday's effect over ``pattern_weeks``. Empty days count as 0,
+    except in gaps longer than the latter smoother reaches to either side. The remainder is measured
+    in the largest of three spreads: the order's median absolute remainder on all days, that on its
+    active days, and the Poisson noise that a count of the expected size has anyway.
     """
     order = Window.partitionBy(ORDER)
     reach = 7 * trend_weeks // 2
@@ -62,13 +70,14 @@ def decompose(
         .rowsBetween(-(pattern_weeks // 2), pattern_weeks // 2)
     )
     count, trend, seasonal = F.col(COUNT), F.col("trend"), F.col("seasonal")
-    own_spread = _STD_PER_MAD * F.median(F.abs("remainder")).over(order)
+    sizes = F.abs("remainder"), F.when(count > 0, F.abs("remainder"))
+    own_spread = _STD_PER_MAD * F.greatest(*(F.median(size).over(order) for size in sizes))
     counting_noise = F.sqrt(F.greatest(trend + seasonal, F.lit(1.0)))
     closeness = F.greatest(1 - (F.col("remainder_z") / _IGNORED_FROM_Z) ** 2, F.lit(0.0))
 
     # Medians start the fit, since no weights are known yet that would keep spikes out of a mean.
     days = (
-        _full_calendar(daily, min_days)
+        _calendar(daily, min_days, longest_gap=7 * (pattern_weeks // 2))
         .withColumn("trend", F.percentile(count, 0.5).over(nearby_days))
         .withColumn("seasonal", F.percentile(count - trend, 0.5).over(same_weekdays))
     )
@@ -88,7 +97,11 @@ def decompose(
 
 
 def seasonal_trend_anomalies(
-    spark: SparkSession, data_dir: str, z_threshold: float = 4.0
+    spark: SparkSession, data_dir: str, z_threshold: float = 4.0, min_days: int = MIN_ACTIVE_DAYS
 ) -> DataFrame:
-    """Days of long-running orders that neither their trend nor their weekly pattern explains."""
-    return decompose(read_order_days(spark, data_dir)).where(F.abs("remainder_z") >= z_threshold)
+    """Days of long-running orders that neither their trend nor their weekly pattern explains.
+
+    An order is long-running if it has at least ``min_days`` active days.
+    """
+    days = decompose(read_order_days(spark, data_dir), min_days)
+    return days.where(F.abs("remainder_z") >= z_threshold)

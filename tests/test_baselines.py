@@ -3,13 +3,14 @@
 import numpy as np
 import pytest
 
+from tallywatch.columns import COUNTS_SCHEMA
 from tallywatch.plans.baselines import market
 from tallywatch.plans.baselines.calendars import on_full_calendar
 from tallywatch.plans.baselines.robust import against_median, clip_repeatedly
 from tallywatch.plans.baselines.seasonal import decompose, seasonal_trend_anomalies
 from tallywatch.plans.baselines.shifts import find_shifts
 from tallywatch.plans.detection.daily import read_order_days
-from tests.support import assert_same_rows, counts_frame, day, rows_of
+from tests.support import assert_same_rows, counts_frame, day, frame, rows_of
 
 
 def rescaled_counts(daily: list[tuple]) -> list[tuple]:
@@ -38,6 +39,13 @@ def test_market_anomalies_equal_plain_rescaling(harsh_spark, request, warehouse)
     )
 
 
+def assert_margins_match(expected_counts) -> None:
+    fitted = expected_counts.toPandas()
+    for margin in ("orderservice", "transaction_date"):
+        sums = fitted.groupby(margin)[["txn_count", "expected_count"]].sum()
+        np.testing.assert_allclose(sums["expected_count"], sums["txn_count"], rtol=1e-6)
+
+
 def test_market_fit_with_separate_periods_and_very_unequal_counts(spark):
     series = {
         1: [10**9] * 11 + [3 * 10**10],
@@ -46,16 +54,19 @@ def test_market_fit_with_separate_periods_and_very_unequal_counts(spark):
         4: [0] * 40 + [3] * 10,
         5: [0] * 45 + [1, 9] * 5,
     }
-    fitted = market.expected_counts(counts_frame(spark, series)).toPandas()
-    for margin in ("orderservice", "transaction_date"):
-        sums = fitted.groupby(margin)[["txn_count", "expected_count"]].sum()
-        np.testing.assert_allclose(sums["expected_count"], sums["txn_count"], rtol=1e-6)
+    assert_margins_match(market.expected_counts(counts_frame(spark, series)))
 
 
-def test_market_fit_on_a_calendar_too_long_for_newton_steps(spark, monkeypatch):
-    monkeypatch.setattr(market, "MAX_NEWTON_DATES", 5)
-    daily = counts_frame(spark, {1: [1, 2] * 6, 2: [0, 3] + [4] * 10, 3: [9] + [1] * 10})
-    assert_same_rows(market.expected_counts(daily), rescaled_counts(rows_of(daily)), tolerance=1e-8)
+def test_market_fit_settles_quickly_on_a_long_chain_of_short_orders(spark, monkeypatch):
+    rng, measure, passes = np.random.default_rng(0), market._measure, []
+    monkeypatch.setattr(market, "_measure", lambda *args: passes.append(1) or measure(*args))
+    rows = [
+        (order, day(10 * order + offset), int(rng.integers(1, 30)))
+        for order in range(250)
+        for offset in range(20)
+    ]
+    assert_margins_match(market.expected_counts(frame(spark, COUNTS_SCHEMA, rows)))
+    assert len(passes) <= 10
 
 
 def test_decomposition_finds_planted_days_and_nothing_else(spark):
@@ -69,7 +80,7 @@ def test_decomposition_finds_planted_days_and_nothing_else(spark):
     series = {None: counts.tolist(), 2: [5] * 41, 3: [1, 0, 0] * 50, 4: [5] * 60}
 
     parts = decompose(counts_frame(spark, series)).toPandas().sort_values("transaction_date")
-    assert set(parts["orderservice"].dropna()) == {4}
+    assert set(parts["orderservice"].dropna()) == {3, 4}
     assert np.allclose(parts[parts["orderservice"] == 4]["remainder_z"], 0)
     parts = parts[parts["orderservice"].isna()]
     np.testing.assert_allclose(
@@ -80,6 +91,17 @@ def test_decomposition_finds_planted_days_and_nothing_else(spark):
     assert np.abs(parts["seasonal"] - pattern).mean() < 6
 
 
+def test_spikes_are_found_in_sparse_orders_and_beside_a_stray_date(spark):
+    series = {1: [5, 0, 0] * 50, 2: [20] + [0] * 364 + [20] * 181, 3: ([3] + [0] * 39) * 45}
+    planted = {1: 60, 2: 400, 3: 800}
+    for order, offset in planted.items():
+        series[order][offset] *= 100
+    parts = decompose(counts_frame(spark, series))
+    flagged = parts.where("abs(remainder_z) >= 4").select("orderservice", "transaction_date")
+    assert_same_rows(flagged, [(order, day(offset)) for order, offset in planted.items()])
+    assert_same_rows(parts.groupBy("orderservice").count(), [(1, 148), (2, 182), (3, 45)])
+
+
 def test_decomposition_of_awkward_orders_is_finite(harsh_spark, awkward_dir):
     flagged = seasonal_trend_anomalies(harsh_spark, awkward_dir).toPandas()
     assert len(flagged) and np.isfinite(
