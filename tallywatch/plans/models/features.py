@@ -21,7 +21,8 @@ TRAITS = (
 )
 
 
-def _row_traits() -> dict[str, Column]:
+def row_traits() -> dict[str, Column]:
+    """Each of ``TRAITS`` for a single transaction."""
     channel, method = clean_label("channel"), clean_label("payment_method")
     amount, hour = F.col("amount"), F.hour(TIME)
     flags = {
@@ -69,7 +70,7 @@ def describe_days(transactions: DataFrame) -> DataFrame:
             F.log1p(
                 F.coalesce(F.try_divide(seconds, F.count("*") - 1), F.lit(86_400))
             ).alias("log_gap"),
-            *[_steady(F.avg(value)).alias(name) for name, value in _row_traits().items()],
+            *[_steady(F.avg(value)).alias(name) for name, value in row_traits().items()],
         )
     )
 

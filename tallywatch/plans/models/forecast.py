@@ -1,60 +1,92 @@
 """Forecast each workshop's daily volume as a recent level times a weekday pattern."""
 
+import math
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallywatch.columns import COUNT, DAY, ORDER
-from tallywatch.functions.values import share, sum_or_zero
-from tallywatch.operators.scope import keep_dates
+from tallywatch.functions.values import share
 from tallywatch.plans.detection.daily import read_order_days
 from tallywatch.sources.warehouse import read_table
 from tallywatch.storage.folders import materialize
 
 FORECAST_FROM = date(2024, 6, 17)
+LEVEL_HALF_LIFE = 7.0
+PATTERN_HALF_LIFE = 182.0
 
-# Older days carry next to no weight, and a stray early date would add years of empty ones.
-_HISTORY_WEEKS = 26
-# A date whose total is off its weekday's median by more than this factor is a holiday or a sale.
-_ORDINARY_RANGE = 1.5
+# A longer run of dates without any transaction is a hole in the records, not a run of zeros.
+_LONGEST_LULL = 28
+# A date whose total is off what its surroundings suggest by this factor counts half: it is likely
+# a holiday or a sale.
+_ODD_FACTOR = 1.3
 # A workshop's own weekday pattern outweighs the common one from this many expected transactions.
 _PATTERN_PRIOR = 100.0
 # A Poisson count's median, which minimises the absolute error, lies about this far below its mean.
 _MEDIAN_OFFSET = 1 / 3
 
 
-def _ordinary_dates(history: DataFrame, last_day: date, half_life_days: float) -> DataFrame:
-    """The dates to learn from, with their weekday's ``usual`` total and a recency ``weight``."""
-    calendar = history.agg(F.min(DAY).alias("first")).select(
-        F.explode(F.sequence("first", F.lit(last_day))).alias(DAY)
-    )
-    usual = F.col("usual")
+def _weighted_dates(history: DataFrame, last_day: date) -> DataFrame:
+    """Each date's ``total``, its ``age`` in days, and the ``trust`` that it deserves, up to 1.
+
+    A total is compared with the same weekdays around it, and that ratio with those of the days
+    next to it. One odd day thus loses trust, while a step that has lasted a few days keeps it. The
+    windows hold one row per calendar date.
+    """
+    by_age, age, end = Window.orderBy("age"), F.col("age"), F.lit(last_day)
+    # Each date brings the empty dates after it. Those at the very end are zeros in any case.
+    newer = F.lag(age, default=-1).over(by_age)
+    is_lull = (age - newer - 1 <= _LONGEST_LULL) | (newer < 0)
+    empty = F.when(is_lull, F.least(age - newer - 1, F.lit(_LONGEST_LULL))).otherwise(0)
+    ages = F.array_append(F.slice(F.sequence(newer + 1, newer + _LONGEST_LULL), 1, empty), age)
+
+    total = F.col("total") + 1
+    same_weekdays = Window.partitionBy("weekday").orderBy("age").rangeBetween(-28, 28)
+    oddness = F.log(F.col("ratio") / F.percentile("ratio", 0.5).over(by_age.rangeBetween(-4, 4)))
     return (
-        history.unionByName(calendar, allowMissingColumns=True)
-        .groupBy(DAY, F.weekday(DAY).alias("weekday"))
-        .agg(sum_or_zero(COUNT).alias("total"))
-        .withColumn("usual", F.median("total").over(Window.partitionBy("weekday")))
-        .where(F.col("total").between(usual / _ORDINARY_RANGE, usual * _ORDINARY_RANGE))
-        .withColumn("weight", F.pow(0.5, F.datediff(F.lit(last_day), DAY) / half_life_days))
+        history.groupBy(F.datediff(end, DAY).alias("age"))
+        .agg(F.sum(COUNT).alias("total"))
+        .select(age.alias("active"), "total", ages.alias("ages"))
+        .withColumn("age", F.explode("ages"))
+        .withColumn("total", F.when(age == F.col("active"), F.col("total")).otherwise(0))
+        .withColumn(DAY, F.date_sub(end, age))
+        .withColumn("weekday", F.weekday(DAY))
+        .withColumn("ratio", total / F.percentile(total, 0.5).over(same_weekdays))
+        .withColumn("trust", 1 / (1 + (oddness / math.log(_ODD_FACTOR)) ** 4))
+        .select(DAY, "weekday", "age", "total", "trust")
     )
 
 
 def learn_weekday_volumes(
-    history: DataFrame, last_day: date, half_life_days: float = 7.0
+    history: DataFrame,
+    last_day: date,
+    level_half_life: float = LEVEL_HALF_LIFE,
+    pattern_half_life: float = PATTERN_HALF_LIFE,
 ) -> DataFrame:
-    """Each workshop's ``forecast_count`` per weekday, from its daily counts up to ``last_day``."""
-    recent = keep_dates(history, start=last_day - timedelta(weeks=_HISTORY_WEEKS, days=-1))
-    dates = _ordinary_dates(recent, last_day, half_life_days)
+    """Each workshop's ``forecast_count`` per weekday, from all its daily counts up to ``last_day``.
+
+    A day's weight halves every ``level_half_life`` days for the level, and every
+    ``pattern_half_life`` days for the weekday pattern.
+    """
+    for_level, for_pattern = (
+        F.col("trust") * F.pow(0.5, F.col("age") / half_life)
+        for half_life in (level_half_life, pattern_half_life)
+    )
+    dates = materialize(_weighted_dates(history, last_day), "dates")
+    exposure = F.sum(F.col("total") * for_pattern)
     common = dates.groupBy("weekday").agg(
-        F.max("usual").alias("usual"),
-        F.sum("usual").alias("exposure"),
-        F.sum("weight").alias("weight"),
+        share(exposure, F.sum(for_pattern)).alias("usual"),
+        exposure.alias("exposure"),
+        F.sum(for_level).alias("weight"),
     )
     own = (
-        recent.join(dates, DAY)
+        history.join(dates, DAY)
         .groupBy("workshop_id", "weekday")
-        .agg(F.sum(COUNT).alias("seen"), F.sum(F.col(COUNT) * F.col("weight")).alias("weighted"))
+        .agg(
+            F.sum(F.col(COUNT) * for_pattern).alias("seen"),
+            F.sum(F.col(COUNT) * for_level).alias("weighted"),
+        )
     )
     week = (
         history.select("workshop_id")
@@ -79,9 +111,12 @@ def learn_weekday_volumes(
 
 
 def forecast_volumes(
-    daily: DataFrame, orders: DataFrame, first_day: date, days: int = 14
+    daily: DataFrame, orders: DataFrame, first_day: date, days: int = 14, **half_lives: float
 ) -> DataFrame:
-    """Each workshop's ``days`` from ``first_day``, beside a forecast learnt on earlier days."""
+    """Each workshop's ``days`` from ``first_day``, beside a forecast learnt on earlier days.
+
+    Further keywords go to :func:`learn_weekday_volumes`.
+    """
     volumes = materialize(
         daily.join(orders.select(ORDER, "workshop_id").dropna(), ORDER)
         .groupBy("workshop_id", DAY)
@@ -89,7 +124,7 @@ def forecast_volumes(
         "workshop-days",
     )
     model = learn_weekday_volumes(
-        volumes.where(F.col(DAY) < first_day), first_day - timedelta(days=1)
+        volumes.where(F.col(DAY) < first_day), first_day - timedelta(days=1), **half_lives
     )
     horizon = F.sequence(F.lit(first_day), F.lit(first_day + timedelta(days=days - 1)))
     return (

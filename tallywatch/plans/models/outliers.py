@@ -1,28 +1,36 @@
 """Rank order-days by how unusual they are in several respects at once, without any labels.
 
-A day is described by its shifts from its own order's usual day. Normal days are modelled by the
-mean and covariance of those shifts, and a day's score is its Mahalanobis distance. The model is
-fitted again without the farthest days, so that outliers do not widen the idea of normal.
+A day is described by its shifts from what its order's other days lead one to expect. The fewer of
+those there are, the more the days of all orders stand in for them, so a one-day order is judged
+too. Normal days are modelled by the mean and covariance of the shifts, and a day's score is its
+Mahalanobis distance. The model is fitted again without the farthest days, so that outliers do not
+widen the idea of normal.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallywatch.columns import COUNT, ORDER_DAY
+from tallywatch.columns import COUNT, ORDER, ORDER_DAY
+from tallywatch.functions.values import clean_label
+from tallywatch.operators.scope import keep_attributed
 from tallywatch.operators.sequence import in_sequence
 from tallywatch.operators.skew import HotKeys
-from tallywatch.plans.models.features import TRAITS, describe_days
+from tallywatch.plans.models.features import row_traits
 from tallywatch.sources.transactions import read_transactions
 from tallywatch.storage.folders import materialize
 
-ASPECTS = ("volume", *TRAITS)
+_TRAITS = ("log_amount", "round_amounts", "refunds", "at_night")
+_MIXES = {"channel_mix": "channel", "payment_mix": "payment_method"}
+ASPECTS = ("volume", *_TRAITS, *_MIXES)
 
-# More rows make a shift in a day's mix more telling, up to this many; beyond that, days differ from
-# each other by more than their sampling noise.
-_FULL_EVIDENCE_ROWS = 25
+FULL_EVIDENCE_ROWS = 25
+COMMON_LABELS = 8
+
+# Labels that are not common share this many parts of a mix, by their hash.
+_RARE_PARTS = 4
 # Added to each variance, so that a constant aspect leaves the covariance invertible.
 _RIDGE = 1e-6
 # Part of the first fit is kept, or an aspect that varies on outlying days only would lose all its
@@ -30,10 +38,85 @@ _RIDGE = 1e-6
 _UNTRIMMED_SHARE = 0.1
 
 
-def _shifts(days: DataFrame) -> DataFrame:
-    evidence = F.sqrt(F.least(COUNT, F.lit(_FULL_EVIDENCE_ROWS)))
-    mix = [(F.col(f"{trait}_shift") * evidence).alias(trait) for trait in TRAITS]
-    return days.select(*ORDER_DAY, COUNT, F.col("count_shift").alias("volume"), *mix)
+def _mix_parts(rows: DataFrame, common_labels: int) -> dict[str, list[Column]]:
+    """For each mix, conditions that divide the rows by the labels that the data turns out to hold."""
+    labelled = F.create_map(*(part for mix, name in _MIXES.items() for part in (F.lit(mix), name)))
+    rank = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("count"), "label"))
+    commonest = (
+        rows.groupBy(*_MIXES.values())
+        .count()
+        .select(F.explode(labelled), "count")
+        .groupBy("key", clean_label("value").alias("label"))
+        .agg(F.sum("count").alias("count"))
+        .withColumn("rank", rank)
+        .where(F.col("rank") <= common_labels + 1)
+        .collect()
+    )
+    parts = {}
+    for mix, name in _MIXES.items():
+        label = clean_label(name)
+        found = [row.label for row in sorted(commonest, key=lambda row: row.rank) if row.key == mix]
+        parts[mix] = [label == value for value in found[:common_labels]]
+        if len(found) > common_labels:
+            part = F.when(~label.isin(found[:common_labels]), F.pmod(F.hash(label), _RARE_PARTS))
+            parts[mix] += [part.eqNullSafe(number) for number in range(_RARE_PARTS)]
+    return parts
+
+
+def _departures(days: DataFrame, measures: list[str]) -> dict[str, Column]:
+    """How far each measure lies from what the order's other days, and all days, predict.
+
+    The overall mean counts for as many days as the measure varies more within orders than between
+    them. A departure is scaled down by the uncertainty of a prediction that rests on few days.
+    """
+    size = F.col("order_days")
+    summaries = [
+        F.struct(
+            F.avg(name),
+            F.var_pop(name),
+            F.try_divide(F.sum((F.col(name) - F.col(f"{name}_sum") / size) ** 2), F.sum(1 - 1 / size)),
+        )
+        for name in measures
+    ]
+    departures = {}
+    for name, summary in zip(measures, days.select(summaries).first()):
+        # Rounding removes the last digits, which depend on the order of the rows.
+        mean, variance, within = (round(value or 0.0, 9) for value in summary)
+        prior_days = (within + _RIDGE) / max(variance - within, (within + _RIDGE) / 20)
+        known = size - 1 + prior_days
+        expected = (F.col(f"{name}_sum") - F.col(name) + prior_days * mean) / known
+        departures[name] = (F.col(name) - expected) / F.sqrt(1 + 1 / F.greatest(known, F.lit(0.25)))
+    return departures
+
+
+def _shifts(transactions: DataFrame, full_evidence_rows: int, common_labels: int) -> DataFrame:
+    rows = keep_attributed(transactions)
+    parts = _mix_parts(rows, common_labels)
+    values = {trait: row_traits()[trait] for trait in _TRAITS} | {
+        f"{mix}_{number}": holds.cast("double")
+        for mix in _MIXES
+        for number, holds in enumerate(parts[mix])
+    }
+    count = F.count("*")
+    means = (F.round(F.coalesce(F.avg(v), F.lit(0.0)), 6).alias(name) for name, v in values.items())
+    measures, order = ["volume", *values], Window.partitionBy(ORDER)
+    days = materialize(
+        rows.groupBy(*ORDER_DAY)
+        .agg(count.alias(COUNT), F.log(count).alias("volume"), *means)
+        .withColumn("order_days", count.over(order))
+        .withColumns({f"{name}_sum": F.sum(name).over(order) for name in measures}),
+        "days",
+    )
+    departures = _departures(days, measures)
+    for mix in _MIXES:
+        squares = (departures[f"{mix}_{number}"] ** 2 for number in range(len(parts[mix])))
+        departures[mix] = F.sqrt(sum(squares, F.lit(0.0)))
+    evidence = F.sqrt(F.least(COUNT, F.lit(full_evidence_rows)))
+    shifts = (
+        F.round(departures[aspect] * (1 if aspect == "volume" else evidence), 6).alias(aspect)
+        for aspect in ASPECTS
+    )
+    return days.select(*ORDER_DAY, COUNT, *shifts)
 
 
 @dataclass(frozen=True)
@@ -80,9 +163,20 @@ class NormalDays:
         return F.greatest(*sizes)["aspect"]
 
 
-def rank_outliers(days: DataFrame, refit_within: float = 6.0) -> DataFrame:
-    """Every described day with ``outlier_rank`` (from 1), ``outlier_score`` and ``main_aspect``."""
-    shifts = materialize(_shifts(days), "shifts")
+def rank_outliers(
+    transactions: DataFrame,
+    refit_within: float = 6.0,
+    full_evidence_rows: int = FULL_EVIDENCE_ROWS,
+    common_labels: int = COMMON_LABELS,
+) -> DataFrame:
+    """Every order-day with ``outlier_rank`` (from 1), ``outlier_score`` and ``main_aspect``.
+
+    More rows make a shift in a day's amounts, timing or mix more telling, up to
+    ``full_evidence_rows``; beyond that, days differ by more than their sampling noise. In a mix,
+    each of the ``common_labels`` most frequent labels has a share of its own, and any others are
+    spread over four more.
+    """
+    shifts = materialize(_shifts(transactions, full_evidence_rows, common_labels), "shifts")
     rough = NormalDays.fit(shifts)
     trimmed = NormalDays.fit(shifts.where(rough.distance() <= refit_within))
     blended = trimmed.covariance + _UNTRIMMED_SHARE * (rough.covariance - trimmed.covariance)
@@ -101,6 +195,8 @@ def rank_outliers(days: DataFrame, refit_within: float = 6.0) -> DataFrame:
     return ranked.select(F.col("position").alias("outlier_rank"), *scored.columns)
 
 
-def multivariate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def multivariate_outliers(
+    spark: SparkSession, data_dir: str, full_evidence_rows: int = FULL_EVIDENCE_ROWS
+) -> DataFrame:
     """All order-days, ranked by how unusual their volume, amounts, timing and mix are together."""
-    return rank_outliers(describe_days(read_transactions(spark, data_dir)))
+    return rank_outliers(read_transactions(spark, data_dir), full_evidence_rows=full_evidence_rows)

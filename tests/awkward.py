@@ -33,7 +33,9 @@ SCHEMAS = {
         opened_at timestamp_ntz, closed_at timestamp_ntz""",
     "customer_segments": """
         version_id bigint, customer_id bigint, segment string, valid_from timestamp_ntz""",
-    "case_reviews": "review_id bigint, orderservice bigint, case_date date, verdict string",
+    "case_reviews": """
+        review_id bigint, orderservice bigint, case_date date, verdict string,
+        reviewed_at timestamp_ntz""",
     "watchlists": "list_name string, orderservice bigint",
     "workshops": "workshop_id bigint, district string, time_zone string",
     "report_requests": """
@@ -268,6 +270,7 @@ def awkward_tables(seed: int) -> dict[str, list]:
                 row["orderservice"],
                 row["transaction_timestamp"].date() + timedelta(days=rng.choice([0, 0, 0, 500])),
                 rng.choice([None, "unclear", "Fraud", "fraud", "legitimate", "legitimate"]),
+                row["ingested_at"] + timedelta(days=400 * (review_id % 2)),
             )
             for review_id, row in enumerate(rng.choices(dated, k=150))
         ],

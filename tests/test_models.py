@@ -9,7 +9,7 @@ import pytest
 from tallywatch import as_transactions
 from tallywatch.plans.models.clusters import activity_profiles, cluster_profiles, order_clusters
 from tallywatch.plans.models.features import describe_days
-from tallywatch.plans.models.forecast import volume_forecast
+from tallywatch.plans.models.forecast import forecast_volumes, volume_forecast
 from tallywatch.plans.models.fraud import SCORED_FROM, fraud_day_classifier, score_fraud
 from tallywatch.plans.models.outliers import multivariate_outliers, rank_outliers
 from tallywatch.plans.models.prices import expected_amounts
@@ -64,7 +64,7 @@ def test_fraud_scores_ignore_later_verdicts_and_come_from_the_stored_model(
 
 
 def test_fraud_score_is_constant_without_both_verdicts(spark, awkward, tmp_path):
-    all_fraud = [(*case[:3], "fraud") for case in awkward["case_reviews"]]
+    all_fraud = [(*case[:3], "fraud", case[4]) for case in awkward["case_reviews"]]
     data_dir = write_warehouse(tmp_path, awkward | {"case_reviews": all_fraud})
     assert {
         row[-1] for row in rows_of(fraud_day_classifier(spark, data_dir, str(tmp_path)))
@@ -147,6 +147,18 @@ def test_forecast_ignores_the_weeks_it_forecasts(spark, awkward, awkward_dir, tm
     assert_same_rows(volume_forecast(spark, tripled).drop("txn_count"), forecasts)
 
 
+def test_forecast_reads_all_history_follows_a_step_and_discounts_one_odd_day(spark):
+    def forecast(counts: list[int]) -> list[float]:
+        orders = frame(spark, "orderservice bigint, workshop_id bigint", [(1, 1)])
+        week = forecast_volumes(counts_frame(spark, {1: counts}), orders, day(len(counts)), days=7)
+        return [row[-1] for row in sorted(rows_of(week))]
+
+    once_busy_on_mondays = forecast([400, *[100] * 6] * 20 + [100] * 7 * 32)
+    assert once_busy_on_mondays[0] > 1.3 * once_busy_on_mondays[1]
+    assert forecast([100] * 343 + [300] * 21) == pytest.approx([300] * 7, rel=0.1)
+    assert forecast([100] * 361 + [500, 100, 100]) == pytest.approx([100] * 7, rel=0.01)
+
+
 def test_clusters_are_tight_and_orders_lie_nearest_their_own(spark, sample_dir):
     sql = """
         SELECT orderservice, avg(n), stddev_pop(n) / avg(n), count(*) / (max(day) - min(day) + 1),
@@ -196,11 +208,31 @@ def test_planted_outliers_rank_first_with_their_aspect(spark):
         for _ in range(rng.integers(4, 9))
     ]
     transactions = as_transactions(frame(spark, SCHEMAS["service_transactions"], rows))
-    first = sorted(rows_of(rank_outliers(describe_days(transactions))))[:3]
+    first = sorted(rows_of(rank_outliers(transactions)))[:3]
     found = {(order, date, aspect) for _, order, date, _, _, aspect in first}
     assert found == {(1, day(5), "log_amount"), (2, day(9), "at_night"), (3, day(2), "refunds")}
 
 
+def test_a_one_day_order_and_a_switch_of_labels_rank_in_the_top_hundredth(spark):
+    rng = np.random.default_rng(0)
+    habits = [("field", "invoice"), ("dealer", "voucher"), ("kiosk", "barter")]
+
+    def rows_on(order, time, count, labels, amount=None):
+        row = {"orderservice": order, "transaction_timestamp": time}
+        row |= dict(zip(("channel", "payment_method"), labels))
+        return [row | {"amount": Decimal(amount or int(rng.integers(41, 50)))} for _ in range(count)]
+
+    rows = rows_on(99, noon(3) - timedelta(hours=9), 2000, habits[0], 90_000)
+    for order in range(13):
+        for offset in range(30):
+            labels = habits[1] if (order, offset) == (0, 7) else habits[order % 3]
+            rows += rows_on(order, noon(offset), rng.integers(4, 9), labels)
+    transactions = as_transactions(frame(spark, SCHEMAS["service_transactions"], rows))
+    first = sorted(rows_of(rank_outliers(transactions, common_labels=2)))[:3]
+    assert first[0][1:3] == (99, day(3))
+    assert (0, day(7)) in {row[1:3] for row in first}
+
+
 def test_outlier_ranking_is_complete_and_agrees_with_analysts(harsh_spark, sample_dir):
     ranked = multivariate_outliers(harsh_spark, sample_dir).toPandas().sort_values("outlier_rank")
     assert ranked["outlier_rank"].tolist() == list(range(1, len(ranked) + 1))
