@@ -1,14 +1,18 @@
 """Fold a batch into a stored table while reading back only the part that the batch touches."""
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.columns import DAY
+from tallywatch.columns import COUNT, DAY, ORDER, ORDER_DAY
 from tallywatch.storage.folders import cached
 from tallywatch.storage.tables import AppendTable, KeyedTable, Narrow
 
+# So many orders are still worth naming one by one in a scan's filter.
+_LISTED_ORDERS = 1000
+
 
 def on_days_of(touched: DataFrame, margin: int = 0) -> Narrow:
     """Keep the stored rows that lie within ``margin`` days of a row of ``touched``.
@@ -27,9 +31,40 @@ def _match_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: st
     return rows.join(renamed, [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys], how)
 
 
-def with_keys_of(touched: DataFrame, keys: Sequence[str]) -> Narrow:
-    """Keep the stored rows whose keys occur in ``touched``; null matches null."""
-    return lambda stored: _match_keys(stored, touched.select(*keys).distinct(), keys, "left_semi")
+def with_orders_of(touched: DataFrame) -> Narrow:
+    """Keep the stored rows whose order occurs in ``touched``; null matches null.
+
+    A few orders are written into the filter, so that Parquet statistics let the scan skip what
+    holds only others. Many are matched by a join.
+    """
+    orders = touched.select(ORDER).distinct()
+    few = cache(lambda: [order for (order,) in orders.take(_LISTED_ORDERS + 1)])
+
+    def narrow(stored: DataFrame) -> DataFrame:
+        if len(few()) > _LISTED_ORDERS:
+            return _match_keys(stored, orders, [ORDER], "left_semi")
+        listed = F.col(ORDER).isin([order for order in few() if order is not None])
+        return stored.where(listed | (F.col(ORDER).isNull() & F.lit(None in few())))
+
+    return narrow
+
+
+def extend_series(series: KeyedTable, index: KeyedTable, batch: int, daily: DataFrame) -> DataFrame:
+    """Add a batch's daily counts, and return all days of the orders that it touches.
+
+    A batch stores the whole series of those orders. The caller then notes that batch as their
+    ``last_load`` in ``index``, which has one row per order. So the next batch opens only the
+    folders in which its own orders last were, and the days of dormant orders are never read.
+    """
+    if series.has(batch) or series.is_new():
+        series.write(batch, daily)
+        return series.written_by(batch)
+    with cached(daily):
+        touched = with_orders_of(daily)
+        loads = index.read(batch, touched).select("last_load").distinct().collect()
+        both = series.read(batch, touched, [load for (load,) in loads]).unionByName(daily)
+        series.write(batch, both.groupBy(*ORDER_DAY).agg(F.sum(COUNT).alias(COUNT)))
+    return series.written_by(batch)
 
 
 def _stored_for(table: AppendTable, batch: int, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -38,10 +73,6 @@ def _stored_for(table: AppendTable, batch: int, rows: DataFrame, keys: Sequence[
     return table.read(batch, lambda stored: _match_keys(same_days(stored), rows, keys, "left_semi"))
 
 
-def _write_by_day(table: AppendTable, batch: int, rows: DataFrame) -> None:
-    table.write(batch, rows.sortWithinPartitions(DAY))
-
-
 def accumulate(
     table: KeyedTable,
     batch: int,
@@ -50,12 +81,12 @@ def accumulate(
 ) -> None:
     """Merge one row per key into a table keyed by day, each value by its aggregate function."""
     if table.has(batch) or table.is_new():
-        _write_by_day(table, batch, increments)
+        table.write(batch, increments)
         return
     with cached(increments):
         both = _stored_for(table, batch, increments, table.keys).unionByName(increments)
         merged = [merge(name).alias(name) for name, merge in merges.items()]
-        _write_by_day(table, batch, both.groupBy(table.keys).agg(*merged))
+        table.write(batch, both.groupBy(table.keys).agg(*merged))
 
 
 def append_unseen(table: AppendTable, batch: int, rows: DataFrame) -> DataFrame:
@@ -63,9 +94,9 @@ def append_unseen(table: AppendTable, batch: int, rows: DataFrame) -> DataFrame:
     columns = table.schema.names
     arrivals = rows.select(columns).distinct()
     if table.has(batch) or table.is_new():
-        _write_by_day(table, batch, arrivals)
+        table.write(batch, arrivals)
     else:
         with cached(arrivals):
             seen = _stored_for(table, batch, arrivals, columns)
-            _write_by_day(table, batch, _match_keys(arrivals, seen, columns, "left_anti"))
+            table.write(batch, _match_keys(arrivals, seen, columns, "left_anti"))
     return table.written_by(batch)

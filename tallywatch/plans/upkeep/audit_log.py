@@ -1,7 +1,7 @@
 """A lasting record of every anomaly that any scheduled run has raised."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallywatch.columns import COUNT, DAY, ORDER, ORDER_DAY
 from tallywatch.operators.detect import count_daily, flag, score
 from tallywatch.operators.scope import keep_dates
+from tallywatch.plans.upkeep.arrivals import arrival_marks, arrived_after
 from tallywatch.sources.transactions import read_transactions
 from tallywatch.storage.folders import cached, new_folder
 from tallywatch.storage.tables import KeyedTable
@@ -58,16 +59,18 @@ class AuditLog:
         self.entries.write(run, changed)
 
 
-def replay_runs(log: AuditLog, transactions: DataFrame, run_dates: Sequence[date]) -> None:
-    """Record one run per date, each on the rows ingested before it, and a last run on all rows.
+def record_runs(log: AuditLog, transactions: DataFrame, marks: Sequence[datetime]) -> None:
+    """Record the runs that the log lacks: one per mark, on the rows ingested up to it.
 
-    The transactions are counted once, by the first run that sees them.
+    The transactions are counted once, by the first of those runs that sees them.
     """
-    arrived = F.col("ingested_at").cast("date")
-    first_seen = sum(((arrived >= run_date).cast("int") for run_date in run_dates), F.lit(1))
-    dated = keep_dates(transactions).withColumn("first_seen", first_seen)
+    first_run = log.entries.next_batch()
+    if first_run > len(marks):
+        return
+    later = (arrived_after(mark).cast("int") for mark in marks[first_run - 1 :])
+    dated = keep_dates(transactions).withColumn("first_seen", sum(later, F.lit(first_run)))
     with cached(count_daily(dated, [ORDER, "first_seen"]).repartition(ORDER)) as counts:
-        for run in range(1, len(run_dates) + 2):
+        for run in range(first_run, len(marks) + 1):
             seen = counts.where(F.col("first_seen") <= run)
             log.record(run, flag(score(seen.groupBy(*ORDER_DAY).agg(F.sum(COUNT).alias(COUNT)))))
 
@@ -78,7 +81,11 @@ def anomaly_audit_log(
     output_dir: str | None = None,
     run_dates: Sequence[date] = RUN_DATES,
 ) -> DataFrame:
-    """The audit log after three monthly runs and a final one, cleared anomalies included."""
-    log = AuditLog(spark, output_dir or new_folder(spark, "audit"))
-    replay_runs(log, read_transactions(spark, data_dir), run_dates)
+    """The audit log after three monthly runs and a final one, cleared anomalies included.
+
+    Run again on the same ``output_dir``, the job records a further run if rows have arrived.
+    """
+    folder = output_dir or new_folder(spark, "audit")
+    log, transactions = AuditLog(spark, folder), read_transactions(spark, data_dir)
+    record_runs(log, transactions, arrival_marks(transactions, folder, run_dates))
     return log.entries.read()

@@ -7,10 +7,11 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywatch.columns import ANOMALY_SCHEMA, COUNT, COUNTS_SCHEMA, ORDER, ORDER_DAY
+from tallywatch.columns import ANOMALY_SCHEMA, COUNTS_SCHEMA, ORDER, ORDER_DAY
 from tallywatch.operators.detect import Thresholds, count_daily, describe_orders, flag, score
-from tallywatch.operators.incremental import accumulate, with_keys_of
+from tallywatch.operators.incremental import extend_series, with_orders_of
 from tallywatch.operators.scope import keep_dates
+from tallywatch.plans.upkeep.arrivals import arrival_marks, arrived_after
 from tallywatch.sources.transactions import read_transactions
 from tallywatch.storage.folders import cached, new_folder
 from tallywatch.storage.tables import KeyedTable
@@ -28,9 +29,9 @@ class OrderLedger:
 
     def __init__(self, spark: SparkSession, folder: str, thresholds: Thresholds = Thresholds()):
         self.thresholds = thresholds
-        self.counts = KeyedTable(spark, f"{folder}/daily_counts", COUNTS_SCHEMA, ORDER_DAY)
-        self.anomalies = KeyedTable(spark, f"{folder}/anomalies", ANOMALY_SCHEMA, ORDER_DAY)
-        self.baselines = KeyedTable(spark, f"{folder}/baselines", _BASELINE_SCHEMA, [ORDER])
+        self.counts = KeyedTable(spark, f"{folder}/daily_counts", COUNTS_SCHEMA, ORDER_DAY, ORDER)
+        self.anomalies = KeyedTable(spark, f"{folder}/anomalies", ANOMALY_SCHEMA, ORDER_DAY, ORDER)
+        self.baselines = KeyedTable(spark, f"{folder}/baselines", _BASELINE_SCHEMA, [ORDER], ORDER)
 
     def merge(self, load: int, transactions: DataFrame) -> None:
         """Add a numbered load, late rows included, and score the orders that it touches again.
@@ -46,10 +47,9 @@ class OrderLedger:
                 f"Load {started} is unfinished and must be merged again before load {load}."
             )
 
-        accumulate(self.counts, load, count_daily(keep_dates(transactions)), {COUNT: F.sum})
-        touched = with_keys_of(self.counts.written_by(load), [ORDER])
-        # One shuffle by order serves both to pick each day's latest count and to score the days.
-        history = self.counts.read(narrow=lambda stored: touched(stored).repartition(ORDER))
+        daily = count_daily(keep_dates(transactions))
+        history = extend_series(self.counts, self.baselines, load, daily)
+        touched = with_orders_of(history)
         with cached(score(history)) as scored:
             self.anomalies.replace(
                 load, self.anomalies.read(load, touched), flag(scored, self.thresholds)
@@ -60,25 +60,20 @@ class OrderLedger:
             self.baselines.write(load, baselines.withColumn("last_load", F.lit(load)))
 
 
-def split_by_arrival(transactions: DataFrame, cutoffs: Sequence[date]) -> list[DataFrame]:
-    """The rows ingested before the first cutoff, between each two, and from the last one on."""
-    arrived = F.col("ingested_at").cast("date")
-    loads = []
-    for start, end in pairwise([None, *cutoffs, None]):
-        load = transactions if start is None else transactions.where(arrived >= start)
-        loads.append(load if end is None else load.where(arrived < end))
-    return loads
-
-
 def incremental_refresh(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     cutoffs: Sequence[date] = LOAD_CUTOFFS,
 ) -> DataFrame:
-    """Merge the fact table into a ledger, load by load, and return the stored baselines."""
-    ledger = OrderLedger(spark, output_dir or new_folder(spark, "ledger"))
-    loads = split_by_arrival(read_transactions(spark, data_dir), cutoffs)
-    for number, load in enumerate(loads, start=1):
-        ledger.merge(number, load)
+    """Merge the fact table into a ledger, load by load, and return the stored baselines.
+
+    Loads are divided at the ``cutoffs`` by ``ingested_at``. Run again on the same ``output_dir``,
+    the job merges what has arrived since as a further load.
+    """
+    folder = output_dir or new_folder(spark, "ledger")
+    ledger, transactions = OrderLedger(spark, folder), read_transactions(spark, data_dir)
+    marks = arrival_marks(transactions, folder, cutoffs)
+    for number, (start, end) in enumerate(pairwise([None, *marks]), start=1):
+        ledger.merge(number, transactions.where(arrived_after(start) & ~arrived_after(end)))
     return ledger.baselines.read()

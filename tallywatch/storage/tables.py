@@ -7,12 +7,15 @@ written twice, and nothing is overwritten or deleted. A table has one writer at
 
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallywatch.columns import DAY
 from tallywatch.storage.folders import child_names, exists, no_rows
 
 Narrow = Callable[[DataFrame], DataFrame]
@@ -27,10 +30,10 @@ class NumberedWrites:
         self.kind = kind
         self._successful: set[str] = set()
 
-    def finished(self) -> dict[int, str]:
-        """The folders whose write succeeded, by number."""
+    def finished(self, listing: Sequence[str] | None = None) -> dict[int, str]:
+        """The folders whose write succeeded, by number. A caller may have listed them already."""
         folders = {}
-        for name in child_names(self.spark, self.path):
+        for name in child_names(self.spark, self.path) if listing is None else listing:
             match, folder = re.fullmatch(rf"{self.kind}-(\d+)-\w+", name), f"{self.path}/{name}"
             if match and (folder in self._successful or exists(self.spark, f"{folder}/_SUCCESS")):
                 self._successful.add(folder)
@@ -72,37 +75,55 @@ class AppendTable:
     """A table to which every batch adds rows.
 
     Every ``merge_every`` batches are written once more as one folder, which readers then take in
-    their place, so that a long-running job does not pile up small files.
+    their place, and so on in tiers for those merged folders. A reader thus opens a number of
+    folders that is logarithmic in the number of batches. Files are sorted by ``sort_by``, if the
+    table has that column, so that Parquet statistics let filters on it skip most of them.
     """
 
-    merge_every = 100
+    merge_every = 20
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, sort_by: str = DAY):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
+        self.sort_by = sort_by
         self._stored_schema = f"{schema}, _withdrawn boolean, _batch bigint"
         self._batches = NumberedWrites(spark, path, "batch")
-        self._merged = NumberedWrites(spark, path, "merged")
+        self._tiers = {0: self._batches}
 
     def has(self, batch: int) -> bool:
         """Whether that batch has been written completely."""
-        return batch in self._batches.finished() or batch <= self._merged_until()
+        batches, *merged = self._finished_tiers()
+        return batch in batches or any(batch <= last for tier in merged for last in tier)
 
     def last_batch(self) -> int | None:
         """The number of the latest finished batch."""
         return max(self._batches.finished(), default=None)
 
+    def next_batch(self) -> int:
+        """The number for the next batch of a table whose batches are not numbered from outside."""
+        return (self.last_batch() or 0) + 1
+
     def is_new(self) -> bool:
         """Whether no batch has been written yet."""
         return self.last_batch() is None
 
-    def read(self, before: int | None = None, narrow: Narrow | None = None) -> DataFrame:
+    def read(
+        self,
+        before: int | None = None,
+        narrow: Narrow | None = None,
+        written_in: Collection[int] | None = None,
+    ) -> DataFrame:
         """The table's rows, or its rows as they were before a batch.
 
-        ``narrow`` restricts the stored rows before anything is shuffled.
+        ``narrow`` restricts the stored rows before anything is shuffled. A caller that knows the
+        batches which last wrote those rows can name them, and only their folders are opened.
         """
-        folders = self._folders(before)
+        current = self._current_folders(before)
+        lasts = sorted(current)
+        if written_in is not None:
+            lasts = sorted({lasts[bisect_left(lasts, batch)] for batch in written_in})
+        folders = [current[last][1] for last in lasts]
         stored = _scan(self.spark, folders, self._stored_schema)
         if narrow and folders:
             stored = narrow(stored)
@@ -132,32 +153,42 @@ class AppendTable:
         return stored
 
     def _commit(self, batch: int, stored: DataFrame) -> None:
-        finished, merged_until = self._batches.finished(), self._merged_until()
-        if batch in finished or batch <= merged_until:
+        if self.has(batch):
             return
-        latest = max(finished, default=-1)
-        if batch < latest:
+        latest = self.last_batch()
+        if latest is not None and batch < latest:
             raise ValueError(f"Batch {batch} is older than batch {latest} of {self.path}.")
-        loose = [folder for number, folder in finished.items() if number > merged_until]
-        if len(loose) >= self.merge_every:
+        for tier in count():
+            loose = [folder for at, folder in self._current_folders().values() if at == tier]
+            if len(loose) < self.merge_every:
+                break
             merged = self._latest_versions(_scan(self.spark, loose, self._stored_schema))
-            self._merged.save(latest, self._as_stored(merged, latest, withdrawn="_withdrawn"))
-        self._batches.save(batch, stored)
-
-    def _merged_until(self) -> int:
-        return max(self._merged.finished(), default=-1)
-
-    def _folders(self, before: int | None) -> list[str]:
-        """The merged folders and the batches that follow them."""
-        limit = float("inf") if before is None else before
-        merged = {
-            number: path for number, path in self._merged.finished().items() if number < limit
-        }
-        start = max(merged, default=-1)
-        loose = [
-            path for number, path in self._batches.finished().items() if start < number < limit
-        ]
-        return [*merged.values(), *loose]
+            self._save(tier + 1, latest, self._as_stored(merged, latest, withdrawn="_withdrawn"))
+        self._save(0, batch, stored)
+
+    def _save(self, tier: int, number: int, stored: DataFrame) -> None:
+        if self.sort_by in self.schema.names:
+            stored = stored.sortWithinPartitions(self.sort_by)
+        self._tier(tier).save(number, stored)
+
+    def _tier(self, tier: int) -> NumberedWrites:
+        kind = "merged" if tier == 1 else f"merged{tier}"
+        return self._tiers.setdefault(tier, NumberedWrites(self.spark, self.path, kind))
+
+    def _finished_tiers(self) -> list[dict[int, str]]:
+        """The finished folders of each tier, from the batches up, by the last batch in them."""
+        names = child_names(self.spark, self.path)
+        found = (re.match(r"merged(\d*)-", name) for name in names)
+        top = max((int(match[1] or 1) for match in found if match), default=0)
+        return [self._tier(tier).finished(names) for tier in range(top + 1)]
+
+    def _current_folders(self, before: int | None = None) -> dict[int, tuple[int, str]]:
+        """Tier and path of the fewest folders that hold every batch, by the last batch in them."""
+        current, limit = {}, float("inf") if before is None else before
+        for tier, folders in reversed(list(enumerate(self._finished_tiers()))):
+            start = max(current, default=-1)
+            current |= {last: (tier, path) for last, path in folders.items() if start < last < limit}
+        return current
 
 
 class KeyedTable(AppendTable):
@@ -168,8 +199,10 @@ class KeyedTable(AppendTable):
     condition on the keys does.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
-        super().__init__(spark, path, schema)
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], sort_by: str = DAY
+    ):
+        super().__init__(spark, path, schema, sort_by)
         self.keys = list(keys)
         self.values = [name for name in self.schema.names if name not in self.keys]
 

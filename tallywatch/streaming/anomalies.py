@@ -15,6 +15,7 @@ from tallywatch.sources.transactions import FACT_TABLE, as_transactions, read_tr
 from tallywatch.sources.warehouse import Warehouse
 from tallywatch.storage.folders import new_folder
 from tallywatch.storage.tables import AppendTable, KeyedTable
+from tallywatch.streaming.inbox import ROWS_PER_BATCH
 from tallywatch.streaming.runner import StreamJob, transaction_schema
 
 WATCH_FROM = date(2024, 5, 1)
@@ -27,6 +28,7 @@ class LiveAnomalies(StreamJob):
     """The detector's result, kept current: a batch can add, update and withdraw flags."""
 
     schema = transaction_schema()
+    first_table = "daily_counts"
 
     def __init__(self, spark: SparkSession, folder: str, thresholds: Thresholds = Thresholds()):
         super().__init__(spark, folder)
@@ -43,6 +45,7 @@ class BaselineAlerts(StreamJob):
     """One alert per order-day, written in the batch in which its count reaches the limit."""
 
     schema = transaction_schema()
+    first_table = "daily_counts"
 
     def __init__(self, spark: SparkSession, folder: str, watch_from: date):
         super().__init__(spark, folder)
@@ -99,17 +102,24 @@ class BaselineAlerts(StreamJob):
 
 
 def stream_anomalies(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rows_per_batch: int = ROWS_PER_BATCH,
 ) -> DataFrame:
     """Stream the fact table into a live anomaly table, and return the flags left at the end."""
     job = LiveAnomalies(spark, output_dir or new_folder(spark, "live-anomalies"))
-    return job.replay(Warehouse(spark, data_dir), FACT_TABLE)
+    return job.catch_up(Warehouse(spark, data_dir), FACT_TABLE, rows_per_batch)
 
 
 def stream_baseline_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, watch_from: date = WATCH_FROM
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    watch_from: date = WATCH_FROM,
+    rows_per_batch: int = ROWS_PER_BATCH,
 ) -> DataFrame:
     """Freeze the baselines, stream the fact table, and return the alerts with final counts."""
     job = BaselineAlerts(spark, output_dir or new_folder(spark, "live-alerts"), watch_from)
     job.freeze(read_transactions(spark, data_dir))
-    return job.replay(Warehouse(spark, data_dir), FACT_TABLE)
+    return job.catch_up(Warehouse(spark, data_dir), FACT_TABLE, rows_per_batch)

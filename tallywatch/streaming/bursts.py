@@ -1,5 +1,8 @@
 """Rapid runs of transactions on one order."""
 
+import math
+from itertools import groupby
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,14 +14,21 @@ from tallywatch.sources.transactions import FACT_TABLE, as_transactions
 from tallywatch.sources.warehouse import Warehouse
 from tallywatch.storage.folders import cached, new_folder
 from tallywatch.storage.tables import KeyedTable
+from tallywatch.streaming.inbox import ROWS_PER_BATCH
 from tallywatch.streaming.runner import StreamJob, transaction_schema
 
 START, END = "burst_start", "burst_end"
 
 _RUN_SCHEMA = (
     f"{ORDER} bigint, {START} timestamp_ntz, {END} timestamp_ntz, {COUNT} bigint, "
-    f"total_amount {MONEY_TOTAL}"
+    f"total_amount {MONEY_TOTAL}, first_day date, last_day date"
 )
+# Spark skips Parquet data by conditions on dates, but not by those on times without a zone.
+_DAYS = {"first_day": START, "last_day": END}
+
+
+def _with_days(runs: DataFrame) -> DataFrame:
+    return runs.withColumns({day: F.col(time).cast("date") for day, time in _DAYS.items()})
 
 
 def run_fragments(transactions: DataFrame, gap_minutes: int) -> DataFrame:
@@ -66,45 +76,60 @@ class LiveBursts(StreamJob):
     """
 
     schema = transaction_schema("amount")
+    first_table = "runs"
 
     def __init__(self, spark: SparkSession, folder: str, gap_minutes: int = 10, min_rows: int = 6):
         super().__init__(spark, folder)
         self.gap_minutes = gap_minutes
         self.min_rows = min_rows
-        self.runs = KeyedTable(spark, f"{folder}/runs", _RUN_SCHEMA, [ORDER, START])
+        self.runs = KeyedTable(spark, f"{folder}/runs", _RUN_SCHEMA, [ORDER, START], START)
 
     def process(self, rows: DataFrame, batch: int) -> None:
         with cached(run_fragments(as_transactions(rows), self.gap_minutes)) as fragments:
             nearby = self._within_reach(fragments, batch)
-            self.runs.replace(
-                batch, nearby, join_runs(nearby.unionByName(fragments), self.gap_minutes)
-            )
+            joined = join_runs(nearby.drop(*_DAYS).unionByName(fragments), self.gap_minutes)
+            self.runs.replace(batch, nearby, _with_days(joined))
 
     def _within_reach(self, fragments: DataFrame, batch: int) -> DataFrame:
-        """The stored runs that end late enough to meet one of their order's new fragments.
+        """The stored runs of the batch's orders that overlap a day near one of its fragments.
 
-        A run's end only ever moves forward, so this never hides a run's latest version alone.
+        The days, which the calendar bounds, are written into the scan's filter. A late row thus
+        costs the runs around its own day, not all runs since. A run's end only ever moves forward,
+        so this never hides a run's latest version alone.
         """
-        reach = (
-            fragments.groupBy(ORDER)
-            .agg(add_minutes(F.min(START), -self.gap_minutes).alias("reach"))
+        margin = math.ceil(self.gap_minutes / (24 * 60))
+        spans = _with_days(fragments).select(*map(F.unix_date, _DAYS)).distinct()
+        days = {day for a, b in spans.collect() for day in range(a - margin, b + margin + 1)}
+        overlaps = ["false"]
+        for _, stretch in groupby(enumerate(sorted(days)), lambda pair: pair[1] - pair[0]):
+            consecutive = [day for _, day in stretch]
+            overlaps.append(
+                f"last_day >= date_from_unix_date({consecutive[0]}) "
+                f"AND first_day <= date_from_unix_date({consecutive[-1]})"
+            )
+        reach = fragments.groupBy(ORDER).agg(
+            add_minutes(F.min(START), -self.gap_minutes).alias("earliest"),
+            add_minutes(F.max(END), self.gap_minutes).alias("latest"),
         )
-        first_day = reach.agg(F.unix_date(F.min("reach").cast("date"))).first()[0]
 
         def narrow(stored: DataFrame) -> DataFrame:
-            recent = stored.where(
-                F.col(END).cast("date") >= F.date_from_unix_date(F.lit(first_day))
-            )
-            return recent.join(reach, ORDER).where(F.col(END) >= F.col("reach"))
+            near = stored.where(" OR ".join(overlaps)).join(reach, ORDER)
+            return near.where((F.col(END) >= F.col("earliest")) & (F.col(START) <= F.col("latest")))
 
         return self.runs.read(batch, narrow)
 
     def result(self) -> DataFrame:
         # A run's count only ever grows, so short runs can be left out before versions are compared.
-        return self.runs.read(narrow=lambda stored: stored.where(F.col(COUNT) >= self.min_rows))
+        bursts = self.runs.read(narrow=lambda stored: stored.where(F.col(COUNT) >= self.min_rows))
+        return bursts.drop(*_DAYS)
 
 
-def stream_bursts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_bursts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rows_per_batch: int = ROWS_PER_BATCH,
+) -> DataFrame:
     """Stream the fact table and return every run of six or more rows at most ten minutes apart."""
     job = LiveBursts(spark, output_dir or new_folder(spark, "live-bursts"))
-    return job.replay(Warehouse(spark, data_dir), FACT_TABLE)
+    return job.catch_up(Warehouse(spark, data_dir), FACT_TABLE, rows_per_batch)

@@ -19,6 +19,7 @@ from tallywatch.sources.transactions import FACT_TABLE, as_transactions
 from tallywatch.sources.warehouse import Warehouse
 from tallywatch.storage.folders import cached, new_folder
 from tallywatch.storage.tables import AppendTable, KeyedTable
+from tallywatch.streaming.inbox import ROWS_PER_BATCH
 from tallywatch.streaming.runner import StreamJob, transaction_schema
 
 
@@ -26,6 +27,7 @@ class LiveDailyCounts(StreamJob):
     """Count, amount and latest arrival per order-day. A batch writes only the days it changes."""
 
     schema = transaction_schema("amount", "ingested_at")
+    first_table = "daily_counts"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -53,6 +55,7 @@ class LiveFeedCounts(StreamJob):
     """Distinct transactions per order-day from terminal messages; bad ones are quarantined."""
 
     schema = FEED_SCHEMA
+    first_table = "quarantine"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -75,16 +78,22 @@ class LiveFeedCounts(StreamJob):
 
 
 def stream_daily_counts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rows_per_batch: int = ROWS_PER_BATCH,
 ) -> DataFrame:
     """Stream the fact table into a live table of daily counts and amounts, and return it."""
     job = LiveDailyCounts(spark, output_dir or new_folder(spark, "live-counts"))
-    return job.replay(Warehouse(spark, data_dir), FACT_TABLE)
+    return job.catch_up(Warehouse(spark, data_dir), FACT_TABLE, rows_per_batch)
 
 
 def stream_feed_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rows_per_batch: int = ROWS_PER_BATCH,
 ) -> DataFrame:
     """Stream the terminal messages into daily counts in which a resent transaction counts once."""
     job = LiveFeedCounts(spark, output_dir or new_folder(spark, "live-feed"))
-    return job.replay(Warehouse(spark, data_dir), FEED_TABLE)
+    return job.catch_up(Warehouse(spark, data_dir), FEED_TABLE, rows_per_batch)

@@ -14,6 +14,7 @@ from tallywatch.sources.transactions import FACT_TABLE, as_transactions
 from tallywatch.sources.warehouse import Warehouse
 from tallywatch.storage.folders import new_folder
 from tallywatch.storage.tables import AppendTable
+from tallywatch.streaming.inbox import ROWS_PER_BATCH
 from tallywatch.streaming.runner import StreamJob, transaction_schema
 
 _ENTRY_SCHEMA = (
@@ -60,6 +61,7 @@ class QuickRefunds(StreamJob):
     """
 
     schema = transaction_schema("transaction_id", "refund_of", "amount")
+    first_table = "entries"
 
     def __init__(self, spark: SparkSession, folder: str, hours: int = 24):
         super().__init__(spark, folder)
@@ -87,8 +89,11 @@ class QuickRefunds(StreamJob):
 
 
 def stream_quick_refunds(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rows_per_batch: int = ROWS_PER_BATCH,
 ) -> DataFrame:
     """Stream the fact table and return the charges that were refunded within a day."""
     job = QuickRefunds(spark, output_dir or new_folder(spark, "live-refunds"))
-    return job.replay(Warehouse(spark, data_dir), FACT_TABLE)
+    return job.catch_up(Warehouse(spark, data_dir), FACT_TABLE, rows_per_batch)

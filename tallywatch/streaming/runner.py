@@ -1,16 +1,15 @@
 """What all streaming jobs share: a file source with a declared schema, and exactly-once batches."""
 
-import math
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from tallywatch.columns import MONEY, ORDER, TIME
-from tallywatch.sources.transactions import require_columns
 from tallywatch.sources.warehouse import Warehouse
+from tallywatch.storage.folders import exists
 from tallywatch.storage.tables import NumberedWrites
+from tallywatch.streaming.inbox import ROWS_PER_BATCH, Inbox
 
 _TRANSACTION_TYPES = {
     "transaction_id": "bigint",
@@ -36,6 +35,8 @@ class StreamJob(ABC):
     """
 
     schema: str
+    # The name of the table that each batch writes first.
+    first_table: str
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -53,6 +54,7 @@ class StreamJob(ABC):
         self, source_dir: str, files_per_batch: int = 1000, every: str | None = None
     ) -> StreamingQuery:
         """Follow a folder at an interval such as ``"5 minutes"``, or else until it is caught up."""
+        self._require_checkpoint()
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.spark.readStream.schema(self.schema)
@@ -64,25 +66,29 @@ class StreamJob(ABC):
             .start()
         )
 
-    def replay(self, warehouse: Warehouse, table_name: str, batches: int = 3) -> DataFrame:
-        """Stream a table that no longer changes in about that many batches, and return the result.
+    def catch_up(
+        self, warehouse: Warehouse, table_name: str, rows_per_batch: int = ROWS_PER_BATCH
+    ) -> DataFrame:
+        """Stream the files of a stored table that are new to this job, and return the result.
 
-        A file is the smallest unit of a batch, so a table with too few files is copied into more.
+        They go in several batches of at most ``rows_per_batch`` rows, however few or large they are.
         """
-        table, source_dir = warehouse.table(table_name), warehouse.path(table_name)
-        declared = StructType.fromDDL(self.schema)
-        require_columns(table, table_name, declared.names)
-        file_count = len(table.inputFiles())
-        if file_count < max(batches, 2):
-            copies = NumberedWrites(self.spark, f"{self.folder}/inbox", "copy")
-            if not copies.finished():
-                rows_per_file = max(1, math.ceil(table.count() / batches))
-                copies.save(1, table.select(declared.names), maxRecordsPerFile=rows_per_file)
-            source_dir = copies.finished()[1]
-            file_count = len(self.spark.read.schema(declared).parquet(source_dir).inputFiles())
-        stream = self.start(source_dir, max(1, math.ceil(file_count / batches)))
-        try:
-            stream.awaitTermination()
-        finally:
-            stream.stop()
+        self._require_checkpoint()
+        inbox = Inbox(self.spark, f"{self.folder}/inbox", self.schema, rows_per_batch)
+        inbox.take_new_files(warehouse.table(table_name), table_name)
+        if source := inbox.source():
+            stream = self.start(*source)
+            try:
+                stream.awaitTermination()
+            finally:
+                stream.stop()
         return self.result()
+
+    def _require_checkpoint(self) -> None:
+        """Without it Spark would number batches from 0 again, and the tables would skip them."""
+        stored = NumberedWrites(self.spark, f"{self.folder}/{self.first_table}", "batch").finished()
+        if stored and not exists(self.spark, f"{self.folder}/checkpoint/offsets/{max(stored)}"):
+            raise ValueError(
+                f"The checkpoint in {self.folder} does not know the stored batch {max(stored)}. "
+                "Restore it, or start afresh in a new folder."
+            )

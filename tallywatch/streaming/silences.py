@@ -1,35 +1,34 @@
 """Established orders that stop sending rows, which a detector of active days cannot see."""
 
-from datetime import date
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallywatch.columns import DAY, ORDER
-from tallywatch.functions.times import date_literal
-from tallywatch.operators.incremental import append_unseen, with_keys_of
+from tallywatch.columns import COUNTS_SCHEMA, DAY, ORDER, ORDER_DAY
+from tallywatch.operators.detect import count_daily
+from tallywatch.operators.incremental import extend_series, with_orders_of
 from tallywatch.operators.scope import keep_dates
 from tallywatch.sources.transactions import FACT_TABLE, as_transactions
 from tallywatch.sources.warehouse import Warehouse
 from tallywatch.storage.folders import new_folder
-from tallywatch.storage.tables import AppendTable, KeyedTable
+from tallywatch.storage.tables import KeyedTable
+from tallywatch.streaming.inbox import ROWS_PER_BATCH
 from tallywatch.streaming.runner import StreamJob, transaction_schema
 
 _KEYS = [ORDER, "last_active"]
-_DAY_SCHEMA = f"{ORDER} bigint, {DAY} date"
+_ORDER_SCHEMA = f"{ORDER} bigint, last_load bigint, last_active date"
 _GAP_SCHEMA = f"{ORDER} bigint, last_active date, resumed_on date"
-_SILENCE_SCHEMA = f"{_GAP_SCHEMA}, silent_days int"
 
 
 class Silences(StreamJob):
     """Stretches of ``min_silent_days`` without a row, after ``min_active_days`` days with rows.
 
-    Time is the latest day seen in any row. ``gaps`` holds each established order's long gaps and
-    its open end, and changes only when that order sends rows. ``silences`` follows from the gaps,
-    and is also brought up to date for quiet orders whenever time moves on.
+    Time is the latest day seen in any row. The table ``silences`` holds each established order's
+    long gaps and its open end, and changes only when that order sends rows. How long an open end
+    has lasted is worked out on reading, so a quiet order costs a batch nothing.
     """
 
     schema = transaction_schema()
+    first_table = "daily_counts"
 
     def __init__(
         self,
@@ -43,29 +42,21 @@ class Silences(StreamJob):
         self.closings = orders.select(ORDER, F.col("closed_at").cast("date").alias("closed_on"))
         self.min_silent_days = min_silent_days
         self.min_active_days = min_active_days
-        self.active_days = AppendTable(spark, f"{folder}/active_days", _DAY_SCHEMA)
-        self.gaps = KeyedTable(spark, f"{folder}/gaps", _GAP_SCHEMA, _KEYS)
-        self.silences = KeyedTable(spark, f"{folder}/silences", _SILENCE_SCHEMA, _KEYS)
+        self.counts = KeyedTable(spark, f"{folder}/daily_counts", COUNTS_SCHEMA, ORDER_DAY, ORDER)
+        self.orders = KeyedTable(spark, f"{folder}/orders", _ORDER_SCHEMA, [ORDER], ORDER)
+        self.silences = KeyedTable(spark, f"{folder}/silences", _GAP_SCHEMA, _KEYS, ORDER)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        new_days = append_unseen(self.active_days, batch, keep_dates(as_transactions(rows)))
-        touched = with_keys_of(new_days, [ORDER])
-        gaps = self._gaps(self.active_days.read(narrow=touched))
-        self.gaps.replace(batch, self.gaps.read(batch, touched), gaps)
-
-        today, before_batch = self._latest_days(new_days, batch)
-        scope = touched if today == before_batch else None
-        current = self._silences(self.gaps.read(narrow=scope), today)
-        self.silences.replace(batch, self.silences.read(batch, scope), current)
+        daily = count_daily(keep_dates(as_transactions(rows)))
+        history = extend_series(self.counts, self.orders, batch, daily)
+        ends = history.groupBy(ORDER).agg(F.max(DAY).alias("last_active"))
+        self.orders.write(batch, ends.withColumn("last_load", F.lit(batch)))
+        stored = self.silences.read(batch, with_orders_of(history))
+        self.silences.replace(batch, stored, self._gaps(history))
 
     def result(self) -> DataFrame:
-        return self.silences.read()
-
-    def _latest_days(self, new_days: DataFrame, batch: int) -> tuple[date | None, date | None]:
-        """The latest day seen with this batch, and without it."""
-        earlier = self.active_days.read(before=batch).withColumn("earlier_day", F.col(DAY))
-        days = new_days.unionByName(earlier, allowMissingColumns=True)
-        return tuple(days.agg(F.max(DAY), F.max("earlier_day")).first())
+        orders = self.orders.read(before=self.silences.next_batch())
+        return self._silences(self.silences.read(), orders.agg(F.max("last_active")).scalar())
 
     def _gaps(self, active_days: DataFrame) -> DataFrame:
         by_date = Window.partitionBy(ORDER).orderBy(DAY)
@@ -81,20 +72,27 @@ class Silences(StreamJob):
             .where(F.col("established") & (F.col("resumed_on").isNull() | is_long))
         )
 
-    def _silences(self, gaps: DataFrame, today: date | None) -> DataFrame:
+    def _silences(self, gaps: DataFrame, today: Column) -> DataFrame:
         """An order that was closed by the time its gap became a silence is quiet for a reason."""
-        last_silent = F.coalesce(F.date_sub("resumed_on", 1), date_literal(today))
+        last_silent = F.coalesce(F.date_sub("resumed_on", 1), today)
         closed_in_time = F.col("closed_on") <= F.date_add("last_active", self.min_silent_days)
         return (
             gaps.withColumn("silent_days", F.datediff(last_silent, "last_active"))
             .where(F.col("silent_days") >= self.min_silent_days)
             .join(self.closings, ORDER, "left")
             .where(~closed_in_time.eqNullSafe(True))
+            .drop("closed_on")
         )
 
 
-def stream_silences(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_silences(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rows_per_batch: int = ROWS_PER_BATCH,
+) -> DataFrame:
     """Stream the fact table and return the week-long silences of established, still open orders."""
     warehouse = Warehouse(spark, data_dir)
     folder = output_dir or new_folder(spark, "live-silences")
-    return Silences(spark, folder, warehouse.table("service_orders")).replay(warehouse, FACT_TABLE)
+    job = Silences(spark, folder, warehouse.table("service_orders"))
+    return job.catch_up(warehouse, FACT_TABLE, rows_per_batch)

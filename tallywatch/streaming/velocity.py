@@ -11,6 +11,7 @@ from tallywatch.sources.transactions import FACT_TABLE, as_transactions
 from tallywatch.sources.warehouse import Warehouse
 from tallywatch.storage.folders import new_folder
 from tallywatch.storage.tables import AppendTable, KeyedTable
+from tallywatch.streaming.inbox import ROWS_PER_BATCH
 from tallywatch.streaming.runner import StreamJob, transaction_schema
 
 WINDOW_MINUTES = 60
@@ -64,6 +65,7 @@ class CardVelocity(StreamJob):
     """The hour-long windows in which a card was used ``min_uses`` times; repeats count once."""
 
     schema = transaction_schema("transaction_id", "card_token")
+    first_table = "uses"
 
     def __init__(self, spark: SparkSession, folder: str, min_uses: int = 5):
         super().__init__(spark, folder)
@@ -85,8 +87,11 @@ class CardVelocity(StreamJob):
 
 
 def stream_card_velocity(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rows_per_batch: int = ROWS_PER_BATCH,
 ) -> DataFrame:
     """Stream the fact table and return the hours in which a card was used five times or more."""
     job = CardVelocity(spark, output_dir or new_folder(spark, "live-velocity"))
-    return job.replay(Warehouse(spark, data_dir), FACT_TABLE)
+    return job.catch_up(Warehouse(spark, data_dir), FACT_TABLE, rows_per_batch)

@@ -1,6 +1,8 @@
 """Helpers for building small tables and comparing results."""
 
 import math
+import uuid
+from collections.abc import Callable
 from datetime import date, datetime, time, timedelta
 from pathlib import Path
 
@@ -82,6 +84,21 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def rows_scanned_by(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the tasks of an action read from files and caches."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "measured")
+    try:
+        action()
+    finally:
+        context._jsc.clearJobGroup()
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, metrics = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    return sum(metrics.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def query(data_dir: str, sql: str) -> pa.Table:
     """Run SQL in DuckDB over the Parquet tables of a folder."""
     with duckdb.connect() as connection:

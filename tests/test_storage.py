@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tallywatch.storage.folders import materialize, shared_folder
+from tallywatch.storage.folders import Scratch, exists, materialize, shared_folder
 from tallywatch.storage.tables import AppendTable, EditionTable, KeyedTable
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -64,7 +64,9 @@ def test_merging_batches_keeps_the_content(spark, tmp_path):
         )
     assert_same_rows(table.read(), [(-1, "kept"), (9, "4"), (4, "brief")])
     assert_same_rows(table.read(before=3), [(-1, "kept"), (9, "2"), (2, "brief")])
-    assert len({file.split("/")[-2] for file in table.read().inputFiles()}) == 3
+    kinds = {file.split("/")[-2].split("-")[0] for file in table.read().inputFiles()}
+    assert kinds == {"merged2", "batch"}
+    assert_same_rows(table.read(written_in=[0]), [(-1, "kept"), (9, "3"), (3, "brief")])
 
 
 def test_a_failed_edition_leaves_the_previous_one_in_place(spark, tmp_path):
@@ -83,6 +85,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(shared_folder(spark).removeprefix("file:") in file for file in files)
 
 
+def test_scratch_tables_last_as_long_as_their_block(spark):
+    with Scratch(spark, "numbers") as scratch:
+        numbers = scratch.keep(spark.range(3))
+        result, files = materialize(numbers, "result"), numbers.inputFiles()
+        assert files and all(exists(spark, file) for file in files)
+    assert not any(exists(spark, file) for file in files)
+    assert_same_rows(result, [(0,), (1,), (2,)])
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

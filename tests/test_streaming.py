@@ -1,13 +1,18 @@
 """Streaming jobs give the same answer whatever the batches, stops and arrival order."""
 
-from datetime import timedelta
+from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime, timedelta
 from decimal import Decimal
+from itertools import cycle, filterfalse
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tallywatch.streaming.anomalies import (
+    WATCH_FROM,
     BaselineAlerts,
     LiveAnomalies,
     stream_anomalies,
@@ -23,6 +28,7 @@ from tallywatch.streaming.counts import (
 from tallywatch.streaming.refunds import QuickRefunds, stream_quick_refunds
 from tallywatch.streaming.silences import Silences, stream_silences
 from tallywatch.streaming.velocity import stream_card_velocity
+from tests.awkward import SCHEMAS
 from tests.support import (
     arrow_table,
     assert_matches_plain_sql,
@@ -30,9 +36,21 @@ from tests.support import (
     frame,
     noon,
     rows_of,
+    rows_scanned_by,
     transactions_frame,
 )
 
+LAST_TABLES = {
+    stream_daily_counts: "daily_counts",
+    stream_feed_ingest: "daily_counts",
+    stream_anomalies: "anomalies",
+    stream_baseline_alerts: "alerts",
+    stream_bursts: "runs",
+    stream_card_velocity: "busy_windows",
+    stream_quick_refunds: "matches",
+    stream_silences: "silences",
+}
+
 
 @pytest.fixture
 def deliver(tmp_path):
@@ -50,19 +68,7 @@ def deliver(tmp_path):
     return deliver_to
 
 
-@pytest.mark.parametrize(
-    ("job", "last_table"),
-    [
-        (stream_daily_counts, "daily_counts"),
-        (stream_feed_ingest, "daily_counts"),
-        (stream_anomalies, "anomalies"),
-        (stream_baseline_alerts, "alerts"),
-        (stream_bursts, "runs"),
-        (stream_card_velocity, "busy_windows"),
-        (stream_quick_refunds, "matches"),
-        (stream_silences, "silences"),
-    ],
-)
+@pytest.mark.parametrize(("job", "last_table"), LAST_TABLES.items())
 def test_restart_within_a_batch(spark, awkward_dir, tmp_path, stop_before_write, job, last_table):
     stop_before_write(last_table, 1)
     with pytest.raises(StreamingQueryException, match="stopped by the test"):
@@ -79,12 +85,68 @@ def test_a_batch_that_is_delivered_twice_counts_once(spark, tmp_path):
     assert rows_of(job.result()) == [(None, day(0), 2, Decimal(0), noon(1))]
 
 
-def test_a_table_of_many_files_is_streamed_in_place(spark, awkward_dir, tmp_path):
-    facts = "service_transactions.parquet"
-    spark.read.parquet(f"{awkward_dir}/{facts}").repartition(4).write.parquet(str(tmp_path / facts))
-    result = stream_daily_counts(spark, str(tmp_path), str(tmp_path / "state"))
-    assert_matches_plain_sql(result, stream_daily_counts, awkward_dir)
-    assert not (tmp_path / "state" / "inbox").exists()
+def add_files(folder: Path, awkward: dict, parts: range) -> None:
+    """Add some quarters of the streamed tables' rows to a warehouse, one file each."""
+    for name in ("service_transactions", "transaction_feed"):
+        (folder / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
+        for part in parts:
+            rows = arrow_table(SCHEMAS[name], awkward[name][part::4])
+            pq.write_table(rows, folder / f"{name}.parquet" / f"part [{part}].parquet")
+    for name in ("service_orders", "legacy_transactions"):
+        pq.write_table(arrow_table(SCHEMAS[name], awkward[name]), folder / f"{name}.parquet")
+
+
+def test_every_stream_follows_a_table_from_one_file_to_two_to_four(spark, awkward, tmp_path):
+    # Frozen baselines need all their rows at the start, so those rows make up the first quarter.
+    def is_early(row):
+        return (row["transaction_timestamp"] or datetime.min).date() < WATCH_FROM
+
+    facts, data = awkward["service_transactions"], tmp_path / "growing data"
+    early, later = list(filter(is_early, facts)), list(filterfalse(is_early, facts))
+    dealt = [row for rows in zip(early, *[cycle(later)] * 3) for row in rows]
+
+    def catch_up(job):
+        result = job(spark, str(data), str(tmp_path / job.__name__))
+        return assert_matches_plain_sql(result, job, str(data))
+
+    with ThreadPoolExecutor(4) as pool:
+        for parts in (range(1), range(1, 2), range(2, 4)):
+            add_files(data, awkward | {"service_transactions": dealt}, parts)
+            row_counts = list(pool.map(catch_up, LAST_TABLES))
+    assert all(row_counts)
+
+
+def test_batches_are_bounded_and_misuse_is_refused(spark, awkward, tmp_path):
+    def run():
+        return stream_daily_counts(spark, str(tmp_path), str(state), rows_per_batch=10)
+
+    state, facts = tmp_path / "state", tmp_path / "service_transactions.parquet"
+    dated = [row for row in awkward["service_transactions"] if row["transaction_timestamp"]]
+    pq.write_table(arrow_table(SCHEMAS["service_transactions"], dated[:45]), facts)
+    assert run().agg(F.sum("txn_count")).first()[0] == 45
+    assert len(list((state / "daily_counts").glob("batch-*"))) == 5
+
+    pq.write_table(arrow_table(SCHEMAS["service_transactions"], dated[:90]), facts)
+    with pytest.raises(ValueError, match="has changed or gone"):
+        run()
+    (state / "checkpoint").rename(tmp_path / "mislaid")
+    with pytest.raises(ValueError, match="does not know the stored batch 4"):
+        run()
+
+
+@pytest.mark.parametrize("kind", [LiveAnomalies, Silences, LiveBursts])
+def test_a_small_batch_does_not_read_the_history_of_other_orders(spark, tmp_path, kind):
+    orders = frame(spark, "orderservice bigint, closed_at timestamp_ntz", [])
+    job = kind(spark, str(tmp_path), *[orders] * (kind is Silences))
+
+    def rows(pairs):
+        records = [{"orderservice": o, "transaction_timestamp": noon(offset)} for o, offset in pairs]
+        return frame(spark, job.schema, records)
+
+    job.process(rows((order, offset) for order in range(0, 100, 2) for offset in range(200)), 0)
+    job.process(rows([(51, 300)]), 1)
+    late_and_new = rows([(51, -30), (51, 301)])
+    assert 0 < rows_scanned_by(spark, lambda: job.process(late_and_new, 2)) < 200
 
 
 def test_bad_messages_are_quarantined_with_payload_and_reason(spark, tmp_path, deliver):
