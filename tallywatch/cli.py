@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.errors import PySparkException
@@ -26,13 +26,34 @@ def _list(_: argparse.Namespace) -> int:
     return 0
 
 
+def _parse_setting(job: Callable, setting: str) -> tuple[str, object]:
+    """Read ``NAME=VALUE`` as a value of the same kind as that parameter's default."""
+    name, _, text = setting.partition("=")
+    defaults = {p.name: p.default for p in list(inspect.signature(job).parameters.values())[2:]}
+    if name not in defaults:
+        known = ", ".join(defaults) or "none"
+        raise ValueError(f"The job {job.__name__} has no parameter {name}; it has: {known}.")
+
+    def parse(text: str, like: object) -> object:
+        if isinstance(like, tuple):
+            return [parse(item, like[0]) for item in text.split(",") if item]
+        if isinstance(like, date):
+            return date.fromisoformat(text)
+        return text if like is None else type(like)(text)
+
+    return name, parse(text, defaults[name])
+
+
 def _run(args: argparse.Namespace) -> int:
     job = all_jobs().get(args.job)
     if job is None:
         raise ValueError(f"There is no job named {args.job}; 'tallywatch list' shows them all.")
     if args.state and "output_dir" not in inspect.signature(job).parameters:
         raise ValueError(f"The job {args.job} keeps no tables, so --state does not apply.")
-    result = job(_session(), args.data, **({"output_dir": args.state} if args.state else {}))
+    settings = dict(_parse_setting(job, setting) for setting in args.set)
+    if args.state:
+        settings["output_dir"] = args.state
+    result = job(_session(), args.data, **settings)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -84,7 +105,14 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job")
     run.add_argument("--data", required=True, help="folder with one <table>.parquet per table")
     run.add_argument("--output", help="new folder for the result; without it a preview is shown")
-    run.add_argument("--state", help="folder for the tables the job maintains; reuse it to resume")
+    run.add_argument("--state", help="folder for the tables the job maintains; reuse it to go on")
+    run.add_argument(
+        "--set",
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="a parameter of the job; dates as YYYY-MM-DD, lists separated by commas",
+    )
 
     source = argparse.ArgumentParser(add_help=False)
     source.add_argument("--data", help="folder in which plain table names are looked up")

@@ -1,10 +1,15 @@
 """The command line."""
 
+from datetime import datetime
+
 import pytest
 
 from tallywatch.cli import main
+from tallywatch.plans.upkeep.audit_log import anomaly_audit_log
+from tallywatch.plans.upkeep.ledger import incremental_refresh
 from tallywatch.plans.upkeep.outbox import alert_outbox
 from tallywatch.storage.tables import EditionTable
+from tests.awkward import write_warehouse
 from tests.support import assert_matches_plain_sql
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -24,6 +29,24 @@ def test_run_writes_the_result_and_keeps_the_state(spark, awkward_dir, tmp_path)
     assert (state / "outbox").is_dir()
 
 
+@pytest.mark.parametrize(
+    ("job", "setting", "last_cutoff"),
+    [
+        (incremental_refresh, "cutoffs=2024-05-01", datetime(2024, 6, 24)),
+        (anomaly_audit_log, "run_dates=2024-04-01,2024-05-01", datetime(2024, 6, 1)),
+    ],
+)
+def test_a_second_run_takes_in_the_rows_that_have_arrived(
+    spark, awkward, awkward_dir, tmp_path, job, setting, last_cutoff
+):
+    facts = [row for row in awkward["service_transactions"] if row["ingested_at"] < last_cutoff]
+    earlier = write_warehouse(tmp_path / "earlier", {"service_transactions": facts})
+    command = ["run", job.__name__, "--state", str(tmp_path / "state")]
+    assert main([*command, "--data", earlier, "--set", setting]) == 0
+    assert main([*command, "--data", awkward_dir, "--output", str(tmp_path / "result")]) == 0
+    assert_matches_plain_sql(spark.read.parquet(str(tmp_path / "result")), job, awkward_dir)
+
+
 def test_report_on_any_table(spark, awkward_dir, tmp_path):
     source = [
         "no.such.table",
@@ -49,6 +72,7 @@ def test_audit_fails_if_no_table_is_usable(awkward_dir):
     [
         (["run", "nonsense"], "no job named nonsense"),
         (["run", "daily_counts", "--state", "x"], "keeps no tables"),
+        (["run", "input_drift", "--set", "since=2024-05-01"], "it has: watch_from"),
         (["report", "gone"], "Tried: gone"),
     ],
 )
