@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from tallywatch.columns import DAY
 from tallywatch.operators.detect import Thresholds, count_daily, flag, score
 from tallywatch.operators.results import FIGURES, annotate, chart, count_figures, strongest
-from tallywatch.operators.scope import Selection, keep_dates, keep_orders, order_list, watchlist
+from tallywatch.operators.scope import (
+    Selection,
+    date_span,
+    keep_dates,
+    keep_orders,
+    order_list,
+    watchlist,
+)
 from tallywatch.sources.transactions import (
     ARCHIVE_TABLE,
     FACT_TABLE,
@@ -46,10 +53,10 @@ def refresh_report(
 ) -> Report:
     """Compute the report from the first readable candidate and publish it under ``output_dir``.
 
-    The transactions are scored once, and every part is taken from those scores. Only the order
-    list of a report with selected ``orders`` reads the source again, since it offers all orders of
-    the date range. The headline, published last, also holds the source's name, the first and last
-    day in scope and the length of the order list.
+    The transactions are scored once, and every part is taken from those scores. The headline,
+    published last, also holds the source's name, the length of the order list, the first and last
+    day in scope, and those of the whole table, to which an analyst could widen the range. Only a
+    narrowed report reads the source again, for the table's days and for the orders on offer.
 
     Further keywords, such as ``entity_column`` or ``strict``, go to ``as_transactions``.
     """
@@ -73,6 +80,10 @@ def refresh_report(
             "source_table": F.lit(source_table),
             "listed_orders": listed.agg(F.count("*")).scalar(),
         }
+        is_narrowed = not (start is None and end is None and orders is None)
+        bounds = date_span(transactions).select(F.struct("*")).scalar()
+        for name in ("min_date", "max_date"):
+            context[f"table_{name}"] = bounds[name] if is_narrowed else F.col(name)
         headline = publish("headline", figures.withColumns(context))
     return Report(source_table, headline, listed, top, series)
 

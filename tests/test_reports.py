@@ -17,6 +17,7 @@ from tallywatch import (
 from tallywatch.operators.results import annotate, chart, headline, strongest, transactions_on
 from tallywatch.operators.scope import order_list
 from tallywatch.plans.reports import parts, saved
+from tallywatch.plans.reports.controls import ReportControls
 from tallywatch.plans.reports.refresh import anomaly_report
 from tallywatch.storage.tables import EditionTable
 from tests.support import SERIES, assert_matches_plain_sql, day, frame, rows_of, transactions_frame
@@ -106,7 +107,8 @@ def test_order_list_follows_the_dates_but_not_the_selection(spark, transactions,
     )
     assert report.source_table == "hand_made"
     assert rows_of(report.orders) == [("dip",), ("gappy",), ("spike",)]
-    assert rows_of(report.headline) == [(day(17), day(19), 43, 0, 0, 0.0, "hand_made", 3)]
+    in_scope, of_table = (day(17), day(19)), (day(0), day(27))
+    assert rows_of(report.headline) == [(*in_scope, 43, 0, 0, 0.0, "hand_made", 3, *of_table)]
     assert (report.top_anomalies.count(), report.chart_series.count()) == (0, 3)
 
 
@@ -115,3 +117,18 @@ def test_saved_reports_too_many_to_broadcast(harsh_spark, awkward_dir, monkeypat
     assert_matches_plain_sql(
         saved.saved_reports(harsh_spark, awkward_dir), saved.saved_reports, awkward_dir
     )
+
+
+def test_each_request_is_offered_the_smallest_orders_of_its_range(spark, transactions, tmp_path):
+    ranges = [(1, None, None), (2, day(17), None), (3, day(5), day(4)), (4, day(20), day(999))]
+    requests = frame(spark, "request_id bigint, start_date date, end_date date", ranges)
+    controls = ReportControls(spark, str(tmp_path))
+    published = controls.publish(count_daily(transactions), requests, list_limit=2)
+    assert [row[-1] for row in sorted(rows_of(published))] == [8, 3, 0, 1]
+    assert sorted(rows_of(controls.order_lists.read())) == [
+        (1, 1, None),
+        (1, 2, "dip"),
+        (2, 1, "dip"),
+        (2, 2, "gappy"),
+        (4, 1, "gappy"),
+    ]
