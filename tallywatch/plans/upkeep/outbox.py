@@ -9,58 +9,82 @@ from tallywatch.operators.detect import gather_days
 from tallywatch.plans.detection.daily import detect_anomalies
 from tallywatch.sources.warehouse import read_table
 from tallywatch.storage.folders import new_folder
-from tallywatch.storage.tables import AppendTable
+from tallywatch.storage.tables import KeyedTable
 
 _SCHEMA = (
     f"{ORDER} bigint, {DAY} date, workshop_id bigint, {COUNT} bigint, z_score double, "
-    "suppressed bigint"
+    "suppressed bigint, posting bigint"
 )
 
 
-def raise_alerts(anomalies: DataFrame, orders: DataFrame, quiet_days: int = 7) -> DataFrame:
+def raise_alerts(
+    anomalies: DataFrame, orders: DataFrame, quiet_days: int = 7, sent: DataFrame | None = None
+) -> DataFrame:
     """The anomalies that alert, each with its workshop and the number of anomalies it silences.
 
     An alert silences its order for the next ``quiet_days`` days. A silenced anomaly does not
-    prolong that period.
+    prolong that period. Alerts that have been ``sent`` stand, even if their day is no longer an
+    anomaly. They also silence anomalies that late rows reveal in the days just before them, so no
+    two alerts of an order ever lie within a quiet period.
     """
+    days = anomalies.select(*ORDER_DAY, COUNT, "z_score", F.lit(True).alias("is_current"))
+    if sent is not None:
+        days = days.union(sent.select(*ORDER_DAY, COUNT, "z_score", F.lit(False)))
+    days = days.where(F.col(ORDER).isNotNull()).repartition(ORDER)
+    days = days.groupBy(*ORDER_DAY).agg(
+        *(F.max_by(name, "is_current").alias(name) for name in (COUNT, "z_score")),
+        F.bool_or("is_current").alias("is_anomaly"),
+        F.bool_or(~F.col("is_current")).alias("was_sent"),
+    )
 
-    def step(alerts: Column, anomaly: Column) -> Column:
-        is_due = F.datediff(anomaly[DAY], F.element_at(alerts, -1)[DAY]) > quiet_days
-        return append_if(alerts, is_due, anomaly)
+    def alert_within(alerts: Column, day: Column, after: int) -> Column:
+        return F.exists(alerts, lambda a: F.datediff(a[DAY], day[DAY]).between(-quiet_days, after))
 
-    silenced = F.filter(
-        "days", lambda later: F.datediff(later[DAY], F.col(DAY)).between(1, quiet_days)
-    )
+    def step(alerts: Column, day: Column) -> Column:
+        return append_if(alerts, ~alert_within(alerts, day, after=quiet_days), day)
+
+    def is_silenced(day: Column) -> Column:
+        distance = F.datediff(day[DAY], F.col(DAY))
+        is_own = (distance > 0) | ~alert_within(F.col("alerts"), day, after=0)
+        return day["is_anomaly"] & (F.abs(distance) <= quiet_days) & is_own
+
+    alerts = F.aggregate("days", F.filter("days", lambda day: day["was_sent"]), step)
     return (
-        gather_days(anomalies.where(F.col(ORDER).isNotNull()), COUNT, "z_score")
+        gather_days(days, COUNT, "z_score", "is_anomaly", "was_sent")
         .join(orders.select(ORDER, "workshop_id"), ORDER, "left")
-        .select("*", F.inline(F.aggregate("days", F.slice("days", 1, 1), step)))
+        .withColumn("alerts", alerts)
+        .select("*", F.inline("alerts"))
         .select(
             ORDER,
             DAY,
             "workshop_id",
             COUNT,
             "z_score",
-            F.size(silenced).cast("long").alias("suppressed"),
+            F.size(F.filter("days", is_silenced)).cast("long").alias("suppressed"),
         )
     )
 
 
 class Outbox:
-    """The alerts handed over for delivery. Each posting is a batch with only its new alerts."""
+    """The alerts handed over for delivery. Each is posted once, and then only kept up to date."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.alerts = AppendTable(spark, f"{folder}/outbox", _SCHEMA)
+        self.alerts = KeyedTable(spark, f"{folder}/outbox", _SCHEMA, ORDER_DAY)
 
-    def post(self, alerts: DataFrame) -> None:
-        """Add the alerts whose order-day has not alerted before."""
-        unsent = alerts.join(self.alerts.read(), list(ORDER_DAY), "left_anti")
-        self.alerts.write((self.alerts.last_batch() or 0) + 1, unsent)
+    def post(self, anomalies: DataFrame, orders: DataFrame, quiet_days: int = 7) -> DataFrame:
+        """Bring the outbox in line with the current anomalies, and return the alerts to deliver."""
+        posting, sent = self.alerts.next_batch(), self.alerts.read()
+        alerts = (
+            raise_alerts(anomalies, orders, quiet_days, sent)
+            .join(sent.select(*ORDER_DAY, "posting"), list(ORDER_DAY), "left")
+            .fillna({"posting": posting})
+        )
+        self.alerts.replace(posting, sent, alerts)
+        return self.alerts.written_by(posting).where(F.col("posting") == posting)
 
 
 def alert_outbox(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Post an alert per anomaly, with a quiet week after each, and return the stored outbox."""
     outbox = Outbox(spark, output_dir or new_folder(spark, "alerts"))
-    orders = read_table(spark, data_dir, "service_orders")
-    outbox.post(raise_alerts(detect_anomalies(spark, data_dir), orders))
-    return outbox.alerts.read()
+    outbox.post(detect_anomalies(spark, data_dir), read_table(spark, data_dir, "service_orders"))
+    return outbox.alerts.read().drop("posting")

@@ -10,12 +10,15 @@ from tallywatch import detect
 from tallywatch.plans.detection.daily import detect_anomalies
 from tallywatch.plans.loading import ingest
 from tallywatch.plans.loading.corrections import apply_corrections, merge_changes
+from tallywatch.plans.quality.billing import billing_exceptions
 from tallywatch.plans.upkeep.audit_log import AuditLog, anomaly_audit_log
 from tallywatch.plans.upkeep.backfill import MonthlyReports
+from tallywatch.plans.upkeep.cases import CaseFiles, case_queue
 from tallywatch.plans.upkeep.ledger import OrderLedger, incremental_refresh
-from tallywatch.plans.upkeep.outbox import alert_outbox, raise_alerts
+from tallywatch.plans.upkeep.outbox import Outbox, alert_outbox, raise_alerts
 from tallywatch.sources.transactions import read_transactions
 from tallywatch.sources.warehouse import read_table
+from tests.awkward import write_warehouse
 from tests.support import (
     assert_matches_plain_sql,
     assert_same_rows,
@@ -89,6 +92,36 @@ def test_outbox_takes_no_alert_twice(spark, awkward_dir, tmp_path):
     )
 
 
+def test_outbox_keeps_its_quiet_periods_as_the_anomalies_change(spark, tmp_path):
+    schema = "orderservice bigint, transaction_date date, txn_count bigint, z_score double"
+    orders = frame(spark, "orderservice bigint, workshop_id bigint", [])
+    outbox = Outbox(spark, str(tmp_path))
+
+    def post(*offsets):
+        new = outbox.post(frame(spark, schema, [(1, day(n), 9, 4.0) for n in offsets]), orders)
+        stored = outbox.alerts.read().select("transaction_date", "suppressed")
+        return sorted(row[1] for row in rows_of(new)), dict(rows_of(stored))
+
+    assert post(10) == ([day(10)], {day(10): 0})
+    assert post(10, 12) == ([], {day(10): 1})
+    assert post(12) == ([], {day(10): 1})
+    assert post(1, 8, 9, 10, 18) == ([day(1), day(18)], {day(1): 1, day(10): 1, day(18): 0})
+
+
+def test_queue_evidence_and_findings_follow_new_rows_and_reviews(
+    spark, awkward, awkward_dir, tmp_path
+):
+    halves = {name: awkward[name][::2] for name in ("service_transactions", "service_orders")}
+    earlier = write_warehouse(tmp_path / "earlier", awkward | halves | {"case_reviews": []})
+    for job in (case_queue, billing_exceptions):
+        job(spark, earlier, str(tmp_path))
+        assert_matches_plain_sql(job(spark, awkward_dir, str(tmp_path)), job, awkward_dir)
+
+    files, case = CaseFiles(spark, str(tmp_path)), ["orderservice", "transaction_date"]
+    filed = files.evidence.read().groupBy(case).count()
+    assert_same_rows(filed, files.queue.read().select(*case, "txn_count"))
+
+
 def test_merging_the_same_changes_again_changes_nothing(spark, awkward_dir, tmp_path):
     corrected = apply_corrections(spark, awkward_dir, str(tmp_path))
     assert_same_rows(
