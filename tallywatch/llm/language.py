@@ -113,7 +113,7 @@ def identify_languages(
         total = F.aggregate("odds", F.lit(0.0), lambda total, odds: total + odds)
         found = fused.select(
             "key",
-            F.coalesce(F.lit(list(languages))[place], F.lit(UNDETERMINED)).alias("language"),
+            F.get(F.lit(list(languages)), F.coalesce(place, F.lit(0))).alias("language"),
             F.coalesce(best / total, F.lit(1.0)).alias("confidence"),
         )
         found = materialize(found, "languages")
@@ -135,7 +135,7 @@ def _fuse(
 ) -> DataFrame:
     """Add each row's unscaled posterior ``odds``, one per language."""
     width, own = len(languages), F.col("likelihood")
-    agreement = own[F.col("declared")]
+    agreement = F.get(own, "declared")
     corpus, agreed, declarations = evidence.agg(
         _summed("likelihood", width), F.sum(agreement), F.count(agreement)
     ).first()
