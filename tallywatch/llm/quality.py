@@ -13,6 +13,8 @@ from tallywatch.llm.word_vectors import DIMENSIONS, POOLED_WIDTH, WordVectors
 
 _HIDDEN_UNITS = 32
 _STEPS, _BATCH_ROWS, _RATE = 3000, 256, 0.01
+# In standard deviations. A text far longer than any example must not swamp its other inputs.
+_INPUT_RANGE = 5.0
 # The strength of the prior that keeps weights small, in examples' worth of evidence.
 _WEIGHT_PRIOR = 0.5
 # Every fifth example is set aside to calibrate the network that the others train.
@@ -63,7 +65,7 @@ class Network:
 
     def _forward(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         hidden_weights, hidden_bias, weights, bias = self.layers
-        inputs = (features - self.centre) / self.spread
+        inputs = np.clip((features - self.centre) / self.spread, -_INPUT_RANGE, _INPUT_RANGE)
         hidden = np.maximum(inputs @ hidden_weights + hidden_bias, 0)
         return inputs, hidden, hidden @ weights + bias
 
