@@ -72,7 +72,8 @@ class HotKeys:
     @classmethod
     def from_counts(cls, counts: DataFrame, columns: Sequence[str], count: str) -> "HotKeys":
         """The hot ones among keys whose rows have been counted already."""
-        return cls._largest(counts.select(F.xxhash64(*columns), count).toDF("hash", "rows"), columns)
+        sizes = counts.select(F.xxhash64(*columns), count).toDF("hash", "rows")
+        return cls._largest(sizes, columns)
 
     @classmethod
     def _largest(cls, sizes: DataFrame, columns: Sequence[str]) -> "HotKeys":
@@ -127,7 +128,8 @@ def with_key_types_of(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
         wanted, given = (rows.schema[key].dataType for rows in (left, right))
         if wanted.simpleString() != given.simpleString():
             converted = F.col(key).try_cast(wanted)
-            right = right.withColumn(key, F.when(converted.try_cast(given) == F.col(key), converted))
+            is_unaltered = converted.try_cast(given) == F.col(key)
+            right = right.withColumn(key, F.when(is_unaltered, converted))
     return right
 
 

@@ -81,16 +81,18 @@ def _measure(
     orders: DataFrame, dates: np.ndarray, actual: np.ndarray, log_factors: np.ndarray
 ) -> _Fit:
     """Sum the negative log-likelihood, the expected count per date and the coupling of dates."""
-    margins = -1, -1
+    # The loss and the expected counts travel as one more tile, at a place outside the matrix.
+    margins, factors = (-1, -1), np.exp(log_factors)
 
     def partial_sums(batches):
         sums = defaultdict(float)
         for days, totals in (batch.columns for batch in batches):
             totals = totals.to_numpy().astype(float)
-            exposure, order_index, date_index, shares = _day_shares(days, dates, np.exp(log_factors))
+            exposure, order_index, date_index, shares = _day_shares(days, dates, factors)
             fitted = np.bincount(date_index, totals[order_index] * shares, len(dates))
             sums[margins] += np.append(totals @ np.log(exposure), fitted)
-            for place, tile in _products(order_index, date_index, totals[order_index] ** 0.5 * shares):
+            weighted = np.sqrt(totals)[order_index] * shares
+            for place, tile in _products(order_index, date_index, weighted):
                 sums[place] += tile
         for (row, column), values in sums.items():
             yield pa.record_batch({"row": [row], "column": [column], "sums": [values]})

@@ -28,7 +28,8 @@ def _best_cuts(
     first = np.cumsum(choices) - choices
     stretch = np.repeat(np.arange(len(start)), choices)
     left = np.arange(len(stretch)) - first[stretch] + min_part_days
-    cut, size, total = start[stretch] + left, (end - start)[stretch], (sums[end] - sums[start])[stretch]
+    cut = start[stretch] + left
+    size, total = (end - start)[stretch], (sums[end] - sums[start])[stretch]
     before, weight = sums[cut] - sums[start][stretch], left * (size - left)
     strength = np.abs(size * before.astype(float) - left * total.astype(float)) / np.sqrt(weight)
     close = strength >= np.maximum.reduceat(strength, first)[stretch] - _ROUNDING * total

@@ -39,7 +39,7 @@ _UNTRIMMED_SHARE = 0.1
 
 
 def _mix_parts(rows: DataFrame, common_labels: int) -> dict[str, list[Column]]:
-    """For each mix, conditions that divide the rows by the labels that the data turns out to hold."""
+    """For each mix, conditions that divide the rows by the labels found in them."""
     labelled = F.create_map(*(part for mix, name in _MIXES.items() for part in (F.lit(mix), name)))
     rank = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("count"), "label"))
     commonest = (
@@ -70,11 +70,12 @@ def _departures(days: DataFrame, measures: list[str]) -> dict[str, Column]:
     them. A departure is scaled down by the uncertainty of a prediction that rests on few days.
     """
     size = F.col("order_days")
+    freedom = F.sum(1 - 1 / size)
     summaries = [
         F.struct(
             F.avg(name),
             F.var_pop(name),
-            F.try_divide(F.sum((F.col(name) - F.col(f"{name}_sum") / size) ** 2), F.sum(1 - 1 / size)),
+            F.try_divide(F.sum((F.col(name) - F.col(f"{name}_sum") / size) ** 2), freedom),
         )
         for name in measures
     ]

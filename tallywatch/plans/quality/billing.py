@@ -53,9 +53,9 @@ def find_breaches(transactions: DataFrame, orders: DataFrame) -> DataFrame:
     )
     hot, size = HotKeys.find(refunds, ["refund_of"]), F.abs(F.coalesce("amount", F.lit(0)))
     excess = F.col("running_sum") - F.col("charge.amount")
-    against_charge = in_sequence(
-        salted_join(refunds, charges, hot, "left"), hot, ["is_undated", TIME, "transaction_id"], size
-    ).withColumns(
+    matched = salted_join(refunds, charges, hot, "left")
+    running = in_sequence(matched, hot, ["is_undated", TIME, "transaction_id"], size)
+    against_charge = running.withColumns(
         {
             "finding": F.when(F.isnull("charge"), "orphan_refund").when(excess > 0, "over_refund"),
             "excess_amount": excess.cast(MONEY_TOTAL),

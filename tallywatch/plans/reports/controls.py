@@ -1,4 +1,4 @@
-"""The choices that each saved report's filters offer: how far its range could grow, and its orders."""
+"""What each saved report's filters offer: how far its range could grow, and its orders."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F

@@ -187,7 +187,7 @@ class AppendTable:
         current, limit = {}, float("inf") if before is None else before
         for tier, folders in reversed(list(enumerate(self._finished_tiers()))):
             start = max(current, default=-1)
-            current |= {last: (tier, path) for last, path in folders.items() if start < last < limit}
+            current |= {last: (tier, folders[last]) for last in folders if start < last < limit}
         return current
 
 

@@ -71,7 +71,7 @@ class StreamJob(ABC):
     ) -> DataFrame:
         """Stream the files of a stored table that are new to this job, and return the result.
 
-        They go in several batches of at most ``rows_per_batch`` rows, however few or large they are.
+        However few or large the files, they make several batches of ``rows_per_batch`` at most.
         """
         self._require_checkpoint()
         inbox = Inbox(self.spark, f"{self.folder}/inbox", self.schema, rows_per_batch)

@@ -220,7 +220,7 @@ def test_a_one_day_order_and_a_switch_of_labels_rank_in_the_top_hundredth(spark)
     def rows_on(order, time, count, labels, amount=None):
         row = {"orderservice": order, "transaction_timestamp": time}
         row |= dict(zip(("channel", "payment_method"), labels))
-        return [row | {"amount": Decimal(amount or int(rng.integers(41, 50)))} for _ in range(count)]
+        return [row | {"amount": Decimal(amount or int(n))} for n in rng.integers(41, 50, count)]
 
     rows = rows_on(99, noon(3) - timedelta(hours=9), 2000, habits[0], 90_000)
     for order in range(13):

@@ -140,7 +140,7 @@ def test_a_small_batch_does_not_read_the_history_of_other_orders(spark, tmp_path
     job = kind(spark, str(tmp_path), *[orders] * (kind is Silences))
 
     def rows(pairs):
-        records = [{"orderservice": o, "transaction_timestamp": noon(offset)} for o, offset in pairs]
+        records = [{"orderservice": o, "transaction_timestamp": noon(n)} for o, n in pairs]
         return frame(spark, job.schema, records)
 
     job.process(rows((order, offset) for order in range(0, 100, 2) for offset in range(200)), 0)
