@@ -32,8 +32,8 @@ _FULL_TRUST = 0.95
 
 @cache
 def _symbol_table() -> np.ndarray:
-    characters = map(chr, range(1 << SYMBOL_BITS))
-    symbols = [ord(c.lower()[0]) if unicodedata.category(c)[0] in "LM" else BREAK for c in characters]
+    plane = map(chr, range(1 << SYMBOL_BITS))
+    symbols = [ord(c.lower()[0]) if unicodedata.category(c)[0] in "LM" else BREAK for c in plane]
     return np.array(symbols, np.uint16)
 
 

@@ -87,10 +87,8 @@ def embedding_classes(
         )
         largest = distinct.groupBy("pool").count().agg(F.max("count")).first()[0]
         passes = range(search.passes_for(largest or 0))
-        found = [
-            scratch.keep(_sorted_passes(distinct, passes[first:][:_PASSES_PER_JOB], search, scratch))
-            for first in passes[::_PASSES_PER_JOB]
-        ]
+        jobs = (passes[first : first + _PASSES_PER_JOB] for first in passes[::_PASSES_PER_JOB])
+        found = [scratch.keep(_sorted_passes(distinct, some, search, scratch)) for some in jobs]
         components = connected_components(reduce(DataFrame.union, found))
         linked = _count_links(components, distinct, search, scratch)
         classes = distinct.join(linked, "node", "left").select(
@@ -174,7 +172,8 @@ def _count_links(
     members = scratch.keep(
         balanced_join(components.withColumnRenamed("component", "group"), centres, ["group"])
         .join(vectors, "node")
-        .select("group", "node", "copies", "vector", lies_outside("vector", "centre").alias("probe"))
+        .withColumn("probe", lies_outside("vector", "centre"))
+        .select("group", "node", "copies", "vector", "probe")
     )
     compared = (
         tiles(members.withColumn("load", F.lit(BLOCK_LOAD // search.block_rows)))

@@ -99,7 +99,8 @@ class Graph:
             seen[active[:, None], near] = True
 
             scores = np.hstack([scores, self._scores(queries, near)])
-            top = np.argpartition(scores, -beam, axis=1)[:, -beam:] + rows[:, None] * scores.shape[1]
+            top = np.argpartition(scores, -beam, axis=1)[:, -beam:]
+            top = top + rows[:, None] * scores.shape[1]
             scores, nodes = scores.take(top), np.hstack([nodes, near]).take(top)
             is_open = np.hstack([is_open, near >= 0]).take(top)
             if not (going := is_open.any(axis=1)).all():

@@ -115,6 +115,20 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_index(build_index(embeddings), embeddings.where(F.col("vec_id") % 20 == 0))
 
 
+JOBS = (
+    language_id,
+    html_extraction,
+    quality_scores,
+    toxicity_scores,
+    line_dedup,
+    best_fit_packing,
+    embedding_dedup,
+    sentence_pieces,
+    minhash_dedup,
+    nearest_neighbours,
+)
+
+
 def _in_fold(folds: int, fold: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold
 

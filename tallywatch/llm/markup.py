@@ -14,7 +14,8 @@ ARTICLE, HEADER, FURNITURE = "article", "header", "furniture"
 PROSE = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
 _BLOCK = PROSE | frozenset(
     """address article aside caption center dd details dialog div dl dt fieldset figcaption figure
-    footer form header hgroup legend li main menu nav ol section summary table td th tr ul""".split()
+    footer form header hgroup legend li main menu nav ol section summary table td th tr
+    ul""".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW_TEXT_END = {

@@ -151,8 +151,8 @@ def near_duplicate_classes(
     counts. Other columns are ignored.
     """
     spark = documents.sparkSession
-    texts = documents.select(F.col(id_column).cast("long"), text_of(text_column)).toDF("node", "text")
-    texts = one_per_id(texts, "node", F.col("text"))
+    texts = documents.select(F.col(id_column).cast("long"), text_of(text_column))
+    texts = one_per_id(texts.toDF("node", "text"), "node", F.col("text"))
     sketch = map_texts(
         spark, similarity.sketch, "n_shingles bigint, digest binary, sketch array<bigint>", "text"
     )
@@ -245,7 +245,8 @@ def _confirm(
     around_hubs = unlinked.withColumn("probe", F.col("node") == F.col("hub"))
     components = connected_components(_compare(around_hubs, texts, similarity.link_texts, scratch))
     loads = members.groupBy("group").agg(F.sum("load").alias("load"))
-    members = balanced_join(members, loads.where(F.col("load") > BLOCK_LOAD), ["group"], "left_semi")
+    divided = loads.where(F.col("load") > BLOCK_LOAD)
+    members = balanced_join(members, divided, ["group"], "left_semi")
     return _link_strays(members, components, texts, similarity.link_texts, scratch)
 
 

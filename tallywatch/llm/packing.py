@@ -87,7 +87,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
 
 def join_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``, with its ``tokens`` and the ``offsets`` at which pieces start."""
+    """One row per ``sequence_id``, with its ``tokens`` and the ``offsets`` of its pieces."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "tokens")))
     return (
         packed.groupBy("sequence_id")

@@ -131,7 +131,9 @@ def _pooled_bytes(words: WordVectors, texts: pa.LargeStringArray) -> pa.BinaryAr
     return pa.array([row.tobytes() for row in words.pool(texts)], pa.binary())
 
 
-def score_quality(documents: DataFrame, model: QualityModel, text_column: str = "text") -> DataFrame:
+def score_quality(
+    documents: DataFrame, model: QualityModel, text_column: str = "text"
+) -> DataFrame:
     """Add ``quality``, the probability that the whole text is good, replacing such a column.
 
     The score depends on the text alone, so repeated rows and texts score alike. A null text counts

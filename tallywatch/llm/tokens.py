@@ -1,6 +1,7 @@
 """Token ids by a vocabulary file of the ``tokenizers`` library."""
 
 import os
+import re
 from array import array
 from functools import cached_property
 from pathlib import Path
@@ -58,7 +59,7 @@ class TokenEncoder:
             and isinstance(splitter, ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
-            and all(token.content.split() == [token.content] and not token.rstrip for token in added)
+            and not any(token.rstrip or re.search(r"\s", token.content) for token in added)
         )
 
     @cached_property

@@ -143,5 +143,6 @@ def _added_up(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
     blocks = np.zeros((_BLOCKS, _TERMS * DIMENSIONS // _BLOCKS), np.int64)
     for batch in batches:
         for number, packed in zip(batch["block"].to_pylist(), batch["sums"].to_pylist()):
-            blocks[number] += np.frombuffer(pa.decompress(packed, blocks[0].nbytes, "zstd"), np.int64)
+            sums = pa.decompress(packed, blocks[number].nbytes, "zstd")
+            blocks[number] += np.frombuffer(sums, np.int64)
     return blocks
