@@ -21,6 +21,10 @@ from tallywatch.storage.folders import Scratch, materialize
 
 # The share of a page's own text that an element must hold to be taken for the article.
 _ARTICLE_SHARE = 0.6
+# Elements that lay a page out, as opposed to those that structure a text.
+_BOXES = ("div", "html", "td")
+# Text in the headline's own box counts so many times as much as text in another.
+_HEADLINE_BONUS = 3
 
 
 def find_templates(
@@ -138,18 +142,18 @@ def main_text(page: Outline, recurring: Container[int] = (), sitewide: Container
                 shared.append(subtree)
 
     weigh_own = _scale(page, own)
-    article = _find_article(page, weigh_own if any(own) else weigh)
+    article, span = _find_article(page, weigh_own if any(own) else weigh)
     for subtree in shared:
         among_prose = subtree.parent is article or weigh_own(subtree.parent)
         if subtree is not article and not (subtree.tag in PROSE and among_prose):
             _erase(present, subtree)
     links = [0, *accumulate(page.linked)]
     for subtree in page.subtrees:
-        is_part = subtree.end - subtree.first < article.end - article.first
+        is_part = subtree.end - subtree.first < len(span)
         is_menu = links[subtree.end] - links[subtree.first] > 2 * weigh(subtree)
         if is_part and is_menu and subtree.tag in ("div", "ol", "ul") and not subtree.has_headline:
             _erase(present, subtree)
-    return "\n".join(page.blocks[i] for i in range(article.first, article.end) if present[i])
+    return "\n".join(page.blocks[i] for i in span if present[i])
 
 
 def _digests(page: Outline) -> tuple[int, list[int]]:
@@ -195,24 +199,47 @@ def _without_furniture(page: Outline) -> bytearray:
     return present
 
 
-def _find_article(page: Outline, weigh) -> Subtree:
-    """The innermost element with most of the text that is marked, or looks, like the article."""
-    whole = page.subtrees[-1]
+def _find_article(page: Outline, weigh) -> tuple[Subtree, range]:
+    """The element that holds the article's text, and the blocks that the article spans.
+
+    That is the innermost element with most of the text that is marked as the article. Without
+    such marks the headline shows where it is, and without a headline the amount of text alone.
+    """
+    headlines = [s for s in page.subtrees if s.tag == "h1" and weigh(s)]
     marked = [subtree for subtree in page.subtrees if subtree.part == ARTICLE and weigh(subtree)]
-    if marked:
-        enough = _ARTICLE_SHARE * max(map(weigh, marked))
-        candidates = [subtree for subtree in marked if weigh(subtree) >= enough]
-    else:
-        enough = _ARTICLE_SHARE * weigh(whole)
-        boxes = (s for s in page.subtrees if s.tag in ("div", "section", "td") or s is whole)
-        candidates = [subtree for subtree in boxes if weigh(subtree) >= enough]
-    headlines = [s.first for s in page.subtrees if s.tag == "h1" and weigh(s)][-1:]
-    titled = [s for s in candidates if all(s.first <= at < s.end for at in headlines)]
-    article = (titled or candidates)[0]
-    continues = any(
-        (other.parent, other.tag, other.style_class)
-        == (article.parent, article.tag, article.style_class)
-        for other in page.subtrees
-        if other is not article and weigh(other)
-    )
-    return article.parent if continues and not article.has_headline else article
+    if headlines and not marked:
+        return _text_under(headlines[0], page, weigh)
+    candidates = marked or [subtree for subtree in page.subtrees if subtree.tag in _BOXES]
+    enough = _ARTICLE_SHARE * max(map(weigh, candidates))
+    candidates = [subtree for subtree in candidates if weigh(subtree) >= enough]
+    article = next((s for s in candidates if headlines and s.has_headline), candidates[0])
+    if not article.has_headline and any(map(weigh, _siblings_like(article, page))):
+        article = article.parent
+    return article, range(article.first, article.end)
+
+
+def _text_under(headline: Subtree, page: Outline, weigh) -> tuple[Subtree, range]:
+    """The box with the most text of its own, and the blocks from the headline to its end.
+
+    Comments and teasers lose to an article even if they are longer together, since each of them
+    has a box to itself.
+    """
+    enclosing, own_text = {}, {}
+    for subtree in reversed(page.subtrees):
+        enclosing[subtree] = subtree if subtree.tag in _BOXES else enclosing[subtree.parent]
+        if subtree.tag in _BOXES:
+            own_text[subtree] = weigh(subtree)
+        if subtree.parent and (subtree.tag in _BOXES or subtree is headline):
+            own_text[enclosing[subtree.parent]] -= weigh(subtree)
+    own_text[enclosing[headline]] *= _HEADLINE_BONUS
+    body = max((box for box in own_text if box.end > headline.first), key=own_text.get)
+    if body.first <= headline.first:
+        return body, range(body.first, body.end)
+    parts = [body, *filter(own_text.get, _siblings_like(body, page))]
+    return body, range(headline.first, max(part.end for part in parts))
+
+
+def _siblings_like(subtree: Subtree, page: Outline) -> list[Subtree]:
+    kind = subtree.parent, subtree.tag, subtree.style_class
+    alike = (s for s in page.subtrees if (s.parent, s.tag, s.style_class) == kind)
+    return [other for other in alike if other is not subtree]

@@ -38,6 +38,8 @@ TEXT = "Title\nThe first paragraph of the article.\nThe second one."
         (f"<main>{BODY}<ul><li><a href=/b>Other story</a></ul><p style='display: none'>x", TEXT),
         ("<article><header><h1>T</h1></header><h2 id=search>Search</h2></article>", "T\nSearch"),
         (f"<div class=part>{'a ' * 50}b</div><div class=part>c</div>", f"{'a ' * 50}b\nc"),
+        (f"<div class=x1>{BODY}</div><div>{'<div><p>What a reader said.</div>' * 20}</div>", TEXT),
+        ("<div><h1>T</h1></div><div class=a>b</div><div class=a>c d</div><div>e", "T\nb\nc d"),
     ],
 )
 def test_single_pages(page, expected):
