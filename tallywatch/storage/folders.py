@@ -27,6 +27,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether an existing path is a folder rather than a file."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.getFileStatus(hadoop_path).isDirectory()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder does not exist."""
     file_system, hadoop_path = _locate(spark, folder)

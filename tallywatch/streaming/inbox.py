@@ -6,13 +6,11 @@ of the table's new files into files of a suitable size, and the stream follows t
 
 import math
 import re
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tallywatch.sources.transactions import require_columns
+from tallywatch.storage.folders import is_folder
 from tallywatch.storage.tables import AppendTable, NumberedWrites
 
 ROWS_PER_BATCH = 100_000_000
@@ -33,32 +31,31 @@ class Inbox:
         self._spark, self._folder, self._schema = spark, folder, schema
         self._rows_per_batch = rows_per_batch
         self._rows_per_file = min(rows_per_batch, _MOST_ROWS_PER_FILE)
-        self._taken = AppendTable(spark, f"{folder}/taken", "file string, size bigint")
+        self._taken = AppendTable(spark, f"{folder}/taken", "path string, length bigint")
         self._copies = NumberedWrites(spark, folder, "copy")
 
-    def take_new_files(self, table: DataFrame, name: str) -> None:
+    def take_new_files(self, table_path: str) -> None:
         """Deliver the table's files that have not been taken yet.
 
         A table may only grow by whole files. If one that was taken has changed or gone, its rows
         may have moved to another and would count twice, so that is an error.
         """
-        require_columns(table, name, StructType.fromDDL(self._schema).names)
-        self._copy_last_delivery()
-        # No column is read for this, only the files' footers.
-        present = table.select("_metadata.file_path", "_metadata.file_size").distinct()
+        self._copy_last_delivery(table_path)
+        # Without its content, a binary file is only listed and never opened.
+        present = self._spark.read.format("binaryFile").load(table_path).select("path", "length")
         differences = (
             present.withColumn("is_new", F.lit(True))
             .union(self._taken.read().withColumn("is_new", F.lit(False)))
-            .groupBy(F.col("file_path").alias("file"), F.col("file_size").alias("size"))
+            .groupBy("path", "length")
             .agg(F.bool_and("is_new").alias("is_new"), F.count("*").alias("listings"))
             .where(F.col("listings") == 1)
         )
         first = differences.orderBy("is_new").first()
         if first and not first.is_new:
-            raise ValueError(f"{first.file} has changed or gone since it was streamed.")
+            raise ValueError(f"{first.path} has changed or gone since it was streamed.")
         if first:
             self._taken.write(self._taken.next_batch(), differences)
-            self._copy_last_delivery()
+            self._copy_last_delivery(table_path)
 
     def source(self) -> tuple[str, int] | None:
         """The path pattern of the finished copies, and how many files make a batch."""
@@ -72,16 +69,20 @@ class Inbox:
         )
         return f"{self._folder}/{{{names}}}", max(1, files_per_batch)
 
-    def _copy_last_delivery(self) -> None:
+    def _copy_last_delivery(self, table_path: str) -> None:
         delivery = self._taken.last_batch()
         if delivery is None or delivery in self._copies.finished():
             return
-        files = [_as_pattern(row.file) for row in self._taken.written_by(delivery).collect()]
-        rows = self._spark.read.schema(self._schema).parquet(*files)
+        files = [_as_pattern(row.path) for row in self._taken.written_by(delivery).collect()]
+        reader = self._spark.read.schema(self._schema)
+        if is_folder(self._spark, table_path):
+            # Some columns may be held in the names of the folders below.
+            reader = reader.option("basePath", table_path)
+        rows = reader.parquet(*files)
         rows_per_file = min(self._rows_per_file, math.ceil(rows.count() / _LEAST_BATCHES))
         self._copies.save(delivery, rows, maxRecordsPerFile=rows_per_file)
 
 
-def _as_pattern(uri: str) -> str:
-    """A file's URI as readers take it: not encoded, and with wildcard characters escaped."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+def _as_pattern(path: str) -> str:
+    """A path with its wildcard characters escaped."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -4,8 +4,10 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tallywatch.columns import MONEY, ORDER, TIME
+from tallywatch.sources.transactions import require_columns
 from tallywatch.sources.warehouse import Warehouse
 from tallywatch.storage.folders import exists
 from tallywatch.storage.tables import NumberedWrites
@@ -74,8 +76,10 @@ class StreamJob(ABC):
         However few or large the files, they make several batches of ``rows_per_batch`` at most.
         """
         self._require_checkpoint()
+        declared = StructType.fromDDL(self.schema).names
+        require_columns(warehouse.table(table_name), table_name, declared)
         inbox = Inbox(self.spark, f"{self.folder}/inbox", self.schema, rows_per_batch)
-        inbox.take_new_files(warehouse.table(table_name), table_name)
+        inbox.take_new_files(warehouse.path(table_name))
         if source := inbox.source():
             stream = self.start(*source)
             try:

@@ -116,6 +116,13 @@ def test_every_stream_follows_a_table_from_one_file_to_two_to_four(spark, awkwar
     assert all(row_counts)
 
 
+def test_a_column_may_be_held_in_folder_names(spark, tmp_path):
+    rows = frame(spark, LiveDailyCounts.schema, [(7, noon(0), None, noon(1))])
+    rows.write.partitionBy("orderservice").parquet(str(tmp_path / "service_transactions.parquet"))
+    counts = stream_daily_counts(spark, str(tmp_path), str(tmp_path / "state"))
+    assert rows_of(counts) == [(7, day(0), 1, Decimal(0), noon(1))]
+
+
 def test_batches_are_bounded_and_misuse_is_refused(spark, awkward, tmp_path):
     def run():
         return stream_daily_counts(spark, str(tmp_path), str(state), rows_per_batch=10)
