@@ -237,7 +237,8 @@ def _confirm(
     neighbourhoods: DataFrame, texts: DataFrame, similarity: Similarity, scratch: Scratch
 ) -> DataFrame:
     """The components that exact links form within the neighbourhoods."""
-    load = F.greatest("n_shingles", F.lit(BLOCK_LOAD // similarity.block_rows))
+    least_load, full_block = F.lit(BLOCK_LOAD // similarity.block_rows), F.lit(BLOCK_LOAD)
+    load = F.least(F.greatest("n_shingles", least_load), full_block)
     candidates = scratch.keep(neighbourhoods.withColumn("load", load).join(texts, "node"))
     members, texts = candidates.drop("text"), candidates.select("node", "text")
 
