@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallywatch.llm.jobs import minhash_dedup
 from tallywatch.llm.minhash import Similarity, drop_near_duplicates, near_duplicate_classes
 from tests.llm.corpora import DOCUMENTS, documents, smallest_reachable
-from tests.support import assert_same_rows, frame, query, rows_of
+from tests.support import assert_matches_plain_sql, assert_same_rows, frame, rows_of
 
 
 def classes_by_all_pairs(rows) -> list[tuple]:
@@ -30,10 +30,9 @@ def stretch(name: str, start: int, end: int) -> str:
 
 
 def test_sample_documents(spark, sample_dir):
-    texts = rows_of(query(sample_dir, "SELECT doc_id, text FROM documents"))
-    expected = classes_by_all_pairs(texts)
-    assert sum(not kept for *_, kept in expected) > 50
-    assert_same_rows(minhash_dedup(spark, sample_dir), expected)
+    classes = minhash_dedup(spark, sample_dir)
+    assert_matches_plain_sql(classes, minhash_dedup, sample_dir)
+    assert classes.where("NOT kept").count() > 50
 
 
 def test_no_link_is_lost_in_groups_larger_than_a_block(harsh_spark):
