@@ -6,6 +6,7 @@ end. A document may hold several sequences. No suffix runs on beyond its own.
 """
 
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,50 +15,59 @@ from tallywatch.llm.distribute import numbered
 from tallywatch.operators.skew import HotKeys, salted_join
 from tallywatch.storage.folders import Scratch
 
+# Each pass doubles the sorted prefix twice, by ranking four parts at once, which halves the
+# number of shuffles (Dementiev et al., "Better External Memory Suffix Array Construction", 2008).
+_GROWTH = 4
+_LATER_PARTS = [f"part_{number}" for number in range(1, _GROWTH)]
+
 
 def sort_suffixes(items: DataFrame, scratch: Scratch) -> DataFrame:
     """Give each suffix its ``place`` in lexicographic order; equal ones go by position.
 
     Prefix doubling (Manber and Myers, 1993): once suffixes are ranked by their first d items, the
     ranks at ``pos`` and ``pos + d`` together rank them by their first 2d. A suffix collects these
-    ``ranks``, one per round, and the lists order the suffixes. A sequence leaves the rounds when d
-    reaches its length, so the later rounds handle long sequences only.
+    ``ranks``, one per pass, and the lists order the suffixes. A sequence drops out when d
+    reaches its length, so the later passes handle long sequences only.
     """
-    rounds = F.ceil(F.log2("length"))
-    sizes = dict(items.groupBy(rounds).count().collect())
-    suffixes, finished = items.withColumn("ranks", F.array("item")).drop("item"), []
-    for done in range(max(sizes, default=0)):
-        depth = 2**done
-        ahead = F.lead("ranks", depth).over(Window.partitionBy("doc").orderBy("pos"))
-        paired = scratch.keep(
-            suffixes.withColumn("second", F.when(F.col("remaining") > depth, ahead))
-        )
-        finished.append(paired.where(F.col("length") <= depth).drop("second"))
-        row_count = sum(rows for needed, rows in sizes.items() if needed > done)
-        suffixes = _rank_halves(paired.where(F.col("length") > depth), row_count)
+    # The rows by the number of doublings that their sequence needs.
+    doublings = F.when(F.col("length") > 1, F.length(F.bin(F.col("length") - 1))).otherwise(0)
+    sizes = dict(items.groupBy(doublings).count().collect())
+    suffixes, finished, depth = items.withColumn("ranks", F.array("item")).drop("item"), [], 1
+    in_doc = Window.partitionBy("doc").orderBy("pos")
+    while row_count := sum(rows for needed, rows in sizes.items() if 2**needed > depth):
+        parts = {
+            name: F.when(F.col("remaining") > ahead, F.lead("ranks", ahead).over(in_doc))
+            for name, ahead in zip(_LATER_PARTS, count(depth, depth))
+        }
+        parted = scratch.keep(suffixes.withColumns(parts))
+        finished.append(parted.where(F.col("length") <= depth).drop(*parts))
+        suffixes = _rank_parts(parted.where(F.col("length") > depth), row_count)
+        depth *= _GROWTH
     suffixes = reduce(DataFrame.unionByName, finished, scratch.keep(suffixes))
     return numbered(suffixes, [F.col("ranks")[0], "ranks", "doc", "pos"], scratch)
 
 
-def _rank_halves(paired: DataFrame, row_count: int) -> DataFrame:
-    """Append the rank of its two halves to each suffix that has a second half."""
-    halves = ["first", "second"]
-    longer = paired.where(F.col("second").isNotNull()).withColumn("first", F.element_at("ranks", -1))
-    # Ranks need to keep the order, but not to be consecutive.
-    ranked = longer.select(halves).distinct().orderBy(halves)
-    ranked = ranked.withColumn("rank", F.monotonically_increasing_id())
+def _rank_parts(parted: DataFrame, row_count: int) -> DataFrame:
+    """Append the rank of all its parts together to each suffix that has more than one."""
+    parts, goes_on = ["part_0", *_LATER_PARTS], F.col("part_1").isNotNull()
+    longer = parted.where(goes_on).withColumn("part_0", F.element_at("ranks", -1))
+    # Ranks need to keep the order, but not to be consecutive. A repeated task sorts the same
+    # distinct keys, and so gives them the same ranks.
+    ordered = longer.select(parts).distinct().orderBy(parts)
+    ranked = ordered.select(F.struct(parts), F.monotonically_increasing_id()).toDF("key", "rank")
+    longer = longer.withColumn("key", F.struct(parts)).drop(*parts)
     return (
-        salted_join(longer, ranked, HotKeys.find(longer, halves, row_count))
+        salted_join(longer, ranked, HotKeys.find(longer, ["key"], row_count))
         .withColumn("ranks", F.array_append("ranks", F.col("rank")))
-        .drop(*halves, "rank")
-        .unionByName(paired.where(F.col("second").isNull()).drop("second"))
+        .drop("key", "rank")
+        .unionByName(parted.where(~goes_on).drop(*_LATER_PARTS))
     )
 
 
 def common_prefixes(suffixes: DataFrame, items: DataFrame, scratch: Scratch) -> DataFrame:
     """Add the start of the suffix at the ``previous`` place, and the items ``shared`` with it.
 
-    The ranks on which two suffixes agree fix that number to within a factor of two. Items are
+    The ranks on which two suffixes agree fix that number to within a factor of four. Items are
     compared only where it does not follow from the suffix one position earlier, which takes
     O(n log n) comparisons in all (Kärkkäinen, Manzini and Puglisi, CPM 2009).
     """
@@ -68,8 +78,8 @@ def common_prefixes(suffixes: DataFrame, items: DataFrame, scratch: Scratch) ->
         F.col("remaining").alias("its_remaining"),
     )
     agreed = F.array_position(F.zip_with("ranks", "its_ranks", F.equal_null), False) - 1
-    at_least = F.when(agreed < 0, F.col("remaining")).otherwise(F.pow(2, agreed - 1).cast("int"))
-    at_most = F.least(2 * F.col("at_least") - 1, "remaining", "its_remaining")
+    at_least = F.when(agreed < 0, F.col("remaining")).otherwise(_GROWTH ** (agreed - 1)).cast("int")
+    at_most = F.least(_GROWTH * F.col("at_least") - 1, "remaining", "its_remaining")
 
     in_doc = Window.partitionBy("doc").orderBy("pos")
     alignment = F.struct("previous.doc", F.col("previous.pos") - F.col("pos"))
