@@ -153,7 +153,7 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
     is_first = starts_character(data)
     firsts = np.pad(data[is_first], 4, constant_values=0x20)
     blank = is_blank(firsts)
-    wordy = ((firsts | 0x20) - np.uint8(0x61) < 26) | (firsts - np.uint8(0x30) < 10) | (firsts > 127)
+    wordy = ((firsts | 0x20) - ord("a") < 26) | (firsts - ord("0") < 10) | (firsts > 127)
     lone = ~(blank[1:-1] | wordy[:-2] | wordy[2:])
     joins = (firsts[2:-2] == 0x20) & lone[:-2] & lone[2:]
     spaced_out = joins[2:-2] & (joins[:-4] | joins[4:])
@@ -174,12 +174,15 @@ class _Channel:
         # Numbers and rows of signs are left alone: a disguise needs a letter in the word.
         resembles = (readings[:, _NOTHING + 1] > 0).take(self.points, mode="clip")
         self._resembles = resembles & self._any(self._is_letter)[self.word]
-        legible = self._is_letter | self._resembles
+        is_mask = self.points == ord("*")
+        legible = self._is_letter | (self._resembles & ~is_mask)
 
         self._inside = np.zeros(len(symbols), bool)
         signs, seen = np.flatnonzero(~self._is_letter), offsets_of(legible)
         first, end = (self.offsets[self.word[signs] + shift] for shift in (0, 1))
         self._inside[signs] = (seen[signs] > seen[first]) & (seen[end] > seen[signs + 1])
+        # Asterisks around a word emphasise it. Only those within it can hide a letter.
+        self._resembles &= self._inside | ~is_mask
         self._pads = self._inside & padding.take(self.points, mode="clip")
 
         folded = np.where(self._is_letter, symbols, self.points)
