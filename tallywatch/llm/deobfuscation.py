@@ -40,12 +40,11 @@ _PADDING = " *,-./_~·\u00ad\u200b\u200c\u200d\u2060"
 # A character's readings: itself, nothing, and up to five lookalikes.
 _ITSELF, _NOTHING, _READINGS = 0, 1, 7
 
-# The channel: what each of its events costs, in nats.
-_LOOKALIKE_COST = 5.0
-_PADDING_COST = 4.0
-_DOUBLING_COST = 7.0
-_STRETCHING_COST = 1.0
-_SIGN_IN_WORD_COST = 3.0
+# The channel, in nats. Where a character is out of place in plain text, taking it for a disguise
+# is cheap and taking it as it stands is dear. Anywhere else only the disguise has a cost.
+_LIKELY_DISGUISE = 1.0
+_UNLIKELY_DISGUISE = 6.0
+_OUT_OF_PLACE = 7.0
 
 # A lattice spans at most this many characters; a longer word takes several.
 _LONGEST_LATTICE = 64
@@ -174,19 +173,18 @@ class _Channel:
         # Numbers and rows of signs are left alone: a disguise needs a letter in the word.
         resembles = (readings[:, _NOTHING + 1] > 0).take(self.points, mode="clip")
         self._resembles = resembles & self._any(self._is_letter)[self.word]
-        is_mask = self.points == ord("*")
-        legible = self._is_letter | (self._resembles & ~is_mask)
+        legible = self._is_letter | (self._resembles & ~np.isin(self.points, list(b"!(*+|")))
 
-        self._inside = np.zeros(len(symbols), bool)
-        signs, seen = np.flatnonzero(~self._is_letter), offsets_of(legible)
-        first, end = (self.offsets[self.word[signs] + shift] for shift in (0, 1))
-        self._inside[signs] = (seen[signs] > seen[first]) & (seen[end] > seen[signs + 1])
+        seen = offsets_of(legible)
+        self._legible_before = seen[:-1] - seen[self.offsets[:-1]][self.word]
+        self._precedes = seen[self.offsets[1:]][self.word] > seen[1:]
+        self._inside = ~self._is_letter & (self._legible_before > 0) & self._precedes
         # Asterisks around a word emphasise it. Only those within it can hide a letter.
-        self._resembles &= self._inside | ~is_mask
+        self._resembles &= self._inside | (self.points != ord("*"))
         self._pads = self._inside & padding.take(self.points, mode="clip")
 
         folded = np.where(self._is_letter, symbols, self.points)
-        self._repeats = legible & (folded == np.roll(folded, 1))
+        self._repeats = (self._is_letter | self._resembles) & (folded == np.roll(folded, 1))
         self._repeats[self.offsets[:-1]] = False
         self._stretches = self._repeats & (np.roll(self._repeats, 1) | np.roll(self._repeats, -1))
 
@@ -199,15 +197,24 @@ class _Channel:
 
     def arcs(self, span: slice) -> tuple[np.ndarray, np.ndarray]:
         """The symbol and the cost of each reading of some characters; infinite if impossible."""
-        points = self.points[span]
+        points, inside, repeats = self.points[span], self._inside[span], self._repeats[span]
         symbols = _tables()[0].take(points, axis=0, mode="clip")
-        costs = np.where((symbols > 0) & self._resembles[span, None], _LOOKALIKE_COST, np.inf)
-        is_digit = (points >= ord("0")) & (points <= ord("9"))
-        misplaced = (self._inside[span] & ~is_blank(points)) | is_digit
-        costs[:, _ITSELF] = misplaced * _SIGN_IN_WORD_COST
+        is_punctuation = ~inside & np.where(
+            self._precedes[span], points == ord("("), np.isin(points, list(b"!+|"))
+        )
+        odd_sign = self._resembles[span] & ~self._is_letter[span] & ~is_punctuation
+        around = np.pad(points, 2)
+        alternates = (points == around[:-4]) | (points == around[4:])
+        spaces_out = self._pads[span] & (alternates | (points > 127))
+
+        swap = np.where(odd_sign, _LIKELY_DISGUISE, _UNLIKELY_DISGUISE)
+        costs = np.where((symbols > 0) & self._resembles[span, None], swap[:, None], np.inf)
+        costs[:, _ITSELF] = ((odd_sign & ~repeats) | spaces_out) * _OUT_OF_PLACE
+        # A one-letter word may stand right before a spaced-out one, as in "a l o s e r".
+        costs[spaces_out & (points == 0x20) & (self._legible_before[span] == 1), _ITSELF] /= 2
         costs[:, _NOTHING] = np.select(
-            [self._stretches[span], self._pads[span], self._repeats[span]],
-            [_STRETCHING_COST, _PADDING_COST, _DOUBLING_COST],
+            [self._stretches[span] | spaces_out, self._pads[span] | repeats],
+            [_LIKELY_DISGUISE, _UNLIKELY_DISGUISE],
             np.inf,
         )
         return symbols, costs
