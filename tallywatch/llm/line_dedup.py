@@ -102,13 +102,18 @@ def _stretches_of_repeated_lines(hashed: DataFrame, min_chars: int) -> DataFrame
     ``needed`` is the number of lines from this one that make ``min_chars``; null if too few follow.
     """
     lines = hashed.select("doc", F.posexplode("lines")).select("doc", "pos", "col.*")
-    repeated = lines.groupBy("item").count().where(F.col("count") > 1).select("item")
+    # Lone lines are taken out by their position, so a very common line is never a join key.
+    lone = (
+        lines.groupBy("item")
+        .agg(F.count("*").alias("copies"), F.min("doc").alias("doc"), F.min("pos").alias("pos"))
+        .where(F.col("copies") == 1)
+    )
     stretch = Window.partitionBy("doc", "stretch")
     number = F.row_number().over(Window.partitionBy("doc").orderBy("pos"))
     backwards = stretch.orderBy(F.desc("pos")).rowsBetween(Window.unboundedPreceding, 0)
     needed = F.count("*").over(stretch.orderBy("chars_left").rangeBetween(-min_chars, 0))
     return (
-        balanced_join(lines, repeated, ["item"], "left_semi")
+        lines.join(lone, ["doc", "pos"], "left_anti")
         .withColumn("stretch", F.col("pos") - number)
         .withColumn("chars_left", F.sum("chars").over(backwards))
         .withColumn("remaining", F.row_number().over(backwards))
