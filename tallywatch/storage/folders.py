@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 _COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_COALESCE_SHUFFLES = "spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled"
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SETTING_LOCK = threading.RLock()
+_SOURCE_BYTES_PER_FILE = 16 << 20
 
 
 def _locate(spark: SparkSession, path: str):
@@ -85,6 +87,22 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def _in_few_files(rows: DataFrame) -> DataFrame:
+    """Gather a small table after it has been computed, if adaptive execution will not.
+
+    Every shuffle partition would otherwise become a file, however small. Each file costs requests
+    to an object store or, on a mounted folder, several ``chmod`` processes.
+    """
+    spark = rows.sparkSession
+    if all(spark.conf.get(setting) == "true" for setting in _COALESCE_SHUFFLES):
+        return rows
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(sources.apply(number).stats().sizeInBytes() for number in range(sources.size()))
+    files = max(spark.sparkContext.defaultParallelism, size // _SOURCE_BYTES_PER_FILE)
+    is_scattered = int(spark.conf.get("spark.sql.shuffle.partitions")) > 4 * files
+    return rows.repartition(files) if is_scattered else rows
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once, into the shared folder, and return them without their lineage.
 
@@ -93,7 +111,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, label)
-    rows.write.parquet(path)
+    _in_few_files(rows).write.parquet(path)
     file_system, hadoop_path = _locate(spark, path)
     file_system.deleteOnExit(hadoop_path)
     return spark.read.schema(rows.schema).parquet(path)
@@ -123,7 +141,7 @@ class Scratch:
         self._tables += 1
         path = f"{self._folder}/{self._tables}"
         with _switched_on(self._spark, _DROP_SHUFFLE_FILES):
-            rows.write.parquet(path)
+            _in_few_files(rows).write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
 

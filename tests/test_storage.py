@@ -85,6 +85,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(shared_folder(spark).removeprefix("file:") in file for file in files)
 
 
+def test_a_small_table_takes_few_files_without_adaptive_execution(spark):
+    session, cores = spark.newSession(), spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", 8 * cores)
+    stored = materialize(session.range(1000).repartition("id"), "numbers")
+    assert len(stored.inputFiles()) <= cores and stored.distinct().count() == 1000
+
+
 def test_scratch_tables_last_as_long_as_their_block(spark):
     with Scratch(spark, "numbers") as scratch:
         numbers = scratch.keep(spark.range(3))
