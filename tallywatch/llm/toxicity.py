@@ -1,7 +1,8 @@
 """A toxicity classifier that sees through disguised spellings.
 
 Texts are first restored by noisy-channel decoding. The score is then a logistic regression on the
-cues in the restored text: the words, and beginnings of words, that go with toxic examples.
+cues in the restored text: the words, and beginnings of words, that go with toxic examples. Each
+repetition of a cue adds evidence, but less than the one before.
 """
 
 from collections.abc import Iterator
@@ -25,6 +26,8 @@ from tallywatch.storage.folders import Scratch
 _STEM_LENGTHS = (4, 5, 7)
 # A cue must be this many standard errors more common in toxic examples than chance would have it.
 _MIN_SIGNIFICANCE = 4.0
+# However often a cue is repeated, it counts less than this many times its first use.
+_SATURATION = 3
 # What a unit of weight, and of squared weight, costs in examples' worth of log loss.
 _LASSO, _RIDGE = 0.1, 0.03
 _STEPS, _RATE = 600, 0.2
@@ -52,7 +55,7 @@ class ToxicityModel:
     ) -> "ToxicityModel":
         """Learn spelling from all documents, and the cues from some labelled ones.
 
-        At most ``max_examples`` are used. Of each, only the numbers of the at most ``max_cues``
+        At most ``max_examples`` are used. Of each, only the counts of the at most ``max_cues``
         cues in it are collected. Without toxic examples, no text reaches a score of 0.5.
         """
         spark = documents.sparkSession
@@ -63,12 +66,15 @@ class ToxicityModel:
         with Scratch(spark, "toxicity") as scratch:
             sample = scratch.keep(restore_text(sample, deobfuscator).drop("text"))
             cues = _telling_cues(sample, max_cues)
-            found = map_texts(spark, partial(_cue_lists, cues), "array<bigint>", "restored")
+            cue_counts = "array<struct<cue: bigint, uses: bigint>>"
+            found = map_texts(spark, partial(_cue_lists, cues), cue_counts, "restored")
             examples = sample.select("draw", "label", found.alias("cues")).toArrow().sort_by("draw")
         lists = examples["cues"].combine_chunks()
+        cue, uses = (field.to_numpy() for field in lists.flatten().flatten())
         weights, bias = _fit_weights(
             pc.list_parent_indices(lists).to_numpy(),
-            lists.flatten().to_numpy(),
+            cue,
+            _saturated(uses),
             examples["label"].to_numpy(),
             len(cues),
         )
@@ -76,8 +82,9 @@ class ToxicityModel:
 
     def probabilities(self, texts: pa.LargeStringArray) -> pa.DoubleArray:
         """How likely each text is to be toxic."""
-        text, cue = _Terms(self.deobfuscator.restore(texts)).find(self.cues)
-        return pa.array(sigmoid(self.bias + np.bincount(text, self.weights[cue], len(texts))))
+        text, cue, uses = _Terms(self.deobfuscator.restore(texts)).find(self.cues)
+        evidence = np.bincount(text, self.weights[cue] * _saturated(uses), len(texts))
+        return pa.array(sigmoid(self.bias + evidence))
 
 
 def score_toxicity(
@@ -110,21 +117,25 @@ class _Terms:
     def distinct(self) -> pa.LargeStringArray:
         return pa.concat_arrays(self._forms).drop_null().unique()
 
-    def find(self, cues: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of a text and a cue that it holds, ordered by text."""
+    def find(self, cues: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text with each cue that it holds, and how often; ordered by text."""
         text, pairs = owners(self._words.offsets), []
         for form in self._forms:
             cue = pc.index_in(form, cues).fill_null(-1).to_numpy()[self._words.index]
             pairs.append(text[cue >= 0] << 32 | cue[cue >= 0])
-        pairs = np.sort(np.concatenate(pairs))
-        pairs = pairs[np.diff(pairs, prepend=-1) != 0]
-        return pairs >> 32, pairs & 0xFFFFFFFF
+        pairs, uses = np.unique(np.concatenate(pairs), return_counts=True)
+        return pairs >> 32, pairs & 0xFFFFFFFF, uses
+
+
+def _saturated(uses: np.ndarray) -> np.ndarray:
+    return _SATURATION * uses / (uses + _SATURATION - 1)
 
 
 def _cue_lists(cues: pa.LargeStringArray, texts: pa.LargeStringArray) -> pa.ListArray:
-    text, cue = _Terms(texts).find(cues)
+    text, cue, uses = _Terms(texts).find(cues)
     offsets = offsets_of(np.bincount(text, minlength=len(texts)))
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), cue)
+    counts = pa.StructArray.from_arrays([cue, uses], ["cue", "uses"])
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), counts)
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,7 +144,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in slices(batch["restored"]):
             terms = _Terms(texts)
             cues = terms.distinct()
-            text, cue = terms.find(cues)
+            text, cue, _ = terms.find(cues)
             counts = np.bincount(cue), np.bincount(cue, labels[text]).astype(np.int64)
             yield pa.record_batch([cues.cast(pa.string()), *counts], ["cue", "texts", "toxic"])
             labels = labels[len(texts) :]
@@ -160,7 +171,7 @@ def _telling_cues(sample: DataFrame, max_cues: int) -> pa.LargeStringArray:
 
 
 def _fit_weights(
-    text: np.ndarray, cue: np.ndarray, labels: np.ndarray, cue_count: int
+    text: np.ndarray, cue: np.ndarray, amount: np.ndarray, labels: np.ndarray, cue_count: int
 ) -> tuple[np.ndarray, float]:
     """Elastic-net logistic regression in which no cue can speak against toxicity."""
     # An empty text is not toxic, and stands as one more example.
@@ -168,8 +179,9 @@ def _fit_weights(
     weights, bias = np.zeros(cue_count), np.zeros(1)
 
     def gradients():
-        error = sigmoid(bias + np.bincount(text, weights[cue], len(labels))) - labels
-        return np.bincount(cue, error[text], cue_count) + _LASSO + _RIDGE * weights, error.sum()
+        error = sigmoid(bias + np.bincount(text, weights[cue] * amount, len(labels))) - labels
+        of_loss = np.bincount(cue, error[text] * amount, cue_count)
+        return of_loss + _LASSO + _RIDGE * weights, error.sum()
 
     descend([weights, bias], gradients, _STEPS, _RATE, floor=0)
     return weights, float(bias[0])

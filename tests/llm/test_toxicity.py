@@ -65,6 +65,21 @@ def test_viterbi_finds_the_best_of_all_paths(model):
         assert scores[chosen] == pytest.approx(max(scores.values()), abs=1e-4)
 
 
+def test_repeating_an_insult_adds_ever_less_evidence(model):
+    scores = model.probabilities(as_texts(["you" + " idiot" * n for n in range(5)])).to_numpy()
+    gains = np.diff(np.log(scores / (1 - scores)))
+    assert (gains > 0).all() and (np.diff(gains) < 0).all()
+
+
+def test_a_word_that_offends_only_when_repeated(spark):
+    rng, uses = random.Random(3), [4] * 60 + [1] * 20 + [0] * 320
+    corpus = documents(spark, [prose(rng, 40) + " trash" * n for n in uses])
+    labels = frame(spark, LABELS, [(doc_id, int(n > 1)) for doc_id, n in enumerate(uses)])
+    texts = as_texts(["take the trash out", "trash, you are trash, tr4sh and t r a s h"])
+    mention, abuse = ToxicityModel.fit(corpus, labels).probabilities(texts).to_pylist()
+    assert mention < 0.5 < abuse
+
+
 def test_held_out_labels_are_predicted(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     scores = toxicity_scores(spark, data_dir).toPandas()
