@@ -15,6 +15,7 @@ from collections import deque
 from collections.abc import Iterable, Iterator
 from functools import cached_property, lru_cache
 from itertools import pairwise
+from os.path import commonprefix
 from pathlib import Path
 
 import numpy as np
@@ -27,7 +28,7 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from tallywatch.llm.distribute import map_texts
 from tallywatch.llm.tokens import ID_BYTES
-from tallywatch.llm.words import WordCache, Words, offsets_of, unpack
+from tallywatch.llm.words import WordCache, Words, offsets_of, starts_character, unpack
 from tallywatch.shipping import ship_package
 
 _SPACE_MARK = "▁"
@@ -65,17 +66,13 @@ class PieceModel:
             | {self._unknown_id: trained.unk_surface.encode()}
         )
         self._surfaces = pa.array([surfaces.get(i, b"") for i, _ in pieces], pa.large_binary())
-        # No piece spans the start of a run of these, so what lies between can be searched alone.
-        self._borders = [
-            ord(blank) for blank in " \n" if not any(blank in p.lstrip(blank) for p in self._ids)
-        ]
 
     def encode(self, texts: pa.LargeStringArray) -> pa.ListArray:
         """The ids of each text."""
         normalized = (self._normalizer.normalize(text) for text in texts.to_pylist())
         texts = pa.array([text.replace(_SPACE_MARK, " ") for text in normalized], pa.large_string())
         data = unpack(texts)[0]
-        words = Words.cut(texts, np.isin(data, self._borders) & (data != np.roll(data, 1)))
+        words = Words.cut(texts, self._borders[np.roll(data, 1), data])
         ids, offsets = unpack(words.replaced(self._cache(words.distinct)))
         return pa.ListArray.from_arrays((offsets // ID_BYTES).astype(np.int32), ids.view(np.int32))
 
@@ -89,12 +86,28 @@ class PieceModel:
             texts = pc.if_else(pc.starts_with(texts, " "), pc.binary_slice(texts, 1, 2**31), texts)
         return texts.cast(pa.binary())
 
-    def segment(self, text: str) -> list[str]:
-        """The best pieces of a normalised text; a character that no piece covers stands alone."""
+    def segment(self, texts: Iterable[str]) -> Iterator[list[str]]:
+        """The best pieces of each normalised text; a character that no piece covers stands alone.
+
+        The search resumes after the prefix that a text shares with the one before it, so sorted
+        texts take the least work.
+        """
+        states, best, last, previous = [0], [0.0], [""], ""
+        for text in texts:
+            shared, previous = len(commonprefix((text, previous))), text
+            del states[shared + 1 :], best[shared + 1 :], last[shared + 1 :]
+            self._advance(text[shared:], states, best, last)
+            pieces, end = [], len(text)
+            while end:
+                pieces.append(last[end])
+                end -= len(last[end])
+            yield pieces[::-1]
+
+    def _advance(self, text: str, states: list[int], best: list[float], last: list[str]) -> None:
+        """Append each character's automaton state, best score, and the piece that achieves it."""
         moves, fallbacks, spelled, outputs = self._automaton
-        arc_score, scores = self._arc_score, self._scores
-        best, last, state = [0.0], [""], 0
-        for end, character in enumerate(text, 1):
+        arc_score, known, state = self._arc_score, self._scores, states[-1]
+        for character in text:
             while state and character not in moves[state]:
                 state = fallbacks[state]
             state = moves[state].get(character, 0)
@@ -104,20 +117,28 @@ class PieceModel:
             # No score is above 0, so an arc that reaches it ends the search at this position.
             while match and top < 0:
                 piece = spelled[match]
-                start = end - len(piece)
+                start = -len(piece)
                 if (score := best[start] + arc_score(last[start], piece)) > top:
                     top, top_piece = score, piece
                 match = outputs[fallbacks[match]]
-            if character not in scores and (score := best[-1] + arc_score(last[-1], character)) > top:
-                top, top_piece = score, character
+            if character not in known:
+                if (score := best[-1] + arc_score(last[-1], character)) > top:
+                    top, top_piece = score, character
+            states.append(state)
             best.append(top)
             last.append(top_piece)
 
-        pieces, end = [], len(text)
-        while end:
-            pieces.append(last[end])
-            end -= len(last[end])
-        return pieces[::-1]
+    @cached_property
+    def _borders(self) -> np.ndarray:
+        """By two bytes: whether no piece spans them, so that each side can be searched alone."""
+        may_follow = starts_character(np.arange(256))
+        if not self._byte_ids:
+            # A run of unknown characters is one id, and has to stay together.
+            may_follow &= [byte < 0x80 and chr(byte) in self._ids for byte in range(256)]
+        borders = np.tile(may_follow, (256, 1))
+        for pair in {pair for piece in self._ids for pair in pairwise(piece.encode())}:
+            borders[pair] = False
+        return borders
 
     @cached_property
     def _normalizer(self) -> SentencePieceProcessor:
@@ -129,7 +150,7 @@ class PieceModel:
 
     @cached_property
     def _cache(self) -> WordCache:
-        return WordCache(lambda words: [array("i", self._ids_of(word)).tobytes() for word in words])
+        return WordCache(self._encode_words)
 
     @cached_property
     def _arc_score(self):
@@ -152,9 +173,15 @@ class PieceModel:
                 merges[near] = rank(parts[near] + parts[near + 1], -math.inf)
         return 0.0 if parts[-1] == piece else -math.inf
 
-    def _ids_of(self, word: str) -> Iterator[int]:
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        order, encoded = sorted(range(len(words)), key=words.__getitem__), [b""] * len(words)
+        for place, pieces in zip(order, self.segment(map(words.__getitem__, order))):
+            encoded[place] = array("i", self._ids_of(pieces)).tobytes()
+        return encoded
+
+    def _ids_of(self, pieces: list[str]) -> Iterator[int]:
         follows_unknown = False
-        for piece in self.segment(word):
+        for piece in pieces:
             if piece in self._ids:
                 yield self._ids[piece]
             elif self._byte_ids:

@@ -47,6 +47,19 @@ def test_ids_are_those_of_the_library_and_decode_to_the_text(both_models, texts)
     assert model.decode(ids).to_pylist() == [text.replace("▁", " ").encode() for text in texts]
 
 
+def test_without_byte_pieces_a_run_of_unknown_characters_is_one_id(tmp_path):
+    model = ModelProto.FromString(Path(vocabulary_file(PIECE_VOCABULARY)).read_bytes())
+    model.trainer_spec.byte_fallback = False
+    for piece in model.pieces:
+        if piece.type == piece.BYTE:
+            piece.type = piece.CONTROL
+    path = tmp_path / "no-bytes.model"
+    path.write_bytes(model.SerializeToString())
+    texts = ["a𓀀𓀁\n\tb 𓀀 梦𓀀, 12", "\n\n", "𓀀"]
+    ids = PieceModel(str(path)).encode(pa.array(texts, pa.large_string()))
+    assert ids.to_pylist() == SentencePieceProcessor(model_file=str(path)).encode(texts)
+
+
 def test_sample_documents(spark, data_root):
     data_dir = str(data_root / "sf0.001")
     library = SentencePieceProcessor(model_file=vocabulary_file(PIECE_VOCABULARY))
