@@ -5,6 +5,7 @@ A model sees lower-case letters and one more symbol, the break that ends a word.
 """
 
 import unicodedata
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import cache
 
@@ -14,9 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.llm.distribute import text_of
+from tallywatch.llm.distribute import prepare_for_texts, text_of
 from tallywatch.llm.words import Words, code_points, owners, scramble, slices
-from tallywatch.shipping import ship_package
 
 BREAK = 0
 ORDER = 4
@@ -89,19 +89,22 @@ class CharacterModel:
         The model has ``cells`` counts per class whatever the size of the corpus. More than
         ``MAX_CLASSES`` classes are an error.
         """
-        ship_package(rows.sparkSession)
+        prepare_for_texts(rows.sparkSession)
         texts = rows.select(class_of.alias("class"), text_of(text_column).alias("text")).dropna()
         classes = sorted(name for (name,) in texts.select("class").distinct().take(MAX_CLASSES + 1))
         if len(classes) > MAX_CLASSES:
             raise ValueError(f"A character model takes at most {MAX_CLASSES} classes.")
 
         def count(batches):
+            found = defaultdict(int)
             for batch in batches:
-                for name in batch["class"].unique():
-                    found = _count(batch["text"].filter(pc.equal(batch["class"], name)), cells)
-                    used = np.flatnonzero(found)
-                    slots = used * len(classes) + classes.index(name.as_py())
-                    yield pa.record_batch({"slot": slots, "count": found[used]})
+                for name in batch["class"].unique().to_pylist():
+                    of_class = batch["text"].filter(pc.equal(batch["class"], name))
+                    found[name] += _count(of_class, cells)
+            for name, counts in found.items():
+                used = np.flatnonzero(counts)
+                slots = used * len(classes) + classes.index(name)
+                yield pa.record_batch({"slot": slots, "count": counts[used]})
 
         counted = texts.mapInArrow(count, "slot bigint, count bigint")
         slots, totals = counted.groupBy("slot").agg(F.sum("count")).toArrow().columns

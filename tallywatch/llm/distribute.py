@@ -6,13 +6,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywatch.llm.words import slices
+from tallywatch.llm.words import SLICE_BYTES, slices
 from tallywatch.operators.skew import balanced_join
 from tallywatch.shipping import ship_package
 from tallywatch.storage.folders import Scratch
 
 # monotonically_increasing_id() holds the partition above this many bits, and the row below.
 _ROW_BITS = 33
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 TILE = ("group", "low", "high")
 # The load that fills one block. Loads are whole numbers, so that every execution sums them alike.
@@ -24,6 +25,17 @@ def text_of(column: str) -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
+def prepare_for_texts(spark: SparkSession) -> None:
+    """Ready the session's Python workers for this package, and for long rows.
+
+    By default a batch of texts takes tens of megabytes, several times over and outside the heap.
+    Unless the session has a limit of its own, batches are kept to one slice from here on.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SLICE_BYTES)
+
+
 def map_texts(
     spark: SparkSession, compute: Callable[[pa.Array], pa.Array], result_type: str, column: str
 ) -> Column:
@@ -32,7 +44,7 @@ def map_texts(
     ``compute`` is broadcast, together with the model of fixed size whose method it is. A worker
     thus unpacks it once, and whatever it caches serves that worker's later tasks as well.
     """
-    ship_package(spark)
+    prepare_for_texts(spark)
     shared = spark.sparkContext.broadcast(compute)
 
     @F.arrow_udf(result_type)

@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.llm.addresses import host_of
-from tallywatch.llm.distribute import text_of
+from tallywatch.llm.distribute import prepare_for_texts, text_of
 from tallywatch.llm.markup import ARTICLE, FURNITURE, HEADER, PROSE, Outline, Subtree, digest
 from tallywatch.operators.skew import balanced_join
-from tallywatch.shipping import ship_package
 from tallywatch.storage.folders import Scratch, materialize
 
 # The share of a page's own text that an element must hold to be taken for the article.
@@ -43,7 +42,7 @@ def find_templates(
     are no longer than its mean number of subtrees per page divided by ``min_share``.
     """
     spark = pages.sparkSession
-    ship_package(spark)
+    prepare_for_texts(spark)
 
     @F.pandas_udf("content bigint, subtrees array<bigint>")
     def hash_subtrees(htmls: pd.Series) -> pd.DataFrame:
@@ -95,7 +94,7 @@ def extract_main_text(
     at any length or depth. A page without a usable URL has no template and is cleaned by its
     markup alone. Repeated rows each get the same result.
     """
-    ship_package(pages.sparkSession)
+    prepare_for_texts(pages.sparkSession)
     if templates is None:
         templates = find_templates(pages, html_column, url_column)
 

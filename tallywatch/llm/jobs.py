@@ -7,7 +7,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywatch.llm.distribute import text_of
 from tallywatch.llm.embedding_dedup import embedding_classes
 from tallywatch.llm.extraction import extract_main_text
 from tallywatch.llm.language import LanguageModel, identify_languages
@@ -16,7 +15,7 @@ from tallywatch.llm.minhash import near_duplicate_classes
 from tallywatch.llm.neighbours import build_index, search_index
 from tallywatch.llm.packing import cut_into_pieces, pack_pieces
 from tallywatch.llm.quality import QualityModel, score_quality
-from tallywatch.llm.sentence_pieces import PieceModel, decode_pieces, encode_pieces
+from tallywatch.llm.sentence_pieces import PieceModel, encode_and_verify
 from tallywatch.llm.tokens import TokenEncoder, vocabulary_file
 from tallywatch.llm.toxicity import ToxicityModel, score_toxicity
 from tallywatch.sources.warehouse import read_table
@@ -95,13 +94,8 @@ def sentence_pieces(
 ) -> DataFrame:
     """Every document's SentencePiece ids, and whether decoding them gives its text back."""
     model = PieceModel(vocabulary_file(PIECE_VOCABULARY, tokenizer_dir))
-    encoded = encode_pieces(read_table(spark, data_dir, "documents"), model)
-    return decode_pieces(encoded, model).select(
-        "doc_id",
-        "piece_ids",
-        F.size("piece_ids").alias("n_pieces"),
-        (F.col("decoded") == text_of("text")).alias("round_trip"),
-    )
+    rows = encode_and_verify(read_table(spark, data_dir, "documents"), model)
+    return rows.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), "round_trip")
 
 
 def minhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,6 +86,12 @@ class PieceModel:
             texts = pc.if_else(pc.starts_with(texts, " "), pc.binary_slice(texts, 1, 2**31), texts)
         return texts.cast(pa.binary())
 
+    def round_trip(self, texts: pa.LargeStringArray) -> pa.StructArray:
+        """The ids of each text, and whether they decode to exactly that text."""
+        ids = self.encode(texts)
+        is_exact = pc.equal(self.decode(ids), texts.cast(pa.large_binary()))
+        return pa.StructArray.from_arrays([ids, is_exact], ["ids", "is_exact"])
+
     def segment(self, texts: Iterable[str]) -> Iterator[list[str]]:
         """The best pieces of each normalised text; a character that no piece covers stands alone.
 
@@ -234,6 +240,18 @@ def encode_pieces(documents: DataFrame, model: PieceModel, text_column: str = "t
     return documents.withColumn("piece_ids", ids)
 
 
+def encode_and_verify(
+    documents: DataFrame, model: PieceModel, text_column: str = "text"
+) -> DataFrame:
+    """As :func:`encode_pieces`, and add or replace ``round_trip``: whether decoding loses nothing.
+
+    Both directions run in one Python worker. A null text counts as empty, and so comes back.
+    """
+    fields = "ids array<int>, is_exact boolean"
+    found = map_texts(documents.sparkSession, model.round_trip, fields, text_column)
+    return documents.withColumns({"piece_ids": found["ids"], "round_trip": found["is_exact"]})
+
+
 def decode_pieces(rows: DataFrame, model: PieceModel, ids_column: str = "piece_ids") -> DataFrame:
     """Add or replace ``decoded``, the text that the ids spell. A null list spells nothing.
 

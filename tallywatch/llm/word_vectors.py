@@ -19,9 +19,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tallywatch.llm.distribute import text_of
+from tallywatch.llm.distribute import prepare_for_texts, text_of
 from tallywatch.llm.words import Words, hashes, scramble, slices, unpack
-from tallywatch.shipping import ship_package
 
 DIMENSIONS = 64
 _STEMS, _SHAPES = 28_672, 4096
@@ -44,7 +43,7 @@ class WordVectors:
     @classmethod
     def fit(cls, documents: DataFrame, text_column: str = "text") -> "WordVectors":
         """Learn from every word of every document. The table takes 8 MB for any corpus."""
-        ship_package(documents.sparkSession)
+        prepare_for_texts(documents.sparkSession)
         schema = "block int, sums binary"
         blocks = (
             documents.select(text_of(text_column))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallywatch.llm import words
 from tallywatch.llm.addresses import domain_of, host_of, suffix_of
 from tallywatch.llm.characters import BREAK, SYMBOL_BITS, CharacterModel
-from tallywatch.llm.distribute import BLOCK_LOAD, numbered, one_per_id, tiles
+from tallywatch.llm.distribute import BLOCK_LOAD, numbered, one_per_id, prepare_for_texts, tiles
 from tallywatch.llm.words import Words
 from tallywatch.storage.folders import Scratch
 from tests.llm.corpora import documents, prose
@@ -92,3 +92,18 @@ def test_probes_meet_their_whole_group_in_small_tiles(harsh_spark):
     wanted = {(a[1], b[1]) for a, b in combinations(members, 2) if a[0] == b[0] and (a[3] or b[3])}
     assert wanted <= met
     assert max(map(len, nodes.values())) < 50 and sum(map(len, nodes.values())) < 2 * len(members)
+
+
+@pytest.mark.parametrize("own_limit", [None, 10_000_000])
+def test_long_rows_reach_python_in_bounded_batches(spark, own_limit):
+    session, row_bytes = spark.newSession(), 100_000
+    if own_limit:
+        session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", own_limit)
+    prepare_for_texts(session)
+    texts = session.range(0, 200, 1, 1).select(F.repeat(F.lit("x"), row_bytes))
+    batches = texts.mapInArrow(
+        lambda batches: (pa.record_batch({"rows": [len(batch)]}) for batch in batches), "rows long"
+    )
+    [(rows, largest)] = rows_of(batches.agg(F.sum("rows"), F.max("rows")))
+    assert rows == 200
+    assert largest * row_bytes == pytest.approx(own_limit or words.SLICE_BYTES, abs=row_bytes)

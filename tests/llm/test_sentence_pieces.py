@@ -11,7 +11,12 @@ from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from tallywatch.llm.jobs import PIECE_VOCABULARY, sentence_pieces
-from tallywatch.llm.sentence_pieces import PieceModel, decode_pieces, encode_pieces
+from tallywatch.llm.sentence_pieces import (
+    PieceModel,
+    decode_pieces,
+    encode_and_verify,
+    encode_pieces,
+)
 from tallywatch.llm.tokens import vocabulary_file
 from tests.llm.corpora import DOCUMENTS, documents
 from tests.support import assert_same_rows, frame, query, rows_of
@@ -82,6 +87,15 @@ def test_odd_rows_and_odd_ids(spark):
     assert rows_of(decode_pieces(ids, model).select("decoded")) == [("",), ("",), ("� ⁇  ⁇ ",)]
 
 
+def test_verification_reports_the_texts_that_decoding_alters(spark):
+    model = PieceModel(vocabulary_file(PIECE_VOCABULARY))
+    texts = documents(spark, [None, "", "a b", "a▁b"]).withColumn("round_trip", F.lit("clash"))
+    verified = encode_and_verify(texts, model)
+    assert rows_of(verified.select("round_trip")) == [(True,), (True,), (True,), (False,)]
+    assert_same_rows(verified.drop("round_trip"), encode_pieces(texts, model).drop("round_trip"))
+    assert rows_of(encode_and_verify(documents(spark, []), model)) == []
+
+
 def test_other_kinds_of_model_are_refused(tmp_path):
     with pytest.raises(ValueError, match="not a plain unigram or BPE model"):
         PieceModel(variant(tmp_path, TrainerSpec.WORD))
