@@ -17,13 +17,22 @@ from tallywatch.storage.folders import Scratch, materialize
 
 
 def repeated_runs(
-    documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_chars: int = 50
+    documents: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    min_chars: int = 50,
+    common_docs: int = 5,
 ) -> DataFrame:
-    """The later copies of runs of whole lines that have at least ``min_chars`` characters.
+    """The later copies of runs of whole lines, unless they may be a coincidence.
 
-    Neighbours in the suffix array that share so much form an interval, whose earliest suffix is
+    A run counts if it has at least ``min_chars`` characters or, however short it is, holds a line
+    that is not blank and is in at least ``common_docs`` documents.
+
+    Neighbours in the suffix array that share such a run form an interval, whose earliest suffix is
     the original. Each other suffix of the interval is a copy, as far as it agrees with the
-    original. Copies that lie within a longer one are left out.
+    original. Where another earlier text agrees for longer, the end of that match is a further,
+    overlapping copy, so every longest earlier match is covered whole. Copies that lie within a
+    longer one are left out.
 
     A row has the copy's ``doc``, ``first_line`` (from 0) and ``n_lines``, the original's
     ``source_doc`` and ``source_line``, and the ``text_hash`` of the text that holds the copy. Rows
@@ -34,18 +43,26 @@ def repeated_runs(
     texts = one_per_id(texts.dropna(), "doc", text)
     described = F.transform(
         F.split(text, "\n"),
-        lambda line: F.struct(F.xxhash64(line).alias("item"), (F.length(line) + 1).alias("chars")),
+        lambda line: F.struct(
+            F.xxhash64(line).alias("item"),
+            (F.length(line) + 1).alias("chars"),
+            line.rlike(r"(?U)\S").alias("has_text"),
+        ),
     )
     with Scratch(spark, "line-runs") as scratch:
         hashed = scratch.keep(
             texts.select("doc", F.xxhash64(text).alias("text_hash"), described.alias("lines"))
         )
-        items = scratch.keep(_stretches_of_repeated_lines(hashed, min_chars))
+        lines = hashed.select("doc", F.posexplode("lines")).select("doc", "pos", "col.*")
+        common = scratch.keep(_common_short_lines(lines, min_chars, common_docs))
+        stretches = scratch.keep(_stretches_of_repeated_lines(lines, common, min_chars))
+        items = stretches.drop("ending", "ending_lines")
         suffixes = common_prefixes(sort_suffixes(items, scratch), items, scratch)
         copies = _later_copies(scratch.keep(suffixes), scratch)
+        copies = copies.unionByName(_later_endings(stretches, scratch))
 
         end = F.col("first_line") + F.col("n_lines")
-        earlier = Window.partitionBy("doc").orderBy("first_line")
+        earlier = Window.partitionBy("doc").orderBy("first_line", F.desc("n_lines"))
         covered = F.max(end).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
         maximal = (
             copies.withColumn("is_maximal", end > F.coalesce(covered, F.lit(0)))
@@ -56,7 +73,11 @@ def repeated_runs(
 
 
 def remove_repeated_runs(
-    documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_chars: int = 50
+    documents: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    min_chars: int = 50,
+    common_docs: int = 5,
 ) -> DataFrame:
     """Delete the :func:`repeated_runs` from the texts, and add or replace ``lines_removed``.
 
@@ -67,7 +88,7 @@ def remove_repeated_runs(
     """
     bounds = F.struct("first_line", (F.col("first_line") + F.col("n_lines")).alias("end"))
     cuts = (
-        repeated_runs(documents, id_column, text_column, min_chars)
+        repeated_runs(documents, id_column, text_column, min_chars, common_docs)
         .groupBy("doc", "text_hash")
         .agg(F.sort_array(F.collect_list(bounds)).alias("cuts"))
     )
@@ -96,12 +117,23 @@ def remove_repeated_runs(
     )
 
 
-def _stretches_of_repeated_lines(hashed: DataFrame, min_chars: int) -> DataFrame:
+def _common_short_lines(lines: DataFrame, min_chars: int, common_docs: int) -> DataFrame:
+    """The short lines that count by themselves, each with the ``weight`` of a long one."""
+    return (
+        lines.where(F.col("has_text") & (F.col("chars") <= min_chars))
+        .groupBy("item")
+        .agg(F.count_distinct("doc").alias("docs"))
+        .where(F.col("docs") >= common_docs)
+        .select("item", F.lit(min_chars + 1).alias("weight"))
+    )
+
+
+def _stretches_of_repeated_lines(lines: DataFrame, common: DataFrame, min_chars: int) -> DataFrame:
     """The sequences to index: no repeat crosses a line that occurs only once.
 
-    ``needed`` is the number of lines from this one that make ``min_chars``; null if too few follow.
+    ``needed`` is the number of lines from this one that make a run count; null if too few follow.
+    ``ending`` is a hash of the ``ending_lines`` up to this one that do; null if too few precede.
     """
-    lines = hashed.select("doc", F.posexplode("lines")).select("doc", "pos", "col.*")
     # Lone lines are taken out by their position, so a very common line is never a join key.
     lone = (
         lines.groupBy("item")
@@ -112,8 +144,11 @@ def _stretches_of_repeated_lines(hashed: DataFrame, min_chars: int) -> DataFrame
     number = F.row_number().over(Window.partitionBy("doc").orderBy("pos"))
     backwards = stretch.orderBy(F.desc("pos")).rowsBetween(Window.unboundedPreceding, 0)
     needed = F.count("*").over(stretch.orderBy("chars_left").rangeBetween(-min_chars, 0))
+    ending = F.collect_list("item").over(stretch.orderBy("chars_done").rangeBetween(-min_chars, 0))
     return (
-        lines.join(lone, ["doc", "pos"], "left_anti")
+        balanced_join(lines, common, ["item"], "left")
+        .withColumn("chars", F.coalesce("weight", "chars"))
+        .join(lone, ["doc", "pos"], "left_anti")
         .withColumn("stretch", F.col("pos") - number)
         .withColumn("chars_left", F.sum("chars").over(backwards))
         .withColumn("remaining", F.row_number().over(backwards))
@@ -121,7 +156,38 @@ def _stretches_of_repeated_lines(hashed: DataFrame, min_chars: int) -> DataFrame
         .withColumn("stretch_chars", F.max("chars_left").over(stretch))
         .where(F.col("stretch_chars") > min_chars)
         .withColumn("needed", F.when(F.col("chars_left") > min_chars, needed))
-        .select("doc", "pos", "item", "length", "remaining", "needed")
+        .withColumn("chars_done", F.col("stretch_chars") - F.col("chars_left") + F.col("chars"))
+        .withColumn("run", ending)
+        .withColumn("ending", F.when(F.col("chars_done") > min_chars, F.xxhash64("run")))
+        .withColumn("ending_lines", F.size("run"))
+        .select("doc", "pos", "item", "length", "remaining", "needed", "ending", "ending_lines")
+    )
+
+
+def _later_endings(stretches: DataFrame, scratch: Scratch) -> DataFrame:
+    """The later copies of the shortest run that counts and ends in a given short line.
+
+    Each line of a match either opens a run that counts within the match, and is then found in its
+    own interval, or lies in the shortest such run that closes the match.
+    """
+    n_lines = F.col("ending_lines")
+    start = F.struct("doc", (F.col("pos") - n_lines + 1).alias("pos"))
+    endings = stretches.where(F.col("ending").isNotNull() & (n_lines > 1))
+    originals = scratch.keep(
+        endings.groupBy("ending")
+        .agg(F.min(start).alias("original"), F.count("*").alias("copies"))
+        .where(F.col("copies") > 1)
+    )
+    return (
+        balanced_join(endings, originals, ["ending"])
+        .where(start > F.col("original"))
+        .select(
+            "doc",
+            start["pos"].alias("first_line"),
+            n_lines.alias("n_lines"),
+            F.col("original.doc").alias("source_doc"),
+            F.col("original.pos").alias("source_line"),
+        )
     )
 
 

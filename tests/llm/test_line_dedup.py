@@ -1,6 +1,7 @@
 """The suffix array and line deduplication, against direct searches."""
 
 import random
+from collections import Counter
 from os.path import commonprefix
 
 import pytest
@@ -14,18 +15,16 @@ from tests.support import assert_same_rows, frame, rows_of
 
 
 def deduplicated(texts: list[str], min_chars: int) -> list[tuple]:
-    """From each line, delete what agrees with the first place that opens in the same way."""
-    first_seen, results = {}, []
+    """From each line, delete the longest earlier match if it is long or holds a common line."""
+    holders = Counter(line for text in texts for line in set(text.split("\n")) if line.strip())
+    earlier, results = [[]], []
     for doc, lines in enumerate(text.split("\n") for text in texts):
         gone = set()
         for start in range(len(lines)):
-            openings = ("\n".join(lines[start:end]) for end in range(start + 1, len(lines) + 1))
-            opening = next((run for run in openings if len(run) >= min_chars), None)
-            if opening in first_seen:
-                shared = len(commonprefix([lines[start:], first_seen[opening]]))
-                gone.update(range(start, start + shared))
-            elif opening is not None:
-                first_seen[opening] = lines[start:]
+            run = max((commonprefix([lines[start:], suffix]) for suffix in earlier), key=len)
+            if len("\n".join(run)) >= min_chars or any(holders[line] >= 5 for line in run):
+                gone.update(range(start, start + len(run)))
+            earlier.append(lines[start:])
         kept = [line for number, line in enumerate(lines) if number not in gone]
         results.append((doc, "\n".join(kept), len(gone)))
     return results
@@ -67,6 +66,20 @@ def test_runs_are_maximal_and_name_their_source(spark):
     assert_same_rows(runs, [(2, 0, 3, 0, 1), (2, 4, 2, 0, 2)])
 
 
+def test_short_lines_of_many_documents_go_but_blank_and_rare_ones_stay(spark):
+    own = [f"a{n}\n\nb{n}\n \nc{n}" + f"\nYes.\nd{n}" * (n < 2) for n in range(8)]
+    texts = [f"{text}\nAll rights reserved." for text in own]
+    expected = [(0, texts[0], 0), *((n, own[n], 1) for n in range(1, 8))]
+    assert_same_rows(remove_repeated_runs(documents(spark, texts)), expected)
+
+
+def test_a_copy_goes_as_far_as_its_longest_earlier_match(spark):
+    line = "w" * 50
+    texts = [f"{line}\nfirst", f"{line}\nshort\nend", f"{line}\nshort\nend\nown"]
+    expected = [(0, texts[0], 0), (1, "short\nend", 1), (2, "own", 3)]
+    assert_same_rows(remove_repeated_runs(documents(spark, texts)), expected)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     line, other = "w" * 50, "v" * 2_000_000
     cases = [
