@@ -4,6 +4,9 @@ A pass hashes each vector to the signs of its projections on random directions,
 bits. Similar vectors share long prefixes and end up close together, so each is compared only with
 a window of its successors. The pairs that pass the exact cosine test are united over all passes.
 
+Where more vectors share a prefix than a window holds, that crowd is compared exactly. So a pair is
+found if it shares a prefix in any pass, however densely the other vectors lie around it.
+
 A cluster may be larger than any window, so links are then counted exactly within each component.
 """
 
@@ -33,8 +36,8 @@ class ProjectionSearch:
     """From which cosine two vectors are near duplicates, and how they are looked for.
 
     Unless ``passes`` is given, there are as many as it takes to overlook a pair at the threshold
-    with ``miss_chance`` at most, if the other vectors point evenly in all directions. That number
-    grows slowly with the largest label. ``block_rows`` only divides the work.
+    with ``miss_chance`` at most, wherever the other vectors point. That number grows slowly with
+    the largest label. ``block_rows`` only divides the work.
     """
 
     threshold: float = 0.98
@@ -43,15 +46,17 @@ class ProjectionSearch:
     passes: int | None = None
     block_rows: int = 2048
 
+    def prefix_bits(self, vectors: int) -> int:
+        """The leading bits that cut evenly spread vectors into runs of a quarter window at most."""
+        return math.ceil(math.log2(max(vectors / self.window, 1))) + 2
+
     def passes_for(self, vectors: int) -> int:
         """How many passes it takes among so many vectors."""
         if self.passes:
             return self.passes
         if vectors <= self.window + 1:
             return 1
-        # Vectors that agree on so many leading bits are on average a quarter of a window.
-        bits = math.log2(vectors / self.window) + 2
-        missed = 1 - (1 - math.acos(self.threshold) / math.pi) ** bits
+        missed = 1 - (1 - math.acos(self.threshold) / math.pi) ** self.prefix_bits(vectors)
         return math.ceil(math.log(self.miss_chance) / math.log(max(missed, self.miss_chance)))
 
 
@@ -85,11 +90,7 @@ def embedding_classes(
             .agg(F.min("id").alias("node"), F.count("*").alias("copies"))
             .withColumns({"digest": digest, "pool": F.xxhash64("label", F.size("vector"))})
         )
-        largest = distinct.groupBy("pool").count().agg(F.max("count")).first()[0]
-        passes = range(search.passes_for(largest or 0))
-        jobs = (passes[first : first + _PASSES_PER_JOB] for first in passes[::_PASSES_PER_JOB])
-        found = [scratch.keep(_sorted_passes(distinct, some, search, scratch)) for some in jobs]
-        components = connected_components(reduce(DataFrame.union, found))
+        components = _find_components(distinct, search, scratch)
         linked = _count_links(components, distinct, search, scratch)
         classes = distinct.join(linked, "node", "left").select(
             "digest",
@@ -108,10 +109,30 @@ def embedding_classes(
         return materialize(labelled, "embedding-classes")
 
 
-def _sorted_passes(
-    vectors: DataFrame, passes: range, search: ProjectionSearch, scratch: Scratch
-) -> DataFrame:
-    """Edges that connect the near duplicates which lie within a window in one of the passes."""
+def _find_components(vectors: DataFrame, search: ProjectionSearch, scratch: Scratch) -> DataFrame:
+    """Each ``node`` that has a near duplicate, with its ``component``."""
+    largest = vectors.groupBy("pool").count().agg(F.max("count")).first()[0] or 0
+    passes = range(search.passes_for(largest))
+    jobs = (passes[first : first + _PASSES_PER_JOB] for first in passes[::_PASSES_PER_JOB])
+    keys = [scratch.keep(_sort_keys(vectors, some)) for some in jobs]
+    found = [scratch.keep(_sorted_passes(vectors, some, search, scratch)) for some in keys]
+    components = connected_components(reduce(DataFrame.union, found))
+
+    run = F.xxhash64("pass", "pool", F.shiftright("key", _KEY_BITS - search.prefix_bits(largest)))
+    runs = reduce(DataFrame.union, keys).select("node", "pool", run.alias("run"))
+    sizes = runs.groupBy("run").agg(F.count("*").alias("size"))
+    crowded = scratch.keep(sizes.where(F.col("size") > search.window + 1))
+    if crowded.isEmpty():
+        return components
+    crowds = scratch.keep(balanced_join(runs, crowded, ["run"]))
+    further = scratch.keep(_compare_crowds(crowds, components, vectors, search, scratch))
+    if further.isEmpty():
+        return components
+    return connected_components(further.union(components.select("component", "node")))
+
+
+def _sort_keys(vectors: DataFrame, passes: range) -> DataFrame:
+    """Each node's ``key`` in each ``pass``: the signs of its projections."""
 
     @F.arrow_udf("array<bigint>")
     def sort_keys(batch: pa.Array) -> pa.Array:
@@ -124,8 +145,14 @@ def _sorted_passes(
         offsets = np.arange(len(batch) + 1, dtype=np.int32) * len(passes)
         return pa.ListArray.from_arrays(offsets, keys.ravel())
 
-    keys = vectors.select("node", "pool", F.posexplode(sort_keys("vector")).alias("pass", "key"))
-    ordered = numbered(scratch.keep(keys), ["pass", "pool", "key", "node"], scratch)
+    return vectors.select("node", "pool", F.posexplode(sort_keys("vector")).alias("pass", "key"))
+
+
+def _sorted_passes(
+    vectors: DataFrame, keys: DataFrame, search: ProjectionSearch, scratch: Scratch
+) -> DataFrame:
+    """Edges that connect the near duplicates which lie within a window in one of the passes."""
+    ordered = numbered(keys, ["pass", "pool", "key", "node"], scratch)
     # The first rows of a block also go to the block before, whose last windows reach them.
     size, place = max(search.block_rows, search.window), F.col("place")
     blocks = F.sequence(F.floor((place - search.window) / size), F.floor(place / size))
@@ -151,6 +178,54 @@ def _link_windows(search: ProjectionSearch, block: pa.Table) -> pa.Table:
     return pa.concat_tables(edges)
 
 
+def _compare_crowds(
+    crowds: DataFrame,
+    components: DataFrame,
+    vectors: DataFrame,
+    search: ProjectionSearch,
+    scratch: Scratch,
+) -> DataFrame:
+    """Edges between the components, or lone nodes, that have near duplicates in one crowd.
+
+    Where a pool's crowds overlap so much that it takes fewer comparisons, they are compared once,
+    as one group. The members of a group's largest component are not compared with each other, so
+    a group that is one cluster takes linear work.
+    """
+    overlap = F.sum("size") > F.pow(F.count_distinct("node"), 2)
+    pools = scratch.keep(crowds.groupBy("pool").agg(overlap.alias("as_one")))
+    members = scratch.keep(
+        balanced_join(crowds, pools, ["pool"])
+        .select(F.when(F.col("as_one"), F.col("pool")).otherwise(F.col("run")), "node")
+        .toDF("group", "node")
+        .distinct()
+        .join(components, "node", "left")
+        .withColumn("component", F.coalesce("component", "node"))
+    )
+    sizes = members.groupBy("group", "component").count()
+    largest = scratch.keep(
+        sizes.groupBy("group").agg(F.max(F.struct("count", "component")).alias("largest"))
+    )
+    members = scratch.keep(
+        balanced_join(members, largest, ["group"])
+        .withColumn("probe", F.col("component") != F.col("largest.component"))
+        .drop("largest")
+        .join(vectors.select("node", "vector"), "node")
+    )
+    return (
+        tiles(members.withColumn("load", F.lit(BLOCK_LOAD // search.block_rows)))
+        .groupBy(*TILE)
+        .applyInArrow(lambda tile: _link_tile(search, tile), "a bigint, b bigint")
+    )
+
+
+def _link_tile(search: ProjectionSearch, tile: pa.Table) -> pa.Table:
+    block, component = (tile[name].to_numpy() for name in ("block", "component"))
+    low, high = (block == tile[side][0].as_py() for side in ("low", "high"))
+    units, apart = directions(tile["vector"]), component[low, None] != component[high]
+    a, b = np.nonzero((units[low] @ units[high].T >= search.threshold) & apart)
+    return spanning_edges(component[low][a], component[high][b])
+
+
 def _count_links(
     components: DataFrame, vectors: DataFrame, search: ProjectionSearch, scratch: Scratch
 ) -> DataFrame:

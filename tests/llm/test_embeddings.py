@@ -51,6 +51,22 @@ def test_classes_with_chains_copies_and_clusters_larger_than_a_window(harsh_spar
     assert_same_rows(found, expected)
 
 
+@pytest.mark.parametrize(("centres", "window"), [(1, 16), (30, 2)])
+def test_pairs_are_found_in_a_dense_label_far_larger_than_the_window(harsh_spark, centres, window):
+    rng = np.random.default_rng(0)
+    vectors = rng.normal(size=(centres, 64))
+    vectors *= 8 / np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors = vectors.repeat(2400 // centres, axis=0) + rng.normal(0, 0.22, (2400, 64))
+    vectors = rng.permutation([*vectors, *vectors[::8] + rng.normal(0, 0.18, (300, 64))])
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = units @ units.T >= 0.98
+    lowest = smallest_reachable(range(len(vectors)), np.argwhere(linked).tolist())
+    expected = [(n, int(row.sum()) - 1, lowest[n], lowest[n] == n) for n, row in enumerate(linked)]
+
+    search = ProjectionSearch(window=window, block_rows=512)
+    assert_same_rows(embedding_classes(embeddings(harsh_spark, vectors), search), expected)
+
+
 def test_classes_of_odd_rows(spark):
     rows = [(number, vector, 1) for number, vector in enumerate(UNUSABLE * 2)]
     rows += [(20, [1.0, 0.0], None), (21, [1.0, 0.0], None), (22, [1.0, 0.0, 0.0], 1)]
