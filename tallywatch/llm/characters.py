@@ -5,7 +5,9 @@ A model sees lower-case letters and one more symbol, the break that ends a word.
 """
 
 import unicodedata
+from abc import ABC, abstractmethod
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
 
@@ -16,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.llm.distribute import prepare_for_texts, text_of
-from tallywatch.llm.words import Words, code_points, owners, scramble, slices
+from tallywatch.llm.words import Words, code_points, offsets_of, owners, scramble, slices
 
 BREAK = 0
 ORDER = 4
@@ -28,6 +30,7 @@ _ALPHABET = 1000
 # A context counts half after so many sightings, and never more than the given share.
 _HALF_TRUST = 5.0
 _FULL_TRUST = 0.95
+_TAG_SHIFT = SYMBOL_BITS * (ORDER - 1)
 
 
 @cache
@@ -73,8 +76,54 @@ def _cells(grams: np.ndarray, size: int) -> np.ndarray:
     return cells
 
 
+def _keys(grams: np.ndarray) -> np.ndarray:
+    """A number of its own for all that is counted: by length, then the n-gram or its context."""
+    keys = np.empty((ORDER, 2, len(grams)), np.uint64)
+    for length in range(ORDER):
+        ending = grams & np.uint64((1 << SYMBOL_BITS * (length + 1)) - 1)
+        for kind, key in enumerate((ending, ending >> SYMBOL_BITS)):
+            # All but a whole n-gram leave the highest symbol free for a tag, which is no letter.
+            keys[length, kind] = key | np.uint64((2 * length + kind + 1) << _TAG_SHIFT)
+    keys[-1, 0] = grams
+    return keys.view(np.int64)
+
+
+class _Interpolated(ABC):
+    """One interpolated 4-gram model per class, however its counts are kept."""
+
+    classes: tuple[str, ...]
+
+    @abstractmethod
+    def _sightings(self, grams: np.ndarray) -> Iterator[np.ndarray]:
+        """For each length, the counts of the endings and their contexts, by n-gram and class."""
+
+    def log_probabilities(self, grams: np.ndarray) -> np.ndarray:
+        """Per class and n-gram, the log probability of its last symbol given the others."""
+        distinct, index = _distinct(grams)
+        return self._log_probabilities(distinct).take(index, axis=1)
+
+    def log_likelihoods(self, texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's log likelihood per class, and the number of symbols that it rests on."""
+        words = Words.split(texts)
+        grams, word = _spell(words.distinct)
+        distinct, index = _distinct(grams)
+        likelihoods = np.empty((len(texts), len(self.classes)))
+        for column, of_gram in enumerate(self._log_probabilities(distinct)):
+            of_word = np.bincount(word, of_gram[index], len(words.distinct))
+            likelihoods[:, column] = words.totals(of_word)
+        return likelihoods, words.totals(np.bincount(word, minlength=len(words.distinct)))
+
+    def _log_probabilities(self, grams: np.ndarray) -> np.ndarray:
+        probability = 1 / _ALPHABET
+        for seen, chances in self._sightings(grams):
+            trust = _FULL_TRUST * chances / (chances + _HALF_TRUST)
+            share = np.minimum(seen, chances) / np.maximum(chances, 1)
+            probability = trust * share + (1 - trust) * probability
+        return np.log(probability).T.copy()
+
+
 @dataclass(frozen=True)
-class CharacterModel:
+class CharacterModel(_Interpolated):
     """One interpolated 4-gram model per class, as the columns of a count-min sketch."""
 
     classes: tuple[str, ...]
@@ -89,11 +138,7 @@ class CharacterModel:
         The model has ``cells`` counts per class whatever the size of the corpus. More than
         ``MAX_CLASSES`` classes are an error.
         """
-        prepare_for_texts(rows.sparkSession)
-        texts = rows.select(class_of.alias("class"), text_of(text_column).alias("text")).dropna()
-        classes = sorted(name for (name,) in texts.select("class").distinct().take(MAX_CLASSES + 1))
-        if len(classes) > MAX_CLASSES:
-            raise ValueError(f"A character model takes at most {MAX_CLASSES} classes.")
+        classes, texts = _classified(rows, text_column, class_of)
 
         def count(batches):
             found = defaultdict(int)
@@ -112,39 +157,82 @@ class CharacterModel:
         counts.flat[slots.to_numpy()] = totals.to_numpy()
         return cls(tuple(classes), counts)
 
-    def log_probabilities(self, grams: np.ndarray) -> np.ndarray:
-        """Per class and n-gram, the log probability of its last symbol given the others."""
-        distinct, index = _distinct(grams)
-        return self._log_probabilities(distinct).take(index, axis=1)
+    def _sightings(self, grams: np.ndarray) -> Iterator[np.ndarray]:
+        return (self.counts[cells].min(axis=1) for cells in _cells(grams, len(self.counts)))
 
-    def log_likelihoods(self, texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's log likelihood per class, and the number of symbols that it rests on."""
-        words = Words.split(texts)
-        grams, word = _spell(words.distinct)
-        distinct, index = _distinct(grams)
-        likelihoods = np.empty((len(texts), len(self.classes)))
-        for column, of_gram in enumerate(self._log_probabilities(distinct)):
-            of_word = np.bincount(word, of_gram[index], len(words.distinct))
-            likelihoods[:, column] = words.totals(of_word)
-        return likelihoods, words.totals(np.bincount(word, minlength=len(words.distinct)))
 
-    def _log_probabilities(self, grams: np.ndarray) -> np.ndarray:
-        probability = 1 / _ALPHABET
-        for cells in _cells(grams, len(self.counts)):
-            seen, chances = self.counts[cells].min(axis=1)
-            trust = _FULL_TRUST * chances / (chances + _HALF_TRUST)
-            share = np.minimum(seen, chances) / np.maximum(chances, 1)
-            probability = trust * share + (1 - trust) * probability
-        return np.log(probability).T.copy()
+class ExactCharacterModel(_Interpolated):
+    """A model of the rows of :func:`count_grams`, or of those that some texts need."""
+
+    def __init__(self, classes: tuple[str, ...], counts: pa.Table):
+        counts = counts.sort_by("key")
+        self.classes = classes
+        self._keys, self._columns = counts["key"].to_numpy(), counts["class"].to_numpy()
+        self._counts = counts["count"].to_numpy().astype(np.float32)
+
+    def _sightings(self, grams: np.ndarray) -> Iterator[np.ndarray]:
+        for keys in _keys(grams):
+            wanted, index = np.unique(keys, return_inverse=True)
+            first, end = (self._keys.searchsorted(wanted, side) for side in ("left", "right"))
+            offsets = offsets_of(end - first)
+            row = owners(offsets)
+            entry = first[row] + np.arange(len(row)) - offsets[row]
+            counts = np.zeros((len(wanted), len(self.classes)), np.float32)
+            counts[row, self._columns[entry]] = self._counts[entry]
+            yield counts[index.reshape(keys.shape)]
+
+
+def count_grams(
+    rows: DataFrame, text_column: str, class_of: Column
+) -> tuple[tuple[str, ...], DataFrame]:
+    """The classes, and the exact ``count`` per ``class`` number and n-gram or context ``key``."""
+    classes, texts = _classified(rows, text_column, class_of)
+
+    def count(batches):
+        for batch in batches:
+            for name in batch["class"].unique().to_pylist():
+                of_class = batch["text"].filter(pc.equal(batch["class"], name))
+                for grams, sightings in map(_tally, slices(of_class)):
+                    number = np.full(len(grams), classes.index(name), np.int16)
+                    yield pa.record_batch([grams.view(np.int64), number, sightings], names)
+
+    def with_parts(batches):
+        for batch in batches:
+            for keys in np.concatenate(_keys(batch["key"].to_numpy().view(np.uint64))):
+                yield pa.record_batch([keys, batch["class"], batch["count"]], names)
+
+    names, counts = ["key", "class", "count"], texts
+    for step in (count, with_parts):
+        counts = counts.mapInArrow(step, "key bigint, class smallint, count bigint")
+        counts = counts.groupBy("key", "class").agg(F.sum("count").alias("count"))
+    return tuple(classes), counts
+
+
+def keys_needed(texts: pa.ChunkedArray) -> np.ndarray:
+    """The distinct keys of :func:`count_grams` that one or more texts are scored by."""
+    return np.unique(np.concatenate([_keys(_tally(part)[0]).ravel() for part in slices(texts)]))
+
+
+def _classified(rows: DataFrame, text_column: str, class_of: Column) -> tuple[list[str], DataFrame]:
+    prepare_for_texts(rows.sparkSession)
+    texts = rows.select(class_of.alias("class"), text_of(text_column).alias("text")).dropna()
+    classes = sorted(name for (name,) in texts.select("class").distinct().take(MAX_CLASSES + 1))
+    if len(classes) > MAX_CLASSES:
+        raise ValueError(f"A character model takes at most {MAX_CLASSES} classes.")
+    return classes, texts
+
+
+def _tally(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams of the texts, and how often each occurs."""
+    words = Words.split(texts)
+    grams, word = _spell(words.distinct)
+    distinct, index = _distinct(grams)
+    return distinct, np.bincount(index, np.bincount(words.index)[word]).astype(np.int64)
 
 
 def _count(texts: pa.Array, size: int) -> np.ndarray:
     counts = np.zeros(size, np.int64)
-    for part in slices(texts):
-        words = Words.split(part)
-        grams, word = _spell(words.distinct)
-        distinct, index = _distinct(grams)
-        sightings = np.bincount(index, np.bincount(words.index)[word]).astype(np.int64)
+    for distinct, sightings in map(_tally, slices(texts)):
         for cells in _cells(distinct, size).reshape(4 * ORDER, len(distinct)):
             np.add.at(counts, cells, sightings)
     return counts

@@ -41,7 +41,7 @@ def map_texts(
 ) -> Column:
     """Apply ``compute`` to a text column, a slice of whole texts at a time.
 
-    ``compute`` is broadcast, together with the model of fixed size whose method it is. A worker
+    ``compute`` is broadcast, together with the model of bounded size that it carries. A worker
     thus unpacks it once, and whatever it caches serves that worker's later tasks as well.
     """
     prepare_for_texts(spark)

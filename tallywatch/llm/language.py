@@ -13,6 +13,7 @@ short and ambiguous ones follow their markup and their site.
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.llm.addresses import domain_of, host_of, suffix_of
-from tallywatch.llm.characters import CharacterModel
-from tallywatch.llm.distribute import map_texts
-from tallywatch.operators.skew import balanced_join
+from tallywatch.llm.characters import ExactCharacterModel, count_grams, keys_needed
+from tallywatch.llm.distribute import map_texts, prepare_for_texts, text_of
+from tallywatch.llm.words import SLICE_BYTES, slices
+from tallywatch.operators.skew import balanced_join, hot_key_rows
 from tallywatch.storage.folders import Scratch, materialize
 
 UNDETERMINED = "und"
@@ -43,9 +45,15 @@ _TEXT_WEIGHT = 0.5
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A character model for each language."""
+    """The exact n-gram ``counts`` of each ``learned`` language, in a table of any size.
 
-    characters: CharacterModel
+    Up to ``broadcast_rows`` counts are sent to every worker, and more are joined to the texts that
+    need them. Both give the same result.
+    """
+
+    learned: tuple[str, ...]
+    counts: DataFrame
+    broadcast_rows: int = 4_000_000
 
     @classmethod
     def fit(
@@ -53,21 +61,13 @@ class LanguageModel:
     ) -> "LanguageModel":
         """Learn from every document that has a language tag. ``de-AT`` counts as ``de``."""
         language = F.nullif(_primary_tag(F.col(language_column)), F.lit(UNDETERMINED))
-        return cls(CharacterModel.fit(documents, text_column, language, cells=1 << 18))
+        learned, counts = count_grams(documents, text_column, language)
+        return cls(learned, materialize(counts, "language-counts"))
 
     @property
     def languages(self) -> tuple[str, ...]:
         """The possible answers: undetermined, then each language that was learned."""
-        return UNDETERMINED, *self.characters.classes
-
-    def likelihoods(self, texts: pa.LargeStringArray) -> pa.ListArray:
-        """Each text's likelihood per answer, scaled to sum to 1; null for one without letters."""
-        known, symbols = self.characters.log_likelihoods(texts)
-        logs = _TEXT_WEIGHT * np.column_stack([-_UNKNOWN_SYMBOL_COST * symbols, known])
-        shares = np.exp(logs - logs.max(axis=1, keepdims=True))
-        shares /= shares.sum(axis=1, keepdims=True)
-        offsets = np.arange(len(texts) + 1, dtype=np.int32) * len(self.languages)
-        return pa.ListArray.from_arrays(offsets, shares.ravel(), mask=pa.array(symbols == 0))
+        return UNDETERMINED, *self.learned
 
 
 def identify_languages(
@@ -103,10 +103,10 @@ def identify_languages(
         F.struct(*key_columns).alias("key"),
         F.coalesce(host_of(address), F.lit("")).alias("host"),
         F.when(declared_place > 0, declared_place).alias("declared"),
-        map_texts(spark, model.likelihoods, "array<double>", text_column).alias("likelihood"),
+        text_of(text_column).alias("text"),
     )
     with Scratch(spark, "languages") as scratch:
-        evidence = scratch.keep(evidence)
+        evidence = scratch.keep(_score_texts(evidence, model, scratch))
         fused = _fuse(evidence, languages, smoothing, scratch)
         best = F.array_max("odds")
         place = F.array_position("odds", best) - 1
@@ -117,11 +117,51 @@ def identify_languages(
             F.coalesce(best / total, F.lit(1.0)).alias("confidence"),
         )
         found = materialize(found, "languages")
-    is_wanted = F.col("language").isin(*(model.characters.classes if wanted is None else wanted))
+    is_wanted = F.col("language").isin(*(model.learned if wanted is None else wanted))
     kept = is_wanted & (F.col("confidence") >= min_confidence)
     return found.select("key.*", "language", "confidence", kept.alias("kept"))
 
 
+def _likelihoods(characters: ExactCharacterModel, texts: pa.LargeStringArray) -> pa.ListArray:
+    """Each text's likelihood per answer, scaled to sum to 1; null for one without letters."""
+    known, symbols = characters.log_likelihoods(texts)
+    logs = _TEXT_WEIGHT * np.column_stack([-_UNKNOWN_SYMBOL_COST * symbols, known])
+    shares = np.exp(logs - logs.max(axis=1, keepdims=True))
+    shares /= shares.sum(axis=1, keepdims=True)
+    offsets = np.arange(len(texts) + 1, dtype=np.int32) * shares.shape[1]
+    return pa.ListArray.from_arrays(offsets, shares.ravel(), mask=pa.array(symbols == 0))
+
+
+def _score_texts(rows: DataFrame, model: LanguageModel, scratch: Scratch) -> DataFrame:
+    """Replace each row's ``text`` by its ``likelihood`` per answer."""
+    spark, learned = rows.sparkSession, model.learned
+    if model.counts.count() <= model.broadcast_rows:
+        compute = partial(_likelihoods, ExactCharacterModel(learned, model.counts.toArrow()))
+        likelihood = map_texts(spark, compute, "array<double>", "text")
+        return rows.withColumn("likelihood", likelihood).drop("text")
+
+    def ask(texts: pa.Table) -> pa.Table:
+        keys = keys_needed(texts["text"])
+        return pa.table({"batch": np.full(len(keys), texts["batch"][0].as_py()), "key": keys})
+
+    def score(texts: pa.Table, counts: pa.Table) -> pa.Table:
+        characters = ExactCharacterModel(learned, counts)
+        found = [_likelihoods(characters, part) for part in slices(texts["text"])]
+        return pa.table({"row": texts["row"], "likelihood": pa.chunked_array(found)})
+
+    # Each batch of about one slice of texts fetches the counts of its own distinct n-grams.
+    prepare_for_texts(spark)
+    rows = scratch.keep(rows.withColumn("row", F.monotonically_increasing_id()))
+    row_count, size = rows.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    batches = max((size or 0) // SLICE_BYTES, row_count // hot_key_rows(spark)) + 1
+    texts = rows.select(F.pmod(F.xxhash64("row"), F.lit(batches)).alias("batch"), "row", "text")
+    needed = scratch.keep(texts.groupBy("batch").applyInArrow(ask, "batch bigint, key bigint"))
+    fetched = balanced_join(needed, model.counts, ["key"])
+    paired = texts.groupBy("batch").cogroup(fetched.groupBy("batch"))
+    scored = paired.applyInArrow(score, "row bigint, likelihood array<double>")
+    return rows.drop("text").join(scored, "row").drop("row")
+
+
 def _primary_tag(tag: Column) -> Column:
     return F.nullif(F.regexp_extract(F.lower(tag), r"[a-z]+", 0), F.lit(""))
 

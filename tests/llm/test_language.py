@@ -1,6 +1,8 @@
 """Language identification: text, declarations, suffixes and hosts as evidence."""
 
 import random
+from dataclasses import replace
+from string import ascii_lowercase
 
 import pytest
 from pyspark.sql import functions as F
@@ -70,6 +72,27 @@ def test_odd_rows_each_get_an_answer(spark, model):
     assert all(0.9 < confidence <= 1 for (confidence,) in rows_of(found.select("confidence")))
 
 
+def test_an_unseen_script_stays_undetermined_among_many_distinct_grams(spark):
+    # The junk and the Han text are random characters, made up for the test.
+    rng, han = random.Random(3), [chr(0x4E00 + number) for number in range(3000)]
+    junk = " ".join("".join(rng.choices(ascii_lowercase, k=9)) for _ in range(100_000))
+    rows = [(prose(rng, 3000), "en"), (junk, "en"), ("".join(rng.choices(han, k=200_000)), "zh")]
+    model = LanguageModel.fit(frame(spark, "text string, lang string", rows))
+    texts = ["сегодня очень хорошая погода и мы идём гулять", prose(rng, 30), rows[2][0][:40]]
+    assert_same_rows(
+        identify_languages(documents(spark, texts), model).drop("confidence"),
+        [(0, "und", False), (1, "en", True), (2, "zh", True)],
+    )
+
+
+def test_joined_counts_give_the_same_answers_as_broadcast_ones(harsh_spark, model):
+    rng, joined = random.Random(4), replace(model, broadcast_rows=0)
+    varied = [prose(rng, words, tag) for tag in VOCABULARIES for words in range(12)]
+    for texts in ([*varied, None, NEUTRAL, "これは日本語です"], [None, "12 + 3"], []):
+        rows = documents(harsh_spark, texts)
+        assert_same_rows(identify_languages(rows, joined), rows_of(identify_languages(rows, model)))
+
+
 def test_empty_tables(spark, model):
     assert rows_of(identify_languages(documents(spark, []), model)) == []
     untrained = LanguageModel.fit(frame(spark, "text string, lang string", []))
