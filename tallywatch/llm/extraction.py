@@ -6,10 +6,11 @@ the like goes as well, since such parts often differ from page to page.
 """
 
 from collections.abc import Container, Iterator
+from dataclasses import dataclass
 from itertools import accumulate
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.llm.addresses import host_of
@@ -26,56 +27,93 @@ _BOXES = ("div", "html", "td")
 _HEADLINE_BONUS = 3
 
 
+@dataclass(frozen=True)
+class _Recurrence:
+    """The thresholds of :func:`find_templates`."""
+
+    min_pages: int = 3
+    min_share: float = 0.05
+    sitewide_share: float = 0.8
+    many_pages: int = 20
+
+
 def find_templates(
     pages: DataFrame,
     html_column: str = "html",
     url_column: str = "url",
-    min_pages: int = 3,
-    min_share: float = 0.05,
-    sitewide_share: float = 0.8,
+    min_pages: int = _Recurrence.min_pages,
+    min_share: float = _Recurrence.min_share,
+    sitewide_share: float = _Recurrence.sitewide_share,
+    many_pages: int = _Recurrence.many_pages,
 ) -> DataFrame:
-    """Per ``host``, the digests of its ``recurring`` subtrees and of the ``sitewide`` ones of them.
+    """A row for each ``host`` and recurring ``subtree`` digest, with a flag ``is_sitewide``.
 
-    A subtree recurs if it is on at least ``min_pages`` and ``min_share`` of the host's pages. It
-    is site-wide on twice as many pages and ``sitewide_share`` of them. Copies of one article count
-    as one page, and pages without a host are not counted. However many pages a host has, its lists
-    are no longer than its mean number of subtrees per page divided by ``min_share``.
+    A subtree recurs if it is on at least ``min_pages`` of the host's pages, and these are either
+    ``min_share`` of them or, however large the host, ``many_pages``. It is site-wide on twice
+    ``min_pages`` and ``sitewide_share`` of them. Copies of one article count as one page, and
+    pages without a host are not counted.
     """
-    spark = pages.sparkSession
-    prepare_for_texts(spark)
+    rule = _Recurrence(min_pages, min_share, sitewide_share, many_pages)
+    with Scratch(pages.sparkSession, "subtrees") as scratch:
+        hashed = _hash_pages(pages, html_column, url_column)
+        return materialize(_recurring_subtrees(hashed, rule, scratch), "templates")
+
+
+def _hash_pages(pages: DataFrame, html_column: str, url_column: str) -> DataFrame:
+    """Per page with a ``host``: the digests of its ``markup``, ``content`` and ``subtrees``."""
+    prepare_for_texts(pages.sparkSession)
 
     @F.pandas_udf("content bigint, subtrees array<bigint>")
     def hash_subtrees(htmls: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(map(_digests, map(Outline, htmls)), columns=["content", "subtrees"])
 
     hashed = pages.select(
-        host_of(F.col(url_column)).alias("host"), hash_subtrees(text_of(html_column)).alias("page")
+        *_page_key(html_column, url_column), hash_subtrees(text_of(html_column)).alias("page")
     )
-    with Scratch(spark, "subtrees") as scratch:
-        distinct_pages = scratch.keep(
-            hashed.dropna(subset="host")
-            .groupBy("host", "page.content")
-            .agg(F.min("page.subtrees").alias("subtrees"))
-        )
-        hosts = distinct_pages.groupBy("host").agg(F.count("*").alias("host_pages"))
-        repeated = scratch.keep(
-            distinct_pages.select("host", F.explode("subtrees").alias("subtree"))
-            .groupBy("host", "subtree")
-            .agg(F.count("*").alias("pages"))
-            .where(F.col("pages") >= min_pages)
-        )
-        share = F.col("pages") / F.col("host_pages")
-        is_sitewide = (share >= sitewide_share) & (F.col("pages") >= 2 * min_pages)
-        templates = (
-            balanced_join(repeated, hosts, ["host"])
-            .where(share >= min_share)
-            .groupBy("host")
+    return hashed.dropna(subset="host").select("host", "markup", "page.*")
+
+
+def _page_key(html_column: str, url_column: str) -> tuple[Column, Column]:
+    markup = F.xxhash64(text_of(html_column))
+    return host_of(F.col(url_column)).alias("host"), markup.alias("markup")
+
+
+def _recurring_subtrees(hashed: DataFrame, rule: _Recurrence, scratch: Scratch) -> DataFrame:
+    distinct_pages = scratch.keep(
+        hashed.groupBy("host", "content").agg(F.min("subtrees").alias("subtrees"))
+    )
+    hosts = distinct_pages.groupBy("host").agg(F.count("*").alias("host_pages"))
+    repeated = scratch.keep(
+        distinct_pages.select("host", F.explode("subtrees").alias("subtree"))
+        .groupBy("host", "subtree")
+        .agg(F.count("*").alias("pages"))
+        .where(F.col("pages") >= rule.min_pages)
+    )
+    share = F.col("pages") / F.col("host_pages")
+    is_sitewide = (share >= rule.sitewide_share) & (F.col("pages") >= 2 * rule.min_pages)
+    return (
+        balanced_join(repeated, hosts, ["host"])
+        .where((share >= rule.min_share) | (F.col("pages") >= rule.many_pages))
+        .select("host", "subtree", is_sitewide.alias("is_sitewide"))
+    )
+
+
+def _templates_by_page(hashed: DataFrame, templates: DataFrame | None) -> DataFrame:
+    """Per ``host`` and ``markup``, that page's own ``recurring`` and ``sitewide`` subtrees."""
+    with Scratch(hashed.sparkSession, "subtrees") as scratch:
+        hashed = scratch.keep(hashed.dropDuplicates(["host", "markup"]))
+        if templates is None:
+            templates = scratch.keep(_recurring_subtrees(hashed, _Recurrence(), scratch))
+        subtrees = hashed.select("host", "markup", F.explode("subtrees").alias("subtree"))
+        by_page = (
+            balanced_join(subtrees, templates, ["host", "subtree"])
+            .groupBy("host", "markup")
             .agg(
                 F.collect_list("subtree").alias("recurring"),
-                F.collect_list(F.when(is_sitewide, F.col("subtree"))).alias("sitewide"),
+                F.collect_list(F.when(F.col("is_sitewide"), F.col("subtree"))).alias("sitewide"),
             )
         )
-        return materialize(templates, "templates")
+        return materialize(by_page, "templates")
 
 
 def extract_main_text(
@@ -95,8 +133,7 @@ def extract_main_text(
     markup alone. Repeated rows each get the same result.
     """
     prepare_for_texts(pages.sparkSession)
-    if templates is None:
-        templates = find_templates(pages, html_column, url_column)
+    by_page = _templates_by_page(_hash_pages(pages, html_column, url_column), templates)
 
     @F.pandas_udf("text string, declared_language string")
     def clean(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
@@ -108,10 +145,8 @@ def extract_main_text(
                 results.append((main_text(page, *digests), page.language))
             yield pd.DataFrame(results, columns=["text", "declared_language"])
 
-    keyed = pages.select(
-        F.struct("*").alias("page"), F.coalesce(host_of(F.col(url_column)), F.lit("")).alias("host")
-    )
-    cleaned = balanced_join(keyed, templates, ["host"], "left").select(
+    keyed = pages.select(F.struct("*").alias("page"), *_page_key(html_column, url_column))
+    cleaned = balanced_join(keyed, by_page, ["host", "markup"], "left").select(
         "page", clean(text_of(f"page.{html_column}"), "recurring", "sitewide").alias("found")
     )
     page = F.col("page")

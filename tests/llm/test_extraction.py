@@ -76,6 +76,17 @@ def test_unmarked_templates_are_found_by_recurrence_on_their_own_host(harsh_spar
     assert "Welcome" in texts[90]
 
 
+def test_a_box_on_many_pages_goes_however_small_their_share_of_the_host(harsh_spark):
+    rows, expected = [], []
+    for number in range(1000):
+        text = f"Article {number} has a paragraph of its own, which is longer than the box."
+        box = "<div>Offer of the week.</div>" * (number < 40)
+        rows.append((number, f"http://big.example/{number}", f"<article><p>{text}</p>{box}"))
+        expected.append((number, text))
+    extracted = extract_main_text(frame(harsh_spark, PAGES, rows))
+    assert_same_rows(extracted.select("page_id", "text"), expected)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = [(1, None, f"<html lang='de'>{BODY}"), (2, "no url", None), *[(None, "", "<p>a")] * 2]
     pages = frame(spark, PAGES, rows).withColumns(
