@@ -5,10 +5,11 @@ a host's pages is its template and is deleted. Markup that calls itself a menu,
 the like goes as well, since such parts often differ from page to page.
 """
 
-from collections.abc import Container, Iterator
+from collections.abc import Container
 from dataclasses import dataclass
 from itertools import accumulate
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,9 @@ _BOXES = ("div", "html", "td")
 # Text in the headline's own box counts so many times as much as text in another.
 _HEADLINE_BONUS = 3
 
+_FOUND = ["text", "declared_language"]
+_FOUND_SCHEMA = ", ".join(f"{name} string" for name in _FOUND)
+
 
 @dataclass(frozen=True)
 class _Recurrence:
@@ -98,22 +102,19 @@ def _recurring_subtrees(hashed: DataFrame, rule: _Recurrence, scratch: Scratch)
     )
 
 
-def _templates_by_page(hashed: DataFrame, templates: DataFrame | None) -> DataFrame:
+def _templates_by_page(hashed: DataFrame, templates: DataFrame, scratch: Scratch) -> DataFrame:
     """Per ``host`` and ``markup``, that page's own ``recurring`` and ``sitewide`` subtrees."""
-    with Scratch(hashed.sparkSession, "subtrees") as scratch:
-        hashed = scratch.keep(hashed.dropDuplicates(["host", "markup"]))
-        if templates is None:
-            templates = scratch.keep(_recurring_subtrees(hashed, _Recurrence(), scratch))
-        subtrees = hashed.select("host", "markup", F.explode("subtrees").alias("subtree"))
-        by_page = (
-            balanced_join(subtrees, templates, ["host", "subtree"])
-            .groupBy("host", "markup")
-            .agg(
-                F.collect_list("subtree").alias("recurring"),
-                F.collect_list(F.when(F.col("is_sitewide"), F.col("subtree"))).alias("sitewide"),
-            )
+    hashed = scratch.keep(hashed.dropDuplicates(["host", "markup"]))
+    subtrees = hashed.select("host", "markup", F.explode("subtrees").alias("subtree"))
+    by_page = (
+        balanced_join(subtrees, templates, ["host", "subtree"])
+        .groupBy("host", "markup")
+        .agg(
+            F.collect_list("subtree").alias("recurring"),
+            F.collect_list(F.when(F.col("is_sitewide"), F.col("subtree"))).alias("sitewide"),
         )
-        return materialize(by_page, "templates")
+    )
+    return materialize(by_page, "templates")
 
 
 def extract_main_text(
@@ -121,6 +122,7 @@ def extract_main_text(
     templates: DataFrame | None = None,
     html_column: str = "html",
     url_column: str = "url",
+    broadcast_rows: int = 4_000_000,
 ) -> DataFrame:
     """Add each page's main ``text`` and its ``declared_language``, replacing such columns.
 
@@ -128,33 +130,87 @@ def extract_main_text(
     article's blocks in page order, one per line, with references decoded and white space folded.
     A paragraph that articles merely share stays, unless it is site-wide.
 
+    Up to ``broadcast_rows`` template subtrees, of at most 16 bytes each, are sent to the pages,
+    and no page is shuffled. More are joined to the pages' compressed outlines, with the same
+    result; the markup is then shuffled only if the caller goes on to use that column.
+
     Null, empty and text-free pages give an empty text. Broken markup is read as far as it goes,
     at any length or depth. A page without a usable URL has no template and is cleaned by its
     markup alone. Repeated rows each get the same result.
     """
     prepare_for_texts(pages.sparkSession)
-    by_page = _templates_by_page(_hash_pages(pages, html_column, url_column), templates)
-
-    @F.pandas_udf("text string, declared_language string")
-    def clean(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            results = []
-            for html, *template in zip(*batch):
-                page = Outline(html)
-                digests = (() if listed is None else set(listed.tolist()) for listed in template)
-                results.append((main_text(page, *digests), page.language))
-            yield pd.DataFrame(results, columns=["text", "declared_language"])
-
-    keyed = pages.select(F.struct("*").alias("page"), *_page_key(html_column, url_column))
-    cleaned = balanced_join(keyed, by_page, ["host", "markup"], "left").select(
-        "page", clean(text_of(f"page.{html_column}"), "recurring", "sitewide").alias("found")
+    keyed = pages.select(
+        F.struct("*").alias("page"),
+        text_of(html_column).alias("html"),
+        *_page_key(html_column, url_column),
     )
+    with Scratch(pages.sparkSession, "subtrees") as scratch:
+        hashed = _hash_pages(pages, html_column, url_column)
+        if templates is None:
+            hashed = scratch.keep(hashed)
+            templates = scratch.keep(_recurring_subtrees(hashed, _Recurrence(), scratch))
+        if templates.count() <= broadcast_rows:
+            cleaned = _clean_in_place(keyed, templates)
+        else:
+            cleaned = _clean_by_join(keyed, _templates_by_page(hashed, templates, scratch))
     page = F.col("page")
-    for name in ("text", "declared_language"):
+    for name in _FOUND:
         page = page.withField(name, F.col("found")[name])
     return cleaned.select(page.alias("page")).select("page.*")
 
 
+def _clean_in_place(keyed: DataFrame, templates: DataFrame) -> DataFrame:
+    """Each ``page`` and what is ``found`` in it, by looking its subtrees up in sorted keys."""
+    host_digest = F.xxhash64(F.col("host").cast("string"))
+    key = host_digest.bitwiseXOR(F.col("subtree").cast("long"))
+    listed = (
+        templates.dropna(subset=["host", "subtree"])
+        .select(key.alias("key"), "is_sitewide")
+        .toArrow()
+    )
+    shared = keyed.sparkSession.sparkContext.broadcast(
+        [np.sort(rows["key"].to_numpy()) for rows in (listed, listed.filter(listed["is_sitewide"]))]
+    )
+
+    def clean_page(html: str, host: int) -> tuple[str, str | None]:
+        page = Outline(html)
+        digests = np.array([subtree.digest for subtree in page.subtrees], np.int64)
+        template = (set(digests[_among(digests ^ host, keys)].tolist()) for keys in shared.value)
+        return main_text(page, *template), page.language
+
+    @F.pandas_udf(_FOUND_SCHEMA)
+    def clean(htmls: pd.Series, hosts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(clean_page, htmls, hosts), columns=_FOUND)
+
+    return keyed.select("page", clean("html", host_digest).alias("found"))
+
+
+def _among(keys: np.ndarray, sorted_keys: np.ndarray) -> np.ndarray:
+    return sorted_keys.searchsorted(keys, "right") > sorted_keys.searchsorted(keys)
+
+
+def _clean_by_join(keyed: DataFrame, by_page: DataFrame) -> DataFrame:
+    """Each ``page`` and what is ``found`` in it, by joining its outline to its own templates."""
+
+    @F.pandas_udf("binary")
+    def pack(htmls: pd.Series) -> pd.Series:
+        return htmls.map(lambda html: Outline(html).pack())
+
+    def clean_page(packed: bytes, *digests: np.ndarray | None) -> tuple[str, str | None]:
+        page = Outline.unpack(packed)
+        template = (() if listed is None else set(listed.tolist()) for listed in digests)
+        return main_text(page, *template), page.language
+
+    @F.pandas_udf(_FOUND_SCHEMA)
+    def clean(outlines: pd.Series, recurring: pd.Series, sitewide: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(clean_page, outlines, recurring, sitewide), columns=_FOUND)
+
+    outlined = keyed.select("page", "host", "markup", pack("html").alias("outline"))
+    return balanced_join(outlined, by_page, ["host", "markup"], "left").select(
+        "page", clean("outline", "recurring", "sitewide").alias("found")
+    )
+
+
 def main_text(page: Outline, recurring: Container[int] = (), sitewide: Container[int] = ()) -> str:
     """The text of one page without the given subtrees and without its furniture."""
     if not page.blocks:

@@ -1,6 +1,8 @@
 """The outline of an HTML page: its blocks of text, and the subtrees that enclose them."""
 
+import json
 import re
+import zlib
 from collections import Counter
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -115,6 +117,27 @@ class Outline:
             self._close()
         self._close_subtree()
 
+    def pack(self) -> bytes:
+        """The outline in compressed form. Parents are given by position, so any depth will do."""
+        places = {subtree: place for place, subtree in enumerate(self.subtrees)}
+        rows = [
+            (s.tag, s.part, s.style_class, None, s.first, s.end, s.digest, s.has_headline)
+            for s in self.subtrees
+        ]
+        parents = [places.get(subtree.parent) for subtree in self.subtrees]
+        parts = self.blocks, self.linked, self.language, rows, parents
+        return zlib.compress(json.dumps(parts, ensure_ascii=False, separators=(",", ":")).encode())
+
+    @classmethod
+    def unpack(cls, packed: bytes) -> "Outline":
+        """The outline that :meth:`pack` compressed."""
+        page = cls("")
+        page.blocks, page.linked, page.language, rows, parents = json.loads(zlib.decompress(packed))
+        page.subtrees = [Subtree(*row) for row in rows]
+        for subtree, place in zip(page.subtrees, parents):
+            subtree.parent = None if place is None else page.subtrees[place]
+        return page
+
     def _read(self, text: str) -> None:
         if not self._muted:
             if "&" in text:

@@ -1,17 +1,19 @@
 """Main text extraction. All pages are made up for the tests."""
 
 import html
+import random
 import re
+from operator import attrgetter
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallywatch.llm.extraction import extract_main_text, main_text
+from tallywatch.llm.extraction import extract_main_text, find_templates, main_text
 from tallywatch.llm.jobs import html_extraction
 from tallywatch.llm.markup import Outline
-from tests.support import assert_same_rows, frame, query, rows_of
+from tests.support import assert_same_rows, bytes_shuffled_by, frame, query, rows_of
 
 PAGES = "page_id bigint, url string, html string"
 FRAGMENTS = "<p> </p> <div> </div> <a> <h1> <li> <nav> <!-- < > ' = x &".split()
@@ -87,6 +89,53 @@ def test_a_box_on_many_pages_goes_however_small_their_share_of_the_host(harsh_sp
     assert_same_rows(extracted.select("page_id", "text"), expected)
 
 
+@pytest.mark.parametrize("options", [{}, {"broadcast_rows": 0}])
+def test_markup_is_not_shuffled_to_meet_its_templates(harsh_spark, options):
+    rows, expected = [], []
+    for number in range(40):
+        script = f"<script>{random.Random(number).randbytes(25_000).hex()}</script>"
+        page = f"{script}<article><p>Article {number}.</p><div>Offer of the week.</div>"
+        rows.append((number, f"http://one.example/{number}", page))
+        expected.append((number, f"Article {number}."))
+    pages = frame(harsh_spark, PAGES, rows)
+
+    def extract():
+        assert_same_rows(extract_main_text(pages, **options).select("page_id", "text"), expected)
+
+    assert 0 < bytes_shuffled_by(harsh_spark, extract) < sum(len(row[2]) for row in rows) / 10
+
+
+@pytest.mark.parametrize("options", [{}, {"broadcast_rows": 0}])
+def test_given_templates_apply_to_new_pages_of_their_own_host(harsh_spark, options):
+    def page(number):
+        shared = "<p>A saying.</p><div>Offer.</div>" * (number % 2)
+        return f"<html lang=en><article><p>Café {number}.</p>{shared}<p>Thanks!</p>"
+
+    known = [(number, "http://one.example/", page(number)) for number in range(10)]
+    templates = find_templates(frame(harsh_spark, PAGES, known))
+    whole = "Café 11.\nA saying.\nOffer.\nThanks!"
+    expected = [
+        *[(1, "http://one.example/new", page(11), "Café 11.\nA saying.", "en")] * 2,
+        (2, "http://two.example/", page(11), whole, "en"),
+        (None, None, page(11), whole, "en"),
+        (4, "http://one.example/", None, "", None),
+    ]
+    pages = frame(harsh_spark, PAGES, [row[:3] for row in expected])
+    assert_same_rows(extract_main_text(pages, templates, **options), expected)
+
+
+@given(st.lists(st.sampled_from([*FRAGMENTS, BODY, "<div class=a>", "<div>" * 2000])))
+@settings(deadline=None)
+def test_a_packed_outline_is_restored_at_any_depth(parts):
+    def described(page):
+        own = attrgetter("tag", "part", "style_class", "first", "end", "digest", "has_headline")
+        subtrees = [(own(s), s.parent and own(s.parent)) for s in page.subtrees]
+        return page.blocks, page.linked, page.language, subtrees, main_text(page)
+
+    page = Outline(" ".join(["<html lang=fr>", *parts]))
+    assert described(Outline.unpack(page.pack())) == described(page)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = [(1, None, f"<html lang='de'>{BODY}"), (2, "no url", None), *[(None, "", "<p>a")] * 2]
     pages = frame(spark, PAGES, rows).withColumns(

@@ -84,8 +84,7 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-def rows_scanned_by(spark: SparkSession, action: Callable[[], object]) -> int:
-    """How many rows the tasks of an action read from files and caches."""
+def _stage_metrics(spark: SparkSession, action: Callable[[], object]) -> list:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setJobGroup(group, "measured")
     try:
@@ -96,7 +95,17 @@ def rows_scanned_by(spark: SparkSession, action: Callable[[], object]) -> int:
     tracker, metrics = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
-    return sum(metrics.lastStageAttempt(stage).inputRecords() for stage in stages)
+    return [metrics.lastStageAttempt(stage) for stage in stages]
+
+
+def rows_scanned_by(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the tasks of an action read from files and caches."""
+    return sum(stage.inputRecords() for stage in _stage_metrics(spark, action))
+
+
+def bytes_shuffled_by(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many bytes the tasks of an action write to shuffle files."""
+    return sum(stage.shuffleWriteBytes() for stage in _stage_metrics(spark, action))
 
 
 def query(data_dir: str, sql: str) -> pa.Table:
