@@ -58,6 +58,12 @@ def add_minutes(time: Column, minutes: int) -> Column:
     return time + F.expr(f"INTERVAL {minutes} MINUTES")
 
 
+def epoch_minute(time: Column) -> Column:
+    """The number of the minute that holds a UTC time, counted from 1970."""
+    hours = F.unix_date(time.cast("date")).cast("long") * 24 + F.hour(time)
+    return hours * 60 + F.minute(time)
+
+
 def slot_start(time: Column | str, minutes: int) -> Column:
     """The start of the slot that holds a time, which must not be null, on a grid of equal slots."""
     return F.window(time, f"{minutes} minutes")["start"]

@@ -1,10 +1,10 @@
 """Cards that are used many times within one hour."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallywatch.columns import DAY, TIME
-from tallywatch.functions.times import add_minutes, slot_start
+from tallywatch.functions.times import add_minutes, epoch_minute, slot_start
 from tallywatch.operators.incremental import append_unseen, on_days_of
 from tallywatch.operators.scope import keep_dates
 from tallywatch.sources.transactions import FACT_TABLE, as_transactions
@@ -37,27 +37,41 @@ def _per_step(uses: DataFrame, is_new: bool) -> DataFrame:
     )
 
 
+def _window_from(back: int) -> Column:
+    """The window that starts ``back`` minutes before a step, if that is its first step with uses.
+
+    It is null otherwise, and also if it holds no new use.
+    """
+    by_time = Window.partitionBy("card_token").orderBy("minute")
+    inside = by_time.rangeBetween(0, WINDOW_MINUTES - back - 1)
+    gap = F.col("minute") - F.lag("minute").over(by_time)
+    return F.when(
+        (gap.isNull() | (gap > back)) & F.bool_or("is_new").over(inside),
+        F.struct(
+            add_minutes(F.col("step"), -back).alias("window_start"),
+            F.sum("uses").over(inside).alias("use_count"),
+            F.min("first_use").over(inside).alias("first_use"),
+            F.max("last_use").over(inside).alias("last_use"),
+        ),
+    )
+
+
 def windows_with_new_uses(new_uses: DataFrame, earlier_uses: DataFrame) -> DataFrame:
     """The sliding windows that hold a new use, counted over new and earlier uses alike.
 
-    Uses are summed per step first, after which the clock bounds what a card brings to a task. The
-    sums are repeated for their windows only after the last shuffle.
+    Uses are summed per step first, after which the clock bounds what a card brings to a task. Each
+    card's steps are then walked in order. A window is complete as soon as it is made, so a task
+    never has to hold its windows, which are several times as many as its steps.
     """
     cards = new_uses.select("card_token").distinct()
     earlier_steps = _per_step(earlier_uses, is_new=False).join(cards, "card_token", "left_semi")
-    steps = _per_step(new_uses, is_new=True).unionByName(earlier_steps).repartition("card_token")
-    starts = [add_minutes(F.col("step"), -back) for back in range(0, WINDOW_MINUTES, STEP_MINUTES)]
+    steps = _per_step(new_uses, is_new=True).unionByName(earlier_steps)
+    windows = [_window_from(back) for back in range(0, WINDOW_MINUTES, STEP_MINUTES)]
     return (
-        steps.withColumn("window_start", F.explode(F.array(*starts)))
-        .groupBy("card_token", "window_start")
-        .agg(
-            F.sum("uses").alias("use_count"),
-            F.min("first_use").alias("first_use"),
-            F.max("last_use").alias("last_use"),
-            F.bool_or("is_new").alias("changed"),
-        )
-        .where("changed")
-        .drop("changed")
+        steps.withColumn("minute", epoch_minute(F.col("step")))
+        .select("card_token", F.array(*windows).alias("windows"))
+        .select("card_token", F.inline_outer("windows"))
+        .dropna(subset="window_start")
     )
 
 

@@ -1,5 +1,7 @@
 """Streaming jobs give the same answer whatever the batches, stops and arrival order."""
 
+import random
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from decimal import Decimal
@@ -27,12 +29,14 @@ from tallywatch.streaming.counts import (
 )
 from tallywatch.streaming.refunds import QuickRefunds, stream_quick_refunds
 from tallywatch.streaming.silences import Silences, stream_silences
-from tallywatch.streaming.velocity import stream_card_velocity
+from tallywatch.streaming.velocity import stream_card_velocity, windows_with_new_uses
 from tests.awkward import SCHEMAS
 from tests.support import (
     arrow_table,
     assert_matches_plain_sql,
+    assert_same_rows,
     day,
+    final_plan,
     frame,
     noon,
     rows_of,
@@ -187,6 +191,30 @@ def test_a_late_row_joins_two_bursts(spark, tmp_path, deliver):
     assert deliver(job, [(1, at(60), None)]) == [(1, at(40), at(80), 5, Decimal(4))]
 
 
+def test_card_windows_are_exact_without_being_held_for_grouping(harsh_spark):
+    # The uses straddle midnight, the start of 1970 and the session's daylight-saving gap.
+    draw, uses, members = random.Random(1), {True: [], False: []}, defaultdict(list)
+    for _ in range(600):
+        card, is_new = f"card {draw.randrange(30)}", draw.random() < 0.3
+        step = draw.choice([datetime(1969, 12, 31, 21), datetime(2024, 3, 9, 22)])
+        step += timedelta(minutes=15 * draw.randrange(28))
+        time = step + timedelta(microseconds=draw.choice([0, 1, 15 * 60 * 10**6 - 1]))
+        uses[is_new].append((card, time))
+        for back in (0, 15, 30, 45):
+            members[card, step - timedelta(minutes=back)].append((time, is_new))
+    expected = [
+        (*window, len(held), min(held)[0], max(held)[0])
+        for window, held in members.items()
+        if any(is_new for _, is_new in held)
+    ]
+
+    schema = "card_token string, transaction_timestamp timestamp_ntz"
+    windows = windows_with_new_uses(*(frame(harsh_spark, schema, rows) for rows in uses.values()))
+    assert_same_rows(windows, expected)
+    after_expansion = final_plan(windows).split("Generate")[0]
+    assert not any(node in after_expansion for node in ("Aggregate", "Sort", "Exchange"))
+
+
 def test_a_refund_may_arrive_before_its_charge(spark, tmp_path, deliver):
     job = QuickRefunds(spark, str(tmp_path))
     too_late = noon(1) + timedelta(microseconds=1)
